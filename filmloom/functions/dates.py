@@ -18,6 +18,7 @@ DATE_FORMATS = (
     rf"{_MONTH}{SPACE}\d{{4}}",
     r"\d{4}",
 )
+_ANY_FORMAT = "[MMMM [d, ]]yyyy[-MM-dd]"
 
 
 def first_date(text: Column) -> Column:
@@ -26,13 +27,8 @@ def first_date(text: Column) -> Column:
     A missing month or day counts as 1. The formats only know days from 10 on, so
     'July 4, 1990' is read as the bare year.
     """
-    found = F.regexp_extract(text, f"(?d){'|'.join(DATE_FORMATS)}", 0)
-    year = F.regexp_extract(found, r"\d{4}", 0)
-    named_month = F.find_in_set(F.regexp_extract(found, "^[A-Za-z]+", 0), F.lit(",".join(MONTHS)))
-    named_day = F.when(found.contains(","), F.regexp_extract(found, r"\d\d", 0))
-    iso_text = (
-        F.when(named_month > 0, F.concat_ws("-", year, named_month.cast("string"), named_day))
-        .when(F.length(found) > 4, F.concat_ws("-", year, found.substr(6, 2), found.substr(9, 2)))
-        .otherwise(year)
-    )
-    return F.when(year > "0000", iso_text.try_cast("date"))
+    found = F.regexp_substr(text, F.lit(f"(?d){'|'.join(DATE_FORMATS)}"))
+    with_dashes = F.regexp_replace(found, r"(?d)(\d{4}).(\d\d).(\d\d)", "$1-$2-$3")
+    with_spaces = F.regexp_replace(with_dashes, SPACE, " ")
+    # There is no year 0, although Spark would read one.
+    return F.try_to_date(F.replace(with_spaces, F.lit("0000")), _ANY_FORMAT)

@@ -30,7 +30,7 @@ def strip_citations(text: Column) -> Column:
 
 def dollars(text: Column) -> Column:
     """The leftmost amount in `text`; null if there is none or it has several dots."""
-    amount = F.regexp_extract(text, f"(?iu){AMOUNT}", 0)
+    amount = F.regexp_substr(text, F.lit(f"(?iu){AMOUNT}"))
     number = F.regexp_replace(amount, "[^0-9.]+", "").try_cast("double")
     scale = F.when(amount.rlike("[mM]"), 1e6).when(amount.rlike("[bB]"), 1e9).otherwise(1.0)
-    return F.when(amount != "", number * scale)
+    return number * scale

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.jobs import job
 from filmloom.models.evaluation import held_out_error
 from filmloom.operators.shaping import named
 from filmloom.plans.catalog import catalog_films
@@ -74,6 +75,7 @@ def estimate_revenue(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     return estimates, held_out_error(estimates, F.log("revenue"), F.log("estimated_revenue"), mean)
 
 
+@job
 def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the revenue of the catalog's films where it is unknown, logging the error.
 
@@ -84,6 +86,7 @@ def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates
 
 
+@job
 def revenue_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the held-out error of `estimate_missing_revenue` beside that of the mean."""
     return estimate_revenue(catalog_films(spark, data_dir, "revenue", *INPUT_COLUMNS))[1]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.text import similarity, title_key
+from filmloom.jobs import job
 from filmloom.operators.shaping import named
 from filmloom.plans.films import MEASURE_FIELDS, MEASURES, Measure, matched_pairs
 from filmloom.workspace import checkpoint
@@ -101,6 +102,7 @@ def score_pairs(pairs: DataFrame) -> DataFrame:
     return scored.withColumn("suspect", F.col("suspicion") > 0.5)
 
 
+@job
 def score_suspect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every matched pair for being two different films, from title, date, runtime and money.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import is_filled, items_of, text_of
 from filmloom.functions.text import fold, similarity
+from filmloom.jobs import job
 from filmloom.operators.dedup import last_per_key
 from filmloom.operators.joins import lookup
 from filmloom.operators.records import entry, explode_entries
@@ -57,9 +58,9 @@ def _values(films: DataFrame, known: Labels) -> DataFrame:
             bit_of[F.col("field")].alias("bit"),
             "beside",
             "page",
-            F.xxhash64(text_of(value)).alias("text"),
             F.transform(items_of(value), lambda item: F.xxhash64(item)).alias("items"),
         )
+        .withColumn("text", F.xxhash64("items"))
     )
 
 
@@ -144,6 +145,7 @@ def rank_synonyms(films: DataFrame, known: Labels, min_score: float) -> DataFram
     return last_per_key(scored, ["field"], ["score", "name_similarity", "suggested_field"])
 
 
+@job
 def suggest_synonym_keys(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
     """Propose which rare or new keys of the two scrapes mean the same as a known field."""
     first = parse_films(scraped_records(spark, data_dir)).select("record")

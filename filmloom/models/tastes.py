@@ -3,8 +3,8 @@
     rating ≈ mean + user offset + film offset + user tastes · film tastes
 
 Spark ML's ALS has no offsets, needs 32-bit ids and gathers all ratings of a film in one block.
-Here each half-step is a join and a sum, so a film may hold any share of the log. All steps form one
-plan, in which the ratings are shuffled once by user and once by film and both shuffles are reused.
+Here each half-step is a salted join and a sum, so a film or user may hold any share of the log. All
+steps form one plan, which shuffles the ratings once by user and once by film and then reuses both.
 """
 
 import logging
@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.jobs import job
 from filmloom.models.evaluation import held_out_error
-from filmloom.operators.joins import lookup
+from filmloom.operators.joins import Salting, find_hot_keys, lookup
 from filmloom.operators.regression import ridge_per_key
 from filmloom.plans.ratings import latest_ratings, usable_ratings
 from filmloom.workspace import stage
@@ -22,6 +23,7 @@ from filmloom.workspace import stage
 log = logging.getLogger(__name__)
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
+KEYS = ("user_id", "movie_id")
 
 
 @dataclass(frozen=True)
@@ -32,13 +34,14 @@ class TasteModel:
     users: DataFrame
     films: DataFrame
     tastes: tuple[str, ...]
+    saltings: dict[str, Salting]
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `predicted` to rows of `user_id` and `movie_id`. Strangers count as average."""
         scored = pairs
         for side, key, table in (("user", "user_id", self.users), ("film", "movie_id", self.films)):
             parameters = table.select(key, F.struct("offset", *self.tastes).alias(f"_{side}"))
-            scored = lookup(scored, parameters, [key])
+            scored = lookup(scored, parameters, [key], salting=self.saltings[key])
         terms = [F.col("_user.offset"), F.col("_film.offset")]
         terms += [F.col(f"_user.{taste}") * F.col(f"_film.{taste}") for taste in self.tastes]
         estimate = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(self.mean))
@@ -64,10 +67,12 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
     centred = F.col("rating") - mean
     tastes = tuple(f"taste_{number}" for number in range(n_tastes))
     features = {"offset": F.lit(1.0)} | {taste: F.col(taste) for taste in tastes}
+    saltings = {key: find_hot_keys(ratings, key, ratings.columns) for key in KEYS}
 
     def refit(key: str, fixed_key: str, fixed: DataFrame) -> DataFrame:
         # A hash join spares the reused shuffle of the ratings a new sort in every step.
-        known = lookup(ratings, fixed.hint("shuffle_hash"), [fixed_key], "inner")
+        fixed = fixed.hint("shuffle_hash")
+        known = lookup(ratings, fixed, [fixed_key], "inner", saltings[fixed_key])
         return ridge_per_key(known, key, features, centred - F.col("offset"), damping)
 
     films = ridge_per_key(ratings, "movie_id", {"offset": F.lit(1.0)}, centred, damping)
@@ -75,9 +80,10 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
     for _ in range(sweeps):
         users = refit("user_id", "movie_id", films)
         films = refit("movie_id", "user_id", users)
-    return TasteModel(mean, users, films, tastes)
+    return TasteModel(mean, users, films, tastes, saltings)
 
 
+@job
 def debiased_film_scores(
     spark: SparkSession, data_dir: str, sweeps: int = 4, damping: float = 10.0
 ) -> DataFrame:
@@ -102,6 +108,7 @@ def _held_out_predictions(
     return predictions, held_out_error(predictions, F.col("rating"), F.col("predicted"), model.mean)
 
 
+@job
 def predict_ratings(
     spark: SparkSession, data_dir: str, n_tastes: int = 4, sweeps: int = 3
 ) -> DataFrame:
@@ -114,6 +121,7 @@ def predict_ratings(
     return predictions
 
 
+@job
 def rating_model_error(
     spark: SparkSession, data_dir: str, n_tastes: int = 4, sweeps: int = 3
 ) -> DataFrame:

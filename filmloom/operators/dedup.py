@@ -18,7 +18,7 @@ def _one_per_key(
     count_as: str | None,
 ) -> DataFrame:
     counts = [count_as] if count_as else []
-    chosen = choose(F.struct(*rows.columns), F.struct(*order_by)).alias("_chosen")
+    chosen = choose(F.struct("*"), F.struct(*order_by)).alias("_chosen")
     groups = rows.groupBy(*keys).agg(chosen, *(F.count("*").alias(name) for name in counts))
     return groups.select("_chosen.*", *counts)
 

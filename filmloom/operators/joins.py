@@ -1,30 +1,76 @@
 """Joins that keep working when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.workspace import checkpoint
 
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 1_000
 TILE_SIDE = 1_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+class Salting(NamedTuple):
+    """Tells `lookup` to deal out the rows whose `key` is `hot`, by a hash of other columns."""
+
+    key: str
+    hot: Sequence[Any]
+    spread_by: Sequence[str]
+
+
+def find_hot_keys(
+    rows: DataFrame, key: str, spread_by: Sequence[str], min_rows: int = HOT_KEY_ROWS
+) -> Salting:
+    """Count the rows of each `key`, and plan to salt the most frequent above `min_rows`."""
+    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > min_rows)
+    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return Salting(key, [row[key] for row in hottest], spread_by)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    salting: Salting | None = None,
+) -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null keys match nothing.
 
-    Adaptive execution splits a hot key of `rows` over many tasks, but only when both sides come
-    straight from a shuffle. A table just aggregated by the key is already in place and would
-    switch that off. Null-safe equality hashes differently, so the (smaller) table is shuffled
-    again and the split stays possible. Spark still broadcasts a table that it measures as small.
+    With `salting`, the rows of hot keys are spread over all tasks, each of which gets a copy of
+    their row of the table.
+
+    Any other oversized partition is split by adaptive execution, which can do so only when both
+    sides come straight from a shuffle. A table just aggregated by the key is already in place and
+    would switch that off. Null-safe equality hashes differently, so the table is shuffled again.
     """
     has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in on)
-    aliases = {key: f"_lookup_{key}" for key in on}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    table = table.where(has_key)
     if how == "inner":
         rows = rows.where(has_key)
-    joined = rows.join(table.where(has_key).withColumnsRenamed(aliases), same_key, how)
-    return joined.drop(*aliases.values())
+    if salting and salting.hot:
+        rows, table = _with_salt(rows, table, salting)
+        on = [*on, "_salt"]
+    aliases = {key: f"_lookup_{key}" for key in on}
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    joined = rows.join(table.withColumnsRenamed(aliases), same_key, how)
+    return joined.drop(*aliases.values(), "_salt")
+
+
+def _with_salt(rows: DataFrame, table: DataFrame, salting: Salting) -> tuple[DataFrame, DataFrame]:
+    # Several salts per task, because hashing does not give each salt a task of its own.
+    n_salts = 4 * _shuffle_partitions(rows)
+    salts = F.when(F.col(salting.key).isin(salting.hot), n_salts).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(*salting.spread_by), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def band_join(
@@ -44,16 +90,18 @@ def band_join(
             right.selectExpr("id", "key", "level", "false AS is_left")
         )
     )
-    placed = lookup(sides, _band_layout(sides, width, tile_side), ["key", "level"], "inner")
-    levels_in_reach = F.explode(F.sequence(F.col("left_level") - width, F.col("left_level") + width))
+    layout = _band_layout(sides, width, tile_side)
+    placed = lookup(sides, layout, ["key", "level"], "inner", find_hot_keys(sides, "key", ["id"]))
+    levels_in_reach = F.expr(f"explode(sequence(left_level - {width}, left_level + {width}))")
     lefts = _tiled(placed.where("is_left"), "left", "right")
     rights = _tiled(placed.where("NOT is_left"), "right", "left")
 
     # A fixed number of tasks: sized by its small input, the join would be merged into a few.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_partitions(left)
     tile = ["key", "right_level", "left_tile", "right_tile"]
     lefts = lefts.withColumn("right_level", levels_in_reach).repartition(tasks, *tile)
-    return lefts.join(rights.repartition(tasks, *tile), tile).drop("left_tile", "right_tile")
+    rights = rights.repartition(tasks, *tile).hint("merge")
+    return lefts.join(rights, tile).drop("left_tile", "right_tile")
 
 
 def _band_layout(sides: DataFrame, width: int, tile_side: int) -> DataFrame:

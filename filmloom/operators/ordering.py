@@ -42,7 +42,9 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     total = F.coalesce("_offset", F.lit(0)) + F.sum("_weight").over(slice_so_far)
-    return sliced.join(offsets, [*by, "_slice"]).select(*rows.columns, total.alias(name))
+    # The window needs this join's shuffle anyway, so a broadcast would save nothing.
+    shifted = sliced.join(offsets.hint("shuffle_hash"), [*by, "_slice"])
+    return shifted.select(*rows.columns, total.alias(name))
 
 
 def with_row_number(
@@ -63,7 +65,7 @@ def with_row_index(rows: DataFrame, name: str, source: str, position: str) -> Da
     ends = with_running_total(blocked.groupBy(*block).count(), "_end", F.col("count"), block)
     starts = ends.select(*block, (F.col("_end") - F.col("count")).alias("_start"))
     index = F.col("_start") + F.row_number().over(Window.partitionBy(*block).orderBy(position)) - 1
-    return blocked.join(starts, block).select(index.alias(name), *rows.columns)
+    return blocked.join(starts.hint("shuffle_hash"), block).select(index.alias(name), *rows.columns)
 
 
 def positions_between(

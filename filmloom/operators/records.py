@@ -8,6 +8,7 @@ key spelling exactly and hold values as variants, see `filmloom.functions.json_v
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,17 +52,20 @@ def column_name(key: str) -> str:
     return f"{readable[:40]}_{digest}"
 
 
-def _variant_struct(names: Iterable[str]) -> StructType:
-    return StructType([StructField(name, VariantType()) for name in names])
+def struct_of(names: Iterable[str], data_type: DataType) -> StructType:
+    """A struct whose fields all have one type. JSON keys match its names exactly, case included."""
+    return StructType([StructField(name, data_type) for name in names])
 
 
 def pick_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Parse only `keys` out of `json_text`, into a struct `record` that is null if damaged."""
     keys = list(dict.fromkeys(keys))
-    parsed = parse_json(rows, "json_text", _variant_struct(keys), "record")
-    return pin(parsed, record=F.col("record").cast(_variant_struct(map(column_name, keys))))
+    parsed = parse_json(rows, "json_text", struct_of(keys, VariantType()), "record")
+    plain_names = struct_of(map(column_name, keys), VariantType())
+    return pin(parsed, record=F.col("record").cast(plain_names))
 
 
+@cache
 def picked(key: str) -> Column:
     """The value of `key` after `pick_keys`."""
     return F.col(f"record.{column_name(key)}")
@@ -79,6 +83,7 @@ def parse_records(rows: DataFrame) -> DataFrame:
     return pin(parsed, record=F.col("record").try_cast(RECORD_TYPE))
 
 
+@cache
 def entry(key: str) -> Column:
     """The value of `key` after `parse_records`."""
     return F.col("record")[key]

@@ -18,21 +18,21 @@ def ridge_per_key(
     terms = [*features.values(), target]
     observations = rows.select(key, *(term.alias(f"x{i}") for i, term in enumerate(terms)))
     # The upper triangle of the symmetric system, with the right-hand side in column `size`.
-    cells = [(i, j) for i in range(size) for j in range(i, size + 1)]
-    system = observations.groupBy(key).agg(
-        *(F.expr(f"sum(x{i} * x{j}) + {damping * (i == j)}D AS m{i}_{j}") for i, j in cells)
-    )
+    cell = {(i, j): f"m{i}_{j}" for i in range(size) for j in range(i, size + 1)}
+    sums = (f"sum(x{i} * x{j}) + {damping * (i == j)}D AS {cell[i, j]}" for i, j in cell)
+    system = observations.groupBy(key).agg(*map(F.expr, sums))
 
-    # Gaussian elimination. Damping makes the system positive definite, so no pivot is zero.
-    for pivot in range(size - 1):
-        system = system.withColumns(
-            {
-                f"m{i}_{j}": F.expr(f"m{i}_{j} - m{pivot}_{i} * m{pivot}_{j} / m{pivot}_{pivot}")
-                for i, j in cells
-                if i > pivot
-            }
-        )
+    # Gaussian elimination, each step a column that later steps refer to. Damping makes the
+    # system positive definite, so no pivot is zero.
+    steps = []
+    for p in range(size):
+        for i, j in cell:
+            if i > p:
+                reduced = f"{cell[i, j]} - {cell[p, i]} * {cell[p, j]} / {cell[p, p]}"
+                cell[i, j] += f"_{p}"
+                steps.append(f"{reduced} AS {cell[i, j]}")
     for i in reversed(range(size)):
-        solved = "".join(f" - m{i}_{j} * w{j}" for j in range(i + 1, size))
-        system = system.withColumn(f"w{i}", F.expr(f"(m{i}_{size}{solved}) / m{i}_{i}"))
-    return system.select(key, *(F.col(f"w{i}").alias(name) for i, name in enumerate(features)))
+        solved = "".join(f" - {cell[i, j]} * w{j}" for j in range(i + 1, size))
+        steps.append(f"({cell[i, size]}{solved}) / {cell[i, i]} AS w{i}")
+    coefficients = (f"w{i} AS `{name}`" for i, name in enumerate(features))
+    return system.selectExpr(key, *steps).selectExpr(key, *coefficients)

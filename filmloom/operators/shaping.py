@@ -32,7 +32,9 @@ def pin(rows: DataFrame, /, **columns: Column) -> DataFrame:
     the cost of parsing. It never moves a filter below the generator that yields its column.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, fan_out([columns]))
+    # A projection of its own lets Spark share subexpressions and estimate the wider rows.
+    computed = rows.select(*others, *named(columns))
+    return computed.select(*others, F.expr(f"inline(array(struct({', '.join(columns)})))"))
 
 
 def stack(*parts: DataFrame) -> DataFrame:

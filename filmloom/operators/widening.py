@@ -5,9 +5,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from filmloom.functions.json_values import text_of
-from filmloom.operators.records import column_name
+from filmloom.operators.records import column_name, struct_of
 from filmloom.workspace import checkpoint
 
 MAX_KEY_COLUMNS = 5_000
@@ -59,9 +60,13 @@ def widen_records(
     found = [row.key for row in usage.orderBy(F.desc("count"), "key").take(max_columns + 1)]
     keys = found[:max_columns]
 
-    texts = F.transform_values("record", lambda _, value: text_of(value))
-    cells = F.col("cells")
-    columns = [cells[key].alias(column_name(key)) for key in keys]
+    cells = F.transform_values("record", lambda _, value: text_of(value))
+    # Through JSON each cell finds its column by hash. Looking every key up in the map would
+    # take a time of keys times cells.
+    by_key = F.from_json(F.to_json("cells"), struct_of(keys, StringType()))
+    row = by_key.cast(struct_of(map(column_name, keys), StringType()))
+    columns = [index, "row.*"]
     if len(found) > max_columns:
-        columns.append(F.map_filter(cells, lambda key, _: ~key.isin(keys)).alias(OVERFLOW_COLUMN))
-    return records.select(index, texts.alias("cells")).select(index, *columns), keys
+        rarest = F.map_filter("cells", lambda key, _: ~key.isin(keys))
+        columns.append(rarest.alias(OVERFLOW_COLUMN))
+    return records.withColumn("cells", cells).withColumn("row", row).select(*columns), keys

@@ -1,6 +1,6 @@
 """The film catalog: validating its text, giving it types, and keeping a stored copy current."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.conversions import decimal_number, flag, iso_date, whole_number
 from filmloom.functions.text import outside
+from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key, last_per_key
 from filmloom.operators.ordering import sample_rows
 from filmloom.operators.profiling import ranked_value_counts
@@ -49,10 +50,12 @@ def has_corrupt_flag() -> Column:
     return outside(F.col("adult"), ("True", "False"))
 
 
+@cache
 def _converted(name: str) -> Column:
     return CONVERSIONS[name](F.trim(name))
 
 
+@cache
 def _fails_to_convert(name: str) -> Column:
     failed = _converted(name).isNull()
     return failed if name in REQUIRED_COLUMNS else F.isnotnull(name) & failed
@@ -91,6 +94,7 @@ def catalog_films(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return first_per_key(rows, ["id"], ["pos"]).drop("pos")
 
 
+@job
 def clean_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -108,11 +112,13 @@ def clean_catalog(
     return type_catalog(raw)
 
 
+@job
 def corrupt_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows whose adult flag is outside its domain, the sign of shifted fields."""
     return raw_catalog(spark, data_dir).where(has_corrupt_flag())
 
 
+@job
 def catalog_conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every catalog value that does not convert, and whether it rejects its row."""
     cells = fan_out(
@@ -128,6 +134,7 @@ def catalog_conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("pos", cells).where("failed").drop("failed")
 
 
+@job
 def catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the values of the adult flag, and of the listed rows' video flag and language."""
     counted_where = {
@@ -138,11 +145,13 @@ def catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_value_counts(raw_catalog(spark, data_dir), counted_where)
 
 
+@job
 def sample_catalog(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
     """Draw a repeatable uniform sample of raw catalog rows, to look at before cleaning."""
     return sample_rows(raw_catalog(spark, data_dir), size, seed, ["pos"])
 
 
+@job
 def read_catalog_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read uploaded catalog CSV files as text, by header name. Overlong rows go to quarantine."""
     rows = split_csv_files(read_for_parsing(spark, data_dir, "catalog_files"), CATALOG_COLUMNS)
@@ -184,6 +193,7 @@ def merge_into_catalog(table: SnapshotTable, uploads: DataFrame, delivery_id: st
             commit.attach("invalid_rows", invalid_rows(accepted(rows)))
 
 
+@job
 def upsert_catalog_delivery(
     spark: SparkSession, data_dir: str, target: str | None = None, delivery_id: str = "delivery"
 ) -> DataFrame:

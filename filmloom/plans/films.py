@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.conversions import fallback_if_zero
+from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key
-from filmloom.operators.joins import lookup
+from filmloom.operators.joins import find_hot_keys, lookup
 from filmloom.operators.shaping import fan_out
 from filmloom.operators.widening import fill_with_zero
-from filmloom.plans.catalog import typed_catalog
+from filmloom.plans.catalog import raw_catalog, typed_catalog
 from filmloom.plans.ratings import rating_log, wide_rating_counts
 from filmloom.plans.scrape import ALL_FIELDS, clean_films, scraped_records
+from filmloom.sources.tables import stored_bytes
 
 # The published film table: its columns in order, with their types.
 FILM_COLUMNS = {
@@ -65,6 +67,9 @@ MEASURE_FIELDS = ("running_time", "budget", "box_office")
 RECENT_AFTER = datetime.date(1996, 1, 1)
 OLD_BEFORE = datetime.date(1965, 1, 1)
 
+# A catalog this small is light work for one task, so it is not searched for hot keys.
+ONE_TASK_BYTES = 4 << 20
+
 
 class Measure(NamedTuple):
     """The two columns of a pair that report the same quantity."""
@@ -88,11 +93,15 @@ def _with_suffix(rows: DataFrame, suffix: str, **renames: str) -> DataFrame:
     return rows.withColumnsRenamed(renames | {name: name + suffix for name in SHARED_NAMES})
 
 
-def match_sources(films: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_with_catalog(films: DataFrame, data_dir: str) -> DataFrame:
     """One pair per clean catalog row whose film key is among the clean scraped `films`."""
-    scraped = _with_suffix(films, "_wiki", pos="record_pos")
+    spark, salting = films.sparkSession, None
+    if stored_bytes(spark, data_dir, "film_catalog") > ONE_TASK_BYTES:
+        salting = find_hot_keys(raw_catalog(spark, data_dir), "imdb_id", ["catalog_pos"])
+    catalog = typed_catalog(spark, data_dir)
     listed = _with_suffix(catalog, "_kaggle", pos="catalog_pos", id="kaggle_id")
-    return lookup(listed, scraped, ["imdb_id"], "inner")
+    scraped = _with_suffix(films, "_wiki", pos="record_pos")
+    return lookup(listed, scraped, ["imdb_id"], "inner", salting)
 
 
 def has_date_conflict() -> Column:
@@ -111,9 +120,8 @@ def reconcile(pairs: DataFrame) -> DataFrame:
 
 
 def matched_pairs(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
-    """`match_sources` on the landed tables, with only the given scraped `fields`."""
-    films = clean_films(scraped_records(spark, data_dir), fields)
-    return match_sources(films, typed_catalog(spark, data_dir))
+    """The pairs of the first load, with only the given scraped `fields`."""
+    return match_with_catalog(clean_films(scraped_records(spark, data_dir), fields), data_dir)
 
 
 def reconciled_films(
@@ -136,6 +144,7 @@ def with_rating_counts(films: DataFrame, ratings: DataFrame) -> DataFrame:
     return fill_with_zero(lookup(films, counts, ["kaggle_id"]), counts.columns[1:])
 
 
+@job
 def match_film_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair scraped films with catalog rows and show their competing columns side by side."""
     fields = ("title", "release_date", "language", "production_companies", *MEASURE_FIELDS)
@@ -149,6 +158,7 @@ def match_film_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def reconcile_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 31-column film table from the scrape and the catalog.
 
@@ -158,11 +168,13 @@ def reconcile_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciled_films(spark, data_dir).select(*FILM_COLUMNS)
 
 
+@job
 def films_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of the film table its number of ratings at each rating value."""
     return with_rating_counts(reconcile_films(spark, data_dir), rating_log(spark, data_dir))
 
 
+@job
 def fallback_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each film which source supplied its runtime, budget and revenue."""
     pairs = matched_pairs(spark, data_dir, ("release_date", *MEASURE_FIELDS))

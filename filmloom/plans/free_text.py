@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions import durations, money
+from filmloom.functions.dates import first_date
 from filmloom.functions.json_values import is_filled, items_of, kind_of, text_of
 from filmloom.functions.text import contains_format, shape_of
+from filmloom.jobs import job
 from filmloom.operators.records import filled_values, pick_keys, picked
 from filmloom.operators.shaping import fan_out, named
-from filmloom.plans import rules
+from filmloom.plans.rules import FIELDS
 from filmloom.plans.scrape import keys_behind, merged_value, scraped_records
 from filmloom.workspace import checkpoint
 
@@ -37,11 +39,12 @@ KNOWN_FORMATS = {
 
 
 def _column_texts(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """`pos`, `value` and `raw_text` of the records that fill a film column, under any label."""
+    """`pos`, `raw_text` and `clean_text` of the records that fill a film column under any label."""
     records = pick_keys(scraped_records(spark, data_dir), keys_behind([column]))
     value = merged_value(column)
-    filled = records.where(is_filled(value))
-    return filled.select("pos", value.alias("value"), text_of(value).alias("raw_text"))
+    return records.where(is_filled(value)).select(
+        "pos", text_of(value).alias("raw_text"), FIELDS[column].read(value).alias("clean_text")
+    )
 
 
 def _key_texts(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
@@ -50,28 +53,28 @@ def _key_texts(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataF
     return values.withColumn("raw_text", text_of(F.col("value")))
 
 
+@job
 def parse_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn box-office texts into dollars, reducing a range to its upper end."""
     texts = _column_texts(spark, data_dir, "box_office")
-    return texts.select("pos", "raw_text", rules.box_office_of(F.col("value")).alias("dollars"))
+    return texts.select("pos", "raw_text", money.dollars(F.col("clean_text")).alias("dollars"))
 
 
+@job
 def parse_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn budget texts into dollars, after reducing ranges and removing citation marks."""
-    return (
-        _column_texts(spark, data_dir, "budget")
-        .select("pos", "raw_text", rules.budget_text_of(F.col("value")).alias("clean_text"))
-        .withColumn("dollars", money.dollars(F.col("clean_text")))
-    )
+    texts = _column_texts(spark, data_dir, "budget")
+    return texts.withColumn("dollars", money.dollars(F.col("clean_text")))
 
 
+@job
 def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first date in each release-date text."""
     texts = _column_texts(spark, data_dir, "release_date")
-    release_date = rules.release_date_of(F.col("value"))
-    return texts.select("pos", "raw_text", release_date.alias("release_date"))
+    return texts.select("pos", "raw_text", first_date(F.col("clean_text")).alias("release_date"))
 
 
+@job
 def parse_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn running-time texts into minutes, showing the parts that were found."""
     texts = _column_texts(spark, data_dir, "running_time")
@@ -81,6 +84,7 @@ def parse_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the money, date and duration values that are not plain strings, flattened to text."""
     value = F.col("value")
@@ -97,6 +101,7 @@ def non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def format_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many money and duration texts each known format covers."""
     records = pick_keys(scraped_records(spark, data_dir), KNOWN_FORMATS)
@@ -115,6 +120,7 @@ def format_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unmatched_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the box-office and budget texts that fit no money format once ranges are reduced."""
     return (
@@ -125,6 +131,7 @@ def unmatched_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unmatched_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the running times that are not a plain number of minutes, and the formats they fit."""
     text = F.col("raw_text")
@@ -140,6 +147,7 @@ def unmatched_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def text_format_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group money, date and duration texts by their layout, to find formats that lack a rule."""
     shapes = checkpoint(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import text_of
 from filmloom.functions.text import title_key
+from filmloom.jobs import job
 from filmloom.operators.components import connected_components
-from filmloom.operators.joins import band_join, lookup
+from filmloom.operators.joins import band_join, find_hot_keys, lookup
 from filmloom.operators.records import picked
 from filmloom.operators.shaping import fan_out
 from filmloom.plans.catalog import typed_catalog
@@ -14,12 +15,13 @@ from filmloom.plans.films import has_date_conflict, matched_pairs
 from filmloom.plans.ratings import rating_log
 from filmloom.plans.rules import FILM_KEY
 from filmloom.plans.scrape import clean_films, pick_films, scraped_records
-from filmloom.workspace import checkpoint
+from filmloom.workspace import checkpoint, stage
 
 # How far a rating's film number gets, from worst to best.
 RATING_COVERAGES = ("no_id", "unknown", "catalog_only", "reconciled")
 
 
+@job
 def film_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every film key whether the merge loses it, matches it once or multiplies it."""
     scraped = pick_films(scraped_records(spark, data_dir)).selectExpr("imdb_id", "true AS scraped")
@@ -43,6 +45,7 @@ def film_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.withColumn("coverage", coverage)
 
 
+@job
 def rating_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many ratings reach a reconciled film, to check that the film numbers agree."""
     reach = {coverage: level for level, coverage in enumerate(RATING_COVERAGES)}
@@ -84,6 +87,7 @@ def _titles_without_partner(rows: DataFrame, partner_keys: DataFrame) -> DataFra
     )
 
 
+@job
 def link_films_by_title(spark: SparkSession, data_dir: str, max_year_gap: int = 1) -> DataFrame:
     """Propose matches by title and release year among the films that the merge on key loses.
 
@@ -123,6 +127,10 @@ def _members(records: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _attach(members: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return lookup(members, table, [key], salting=find_hot_keys(members, key, ["pos"]))
+
+
 def group_by_identity(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Group unparsed `records` and clean `catalog` rows; see `film_identity_groups`.
 
@@ -131,23 +139,21 @@ def group_by_identity(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     members = checkpoint(_members(records, catalog))
     anchors = members.groupBy("own_key").agg(F.min("imdb_id").alias("anchor"))
-    anchored = lookup(members, anchors, ["own_key"], "inner")
+    anchored = stage(_attach(members, anchors, "own_key"), "members")
     tangles = connected_components(anchored.selectExpr("imdb_id AS a", "anchor AS b"))
 
     nodes = anchored.select("origin", "pos", F.coalesce("anchor", "own_key").alias("node"))
-    labelled = checkpoint(
-        lookup(nodes, tangles, ["node"]).select(
-            "origin", "pos", F.coalesce("component", "node").alias("label")
-        )
-    )
+    label = F.coalesce("component", "node").alias("label")
+    labelled = checkpoint(_attach(nodes, tangles, "node").select("origin", "pos", label))
     groups = labelled.groupBy("label").agg(
         F.min(F.struct("origin", "pos")).alias("first"), F.count("*").alias("group_size")
     )
-    return lookup(labelled, groups, ["label"], "inner").selectExpr(
+    return _attach(labelled, groups, "label").selectExpr(
         "origin", "pos", "first.origin AS group_origin", "first.pos AS group_pos", "group_size"
     )
 
 
+@job
 def film_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the film records and catalog rows that chains of shared identifiers tie together.
 

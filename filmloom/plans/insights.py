@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmloom.jobs import job
 from filmloom.operators.distributions import describe, exact_quantiles, value_frequencies
 from filmloom.operators.joins import lookup
 from filmloom.operators.shaping import fan_out
@@ -46,6 +47,7 @@ def _rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_film.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
 
 
+@job
 def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the people columns of the cleaned films into rows of film, role and person."""
     films = clean_films(scraped_records(spark, data_dir), CREDIT_ROLES).where("imdb_id IS NOT NULL")
@@ -53,6 +55,7 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_people(films.select("imdb_id", roles), "names")
 
 
+@job
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each director's films, money and audience rating. Co-directors share a film whole."""
     reconciled = reconciled_films(spark, data_dir, ["director"])
@@ -71,6 +74,7 @@ def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def yearly_budget_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare budgets, revenues and the median return by release year.
 
@@ -98,6 +102,7 @@ def yearly_budget_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each film's ratings exactly, beside the catalog's title and vote average."""
     ratings = usable_ratings(spark, data_dir)
@@ -121,6 +126,7 @@ def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_films_per_genre(
     spark: SparkSession, data_dir: str, places: int = 10, min_ratings: int = 50
 ) -> DataFrame:

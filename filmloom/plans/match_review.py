@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import json_of
 from filmloom.functions.text import disagree, is_blank
+from filmloom.jobs import job
 from filmloom.operators.distributions import exact_quantiles, scatter_grids
 from filmloom.operators.profiling import single_valued_columns
 from filmloom.operators.shaping import fan_out
-from filmloom.plans.catalog import typed_catalog
 from filmloom.plans.films import (
     FILM_COLUMNS,
     MEASURE_FIELDS,
     MEASURES,
     Measure,
     has_date_conflict,
-    match_sources,
+    match_with_catalog,
     matched_pairs,
     reconciled_films,
 )
@@ -25,6 +25,7 @@ from filmloom.workspace import checkpoint
 ONE_BILLION = 10**9
 
 
+@job
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs whose titles differ in any way, or lack one."""
     return (
@@ -34,6 +35,7 @@ def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def incomplete_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs that lack a catalog title or a scraped release date, once per problem."""
     problems = F.array(
@@ -54,6 +56,7 @@ def incomplete_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def release_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs that reconciling drops: a recent scraped film joined to a much older one."""
     pairs = matched_pairs(spark, data_dir, ["title", "release_date"])
@@ -69,6 +72,7 @@ def release_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count pairs by scraped and catalog release year; bad matches lie far from the diagonal."""
     scraped, listed = F.col("release_date_wiki"), F.col("release_date_kaggle")
@@ -80,6 +84,7 @@ def compare_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def compare_numeric_sources(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Plot scraped against catalog runtime, budget and revenue, as counts on a grid.
 
@@ -112,6 +117,7 @@ def _agreement(name: str, measure: Measure) -> dict:
     }
 
 
+@job
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how completely and consistently the sources report runtime, budget and revenue."""
     columns = [column for measure in MEASURES.values() for column in measure]
@@ -134,24 +140,27 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*summary.columns[:-1], "median_gap", "correlation")
 
 
+@job
 def language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reconciled films by their scraped language, taking a whole list as one value."""
     raw = first_films(scraped_records(spark, data_dir), ["language", "release_date"])
     films = type_films(raw.withColumn("language", json_of(F.col("language"))), ["release_date"])
     return (
-        match_sources(films, typed_catalog(spark, data_dir))
+        match_with_catalog(films, data_dir)
         .where(~has_date_conflict())
         .groupBy(F.col("language").alias("language_json"))
         .agg(F.count("*").alias("n_films"))
     )
 
 
+@job
 def original_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reconciled films by the catalog's language code, the rival of the scraped one."""
     kept = matched_pairs(spark, data_dir, ["release_date"]).where(~has_date_conflict())
     return kept.groupBy("original_language").agg(F.count("*").alias("n_films"))
 
 
+@job
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which film columns, and the catalog's video flag, hold a single value throughout."""
     return single_valued_columns(reconciled_films(spark, data_dir).select(*FILM_COLUMNS, "video"))

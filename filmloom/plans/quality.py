@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.conversions import is_finite
 from filmloom.functions.json_values import is_filled
 from filmloom.functions.text import disagree, is_blank
+from filmloom.jobs import job
 from filmloom.operators.profiling import failure_counts, missing_tests, null_counts
 from filmloom.operators.records import pick_keys, picked
 from filmloom.operators.shaping import fan_out, stack
@@ -20,9 +21,9 @@ from filmloom.plans.catalog import (
     raw_catalog,
     typed_catalog,
 )
-from filmloom.plans.films import has_date_conflict, match_sources, matched_pairs
+from filmloom.plans.films import has_date_conflict, match_with_catalog, matched_pairs
 from filmloom.plans.ratings import is_usable, rating_log
-from filmloom.plans.rules import FIELDS, VERDICT_KEYS, is_film
+from filmloom.plans.rules import VERDICT_KEYS, is_film, with_field_types
 from filmloom.plans.scrape import (
     first_films,
     keys_behind,
@@ -37,6 +38,7 @@ from filmloom.workspace import checkpoint
 NOT_UNDERSTOOD = {"box_office": None, "budget": None, "release_date": None, "running_time": 0}
 
 
+@job
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing and filled values in every column of the raw catalog and the ratings log."""
 
@@ -47,6 +49,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(profile("film_catalog"), profile("film_ratings"))
 
 
+@job
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of the main numeric columns, leaving out zeros that mean unknown."""
     known = {name: F.nullif(name, F.lit(0)) for name in ("budget", "revenue", "runtime")}
@@ -64,17 +67,16 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _record_failures(records: DataFrame) -> DataFrame:
     parsed = pick_keys(records, [*VERDICT_KEYS, *keys_behind(NOT_UNDERSTOOD)])
-    values = parsed.withColumns({f"{name}_value": merged_value(name) for name in NOT_UNDERSTOOD})
-    typed = values.withColumns(
-        {name: FIELDS[name].convert(F.col(f"{name}_value")) for name in NOT_UNDERSTOOD}
-    )
+    values = parsed.withColumns({name: merged_value(name) for name in NOT_UNDERSTOOD})
+    typed = with_field_types(values, NOT_UNDERSTOOD)
     checks = {
-        name: F.when(is_filled(F.col(f"{name}_value")), F.col(name).eqNullSafe(failure))
+        name: F.when(is_filled(merged_value(name)), F.col(name).eqNullSafe(failure))
         for name, failure in NOT_UNDERSTOOD.items()
     }
     return failure_counts(typed, {"not_a_film": ~is_film(picked), **checks})
 
 
+@job
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing checks on records, catalog, ratings and pairs, and count their failures."""
     ratings = rating_log(spark, data_dir)
@@ -99,10 +101,11 @@ def _stage_counts(rows: DataFrame, **counts: Column) -> DataFrame:
     return rows.agg(fan_out({"stage": stage, "n_rows": n} for stage, n in counts.items()))
 
 
+@job
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows left after each stage of the load, to show where data is lost."""
     films = checkpoint(first_films(scraped_records(spark, data_dir), ["release_date"]))
-    pairs = match_sources(type_films(films, ["release_date"]), typed_catalog(spark, data_dir))
+    pairs = match_with_catalog(type_films(films, ["release_date"]), data_dir)
     ratings = rating_log(spark, data_dir)
     all_rows = F.count("*")
     return stack(

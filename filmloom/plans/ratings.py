@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.conversions import epoch_to_timestamp, is_finite
+from filmloom.jobs import job
 from filmloom.operators.distributions import describe, histogram, value_frequencies
 from filmloom.operators.ordering import sample_rows
 from filmloom.operators.sketches import approx_distinct, frequent_values
@@ -40,6 +41,7 @@ def wide_rating_counts(ratings: DataFrame) -> DataFrame:
     return pivot_counts(ratings.where(rates_a_film()), "movie_id", "rating", "user_id")
 
 
+@job
 def pivot_rating_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the table `wide_rating_counts`: a row per film and a column per rating value found.
 
@@ -61,6 +63,7 @@ def _rating_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_frequencies(finite.withColumn("log", F.lit(0)), ["log"], F.col("rating"))
 
 
+@job
 def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all finite ratings in one row, with exact quartiles."""
     summary = describe(_rating_frequencies(spark, data_dir), ["log"], QUARTILES)
@@ -72,23 +75,27 @@ def describe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Count the finite ratings in bins of equal width, which exposes values off the scale."""
     return histogram(_rating_frequencies(spark, data_dir), bins).withColumnRenamed("n", "n_ratings")
 
 
+@job
 def rating_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each rating's UTC time, `rated_at`; null where the Unix time is missing or absurd."""
     rated_at = epoch_to_timestamp(F.col("epoch_seconds"))
     return rating_log(spark, data_dir).withColumn("rated_at", rated_at)
 
 
+@job
 def sample_ratings(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
     """Draw a repeatable uniform sample of the log. Copies of a row are drawn separately."""
     stored = rating_log(spark, data_dir).select("*", "_metadata.file_name", "_metadata.row_index")
     return sample_rows(stored, size, seed, stored.columns).select(*RATING_COLUMNS)
 
 
+@job
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the log to each user's current rating of each film, and count the rows behind it.
 
@@ -102,6 +109,7 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users rated each film, beside its exact number of ratings."""
     per_film = usable_ratings(spark, data_dir).groupBy("movie_id")
@@ -110,6 +118,7 @@ def approx_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_most_rated_films(
     spark: SparkSession, data_dir: str, share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:

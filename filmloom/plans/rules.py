@@ -1,9 +1,14 @@
-"""What the keys of a scraped record mean. Extend the tables here when the pages change."""
+"""What the keys of a scraped record mean. Extend the tables here when the pages change.
 
-from collections.abc import Callable
+Every step of building an expression is a call into the JVM. Expressions that many jobs share are
+therefore cached, here and in the other plans.
+"""
+
+from collections.abc import Callable, Collection
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.functions.dates import first_date
@@ -75,11 +80,13 @@ def verdict(value_of: ValueOf) -> Column:
     )
 
 
+@cache
 def is_film(value_of: ValueOf) -> Column:
     """Whether the parsed record describes a film."""
     return verdict(value_of) == "film"
 
 
+@cache
 def film_key(value_of: ValueOf) -> Column:
     """The identifier in the record's link, which joins it to the catalog; null if there is none."""
     link = value_of(LINK_KEY)
@@ -91,46 +98,39 @@ def is_dense(n_filled: Column, n_records: Column) -> Column:
     return n_filled * 10 > n_records
 
 
-def box_office_of(value: Column) -> Column:
-    """A scraped box office in dollars."""
-    return dollars(collapse_ranges(text_of(value)))
+def _box_office_text(value: Column) -> Column:
+    return collapse_ranges(text_of(value))
 
 
-def budget_text_of(value: Column) -> Column:
-    """A scraped budget's text without ranges and citation marks."""
+def _budget_text(value: Column) -> Column:
     return strip_citations(collapse_ranges(text_of(value)))
 
 
-def budget_of(value: Column) -> Column:
-    """A scraped budget in dollars."""
-    return dollars(budget_text_of(value))
-
+def _date_text(value: Column) -> Column:
+    """A bare JSON number is not taken for a year."""
+    return F.when(kind_of(value).isin("string", "list"), text_of(value))
 
-def release_date_of(value: Column) -> Column:
-    """A scraped release date. A bare JSON number is not taken for a year."""
-    return first_date(F.when(kind_of(value).isin("string", "list"), text_of(value)))
 
-
-def running_time_of(value: Column) -> Column:
-    """A scraped running time in minutes; 0 if its text holds no duration."""
-    return first_duration(text_of(value)).minutes
+def _minutes(text: Column) -> Column:
+    return first_duration(text).minutes
 
 
 class Field(NamedTuple):
-    """Where a column of the cleaned films comes from, and how it gets its type."""
+    """A column of the cleaned films: its key, how to `read` that value and how to `parse` it."""
 
     key: str
-    convert: Callable[[Column], Column]
+    read: Callable[[Column], Column]
+    parse: Callable[[Column], Column] | None = None
 
 
 FIELDS = {
     "url": Field("url", text_of),
     "imdb_link": Field(LINK_KEY, text_of),
     "title": Field("title", text_of),
-    "box_office": Field("Box office", box_office_of),
-    "budget": Field("Budget", budget_of),
-    "release_date": Field("Release date", release_date_of),
-    "running_time": Field("Running time", running_time_of),
+    "box_office": Field("Box office", _box_office_text, dollars),
+    "budget": Field("Budget", _budget_text, dollars),
+    "release_date": Field("Release date", _date_text, first_date),
+    "running_time": Field("Running time", text_of, _minutes),
     "language": Field("Language", items_of),
     "production_companies": Field("Production company(s)", items_of),
     "country": Field("Country", items_of),
@@ -144,3 +144,17 @@ FIELDS = {
     "composers": Field("Composer(s)", items_of),
     "based_on": Field("Based on", items_of),
 }
+
+
+@cache
+def _applied(step: Callable[[Column], Column], column: str) -> Column:
+    return step(F.col(column))
+
+
+def with_field_types(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Turn the scraped values in `columns` into the types that `FIELDS` gives them.
+
+    Parsers mention their text several times, so reading it is a step of its own.
+    """
+    read = rows.withColumns({c: _applied(FIELDS[c].read, c) for c in columns})
+    return read.withColumns({c: _applied(FIELDS[c].parse, c) for c in columns if FIELDS[c].parse})

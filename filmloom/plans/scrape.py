@@ -1,11 +1,13 @@
 """Cleaning of scraped pages: from irregular JSON records to one typed row per film."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import is_filled, items_of, text_of
+from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key
 from filmloom.operators.records import (
     entry,
@@ -20,7 +22,7 @@ from filmloom.operators.records import (
     picked,
     put_entries,
 )
-from filmloom.operators.shaping import fan_out, named
+from filmloom.operators.shaping import fan_out, named, pin
 from filmloom.plans.rules import (
     ALT_TITLE_KEYS,
     FIELDS,
@@ -31,6 +33,7 @@ from filmloom.plans.rules import (
     is_film,
     labels_of,
     verdict,
+    with_field_types,
 )
 from filmloom.sinks.tables import SnapshotTable
 from filmloom.sources.tables import read_for_parsing
@@ -49,6 +52,7 @@ def keys_behind(columns: Iterable[str]) -> list[str]:
     return [key for name in columns for key in labels_of(FIELDS[name].key)]
 
 
+@cache
 def merged_value(column: str) -> Column:
     """The scraped value behind a column of the cleaned films, once its keys are picked."""
     return first_present(picked, keys_behind([column]))
@@ -75,16 +79,20 @@ def first_films(
     return first_per_key(films, ["imdb_id"], order_by, count_as="n_records")
 
 
+@cache
+def _density_test(column: str) -> Column:
+    return is_dense(F.count_if(is_filled(F.col(column))), F.count("*")).alias(column)
+
+
 def type_films(films: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give `columns` of `first_films` their types. A sparse column becomes null throughout.
 
     Sparseness is counted in a subquery that shares the shuffle of the deduplication, so records
     are parsed once and nothing has to be stored in between.
     """
-    tests = {name: is_dense(F.count_if(is_filled(F.col(name))), F.count("*")) for name in columns}
-    judged = films.withColumn("_dense", films.agg(F.struct(*named(tests))).scalar())
-    pruned = judged.withColumns({c: F.expr(f"IF(_dense.{c}, {c}, NULL)") for c in columns})
-    return pruned.drop("_dense").withColumns({c: FIELDS[c].convert(F.col(c)) for c in columns})
+    dense = films.agg(F.struct(*map(_density_test, columns))).scalar()
+    typed = with_field_types(films, columns).withColumn("_dense", dense)
+    return pin(typed, **{c: F.expr(f"IF(_dense.{c}, {c}, NULL)") for c in columns}).drop("_dense")
 
 
 def clean_films(
@@ -94,6 +102,7 @@ def clean_films(
     return type_films(first_films(records, columns, order_by).drop("n_records"), columns)
 
 
+@job
 def clean_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the scraped records into a typed table with one row per film key.
 
@@ -104,18 +113,21 @@ def clean_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_films(scraped_records(spark, data_dir))
 
 
+@job
 def filter_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every scraped record whether it is a film, or why it is turned away."""
     records = pick_keys(scraped_records(spark, data_dir), VERDICT_KEYS)
     return records.select("pos", verdict(picked).alias("verdict"))
 
 
+@job
 def dedup_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first film record of each key in source order, and count the key's records."""
     films = first_films(scraped_records(spark, data_dir), ["url"])
     return films.withColumn("url", text_of(F.col("url")))
 
 
+@job
 def nest_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each film record's alternate titles from their many keys into one nested value."""
     record = F.col("record")
@@ -131,6 +143,7 @@ def nest_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def merge_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each film record's fields after merging the labels that mean the same."""
     films = merge_synonyms(parse_films(scraped_records(spark, data_dir)), SYNONYMS)
@@ -138,6 +151,7 @@ def merge_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("pos", "field", items_of(F.col("value")).alias("items"))
 
 
+@job
 def overwritten_synonym_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the scraped values that merging synonyms loses, each beside the value that wins."""
     labels = {field: labels_of(field) for field in SYNONYMS}
@@ -179,6 +193,7 @@ def harmonised_films(records: DataFrame) -> DataFrame:
     )
 
 
+@job
 def prune_sparse_fields(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count the nulls of every field of the deduplicated films and drop those at least 90% null.
 

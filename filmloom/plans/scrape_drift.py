@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import is_filled, items_of, kind_of
+from filmloom.jobs import job
 from filmloom.operators.records import explode_entries, key_usage, parse_records
 from filmloom.operators.shaping import fan_out
 from filmloom.plans.rules import FIELDS, is_dense
@@ -34,6 +35,7 @@ def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(delivered_elements(spark, data_dir)).drop("record")
 
 
+@job
 def read_record_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read uploaded JSON arrays into one row per record and key, keeping order and spelling.
 
@@ -63,6 +65,7 @@ def cleaning_steps(films: DataFrame, columns: Sequence[str] = ALL_FIELDS) -> Dat
     return counts.withColumn("skipped", ~is_dense(F.col("n_filled"), F.col("n_records")))
 
 
+@job
 def clean_drifted_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the later scrape by the rules of the first, although its labels have changed.
 
@@ -79,12 +82,14 @@ def clean_drifted_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_films(films, ALL_FIELDS)
 
 
+@job
 def drifted_cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each film column whether the later scrape fills it well enough to be cleaned."""
     records = delivered_records(spark, data_dir)
     return cleaning_steps(first_films(records, ALL_FIELDS, DELIVERY_ORDER))
 
 
+@job
 def scrape_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare key usage between the scrapes, to warn of fields that start or stop being pruned."""
     old_usage, old_total = key_usage(parse_records(scraped_records(spark, data_dir)))
@@ -121,6 +126,7 @@ def _has_changed(name: str) -> Column:
     return differs
 
 
+@job
 def scraped_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which films of the later scrape are new, and which fields of the others have changed."""
     earlier = clean_films(scraped_records(spark, data_dir), WATCHED_FIELDS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import is_filled, kind_of, text_of
+from filmloom.jobs import job
 from filmloom.operators.ordering import positions_between
 from filmloom.operators.records import (
     column_name,
@@ -27,6 +28,7 @@ from filmloom.workspace import new_folder
 KEY_COLUMNS_SCHEMA = "column_name string, field string"
 
 
+@job
 def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records, and the film records, that hold each kind of value under each key."""
     records = parse_records(scraped_records(spark, data_dir))
@@ -37,6 +39,7 @@ def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each key's number of distinct values, to tell identifiers from categories."""
     value = F.col("value")
@@ -52,6 +55,7 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def films_with_field(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = ("Arabic", "Literally")
 ) -> DataFrame:
@@ -81,6 +85,7 @@ def peek(rows: DataFrame, size: int, middle: int) -> DataFrame:
     return found.join(F.broadcast(places), "pos").select("section", "row_index", *rows.columns)
 
 
+@job
 def peek_film_records(
     spark: SparkSession, data_dir: str, size: int = 5, middle: int = 3600
 ) -> DataFrame:
@@ -110,6 +115,7 @@ def read_wide_cells(table: SnapshotTable) -> DataFrame:
     return cells.toDF("pos", "field", "cell_text").where("cell_text IS NOT NULL")
 
 
+@job
 def widen_film_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the records as the table `wide_records`, with a text column for every key found.
 

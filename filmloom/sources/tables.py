@@ -50,7 +50,7 @@ SCHEMAS = {
 }
 
 # Stored bytes of raw text whose parsing is worth a task of its own.
-TEXT_BYTES_PER_TASK = 2 << 20
+TEXT_BYTES_PER_TASK = 320 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,18 +63,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text, spread over more tasks if it has too few files for the cores.
+def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a landed table's files."""
+    return filesystem.usage(spark, table_path(data_dir, name)).bytes
+
+
+def spread_for_parsing(table: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread the raw text of table `name` over more tasks, if it has too few files for the cores.
 
     Parsing costs far more than reading. A table with at least one file per core is not shuffled.
     """
-    table = read_table(spark, data_dir, name)
-    stored = filesystem.usage(spark, table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
+    stored = filesystem.usage(table.sparkSession, table_path(data_dir, name))
+    cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(stored.bytes / TEXT_BYTES_PER_TASK))
     return table.repartition(tasks, table.columns[0]) if tasks > stored.files else table
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a landed table of raw text, in enough tasks to parse it."""
+    return spread_for_parsing(read_table(spark, data_dir, name), data_dir, name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,12 +1,11 @@
 """Loading and monitoring of ratings while they arrive."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import filesystem
 from filmloom.functions.conversions import epoch_to_date
+from filmloom.jobs import job
 from filmloom.plans.rating_deliveries import (
     DELIVERED_RATINGS_SCHEMA,
     FILE_AUDIT_SCHEMA,
@@ -14,7 +13,7 @@ from filmloom.plans.rating_deliveries import (
 )
 from filmloom.plans.ratings import is_usable
 from filmloom.sinks.tables import AppendTable, KeyedTable
-from filmloom.sources.tables import read_table, stream_table, table_path
+from filmloom.sources.tables import read_table, stored_bytes, stream_table, table_path
 from filmloom.streaming.runner import catch_up, keep_current
 from filmloom.workspace import new_folder
 
@@ -45,6 +44,7 @@ def batch_report(table: AppendTable) -> DataFrame:
     )
 
 
+@job
 def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored rating files through the streaming loader, and return the loaded table.
 
@@ -53,8 +53,7 @@ def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_folder(spark, "ratings")
     table = AppendTable(spark, f"{work}/ratings", DELIVERED_RATINGS_SCHEMA)
-    stored_bytes = filesystem.usage(spark, table_path(data_dir, "rating_files")).bytes
-    n_parcels = max(MIN_PARCELS, math.ceil(stored_bytes / PARCEL_BYTES))
+    n_parcels = max(MIN_PARCELS, stored_bytes(spark, data_dir, "rating_files") // PARCEL_BYTES)
     parcels = read_table(spark, data_dir, "rating_files").repartition(n_parcels, "file_id")
     wave = F.when(F.spark_partition_id() < n_parcels // MIN_PARCELS, "early").otherwise("late")
     parcels.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{work}/parcels")
@@ -68,6 +67,7 @@ def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@job
 def stream_daily_ratings(
     spark: SparkSession,
     data_dir: str,

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key
 from filmloom.plans.scrape import pick_films
 from filmloom.sinks.tables import KeyedTable
-from filmloom.sources.tables import stream_table
+from filmloom.sources.tables import spread_for_parsing, stream_table
 from filmloom.streaming.runner import keep_current
 from filmloom.workspace import new_folder
 
 FIRST_RECORDS_SCHEMA = "pos bigint, imdb_id string, json_text string, n_records bigint"
 
 
+@job
 def stream_first_film_records(
     spark: SparkSession,
     data_dir: str,
@@ -25,7 +27,8 @@ def stream_first_film_records(
     """
     path = f"{target or new_folder(spark, 'scrape')}/first_film_records"
     table = KeyedTable(spark, path, FIRST_RECORDS_SCHEMA, keys=["imdb_id"])
-    films = pick_films(stream_table(spark, data_dir, "film_records", files_per_batch))
+    records = stream_table(spark, data_dir, "film_records", files_per_batch)
+    films = pick_films(spread_for_parsing(records, data_dir, "film_records"))
     firsts = first_per_key(
         films.select("pos", "imdb_id", "json_text"), ["imdb_id"], ["pos"], count_as="n_records"
     )

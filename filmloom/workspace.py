@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.session import is_local
+from filmloom.session import is_local, temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, Spark neither merges small partitions nor splits hot ones in a cached plan.
+_ADAPTIVE_CACHE_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -51,7 +54,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while a block writes several outputs from them."""
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHE_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

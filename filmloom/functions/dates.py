@@ -18,7 +18,6 @@ DATE_FORMATS = (
     rf"{_MONTH}{SPACE}\d{{4}}",
     r"\d{4}",
 )
-_ANY_FORMAT = "[MMMM [d, ]]yyyy[-MM-dd]"
 
 
 def first_date(text: Column) -> Column:
@@ -28,7 +27,10 @@ def first_date(text: Column) -> Column:
     'July 4, 1990' is read as the bare year.
     """
     found = F.regexp_substr(text, F.lit(f"(?d){'|'.join(DATE_FORMATS)}"))
-    with_dashes = F.regexp_replace(found, r"(?d)(\d{4}).(\d\d).(\d\d)", "$1-$2-$3")
-    with_spaces = F.regexp_replace(with_dashes, SPACE, " ")
-    # There is no year 0, although Spark would read one.
-    return F.try_to_date(F.replace(with_spaces, F.lit("0000")), _ANY_FORMAT)
+    # Rewriting to ISO form, unlike `to_date`, is independent of the session's zone and parser.
+    iso = F.regexp_replace(found, r"(?d)^(\d{4}).(\d\d).(\d\d)", "$1-$2-$3")
+    iso = F.regexp_replace(iso, r"^([A-Za-z]+)\D(?:(\d\d),\D)?(\d{4})", "$3-$1-$2")
+    for number, name in enumerate(MONTHS, 1):
+        iso = F.replace(iso, F.lit(name), F.lit(str(number)))
+    without_year_zero_or_empty_day = F.regexp_replace(iso, "^0000.*|-$", "")
+    return without_year_zero_or_empty_day.try_cast("date")

@@ -1,12 +1,14 @@
 """Suggestions for new entries in the synonym table of `filmloom.plans.rules`.
 
 Every key of a film record that no rule knows is a candidate. It is compared with the known fields,
-a short fixed list, on three independent signs:
+a short fixed list, on four signs:
 
 * `name_similarity`: its label is nearly one of the field's labels.
-* `same_page_share`: another scrape of the same page has the same value under the field.
-* `value_overlap` times `exclusivity`: its items also occur under the field, on any page, and the
-  two keys avoid each other within a record.
+* `same_page_share`: another record of the same page has the same value under the field.
+* `value_overlap`: its items also occur under the field, on any page.
+* `handover`: from the first scrape to the later one, it gained the share that the field lost.
+
+The last two count only as far as the keys avoid each other within a record, their `exclusivity`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,14 +16,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.json_values import is_filled, items_of, text_of
+from filmloom.functions.json_values import items_of, text_of
 from filmloom.functions.text import fold, similarity
 from filmloom.jobs import job
 from filmloom.operators.dedup import last_per_key
 from filmloom.operators.joins import lookup
 from filmloom.operators.records import entry, explode_entries
 from filmloom.operators.shaping import named, small_table, stack
-from filmloom.plans.rules import ALT_TITLE_KEYS, FIELDS, is_film, labels_of
+from filmloom.plans.rules import ALT_TITLE_KEYS, FIELDS, LINK_KEY, is_film, labels_of
 from filmloom.plans.scrape import parse_films, scraped_records
 from filmloom.plans.scrape_drift import delivered_elements
 from filmloom.sources.uploads import accepted
@@ -33,14 +35,16 @@ KNOWN_LABELS = {key: labels_of(key) for key in (*(f.key for f in FIELDS.values()
 
 # Labels that are less alike than this say nothing about each other.
 CHANCE_SIMILARITY = 0.7
+# A key's share of the films may move by this much between scrapes without meaning anything.
+CHANCE_SHIFT = 0.05
 # The score of a label that differs from a known one only in case, spaces or punctuation.
-SAME_NAME_SCORE = 0.9
+SAME_NAME_SCORE = 0.8
 # Shares are taken as if this many further values had shown nothing, to discount tiny samples.
 DOUBT = 2
 
 
 def _values(films: DataFrame, known: Labels) -> DataFrame:
-    """One row per filled key. Sets of known fields are bit masks, and texts are hashes."""
+    """One row per key of each film. Sets of known fields are bit masks, and texts are hashes."""
     bits = {label: 1 << place for place, labels in enumerate(known.values()) for label in labels}
     bit_of = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())).cast("array<bigint>"))
     none = F.lit(0).cast("bigint")
@@ -48,22 +52,25 @@ def _values(films: DataFrame, known: Labels) -> DataFrame:
         F.map_keys("record"), none, lambda mask, key: mask.bitwiseOR(F.ifnull(bit_of[key], none))
     )
     url = text_of(entry("url"))
-    page = F.when(url != "", F.xxhash64(url))
-    value = F.col("value")
-    return (
-        explode_entries(films, page.alias("page"), beside.alias("beside"))
-        .where(is_filled(value))
-        .select(
-            "field",
-            bit_of[F.col("field")].alias("bit"),
-            "beside",
-            "page",
-            F.transform(items_of(value), lambda item: F.xxhash64(item)).alias("items"),
-        )
-        .withColumn("text", F.xxhash64("items"))
+    context = {"page": F.when(url != "", F.xxhash64(url)), "beside": beside}
+    return explode_entries(films, "is_later", *named(context)).select(
+        "field",
+        bit_of[F.col("field")].alias("bit"),
+        F.transform(items_of(F.col("value")), lambda item: F.xxhash64(item)).alias("items"),
+        "is_later",
+        *context,
     )
 
 
+def _film_counts(values: DataFrame, n_known: int) -> dict[bool, tuple[int, list[float]]]:
+    """By `is_later`: a scrape's number of films, and the share that has each known field."""
+    shares = ", ".join(f"avg(bit_get(beside, {place}))" for place in range(n_known))
+    one_row_per_film = values.where(F.col("field") == LINK_KEY)
+    scrapes = one_row_per_film.groupBy("is_later").agg(F.count("*"), F.expr(f"array({shares})"))
+    without_films = dict.fromkeys((False, True), (0, [0.0] * n_known))
+    return without_films | {row.is_later: row[1:] for row in scrapes.collect()}
+
+
 def _tally(rows: DataFrame, sign: str, mask: str) -> DataFrame:
     return rows.selectExpr("field", f"'{sign}' AS sign", f"ifnull({mask}, 0) AS mask")
 
@@ -74,15 +81,17 @@ def _fields_sharing(values: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup(values.where("bit IS NULL"), known, on)
 
 
-def _signs(values: DataFrame, n_known: int) -> DataFrame:
+def _value_signs(values: DataFrame, n_known: int) -> DataFrame:
     """The signs that come from values, for each candidate `field` and known field's `place`."""
-    items = values.select("field", "bit", F.explode("items").alias("item"))
+    filled = values.where("items IS NOT NULL").withColumn("text", F.xxhash64("items"))
+    items = filled.select("field", "bit", F.explode("items").alias("item"))
     # A field in the candidate's own record cannot be what the candidate was renamed from.
     elsewhere = "sharing & ~beside"
     observations = stack(
-        _tally(values.where("bit IS NULL"), "apart", "~beside"),
-        _tally(_fields_sharing(values, ["page"]), "same_page", elsewhere),
-        _tally(_fields_sharing(values, ["page", "text"]), "same_text", elsewhere),
+        _tally(filled.where("bit IS NULL"), "apart", "~beside"),
+        _tally(filled.where("bit IS NULL AND is_later"), "later", "0"),
+        _tally(_fields_sharing(filled, ["page"]), "same_page", elsewhere),
+        _tally(_fields_sharing(filled, ["page", "text"]), "same_text", elsewhere),
         _tally(_fields_sharing(items, ["item"]), "same_item", "sharing"),
     )
 
@@ -94,6 +103,7 @@ def _signs(values: DataFrame, n_known: int) -> DataFrame:
 
     signs = {
         "n_values": total("apart"),
+        "n_later": total("later"),
         "same_page_share": hits("same_text") / (hits("same_page") + DOUBT),
         "value_overlap": hits("same_item") / (total("same_item") + DOUBT),
         "exclusivity": hits("apart") / (total("apart") + DOUBT),
@@ -107,47 +117,72 @@ def _signs(values: DataFrame, n_known: int) -> DataFrame:
     )
 
 
+def _handover(n_first: int, n_later: int) -> Column:
+    """How closely the share that a candidate gained matches the field's `lost_share`."""
+    if not (n_first and n_later):
+        return F.lit(0.0)
+    gained = F.col("n_later") / n_later - (F.col("n_values") - F.col("n_later")) / n_first
+    smaller, larger = F.least(gained, "lost_share"), F.greatest(gained, "lost_share")
+    return F.when(smaller > CHANCE_SHIFT, (smaller - CHANCE_SHIFT) / larger).otherwise(0.0)
+
+
 def _score() -> Column:
-    """The chance that at least one of the three signs is right."""
+    """The chance that at least one of the signs is right."""
     above_chance = (F.col("name_similarity") - CHANCE_SIMILARITY) / (1 - CHANCE_SIMILARITY)
-    by_name = SAME_NAME_SCORE * F.greatest(above_chance, F.lit(0.0))
-    by_values = F.col("value_overlap") * F.col("exclusivity")
-    return 1 - (1 - by_name) * (1 - F.col("same_page_share")) * (1 - by_values)
+    all_wrong = F.lit(1.0)
+    for chance in (
+        SAME_NAME_SCORE * F.greatest(above_chance, F.lit(0.0)),
+        F.col("same_page_share"),
+        F.col("value_overlap") * F.col("exclusivity"),
+        F.col("handover") * F.col("exclusivity"),
+    ):
+        all_wrong *= 1 - chance
+    return 1 - all_wrong
 
 
 def rank_synonyms(films: DataFrame, known: Labels, min_score: float) -> DataFrame:
-    """The best field for each unknown key of parsed `films`, if it scores at least `min_score`.
+    """The best field for each unknown key, if it scores at least `min_score`.
 
-    `known` gives the labels of each of at most 63 fields.
+    `films` has a parsed `record` and tells whether that `is_later`. `known` gives the labels of
+    each of at most 63 fields.
     """
+    values = stage(_values(films, known), "values")
+    scrapes = _film_counts(values, len(known))
+    (n_first, first_shares), (n_later, later_shares) = scrapes[False], scrapes[True]
     labels = small_table(
         films.sparkSession,
-        ((place, field, label) for place, field in enumerate(known) for label in known[field]),
-        "place int, suggested_field string, label string",
+        (
+            (place, field, label, first_shares[place] - later_shares[place])
+            for place, field in enumerate(known)
+            for label in known[field]
+        ),
+        "place int, suggested_field string, label string, lost_share double",
     )
     name_similarity = F.ifnull(similarity(fold(F.col("field")), fold(F.col("label"))), F.lit(0.0))
     scored = (
-        _signs(stage(_values(films, known), "values"), len(known))
+        _value_signs(values, len(known))
         .join(F.broadcast(labels), "place")
-        .withColumn("name_similarity", name_similarity)
+        .withColumns({"name_similarity": name_similarity, "handover": _handover(n_first, n_later)})
         .select(
-            "field",
-            "suggested_field",
-            _score().alias("score"),
-            "n_values",
-            "name_similarity",
-            "same_page_share",
-            "value_overlap",
-            "exclusivity",
+            *("field", "suggested_field", _score().alias("score"), "n_values"),
+            *("name_similarity", "same_page_share", "value_overlap", "handover", "exclusivity"),
         )
         .where(F.col("score") >= min_score)
     )
     return last_per_key(scored, ["field"], ["score", "name_similarity", "suggested_field"])
 
 
+def films_of_both_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input of `rank_synonyms` from the landed tables."""
+    first = parse_films(scraped_records(spark, data_dir))
+    later = accepted(delivered_elements(spark, data_dir)).where(is_film(entry))
+    return stack(
+        first.selectExpr("record", "false AS is_later"),
+        later.selectExpr("record", "true AS is_later"),
+    )
+
+
 @job
 def suggest_synonym_keys(spark: SparkSession, data_dir: str, min_score: float = 0.5) -> DataFrame:
     """Propose which rare or new keys of the two scrapes mean the same as a known field."""
-    first = parse_films(scraped_records(spark, data_dir)).select("record")
-    later = accepted(delivered_elements(spark, data_dir)).where(is_film(entry)).select("record")
-    return rank_synonyms(stack(first, later), KNOWN_LABELS, min_score)
+    return rank_synonyms(films_of_both_scrapes(spark, data_dir), KNOWN_LABELS, min_score)

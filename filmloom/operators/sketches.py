@@ -40,10 +40,11 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
         F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS total"
+    # Combining no sketches at all is an error. With a constant key, no input gives no row instead.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("total")
     )
-    candidates = merged.where("total > 0").selectExpr(
+    candidates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_possible})) AS (value, estimate)", "total"
     )
     return candidates.where(F.col("estimate") > share * F.col("total"))

@@ -6,6 +6,7 @@ means the same rows after a restart on a cluster of another size.
 
 import hashlib
 import logging
+import re
 import time
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -53,21 +54,25 @@ def load_in_batches(
 
     Up to `batches_at_once` batches, by default a few per core, are written side by side and
     committed together with their rows of the side table `progress`. Calling again with the same
-    `load_id` goes on after the last committed batch. `stop_after` limits the batches of this call.
+    `load_id` goes on after the last committed batch; a finished load does not even read `source`.
+    `stop_after` limits the batches of this call.
     """
     spark, started = source.sparkSession, time.monotonic()
-    batches_at_once = batches_at_once or 4 * spark.sparkContext.defaultParallelism
+    imported, total, earlier_layout = _state_of(table, load_id)
+    if imported == total:
+        return imported
     # One row per source file, which is no more than Spark's own listing of the scan holds.
     files = sorted(map(tuple, source.groupBy("_metadata.file_path").count().collect()))
+    total = sum(n_rows for _, n_rows in files)
     layout = hashlib.blake2b(repr((batch_rows, files)).encode(), digest_size=8).hexdigest()
+    if earlier_layout not in (None, layout):
+        raise ValueError(f"cannot resume load {load_id}: its source or batch size has changed")
 
-    batches, imported = _cut_into_batches(files, batch_rows), 0
-    for finished in islice(batches, _count_finished(table, load_id, layout)):
-        imported = finished.rows_imported
-    pending = islice(batches, stop_after)
+    batches_at_once = batches_at_once or 4 * spark.sparkContext.defaultParallelism
+    pending = islice(_cut_into_batches(files, batch_rows, imported), stop_after)
     while wave := list(islice(pending, batches_at_once)):
         first, last = wave[0], wave[-1]
-        with table.append(f"{load_id}.{layout}.{last.number:012d}") as commit:
+        with table.append(f"{load_id}.{layout}.{last.rows_imported}-of-{total}") as commit:
             commit.write(source.where(_rows_of(first, last)), batch_rows)
             elapsed = time.monotonic() - started
             progress = (
@@ -80,21 +85,23 @@ def load_in_batches(
     return imported
 
 
-def _cut_into_batches(files: Sequence[tuple[str, int]], batch_rows: int) -> Iterator[Batch]:
-    number = earlier_rows = 0
+def _cut_into_batches(
+    files: Sequence[tuple[str, int]], batch_rows: int, skip_rows: int
+) -> Iterator[Batch]:
+    number = first_row = 0
     for file, n_rows in files:
         for start in range(0, n_rows, batch_rows):
-            number += 1
-            yield Batch(number, file, start, min(start + batch_rows, n_rows), earlier_rows + start)
-        earlier_rows += n_rows
+            batch = Batch(number + 1, file, start, min(start + batch_rows, n_rows), first_row)
+            if first_row >= skip_rows:
+                yield batch
+            number, first_row = batch.number, batch.rows_imported
 
 
-def _count_finished(table: AppendTable, load_id: str, layout: str) -> int:
-    commits = [name.rsplit(".", 2) for name in table.commits()]
-    own = [parts for parts in commits if len(parts) == 3 and parts[0] == load_id]
-    if any(stored_layout != layout for _, stored_layout, _ in own):
-        raise ValueError(f"cannot resume load {load_id}: its source or batch size has changed")
-    return max((int(last_batch) for _, _, last_batch in own), default=0)
+def _state_of(table: AppendTable, load_id: str) -> tuple[int, int | None, str | None]:
+    """A load's rows so far, its total and its layout, as its commits' names tell them."""
+    pattern = re.compile(rf"{re.escape(load_id)}\.(\w+)\.(\d+)-of-(\d+)")
+    own = filter(None, map(pattern.fullmatch, table.commits()))
+    return max(((int(name[2]), int(name[3]), name[1]) for name in own), default=(0, None, None))
 
 
 def _rows_of(first: Batch, last: Batch) -> Column:

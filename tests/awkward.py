@@ -30,7 +30,7 @@ _MONEY = ["$21.5 million", "$10–12 million", "$1,234,567", "$4[2] million", "$
 _DATES = ["July 11, 1990", "2006-03-15", "March 2006", "1996", "1997", "February 31, 1990", 1999]
 _DURATIONS = ["102 minutes", "1h 42min", "102 Minutes", "95\xa0min", "90 minutes\n", 88]
 _PEOPLE = ["Ada Vale", " Ada Vale ", "Bo Żuk", "(uncredited)", "", 'Cy "C" O\\Neil', "Di\nEm 🎬"]
-_TITLES = ["Café", "Café (film)", "CAFÉ!", "(untitled)", "", " ", "Ночь", "Night 2", None]
+_TITLES = ["Café", "Cafe\u0301 (film)", "CAFÉ!", "(untitled)", "", " ", "Ночь", "Night 2", None]
 _ODD_VALUES = [None, "", [], [None, 1, ["x"]], True, 12, {"note": "$5 million"}]
 _CHOICES = {
     **dict.fromkeys(["Box office", "Budget", "budget", "Cost"], _MONEY),
@@ -125,13 +125,13 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ],
         catalog_files=[
             catalog_csv(_listings(chance, 40)),
-            "﻿" + catalog_csv(_listings(chance, 20), ["id", "extra", "budget", "adult", "title"]),
+            "\ufeff" + catalog_csv(_listings(chance, 20), ["id", "extra", "budget", "adult", "title"]),
             'adult,id,budget\n\nFalse,900,1,too many\r\n\r\nFalse,"901",2\nFalse\n""\nNA,"null",n/a',
             *(None, "", "adult,id\n"),
         ],
         rating_files=[
             RATINGS_HEADER + rating_lines,
-            "﻿" + RATINGS_HEADER + rating_lines,
+            "\ufeff" + RATINGS_HEADER + rating_lines,
             *(None, "", RATINGS_HEADER),
         ],
         step=2**33 + 1,

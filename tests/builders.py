@@ -3,13 +3,16 @@
 import csv
 import io
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filmloom.sources.tables import CATALOG_COLUMNS, SCHEMAS, table_path
+from filmloom.operators.shaping import small_table
+from filmloom.sources.tables import CATALOG_COLUMNS, SCHEMAS, UPLOADS_SCHEMA, table_path
 
 RATINGS_HEADER = "userId,movieId,rating,timestamp\n"
 
@@ -68,6 +71,23 @@ def as_text(content) -> str | None:
     return content if content is None or isinstance(content, str) else json.dumps(content)
 
 
+def uploads_of(spark: SparkSession, files: Mapping[int, object]) -> DataFrame:
+    """Uploads with the given content for each `file_id`."""
+    rows = [(file_id, "upload", as_text(content)) for file_id, content in files.items()]
+    return small_table(spark, rows, UPLOADS_SCHEMA).repartition(2)
+
+
+def evaluate(
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    inputs: Iterable,
+    data_type: str = "string",
+) -> dict:
+    """What `function` makes of each input, when run in tasks like any other expression."""
+    rows = small_table(spark, [(value,) for value in inputs], f"input {data_type}").repartition(1)
+    return dict(rows.select("input", function(F.col("input"))).collect())
+
+
 def write_tables(
     folder: Path,
     records: Sequence = (),

@@ -71,14 +71,18 @@ def _film_counts(values: DataFrame, n_known: int) -> dict[bool, tuple[int, list[
     return without_films | {row.is_later: row[1:] for row in scrapes.collect()}
 
 
-def _tally(rows: DataFrame, sign: str, mask: str) -> DataFrame:
-    return rows.selectExpr("field", f"'{sign}' AS sign", f"ifnull({mask}, 0) AS mask")
+def _tally(counts: DataFrame, sign: str, mask: str) -> DataFrame:
+    return counts.selectExpr("field", f"'{sign}' AS sign", f"ifnull({mask}, 0) AS mask", "count")
 
 
-def _fields_sharing(values: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The candidates' values, each with the mask of known fields `sharing` its `on` columns."""
+def _candidates(values: DataFrame, *by: str) -> DataFrame:
+    return values.where("bit IS NULL").groupBy("field", *by).count()
+
+
+def _fields_sharing(values: DataFrame, on: Sequence[str], *by: str) -> DataFrame:
+    """Counts of the candidates' values, with the mask of known fields `sharing` their `on`."""
     known = values.where("bit IS NOT NULL").groupBy(*on).agg(F.bit_or("bit").alias("sharing"))
-    return lookup(values.where("bit IS NULL"), known, on)
+    return lookup(_candidates(values, *on, *by), known, on)
 
 
 def _value_signs(values: DataFrame, n_known: int) -> DataFrame:
@@ -87,11 +91,12 @@ def _value_signs(values: DataFrame, n_known: int) -> DataFrame:
     items = filled.select("field", "bit", F.explode("items").alias("item"))
     # A field in the candidate's own record cannot be what the candidate was renamed from.
     elsewhere = "sharing & ~beside"
+    usage = _candidates(filled, "beside", "is_later")
     observations = stack(
-        _tally(filled.where("bit IS NULL"), "apart", "~beside"),
-        _tally(filled.where("bit IS NULL AND is_later"), "later", "0"),
-        _tally(_fields_sharing(filled, ["page"]), "same_page", elsewhere),
-        _tally(_fields_sharing(filled, ["page", "text"]), "same_text", elsewhere),
+        _tally(usage, "apart", "~beside"),
+        _tally(usage.where("is_later"), "later", "0"),
+        _tally(_fields_sharing(filled, ["page"], "beside"), "same_page", elsewhere),
+        _tally(_fields_sharing(filled, ["page", "text"], "beside"), "same_text", elsewhere),
         _tally(_fields_sharing(items, ["item"]), "same_item", "sharing"),
     )
 
@@ -110,7 +115,7 @@ def _value_signs(values: DataFrame, n_known: int) -> DataFrame:
     }
     return (
         observations.groupBy("field", "sign", "mask")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(n_known - 1))))
         .groupBy("field", "place")
         .agg(*named(signs))

@@ -57,11 +57,11 @@ def _first_guess(taste: str) -> Column:
 def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -> TasteModel:
     """Fit film offsets alone, then refit users and films in turn, `sweeps` times each.
 
-    `damping` acts like that many extra ratings of an average kind for every user and film.
+    `damping` acts like that many extra ratings of an average kind for every user and film. The
+    ratings of a hot key are spread by a hash of all columns, so further columns can tell copies apart.
     """
     if sweeps < 1:
         raise ValueError("fitting needs at least one sweep")
-    ratings = ratings.select("user_id", "movie_id", "rating")
     mean = ratings.agg(F.avg("rating")).first()[0]
     mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
     centred = F.col("rating") - mean
@@ -88,7 +88,7 @@ def debiased_film_scores(
     spark: SparkSession, data_dir: str, sweeps: int = 4, damping: float = 10.0
 ) -> DataFrame:
     """Score films after correcting for harsh and generous raters and for having few ratings."""
-    ratings = usable_ratings(spark, data_dir)
+    ratings = usable_ratings(spark, data_dir).select(*KEYS, "rating", "_metadata.row_index")
     model = fit_tastes(ratings, 0, sweeps, damping)
     plain = ratings.groupBy("movie_id").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")

@@ -8,7 +8,7 @@ a long chain takes a logarithmic number of passes over ever fewer edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import lookup
+from filmloom.operators.joins import HOT_KEY_ROWS, find_hot_keys, lookup
 from filmloom.workspace import stage
 
 
@@ -19,10 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     contractions = []
     remaining = _staged_without_loops(edges)
-    while not remaining.isEmpty():
+    while n_edges := remaining.count():
         contraction = _choose_representatives(remaining, seed=len(contractions))
         contractions.append(contraction)
-        remaining = _staged_without_loops(_contract(remaining, contraction))
+        remaining = _staged_without_loops(_contract(remaining, n_edges, contraction))
 
     if not contractions:
         return remaining.toDF("node", "component")
@@ -45,7 +45,9 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, contraction: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, n_edges: int, contraction: DataFrame) -> DataFrame:
+    relabelled = edges
     for end in "ab":
-        edges = lookup(edges, contraction.toDF(end, f"new_{end}"), [end])
-    return edges.selectExpr("new_a AS a", "new_b AS b")
+        hubs = find_hot_keys(edges, end, ["a", "b"]) if n_edges > HOT_KEY_ROWS else None
+        relabelled = lookup(relabelled, contraction.toDF(end, f"new_{end}"), [end], salting=hubs)
+    return relabelled.selectExpr("new_a AS a", "new_b AS b")

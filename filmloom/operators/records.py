@@ -8,13 +8,13 @@ key spelling exactly and hold values as variants, see `filmloom.functions.json_v
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from filmloom.functions.json_values import is_filled
+from filmloom.functions.reuse import built_once
 from filmloom.operators.shaping import fan_out, pin
 from filmloom.workspace import checkpoint
 
@@ -65,7 +65,7 @@ def pick_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     return pin(parsed, record=F.col("record").cast(plain_names))
 
 
-@cache
+@built_once
 def picked(key: str) -> Column:
     """The value of `key` after `pick_keys`."""
     return F.col(f"record.{column_name(key)}")
@@ -83,7 +83,7 @@ def parse_records(rows: DataFrame) -> DataFrame:
     return pin(parsed, record=F.col("record").try_cast(RECORD_TYPE))
 
 
-@cache
+@built_once
 def entry(key: str) -> Column:
     """The value of `key` after `parse_records`."""
     return F.col("record")[key]

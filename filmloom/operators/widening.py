@@ -30,15 +30,12 @@ def pivot_counts(rows: DataFrame, index: str, column: str, counted: str) -> Data
     if not values:
         return counts.select(index)
     wide = counts.groupBy(index).pivot(column, values).sum("n").toDF(index, *labels)
-    return fill_with_zero(wide, labels)
+    return wide.selectExpr(index, *map(zero_if_null, labels))
 
 
-def fill_with_zero(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace null by 0 in `columns`, whose names may contain dots."""
-    filled = set(columns)
-    return rows.selectExpr(
-        *(f"coalesce(`{c}`, 0) AS `{c}`" if c in filled else f"`{c}`" for c in rows.columns)
-    )
+def zero_if_null(column: str) -> str:
+    """SQL that selects `column` with 0 for null. Unlike `fillna`, it copes with dots in the name."""
+    return f"coalesce(`{column}`, 0) AS `{column}`"
 
 
 def cells_of(wide: DataFrame, index: str, columns: Sequence[str], cell_type: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The film catalog: validating its text, giving it types, and keeping a stored copy current."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.conversions import decimal_number, flag, iso_date, whole_number
+from filmloom.functions.reuse import built_once
 from filmloom.functions.text import outside
 from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key, last_per_key
@@ -50,12 +51,12 @@ def has_corrupt_flag() -> Column:
     return outside(F.col("adult"), ("True", "False"))
 
 
-@cache
+@built_once
 def _converted(name: str) -> Column:
     return CONVERSIONS[name](F.trim(name))
 
 
-@cache
+@built_once
 def _fails_to_convert(name: str) -> Column:
     failed = _converted(name).isNull()
     return failed if name in REQUIRED_COLUMNS else F.isnotnull(name) & failed

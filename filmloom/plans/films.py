@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.functions.conversions import fallback_if_zero
+from filmloom.functions.conversions import fallback_if_zero, whole_number
 from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key
-from filmloom.operators.joins import find_hot_keys, lookup
+from filmloom.operators.joins import Salting, find_hot_keys, lookup
 from filmloom.operators.shaping import fan_out
-from filmloom.operators.widening import fill_with_zero
+from filmloom.operators.widening import zero_if_null
 from filmloom.plans.catalog import raw_catalog, typed_catalog
 from filmloom.plans.ratings import rating_log, wide_rating_counts
 from filmloom.plans.scrape import ALL_FIELDS, clean_films, scraped_records
@@ -93,14 +93,20 @@ def _with_suffix(rows: DataFrame, suffix: str, **renames: str) -> DataFrame:
     return rows.withColumnsRenamed(renames | {name: name + suffix for name in SHARED_NAMES})
 
 
+def hot_catalog_keys(spark: SparkSession, data_dir: str, key: str) -> Salting | None:
+    """How to salt a join of pairs on `key`, which is 'imdb_id' or 'kaggle_id'."""
+    if stored_bytes(spark, data_dir, "film_catalog") <= ONE_TASK_BYTES:
+        return None
+    keys = raw_catalog(spark, data_dir).withColumn("kaggle_id", whole_number(F.trim("id")))
+    return find_hot_keys(keys, key, ["catalog_pos"])
+
+
 def match_with_catalog(films: DataFrame, data_dir: str) -> DataFrame:
     """One pair per clean catalog row whose film key is among the clean scraped `films`."""
-    spark, salting = films.sparkSession, None
-    if stored_bytes(spark, data_dir, "film_catalog") > ONE_TASK_BYTES:
-        salting = find_hot_keys(raw_catalog(spark, data_dir), "imdb_id", ["catalog_pos"])
-    catalog = typed_catalog(spark, data_dir)
+    catalog = typed_catalog(films.sparkSession, data_dir)
     listed = _with_suffix(catalog, "_kaggle", pos="catalog_pos", id="kaggle_id")
     scraped = _with_suffix(films, "_wiki", pos="record_pos")
+    salting = hot_catalog_keys(films.sparkSession, data_dir, "imdb_id")
     return lookup(listed, scraped, ["imdb_id"], "inner", salting)
 
 
@@ -133,15 +139,20 @@ def reconciled_films(
 
 
 def distinct_films(films: DataFrame, *columns: str) -> DataFrame:
-    """`imdb_id` and `columns` of reconciled `films`, keeping each key's first catalog row."""
+    """Reduce reconciled `films` to each key's first catalog row, with only the given `columns`."""
     rows = films.select("imdb_id", "catalog_pos", *columns)
-    return first_per_key(rows, ["imdb_id"], ["catalog_pos"]).drop("catalog_pos")
+    return first_per_key(rows, ["imdb_id"], ["catalog_pos"])
 
 
-def with_rating_counts(films: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add one count column per rating value to `films`; unrated films get zeros."""
+def with_rating_counts(
+    films: DataFrame, ratings: DataFrame, salting: Salting | None = None
+) -> DataFrame:
+    """The film table's columns and one count column per rating value; unrated films get zeros."""
     counts = wide_rating_counts(ratings).withColumnRenamed("movie_id", "kaggle_id")
-    return fill_with_zero(lookup(films, counts, ["kaggle_id"]), counts.columns[1:])
+    labels = counts.columns[1:]
+    return lookup(films, counts, ["kaggle_id"], salting=salting).selectExpr(
+        *FILM_COLUMNS, *map(zero_if_null, labels)
+    )
 
 
 @job
@@ -171,7 +182,8 @@ def reconcile_films(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def films_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of the film table its number of ratings at each rating value."""
-    return with_rating_counts(reconcile_films(spark, data_dir), rating_log(spark, data_dir))
+    films, ratings = reconciled_films(spark, data_dir), rating_log(spark, data_dir)
+    return with_rating_counts(films, ratings, hot_catalog_keys(spark, data_dir, "kaggle_id"))
 
 
 @job

@@ -8,7 +8,7 @@ from filmloom.operators.distributions import describe, exact_quantiles, value_fr
 from filmloom.operators.joins import lookup
 from filmloom.operators.shaping import fan_out
 from filmloom.plans.catalog import catalog_films
-from filmloom.plans.films import distinct_films, reconciled_films
+from filmloom.plans.films import distinct_films, hot_catalog_keys, reconciled_films
 from filmloom.plans.ratings import usable_ratings
 from filmloom.plans.scrape import clean_films, scraped_records
 
@@ -61,8 +61,9 @@ def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     reconciled = reconciled_films(spark, data_dir, ["director"])
     films = distinct_films(reconciled, "kaggle_id", "budget", "revenue", "director")
     totals = _rating_totals(spark, data_dir).withColumnRenamed("movie_id", "kaggle_id")
+    salting = hot_catalog_keys(spark, data_dir, "kaggle_id")
     return (
-        explode_people(lookup(films, totals, ["kaggle_id"]), "director")
+        explode_people(lookup(films, totals, ["kaggle_id"], salting=salting), "director")
         .groupBy("person")
         .agg(
             F.count("*").alias("n_films"),

@@ -1,11 +1,6 @@
-"""What the keys of a scraped record mean. Extend the tables here when the pages change.
-
-Every step of building an expression is a call into the JVM. Expressions that many jobs share are
-therefore cached, here and in the other plans.
-"""
+"""What the keys of a scraped record mean. Extend the tables here when the pages change."""
 
 from collections.abc import Callable, Collection
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +10,7 @@ from filmloom.functions.dates import first_date
 from filmloom.functions.durations import first_duration
 from filmloom.functions.json_values import items_of, kind_of, text_of
 from filmloom.functions.money import collapse_ranges, dollars, strip_citations
+from filmloom.functions.reuse import built_once
 from filmloom.operators.records import ValueOf, first_present
 
 # Each field's other labels. The first one that a record has wins; the field's own key comes last.
@@ -80,13 +76,13 @@ def verdict(value_of: ValueOf) -> Column:
     )
 
 
-@cache
+@built_once
 def is_film(value_of: ValueOf) -> Column:
     """Whether the parsed record describes a film."""
     return verdict(value_of) == "film"
 
 
-@cache
+@built_once
 def film_key(value_of: ValueOf) -> Column:
     """The identifier in the record's link, which joins it to the catalog; null if there is none."""
     link = value_of(LINK_KEY)
@@ -146,7 +142,7 @@ FIELDS = {
 }
 
 
-@cache
+@built_once
 def _applied(step: Callable[[Column], Column], column: str) -> Column:
     return step(F.col(column))
 

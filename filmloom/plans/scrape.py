@@ -1,12 +1,12 @@
 """Cleaning of scraped pages: from irregular JSON records to one typed row per film."""
 
 from collections.abc import Iterable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import is_filled, items_of, text_of
+from filmloom.functions.reuse import built_once
 from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key
 from filmloom.operators.records import (
@@ -52,7 +52,7 @@ def keys_behind(columns: Iterable[str]) -> list[str]:
     return [key for name in columns for key in labels_of(FIELDS[name].key)]
 
 
-@cache
+@built_once
 def merged_value(column: str) -> Column:
     """The scraped value behind a column of the cleaned films, once its keys are picked."""
     return first_present(picked, keys_behind([column]))
@@ -79,7 +79,7 @@ def first_films(
     return first_per_key(films, ["imdb_id"], order_by, count_as="n_records")
 
 
-@cache
+@built_once
 def _density_test(column: str) -> Column:
     return is_dense(F.count_if(is_filled(F.col(column))), F.count("*")).alias(column)
 

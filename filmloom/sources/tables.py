@@ -50,7 +50,7 @@ SCHEMAS = {
 }
 
 # Stored bytes of raw text whose parsing is worth a task of its own.
-TEXT_BYTES_PER_TASK = 320 << 10
+TEXT_BYTES_PER_TASK = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:

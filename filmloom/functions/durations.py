@@ -10,7 +10,7 @@ from filmloom.functions.text import SPACE
 # The duration format: hours with optional minutes, or minutes alone.
 DURATION = rf"(\d+){SPACE}*ho?u?r?s?{SPACE}*(\d*)|(\d+){SPACE}*m"
 
-# Simpler formats, used to judge how regular the texts are.
+# Simpler formats, used to measure how regular the texts are.
 MINUTES_ONLY = rf"^\d*{SPACE}*minutes$"
 MINUTES_FIRST = rf"^\d*{SPACE}*m"
 MINUTES_ANYWHERE = rf"\d*{SPACE}*m"

@@ -1,4 +1,4 @@
-"""Judging a model on rows that it has not seen."""
+"""Measuring a model on rows that it has not seen."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

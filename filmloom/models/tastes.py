@@ -3,8 +3,8 @@
     rating ≈ mean + user offset + film offset + user tastes · film tastes
 
 Spark ML's ALS has no offsets, needs 32-bit ids and gathers all ratings of a film in one block.
-Here each half-step is a salted join and a sum, so a film or user may hold any share of the log. All
-steps form one plan, which shuffles the ratings once by user and once by film and then reuses both.
+Here each half-step is a salted join and a sum, so a film or user may hold any share of the log. The
+ratings are placed once by user and once by film, and from then on only parameters move.
 """
 
 import logging
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from filmloom.jobs import job
 from filmloom.models.evaluation import held_out_error
-from filmloom.operators.joins import Salting, find_hot_keys, lookup
+from filmloom.operators.joins import Salting, find_hot_keys, lookup, plan_salting, repeated_lookup
 from filmloom.operators.regression import ridge_per_key
 from filmloom.plans.ratings import latest_ratings, usable_ratings
-from filmloom.workspace import stage
+from filmloom.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +28,13 @@ KEYS = ("user_id", "movie_id")
 
 @dataclass(frozen=True)
 class TasteModel:
-    """`users` and `films` have an id, an `offset` and the columns named in `tastes`."""
+    """`users` and `films` have an id, an `offset` and the columns named in `tastes`.
+
+    `film_means` has each film's `n_ratings` and its plain `mean_rating`.
+    """
 
     mean: float
+    film_means: DataFrame
     users: DataFrame
     films: DataFrame
     tastes: tuple[str, ...]
@@ -51,36 +55,46 @@ class TasteModel:
 
 def _first_guess(taste: str) -> Column:
     """A number from -0.5 to 0.5 that looks random but is the same in every retry."""
-    return F.xxhash64("movie_id", F.lit(taste)) / 2.0**64
+    return (F.xxhash64("movie_id", F.lit(taste)) / 2.0**64).alias(taste)
 
 
 def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -> TasteModel:
     """Fit film offsets alone, then refit users and films in turn, `sweeps` times each.
 
-    `damping` acts like that many extra ratings of an average kind for every user and film. The
-    ratings of a hot key are spread by a hash of all columns, so further columns can tell copies apart.
+    `damping` acts like that many extra ratings of an average kind for every user and film. A hot
+    key is spread by a hash of all columns of `ratings`, so an extra column can tell copies apart.
     """
     if sweeps < 1:
         raise ValueError("fitting needs at least one sweep")
-    mean = ratings.agg(F.avg("rating")).first()[0]
+    n_ratings, mean_rating = F.col("n_ratings"), F.col("mean_rating")
+    film_means = checkpoint(
+        ratings.groupBy("movie_id").agg(
+            F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+        )
+    )
+    mean = film_means.agg(F.sum(n_ratings * mean_rating) / F.sum(n_ratings)).first()[0]
     mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
-    centred = F.col("rating") - mean
+    saltings = {
+        "movie_id": plan_salting(film_means.drop("mean_rating"), ratings.columns),
+        "user_id": find_hot_keys(ratings, "user_id", ratings.columns),
+    }
+
     tastes = tuple(f"taste_{number}" for number in range(n_tastes))
     features = {"offset": F.lit(1.0)} | {taste: F.col(taste) for taste in tastes}
-    saltings = {key: find_hot_keys(ratings, key, ratings.columns) for key in KEYS}
-
-    def refit(key: str, fixed_key: str, fixed: DataFrame) -> DataFrame:
-        # A hash join spares the reused shuffle of the ratings a new sort in every step.
-        fixed = fixed.hint("shuffle_hash")
-        known = lookup(ratings, fixed, [fixed_key], "inner", saltings[fixed_key])
-        return ridge_per_key(known, key, features, centred - F.col("offset"), damping)
-
-    films = ridge_per_key(ratings, "movie_id", {"offset": F.lit(1.0)}, centred, damping)
-    films = films.withColumns({taste: _first_guess(taste) for taste in tastes})
-    for _ in range(sweeps):
-        users = refit("user_id", "movie_id", films)
-        films = refit("movie_id", "user_id", users)
-    return TasteModel(mean, users, films, tastes, saltings)
+    unexplained = F.col("rating") - mean - F.col("offset")
+    first_offset = (mean_rating - mean) * n_ratings / (n_ratings + damping)
+    films = film_means.select("movie_id", first_offset.alias("offset"), *map(_first_guess, tastes))
+    with (
+        repeated_lookup(ratings, saltings["movie_id"], [*KEYS, "rating"]) as with_films,
+        repeated_lookup(ratings, saltings["user_id"], [*KEYS, "rating"]) as with_users,
+    ):
+        for sweep in range(1, sweeps + 1):
+            users = ridge_per_key(with_films(films), "user_id", features, unexplained, damping)
+            if sweep == sweeps:
+                users = checkpoint(users)
+            films = ridge_per_key(with_users(users), "movie_id", features, unexplained, damping)
+            films = checkpoint(films)
+    return TasteModel(mean, film_means, users, films, tastes, saltings)
 
 
 @job
@@ -90,11 +104,8 @@ def debiased_film_scores(
     """Score films after correcting for harsh and generous raters and for having few ratings."""
     ratings = usable_ratings(spark, data_dir).select(*KEYS, "rating", "_metadata.row_index")
     model = fit_tastes(ratings, 0, sweeps, damping)
-    plain = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
-    )
     scores = model.films.select("movie_id", (F.col("offset") + model.mean).alias("score"))
-    return plain.join(scores, "movie_id")
+    return model.film_means.join(scores, "movie_id")
 
 
 def _held_out_predictions(

@@ -1,6 +1,8 @@
 """Joins that keep working when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from filmloom.workspace import checkpoint
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
+# Hashing does not give each salt a task of its own, so there are several salts per task.
+SALTS_PER_TASK = 4
 TILE_SIDE = 1_000
 
 
@@ -18,20 +21,50 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 class Salting(NamedTuple):
-    """Tells `lookup` to deal out the rows whose `key` is `hot`, by a hash of other columns."""
+    """Into how many `parts` each hot value of `key` is cut, by a hash of other columns."""
 
     key: str
-    hot: Sequence[Any]
+    parts: Mapping[Any, int]
     spread_by: Sequence[str]
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row a `_salt` that names its part."""
+        return rows.withColumn("_salt", F.pmod(F.hash(*self.spread_by), self._n_parts()))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of `table` with every `_salt` of its key."""
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_parts() - 1)))
+
+    def _n_parts(self) -> Column:
+        if not self.parts:
+            return F.lit(1)
+        key = F.col(self.key)
+        parts = F.create_map(*(F.lit(item) for pair in self.parts.items() for item in pair))
+        return F.when(key.isin(*self.parts), parts[key]).otherwise(1)
+
+
+def plan_salting(
+    counts: DataFrame, spread_by: Sequence[str], min_rows: int = HOT_KEY_ROWS
+) -> Salting:
+    """From a key column and its row counts, plan to cut up the keys above `min_rows` by size.
+
+    No part is larger than a fraction of a task's fair share. Only a few keys per task can exceed
+    that share, so only those are fetched.
+    """
+    key, n_rows = counts.columns
+    n_salts = SALTS_PER_TASK * _shuffle_partitions(counts)
+    large = counts.where(F.isnotnull(key) & (F.col(n_rows) > min_rows))
+    hottest = dict(large.orderBy(F.desc(n_rows)).take(n_salts))
+    part_size = sum(hottest.values()) / n_salts
+    parts = {value: math.ceil(n / part_size) for value, n in hottest.items() if n > part_size}
+    return Salting(key, parts, spread_by)
+
 
 def find_hot_keys(
     rows: DataFrame, key: str, spread_by: Sequence[str], min_rows: int = HOT_KEY_ROWS
 ) -> Salting:
-    """Count the rows of each `key`, and plan to salt the most frequent above `min_rows`."""
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > min_rows)
-    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return Salting(key, [row[key] for row in hottest], spread_by)
+    """Count the rows of each `key`, and `plan_salting` from that."""
+    return plan_salting(rows.groupBy(key).count(), spread_by, min_rows)
 
 
 def lookup(
@@ -43,7 +76,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null keys match nothing.
 
-    With `salting`, the rows of hot keys are spread over all tasks, each of which gets a copy of
+    With `salting`, the rows of hot keys are spread over many tasks, each of which gets a copy of
     their row of the table.
 
     Any other oversized partition is split by adaptive execution, which can do so only when both
@@ -54,23 +87,31 @@ def lookup(
     table = table.where(has_key)
     if how == "inner":
         rows = rows.where(has_key)
-    if salting and salting.hot:
-        rows, table = _with_salt(rows, table, salting)
-        on = [*on, "_salt"]
+    if salting and salting.parts:
+        rows, table, on = salting.deal(rows), salting.copy(table), [*on, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in on}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     joined = rows.join(table.withColumnsRenamed(aliases), same_key, how)
     return joined.drop(*aliases.values(), "_salt")
 
 
-def _with_salt(rows: DataFrame, table: DataFrame, salting: Salting) -> tuple[DataFrame, DataFrame]:
-    # Several salts per task, because hashing does not give each salt a task of its own.
-    n_salts = 4 * _shuffle_partitions(rows)
-    salts = F.when(F.col(salting.key).isin(salting.hot), n_salts).otherwise(1)
-    return (
-        rows.withColumn("_salt", F.pmod(F.hash(*salting.spread_by), salts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, salting: Salting, columns: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a salted inner `lookup` for loops, which join the same `rows` to table after table.
+
+    The `columns` of the rows are shuffled once and cached in place. Each join moves only its table.
+    """
+    # Without a salt in the join key, a table just aggregated by the key need not move either.
+    on = [salting.key, "_salt"] if salting.parts else [salting.key]
+    dealt = salting.deal(rows).select(*columns, "_salt")
+    placed = dealt.repartition(_shuffle_partitions(rows), *on)
+    placed.persist()
+    try:
+        yield lambda table: placed.join(salting.copy(table).hint("shuffle_hash"), on).drop("_salt")
+    finally:
+        placed.unpersist()
 
 
 def band_join(

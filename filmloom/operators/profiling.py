@@ -58,9 +58,8 @@ def ranked_value_counts(rows: DataFrame, counted_where: Mapping[str, Column]) ->
             for name, condition in counted_where.items()
         )
     )
-    counts = (
-        cells.where("counted").groupBy("column_name", "value_text").agg(F.count("*").alias("n_rows"))
-    )
+    values = cells.where("counted").groupBy("column_name", "value_text")
+    counts = values.agg(F.count("*").alias("n_rows"))
     order = [F.desc("n_rows"), F.asc_nulls_last("value_text")]
     ranked = with_row_number(counts, "frequency_rank", order, by=["column_name"])
     return ranked.select("column_name", "frequency_rank", "value_text", "n_rows")

@@ -34,7 +34,7 @@ def pivot_counts(rows: DataFrame, index: str, column: str, counted: str) -> Data
 
 
 def zero_if_null(column: str) -> str:
-    """SQL that selects `column` with 0 for null. Unlike `fillna`, it copes with dots in the name."""
+    """SQL that selects `column` with 0 for null. Unlike `fillna`, it allows dots in the name."""
     return f"coalesce(`{column}`, 0) AS `{column}`"
 
 

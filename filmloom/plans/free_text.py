@@ -1,6 +1,6 @@
-"""Money, dates and durations in scraped text: parsing them, and judging the parsing rules.
+"""Money, dates and durations in scraped text: parsing them, and checking the parsing rules.
 
-These jobs look at every record, film or not, so that a rule is judged on all text there is.
+These jobs look at every record, film or not, so that a rule is checked on all text there is.
 """
 
 from collections.abc import Sequence

@@ -15,7 +15,8 @@ WITH files AS (
         regexp_replace(trim(part, ' '), '^"(.*)"$', '\1') FOR part IN string_split(line, ',')
     ]] AS cells FROM lines
 ), typed AS (
-    SELECT file_id, row_no, {sql.whole_number("cells[1]")} AS u, {sql.whole_number("cells[2]")} AS m,
+    SELECT file_id, row_no,
+        {sql.whole_number("cells[1]")} AS u, {sql.whole_number("cells[2]")} AS m,
         {sql.decimal_number("cells[3]")} AS r, {sql.whole_number("cells[4]")} AS t,
         CASE WHEN len(cells) > 4 THEN 'too_many_fields'
             WHEN list_count([u, m, r, t]) < list_count(cells) THEN 'bad_value' END AS problem

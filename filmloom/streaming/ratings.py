@@ -15,7 +15,7 @@ from filmloom.plans.ratings import is_usable
 from filmloom.sinks.tables import AppendTable, KeyedTable
 from filmloom.sources.tables import read_table, stored_bytes, stream_table, table_path
 from filmloom.streaming.runner import catch_up, keep_current
-from filmloom.workspace import new_folder
+from filmloom.workspace import cached, new_folder
 
 DAILY_SCHEMA = "rating_day date, n_rows bigint, n_usable bigint, mean_rating double"
 
@@ -28,7 +28,8 @@ def load_rating_stream(table: AppendTable, uploads: DataFrame) -> None:
     """Append all rating files that have arrived in the stream `uploads`, each `file_id` once."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_uploads(table, batch.dropDuplicates(["file_id"]), f"batch-{batch_id}")
+        with cached(batch.dropDuplicates(["file_id"])) as files:
+            append_uploads(table, files, f"batch-{batch_id}")
 
     catch_up(uploads, f"{table.path}/_stream", append)
 

@@ -42,21 +42,31 @@ _CHOICES = {
 }
 _RARE_KEYS = ["", "a.b", "`", "pos", "imdb_id", "alt_titles", "Based on", "Literally", "it's $[0]"]
 
+_OTHER_HEADER = ["id", "extra", "budget", "adult", "title"]
+_RAGGED_ROWS = '\n\nFalse,900,1,too many\r\n\r\nFalse,"901",2\nFalse\n""\nNA,"null",n/a'
+_RATING_LINES = "\n".join(
+    [
+        *("1,21,4.0,5\r", "\r", '"2", "21" ,3.5 ,6', "3,21", "4,21,NA,", ",,,", " "),
+        *(RATINGS_HEADER, "5,21,4,7,8", "6,21,four,9", '" 7",21,1,1', f"8,{2**63},1,1"),
+        *("9,600,1e0,-5", '",1', ",601,2,2"),
+    ]
+)
+
 
 def _pages(chance: random.Random, count: int) -> list[dict]:
-    pages = []
+    pages, one_of = [], chance.choice
     for _ in range(count):
         fields = {}
         for name, values in _CHOICES.items():
             if chance.random() < 0.5:
-                shapes = [chance.choice(values), chance.sample(values, 3), chance.choice(_ODD_VALUES)]
+                shapes = [one_of(values), chance.sample(values, 3), one_of(_ODD_VALUES)]
                 fields[name] = chance.choices(shapes, [6, 2, 1])[0]
         if chance.random() < 0.4:
-            fields[chance.choice(_RARE_KEYS)] = chance.choice(_ODD_VALUES)
+            fields[one_of(_RARE_KEYS)] = one_of(_ODD_VALUES)
         if chance.random() < 0.15:
-            fields["imdb_link"] = chance.choice([None, "no key", [key(1)], key(2) + "9", "TT0000001"])
+            fields["imdb_link"] = one_of([None, "no key", [key(1)], key(2) + "9", "TT0000001"])
         if chance.random() < 0.15:
-            fields["url"] = chance.choice([None, "", f"https://pages.example/{chance.randrange(9)}"])
+            fields["url"] = one_of([None, "", f"https://pages.example/{chance.randrange(9)}"])
         if chance.random() < 0.05:
             fields["No. of episodes"] = None
         pages.append(page(chance.randrange(70), fields))
@@ -64,30 +74,30 @@ def _pages(chance: random.Random, count: int) -> list[dict]:
 
 
 def _listings(chance: random.Random, count: int) -> list[dict]:
-    rows = []
+    rows, one_of = [], chance.choice
     for _ in range(count):
         row = listing(
             chance.randrange(20, 100),
-            title=chance.choice(_TITLES),
-            budget=chance.choice(["0", "0", " 5000000 ", "+7", "90000000", "-3"]),
-            revenue=chance.choice(["0", "0.0", "1e7", "123456789", "n/a", None, "1e999", ".5"]),
-            runtime=chance.choice(["0", "102.0", "95.", "1d", None, "NaN"]),
-            release_date=chance.choice(["1953-08-01", "1990-07-11", "1997-01-01", "2006-03-15", None]),
-            genres=chance.choice([None, "[]", "[{'name': 'Drama'}, {'name': 'Drama'}, {'name': 'Ü'}]"]),
-            overview=chance.choice([None, "", 'One, "two"\r\nthree \\', "long " * 9_000]),
-            original_language=chance.choice(["zl", "zl", "ZL", "", "é", None]),
-            video=chance.choice(["True", "False", "true", None]),
-            vote_count=chance.choice(["12", "12.0", "9" * 20, None]),
+            title=one_of(_TITLES),
+            budget=one_of(["0", "0", " 5000000 ", "+7", "90000000", "-3"]),
+            revenue=one_of(["0", "0.0", "1e7", "123456789", "n/a", None, "1e999", ".5"]),
+            runtime=one_of(["0", "102.0", "95.", "1d", None, "NaN"]),
+            release_date=one_of(["1953-08-01", "1990-07-11", "1997-01-01", "2006-03-15", None]),
+            genres=one_of([None, "[]", "[{'name': 'Drama'}, {'name': 'Drama'}, {'name': 'Ü'}]"]),
+            overview=one_of([None, "", 'One, "two"\r\nthree \\', "long " * 9_000]),
+            original_language=one_of(["zl", "zl", "ZL", "", "é", None]),
+            video=one_of(["True", "False", "true", None]),
+            vote_count=one_of(["12", "12.0", "9" * 20, None]),
         )
         spoilers = [
-            {"adult": chance.choice(["True", "false", "False ", "shifted prose", None])},
-            {"budget": chance.choice([None, "", "1.5", "/x.jpg", "\t5"])},
-            {"id": chance.choice([None, "21", "21", "1997-08-20", str(2**62)])},
-            {"imdb_id": chance.choice([None, "0", "", key(21), key(21), key(21) + " "])},
-            {"popularity": chance.choice(["Infinity", "", "1e-3"])},
-            {"release_date": chance.choice(["1997", "2001-02-29", "0000-01-01", "2001-2-3"])},
+            {"adult": one_of(["True", "false", "False ", "shifted prose", None])},
+            {"budget": one_of([None, "", "1.5", "/x.jpg", "\t5"])},
+            {"id": one_of([None, "21", "21", "1997-08-20", str(2**62)])},
+            {"imdb_id": one_of([None, "0", "", key(21), key(21), key(21) + " "])},
+            {"popularity": one_of(["Infinity", "", "1e-3"])},
+            {"release_date": one_of(["1997", "2001-02-29", "0000-01-01", "2001-2-3"])},
         ]
-        rows.append(row | (chance.choice(spoilers) if chance.random() < 0.4 else {}))
+        rows.append(row | (one_of(spoilers) if chance.random() < 0.4 else {}))
     return rows
 
 
@@ -107,10 +117,6 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     repeated_key = '{"Director": 1, "imdb_link": "tt0000001", "imdb_link": "tt0000099"}'
     later_pages = _pages(chance, 30)
-    rating_lines = (
-        '1,21,4.0,5\r\n\r\n"2", "21" ,3.5 ,6\n3,21\n4,21,NA,\n,,,\n \nuserId,movieId,rating,timestamp\n'
-        '5,21,4,7,8\n6,21,four,9\n" 7",21,1,1\n8,9223372036854775808,1,1\n9,600,1e0,-5\n",1\n,601,2,2'
-    )
     return write_tables(
         folder,
         records=[*_pages(chance, 120), *DAMAGED_RECORDS, {}, {"Director": None}, repeated_key],
@@ -125,13 +131,13 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ],
         catalog_files=[
             catalog_csv(_listings(chance, 40)),
-            "\ufeff" + catalog_csv(_listings(chance, 20), ["id", "extra", "budget", "adult", "title"]),
-            'adult,id,budget\n\nFalse,900,1,too many\r\n\r\nFalse,"901",2\nFalse\n""\nNA,"null",n/a',
+            "\ufeff" + catalog_csv(_listings(chance, 20), _OTHER_HEADER),
+            "adult,id,budget" + _RAGGED_ROWS,
             *(None, "", "adult,id\n"),
         ],
         rating_files=[
-            RATINGS_HEADER + rating_lines,
-            "\ufeff" + RATINGS_HEADER + rating_lines,
+            RATINGS_HEADER + _RATING_LINES,
+            "\ufeff" + RATINGS_HEADER + _RATING_LINES,
             *(None, "", RATINGS_HEADER),
         ],
         step=2**33 + 1,

@@ -105,7 +105,9 @@ def write_tables(
 
     tables = {
         "film_records": [(i * step, as_text(record)) for i, record in enumerate(records)],
-        "film_catalog": [(i * step, *map(row.get, CATALOG_COLUMNS)) for i, row in enumerate(catalog)],
+        "film_catalog": [
+            (i * step, *map(row.get, CATALOG_COLUMNS)) for i, row in enumerate(catalog)
+        ],
         "film_ratings": list(ratings),
         "record_files": uploads(record_files),
         "catalog_files": uploads(catalog_files),

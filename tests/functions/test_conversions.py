@@ -28,8 +28,8 @@ def test_decimal_numbers(spark):
 
 
 def test_iso_dates(spark):
-    expected = {"2000-02-29": date(2000, 2, 29), "0001-01-01": date(1, 1, 1)}
-    expected |= dict.fromkeys(["1900-02-29", "0000-01-01", "1997", "1997-1-2", "1997-01-02T0", None])
+    expected = {"2000-02-29": date(2000, 2, 29), "0001-01-01": date(1, 1, 1), None: None}
+    expected |= dict.fromkeys(["1900-02-29", "0000-01-01", "1997", "1997-1-2", "1997-01-02T0"])
     assert evaluate(spark, conversions.iso_date, expected) == expected
 
 
@@ -62,7 +62,8 @@ def test_only_a_zero_falls_back(spark):
 
 def test_views_of_json_values(spark):
     def views(text):
-        return F.struct(*(view(F.parse_json(text)) for view in (kind_of, items_of, text_of, json_of)))
+        value = F.parse_json(text)
+        return F.struct(*(view(value) for view in (kind_of, items_of, text_of, json_of)))
 
     expected = {
         '" \\u00e9 "': ("string", [" é "], " é ", '" é "'),

@@ -98,16 +98,15 @@ def test_dates(spark):
 
 def test_dates_ignore_the_sessions_calendar_settings(spark, configure):
     # Samoa skipped this day, and the legacy parser has no optional sections.
-    configure(
-        {"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.legacy.timeParserPolicy": "LEGACY"}
-    )
+    configure({"spark.sql.session.timeZone": "Pacific/Apia"})
+    configure({"spark.sql.legacy.timeParserPolicy": "LEGACY"})
     expected = {"December 30, 2011": date(2011, 12, 30), "February 31, 1990": None}
     assert evaluate(spark, first_date, expected) == expected
 
 
 @given(st.lists(st.dates(date(1000, 1, 1)).filter(lambda day: day.day >= 10), min_size=20))
 def test_written_dates_are_read_back(spark, days):
-    expected = {f"Premiere: {day:{form}}": day for day in days for form in ("%B %d, %Y", "%Y.%m.%d")}
+    expected = {f"First on {day:{form}}": day for day in days for form in ("%B %d, %Y", "%Y.%m.%d")}
     assert evaluate(spark, first_date, expected) == expected
 
 

@@ -1,4 +1,4 @@
-"""The revenue model, judged on films that it has not seen."""
+"""The revenue model, measured on films that it has not seen."""
 
 import math
 

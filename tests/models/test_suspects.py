@@ -16,7 +16,8 @@ def tables_with_mix_ups(mixed_up):
 
     def invent():
         title = "".join(chance.choices("abcdefghiklmnoprstu", k=12))
-        return title, chance.randrange(1930, 2020), chance.randrange(70, 180), chance.randrange(1, 99)
+        year = chance.randrange(1930, 2020)
+        return title, year, chance.randrange(70, 180), chance.randrange(1, 99)
 
     records, catalog = [], []
     for number in range(300):
@@ -30,16 +31,16 @@ def tables_with_mix_ups(mixed_up):
         }
         if number in mixed_up:
             title, year, minutes, millions = invent()
+        facts = {"title": title, "release_date": f"{year}-06-01", "runtime": str(minutes)}
         money = {"budget": f"{millions}000000", "revenue": f"{3 * millions}e6"}
         records.append(page(number, fields))
-        catalog.append(
-            listing(number, title=title, release_date=f"{year}-06-01", runtime=str(minutes), **money)
-        )
+        catalog.append(listing(number, **facts, **money))
     return {"records": records, "catalog": catalog}
 
 
 def suspects(spark, data_dir):
-    return {row.catalog_pos for row in score_suspect_matches(spark, data_dir).collect() if row.suspect}
+    scored = score_suspect_matches(spark, data_dir).collect()
+    return {row.catalog_pos for row in scored if row.suspect}
 
 
 def test_planted_mix_ups_are_found_and_retitled_films_are_not(spark, land):

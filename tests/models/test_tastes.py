@@ -1,4 +1,4 @@
-"""The rating model, judged on ratings that it has not seen."""
+"""The rating model, measured on ratings that it has not seen."""
 
 from filmloom.models.tastes import predict_ratings, rating_model_error
 from filmloom.plans.ratings_sql import LATEST_RATINGS

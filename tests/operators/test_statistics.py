@@ -69,7 +69,8 @@ def test_constant_columns_count_null_as_a_value(spark):
 
 def test_pivot_columns_are_plain_decimals_in_numeric_order(spark):
     rows = [(1, value, 1) for value in (10.0, 2.0, 1e-7, 1e21, -0.5, -0.0)]
-    wide = pivot_counts(small_table(spark, rows, "film int, r double, user int"), "film", "r", "user")
+    table = small_table(spark, rows, "film int, r double, user int")
+    wide = pivot_counts(table, "film", "r", "user")
     labels = ["r_-0.5", "r_0.0", "r_0.0000001", "r_2.0", "r_10.0", f"r_{10**21}.0"]
     assert wide.columns == ["film", *labels]
     assert wide.first() == (1,) * 7

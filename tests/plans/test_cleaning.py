@@ -57,20 +57,24 @@ def test_repeated_catalog_keys_repeat_a_film_and_null_keys_match_nothing(spark,
         records=[page(1), page(2, {"imdb_link": "no key"})],
         catalog=[listing(1), listing(1), listing(2, imdb_id=None)],
     )
-    assert [film.imdb_id for film in films.reconcile_films(spark, data_dir).collect()] == [key(1)] * 2
+    merged = films.reconcile_films(spark, data_dir)
+    assert [film.imdb_id for film in merged.collect()] == [key(1)] * 2
 
 
 def test_invalid_catalog_rows_are_quarantined_or_fail_a_strict_load(spark, land, tmp_path):
+    # Corrupted on purpose, like the second half of a row that a line break has split.
     shifted = listing(3, adult="some prose", budget="/poster.jpg")
     data_dir = land(catalog=[listing(1), listing(2, budget=None, popularity="high"), shifted])
 
-    assert [row.id for row in catalog.clean_catalog(spark, data_dir, str(tmp_path)).collect()] == [1]
+    clean = catalog.clean_catalog(spark, data_dir, str(tmp_path))
+    assert [row.id for row in clean.collect()] == [1]
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine/film_catalog")
     assert quarantined.select("id", "bad_columns").collect() == [("2", ["budget", "popularity"])]
 
     with pytest.raises(catalog.InvalidCatalogError, match="row 1 has a bad budget and popularity"):
         catalog.clean_catalog(spark, data_dir, strict=True)
-    assert catalog.clean_catalog(spark, land(catalog=[listing(1), shifted]), strict=True).count() == 1
+    only_shifted = land(catalog=[listing(1), shifted])
+    assert catalog.clean_catalog(spark, only_shifted, strict=True).count() == 1
 
 
 def test_skipped_cleaning_steps_are_reported(spark, land, caplog):

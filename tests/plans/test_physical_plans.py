@@ -2,7 +2,6 @@
 
 import pytest
 
-from filmloom.models import tastes
 from filmloom.operators.joins import HOT_KEY_ROWS
 from filmloom.plans import catalog, films, free_text, insights, match_review, ratings, scrape
 from tests.builders import key, listing, page
@@ -49,7 +48,8 @@ def test_records_are_read_and_parsed_once(spark, data_dir, job):
         ratings.rating_timestamps,
     ],
 )
-def test_row_by_row_jobs_do_not_shuffle(spark, data_dir, job):
+def test_row_by_row_jobs_do_not_shuffle(spark, land, job):
+    data_dir = land(records=[page(1)], catalog=[listing(1)], ratings=[(1, 1, 4.0, 0)])
     assert count_steps(executed_steps(job(spark, data_dir)), "Exchange") == 0
 
 
@@ -65,11 +65,6 @@ def test_genres_are_cut_to_their_top_before_the_shuffle(spark, data_dir):
     assert count_steps(steps, "WindowGroupLimit", "Partial") == 1
 
 
-def test_more_sweeps_do_not_read_the_ratings_more_often(spark, data_dir):
-    few, many = (executed_steps(tastes.debiased_film_scores(spark, data_dir, n)) for n in (1, 3))
-    assert count_steps(few, "FileScan") == count_steps(many, "FileScan")
-
-
 def test_a_hot_catalog_key_is_matched_by_many_tasks(spark, land, monkeypatch):
     monkeypatch.setattr(films, "ONE_TASK_BYTES", 0)
     copies = [listing(n, imdb_id=key(1)) for n in range(HOT_KEY_ROWS + 1)]

@@ -1,5 +1,6 @@
 """Commits to Parquet tables, and the batched copy."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -89,9 +90,10 @@ def test_a_stopped_load_resumes(source, ratings, stop_after, rows_by_then):
     assert load_in_batches(source, ratings, "load", 5, batches_at_once=2) == 25
 
     assert_same_rows(ratings.read().collect(), RATINGS)
+    ranges = enumerate(pairwise([0, 5, 10, 12, 17, 22, 25]), 1)
     assert_same_rows(
         ratings.attached("progress").drop("load_id", "elapsed_seconds").collect(),
-        [(1, 0, 5, 5), (2, 5, 5, 10), (3, 10, 2, 12), (4, 12, 5, 17), (5, 17, 5, 22), (6, 22, 3, 25)],
+        [(number, start, stop - start, stop) for number, (start, stop) in ranges],
     )
     files = Path(ratings.path).glob("commit=*/*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) == 5

@@ -34,7 +34,8 @@ def arrive(inbox, table, name, rows):
 
 @either_side_of_a_commit
 def test_late_ratings_revise_their_day(spark, inbox, target, after):
-    arrive(inbox, "film_ratings", "a", [(1, 1, 4.0, 0), (1, 1, 1.0, 9_000 * DAY), (1, 1, 1.0, 10**15)])
+    on_time = [(1, 1, 4.0, 0), (1, 1, 1.0, 9_000 * DAY), (1, 1, 1.0, 10**15)]
+    arrive(inbox, "film_ratings", "a", on_time)
     assert stream_daily_ratings(spark, inbox, target).count() == 2
 
     arrive(inbox, "film_ratings", "b", [(2, 1, 2.0, DAY - 1), (None, 1, 5.0, 5)])
@@ -44,7 +45,11 @@ def test_late_ratings_revise_their_day(spark, inbox, target, after):
     arrive(inbox, "film_ratings", "d", [(3, 1, 0.0, 7)])
     assert_same_rows(
         stream_daily_ratings(spark, inbox, target, files_per_batch=1).collect(),
-        [(date(1969, 12, 31), 1, 0, None), (date(1970, 1, 1), 4, 3, 2.0), (date(1994, 8, 23), 1, 1, 1.0)],
+        [
+            (date(1969, 12, 31), 1, 0, None),
+            (date(1970, 1, 1), 4, 3, 2.0),
+            (date(1994, 8, 23), 1, 1, 1.0),
+        ],
     )
 
 

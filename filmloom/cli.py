@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import filmloom
 from filmloom.jobs import all_jobs
 from filmloom.plans.etl import SourceFiles, run_etl_on_files
-from filmloom.plans.loading import ratings_table
+from filmloom.plans.ratings import ratings_table
 from filmloom.session import build_session
 from filmloom.sinks.database import URL_SETTING, Database
 from filmloom.sources.uploads import stream_uploads

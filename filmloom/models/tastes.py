@@ -72,8 +72,8 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
             F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
         )
     )
-    mean = film_means.agg(F.sum(n_ratings * mean_rating) / F.sum(n_ratings)).first()[0]
-    mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if mean is None else mean
+    n_rows, total = film_means.agg(F.sum(n_ratings), F.sum(n_ratings * mean_rating)).first()
+    mean = total / n_rows if n_rows else (LOWEST_RATING + HIGHEST_RATING) / 2
     saltings = {
         "movie_id": plan_salting(film_means.drop("mean_rating"), ratings.columns),
         "user_id": find_hot_keys(ratings, "user_id", ratings.columns),
@@ -84,10 +84,10 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
     unexplained = F.col("rating") - mean - F.col("offset")
     first_offset = (mean_rating - mean) * n_ratings / (n_ratings + damping)
     films = film_means.select("movie_id", first_offset.alias("offset"), *map(_first_guess, tastes))
-    with (
-        repeated_lookup(ratings, saltings["movie_id"], [*KEYS, "rating"]) as with_films,
-        repeated_lookup(ratings, saltings["user_id"], [*KEYS, "rating"]) as with_users,
-    ):
+    by_user, by_film = (
+        repeated_lookup(ratings, n_rows or 0, saltings[key], [*KEYS, "rating"]) for key in KEYS
+    )
+    with by_user as with_users, by_film as with_films:
         for sweep in range(1, sweeps + 1):
             users = ridge_per_key(with_films(films), "user_id", features, unexplained, damping)
             if sweep == sweeps:

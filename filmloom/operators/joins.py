@@ -8,18 +8,16 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.session import shuffle_partitions
 from filmloom.workspace import checkpoint
 
 HOT_KEY_ROWS = 20_000
 # Hashing does not give each salt a task of its own, so there are several salts per task.
 SALTS_PER_TASK = 4
+MIN_ROWS_PER_CACHED_PART = 140_000
 TILE_SIDE = 1_000
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class Salting(NamedTuple):
     """Into how many `parts` each hot value of `key` is cut, by a hash of other columns."""
 
@@ -36,11 +34,12 @@ class Salting(NamedTuple):
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_parts() - 1)))
 
     def _n_parts(self) -> Column:
-        if not self.parts:
-            return F.lit(1)
         key = F.col(self.key)
-        parts = F.create_map(*(F.lit(item) for pair in self.parts.items() for item in pair))
-        return F.when(key.isin(*self.parts), parts[key]).otherwise(1)
+        n_parts = F.when(key.isNull(), self.parts.get(None, 1))
+        if values := [value for value in self.parts if value is not None]:
+            parts = F.map_from_arrays(F.lit(values), F.lit([self.parts[v] for v in values]))
+            n_parts = n_parts.when(key.isin(values), parts[key])
+        return n_parts.otherwise(1)
 
 
 def plan_salting(
@@ -52,9 +51,8 @@ def plan_salting(
     that share, so only those are fetched.
     """
     key, n_rows = counts.columns
-    n_salts = SALTS_PER_TASK * _shuffle_partitions(counts)
-    large = counts.where(F.isnotnull(key) & (F.col(n_rows) > min_rows))
-    hottest = dict(large.orderBy(F.desc(n_rows)).take(n_salts))
+    n_salts = SALTS_PER_TASK * shuffle_partitions(counts.sparkSession)
+    hottest = dict(counts.where(F.col(n_rows) > min_rows).orderBy(F.desc(n_rows)).take(n_salts))
     part_size = sum(hottest.values()) / n_salts
     parts = {value: math.ceil(n / part_size) for value, n in hottest.items() if n > part_size}
     return Salting(key, parts, spread_by)
@@ -97,7 +95,7 @@ def lookup(
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, salting: Salting, columns: Sequence[str]
+    rows: DataFrame, n_rows: int, salting: Salting, columns: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a salted inner `lookup` for loops, which join the same `rows` to table after table.
 
@@ -105,8 +103,8 @@ def repeated_lookup(
     """
     # Without a salt in the join key, a table just aggregated by the key need not move either.
     on = [salting.key, "_salt"] if salting.parts else [salting.key]
-    dealt = salting.deal(rows).select(*columns, "_salt")
-    placed = dealt.repartition(_shuffle_partitions(rows), *on)
+    tasks = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_ROWS_PER_CACHED_PART + 1)
+    placed = salting.deal(rows).select(*columns, "_salt").repartition(tasks, *on)
     placed.persist()
     try:
         yield lambda table: placed.join(salting.copy(table).hint("shuffle_hash"), on).drop("_salt")
@@ -123,49 +121,50 @@ def band_join(
     years. The result has `key` and, prefixed with `left_` and `right_`, each row's `id`, `level`
     and number of `partners`.
 
-    Each key is cut into a grid with about `tile_side` rows per level along each side of a tile, so
-    the pairs of a popular key come from many tasks. Partners are counted without forming pairs.
+    The pairs between two levels of a key form a grid, which is cut into tiles of about `tile_side`
+    rows each way, so a popular key is paired by many tasks. Partners are counted without pairs.
     """
     sides = checkpoint(
         left.selectExpr("id", "key", "level", "true AS is_left").unionByName(
             right.selectExpr("id", "key", "level", "false AS is_left")
         )
     )
-    layout = _band_layout(sides, width, tile_side)
+    layout = _band_layout(sides, width)
     placed = lookup(sides, layout, ["key", "level"], "inner", find_hot_keys(sides, "key", ["id"]))
-    levels_in_reach = F.expr(f"explode(sequence(left_level - {width}, left_level + {width}))")
-    lefts = _tiled(placed.where("is_left"), "left", "right")
-    rights = _tiled(placed.where("NOT is_left"), "right", "left")
+    lefts = _tiled(placed.where("is_left"), "left", "right", tile_side)
+    rights = _tiled(placed.where("NOT is_left"), "right", "left", tile_side)
 
     # A fixed number of tasks: sized by its small input, the join would be merged into a few.
-    tasks = _shuffle_partitions(left)
-    tile = ["key", "right_level", "left_tile", "right_tile"]
-    lefts = lefts.withColumn("right_level", levels_in_reach).repartition(tasks, *tile)
-    rights = rights.repartition(tasks, *tile).hint("merge")
-    return lefts.join(rights, tile).drop("left_tile", "right_tile")
+    tasks = shuffle_partitions(sides.sparkSession)
+    tile = ["key", "left_level", "right_level", "left_tile", "right_tile"]
+    lefts, rights = lefts.repartition(tasks, *tile), rights.repartition(tasks, *tile)
+    return lefts.join(rights.hint("merge"), tile).drop("left_tile", "right_tile")
 
 
-def _band_layout(sides: DataFrame, width: int, tile_side: int) -> DataFrame:
-    """For each key and level with pairs: either side's rows in reach, and its number of tiles."""
+def _band_layout(sides: DataFrame, width: int) -> DataFrame:
+    """Either side's number of rows at each key and level, and at the few levels `in_reach`."""
     cells = sides.groupBy("key", "level").agg(
-        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
+        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
     )
-    whole_key = Window.partitionBy("key")
-    in_reach = whole_key.orderBy("level").rangeBetween(-width, width)
-    measures: list[Column] = []
-    for side in ("left", "right"):
-        measures.append(F.sum(side).over(in_reach).alias(f"{side}_in_reach"))
-        measures.append(F.ceil(F.max(side).over(whole_key) / tile_side).alias(f"{side}_tiles"))
-    return cells.select("key", "level", *measures).where("left_in_reach > 0 AND right_in_reach > 0")
-
-
-def _tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-    """Put each row in one strip of its key's grid, with a copy in every tile of that strip."""
-    return rows.selectExpr(
+    band = Window.partitionBy("key").orderBy("level").rangeBetween(-width, width)
+    return cells.withColumns(
+        {
+            "in_reach": F.collect_list(F.struct("level", "n_left", "n_right")).over(band),
+            "left_partners": F.sum("n_right").over(band),
+            "right_partners": F.sum("n_left").over(band),
+        }
+    ).where("left_partners > 0 AND right_partners > 0")
+
+
+def _tiled(rows: DataFrame, side: str, other: str, tile_side: int) -> DataFrame:
+    """Put each row in one strip of each of its grids, with a copy in every tile of that strip."""
+    grids = rows.withColumn("facing", F.explode("in_reach")).where(f"facing.n_{other} > 0")
+    return grids.selectExpr(
         "key",
         f"id AS {side}_id",
+        f"{side}_partners",
         f"level AS {side}_level",
-        f"{other}_in_reach AS {side}_partners",
-        f"pmod(xxhash64(id), {side}_tiles) AS {side}_tile",
-        f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+        f"facing.level AS {other}_level",
+        f"pmod(xxhash64(id), ceil(n_{side} / {tile_side})) AS {side}_tile",
+        f"explode(sequence(0L, ceil(facing.n_{other} / {tile_side}) - 1)) AS {other}_tile",
     )

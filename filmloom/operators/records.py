@@ -100,6 +100,13 @@ def first_present(value_of: ValueOf, keys: Sequence[str]) -> Column:
     return F.coalesce(*map(value_of, keys))
 
 
+def present_entries(value_of: ValueOf, keys: Sequence[str]) -> Column:
+    """An array of `key` and `value` for those of `keys` that the record has, in their order."""
+    values = F.array(*map(value_of, keys))
+    entries = F.arrays_zip(F.lit(list(keys)).alias("key"), values.alias("value"))
+    return F.filter(entries, lambda pair: pair["value"].isNotNull())
+
+
 def put_entries(
     records: DataFrame, entries: Mapping[str, Column], remove: Iterable[str] = ()
 ) -> DataFrame:

@@ -7,11 +7,11 @@ from filmloom.functions.json_values import text_of
 from filmloom.functions.text import title_key
 from filmloom.jobs import job
 from filmloom.operators.components import connected_components
-from filmloom.operators.joins import band_join, find_hot_keys, lookup
+from filmloom.operators.joins import Salting, band_join, find_hot_keys, lookup
 from filmloom.operators.records import picked
 from filmloom.operators.shaping import fan_out
 from filmloom.plans.catalog import typed_catalog
-from filmloom.plans.films import has_date_conflict, matched_pairs
+from filmloom.plans.films import has_date_conflict, hot_catalog_keys, matched_pairs
 from filmloom.plans.ratings import rating_log
 from filmloom.plans.rules import FILM_KEY
 from filmloom.plans.scrape import clean_films, pick_films, scraped_records
@@ -73,13 +73,15 @@ def rating_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.where("n > 0").agg(fan_out(map(summary, RATING_COVERAGES)))
 
 
-def _titles_without_partner(rows: DataFrame, partner_keys: DataFrame) -> DataFrame:
+def _titles_without_partner(
+    rows: DataFrame, pos: str, partner_keys: DataFrame, salting: Salting | None = None
+) -> DataFrame:
     """The dated and titled `rows` whose film key the other source lacks, ready for `band_join`."""
     dated = rows.where("release_date IS NOT NULL AND title IS NOT NULL")
     return (
-        lookup(dated, partner_keys, ["imdb_id"], "left_anti")
+        lookup(dated, partner_keys, ["imdb_id"], "left_anti", salting)
         .select(
-            F.col("pos").alias("id"),
+            F.col(pos).alias("id"),
             title_key(F.col("title")).alias("key"),
             F.year("release_date").alias("level"),
         )
@@ -94,10 +96,11 @@ def link_films_by_title(spark: SparkSession, data_dir: str, max_year_gap: int =
     Every candidate pair is returned. It is `unambiguous` if neither row has another candidate.
     """
     films = checkpoint(clean_films(scraped_records(spark, data_dir), ["title", "release_date"]))
-    catalog = typed_catalog(spark, data_dir)
+    catalog = typed_catalog(spark, data_dir).withColumnRenamed("pos", "catalog_pos")
+    salting = hot_catalog_keys(spark, data_dir, "imdb_id")
     pairs = band_join(
-        _titles_without_partner(films, catalog.select("imdb_id").distinct()),
-        _titles_without_partner(catalog, films.select("imdb_id")),
+        _titles_without_partner(films, "pos", catalog.select("imdb_id").distinct()),
+        _titles_without_partner(catalog, "catalog_pos", films.select("imdb_id"), salting),
         max_year_gap,
     )
     return pairs.selectExpr(

@@ -9,11 +9,13 @@ from filmloom.operators.distributions import describe, histogram, value_frequenc
 from filmloom.operators.ordering import sample_rows
 from filmloom.operators.sketches import approx_distinct, frequent_values
 from filmloom.operators.widening import cells_of, pivot_counts
-from filmloom.sinks.tables import SnapshotTable
-from filmloom.sources.tables import RATING_COLUMNS, read_table
+from filmloom.sinks.tables import AppendTable, SnapshotTable
+from filmloom.sources.tables import RATING_COLUMNS, RATINGS_SCHEMA, read_table
 from filmloom.workspace import new_folder
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+# The name under which the landed log is loaded into a ratings table.
+FIRST_LOAD = "first-load"
 
 
 def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,11 @@ def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_ratings")
 
 
+def ratings_table(spark: SparkSession, target: str) -> AppendTable:
+    """The published ratings in `target`."""
+    return AppendTable(spark, f"{target}/ratings", RATINGS_SCHEMA)
+
+
 def rates_a_film() -> Column:
     """Whether a row has a film and a finite rating."""
     return F.isnotnull("movie_id") & is_finite(F.col("rating"))

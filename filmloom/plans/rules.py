@@ -11,7 +11,7 @@ from filmloom.functions.durations import first_duration
 from filmloom.functions.json_values import items_of, kind_of, text_of
 from filmloom.functions.money import collapse_ranges, dollars, strip_citations
 from filmloom.functions.reuse import built_once
-from filmloom.operators.records import ValueOf, first_present
+from filmloom.operators.records import ValueOf, first_present, present_entries
 
 # Each field's other labels. The first one that a record has wins; the field's own key comes last.
 SYNONYMS = {
@@ -89,6 +89,15 @@ def film_key(value_of: ValueOf) -> Column:
     return F.when(kind_of(link) == "string", F.regexp_substr(link.cast("string"), F.lit(FILM_KEY)))
 
 
+def alt_titles(value_of: ValueOf) -> Column:
+    """The record's alternate titles as an array of `field` and `titles`; null if it has none."""
+    gathered = F.transform(
+        present_entries(value_of, ALT_TITLE_KEYS),
+        lambda pair: F.struct(pair["key"].alias("field"), items_of(pair["value"]).alias("titles")),
+    )
+    return F.when(first_present(value_of, ALT_TITLE_KEYS).isNotNull(), gathered)
+
+
 def is_dense(n_filled: Column, n_records: Column) -> Column:
     """Whether a field is worth keeping, which it is unless at least 90% of it is null."""
     return n_filled * 10 > n_records

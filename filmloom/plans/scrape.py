@@ -20,6 +20,7 @@ from filmloom.operators.records import (
     parse_records,
     pick_keys,
     picked,
+    present_entries,
     put_entries,
 )
 from filmloom.operators.shaping import fan_out, named, pin
@@ -28,6 +29,7 @@ from filmloom.plans.rules import (
     FIELDS,
     SYNONYMS,
     VERDICT_KEYS,
+    alt_titles,
     film_key,
     is_dense,
     is_film,
@@ -70,12 +72,17 @@ def parse_films(records: DataFrame) -> DataFrame:
 
 
 def first_films(
-    records: DataFrame, columns: Sequence[str], order_by: Sequence[str] = ("pos",)
+    records: DataFrame,
+    columns: Sequence[str],
+    order_by: Sequence[str] = ("pos",),
+    with_alt_titles: bool = False,
 ) -> DataFrame:
     """The first record of each `imdb_id`: its `columns`, still untyped, and `n_records`."""
-    films = pick_films(records, keys_behind(columns)).select(
-        *order_by, "imdb_id", *(merged_value(name).alias(name) for name in columns)
-    )
+    keys, values = keys_behind(columns), {name: merged_value(name) for name in columns}
+    if with_alt_titles:
+        keys += ALT_TITLE_KEYS
+        values["alt_titles"] = alt_titles(picked)
+    films = pick_films(records, keys).select(*order_by, "imdb_id", *named(values))
     return first_per_key(films, ["imdb_id"], order_by, count_as="n_records")
 
 
@@ -96,21 +103,28 @@ def type_films(films: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def clean_films(
-    records: DataFrame, columns: Sequence[str] = ALL_FIELDS, order_by: Sequence[str] = ("pos",)
+    records: DataFrame,
+    columns: Sequence[str] = ALL_FIELDS,
+    order_by: Sequence[str] = ("pos",),
+    with_alt_titles: bool = False,
 ) -> DataFrame:
     """One typed row per film key. Asking for fewer `columns` saves parsing and shuffling them."""
-    return type_films(first_films(records, columns, order_by).drop("n_records"), columns)
+    films = first_films(records, columns, order_by, with_alt_titles)
+    return type_films(films.drop("n_records"), columns)
 
 
 @job
-def clean_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_film_records(
+    spark: SparkSession, data_dir: str, with_alt_titles: bool = False
+) -> DataFrame:
     """Turn the scraped records into a typed table with one row per film key.
 
     Pages that are not films are dropped, synonym keys are merged, the first record of each key is
     kept, and money, dates and durations are parsed. A field that is missing or at least 90% null
-    gives a null column, so the schema never depends on the data.
+    gives a null column, so the schema never depends on the data. Alternate titles never become
+    columns of their own; `with_alt_titles` returns them gathered in one, as in `nest_alt_titles`.
     """
-    return clean_films(scraped_records(spark, data_dir))
+    return clean_films(scraped_records(spark, data_dir), with_alt_titles=with_alt_titles)
 
 
 @job
@@ -130,16 +144,9 @@ def dedup_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def nest_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each film record's alternate titles from their many keys into one nested value."""
-    record = F.col("record")
-    present = F.array_intersect(F.lit(list(ALT_TITLE_KEYS)), F.map_keys(record))
-    films = parse_films(scraped_records(spark, data_dir)).withColumn("present", present)
-    titles = F.transform(
-        "present", lambda key: F.struct(key.alias("field"), items_of(record[key]).alias("titles"))
-    )
-    return films.select(
-        "pos",
-        F.when(F.size("present") > 0, titles).alias("alt_titles"),
-        (F.size(record) - F.size("present")).alias("n_other_keys"),
+    films = parse_films(scraped_records(spark, data_dir))
+    return films.withColumn("alt_titles", alt_titles(entry)).selectExpr(
+        "pos", "alt_titles", "size(record) - ifnull(array_size(alt_titles), 0) AS n_other_keys"
     )
 
 
@@ -156,14 +163,10 @@ def overwritten_synonym_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the scraped values that merging synonyms loses, each beside the value that wins."""
     labels = {field: labels_of(field) for field in SYNONYMS}
     films = pick_films(scraped_records(spark, data_dir), sum(labels.values(), ()))
-
-    def rivals(keys: Sequence[str]) -> Column:
-        offers = F.array(*(F.struct(*named({"key": key, "value": picked(key)})) for key in keys))
-        return F.filter(offers, lambda offer: offer["value"].isNotNull())
-
-    contests = films.select(
-        "pos", fan_out({"field": field, "rivals": rivals(keys)} for field, keys in labels.items())
-    ).where("size(rivals) > 1")
+    rivals = fan_out(
+        {"field": field, "rivals": present_entries(picked, keys)} for field, keys in labels.items()
+    )
+    contests = films.select("pos", rivals).where("size(rivals) > 1")
     losers = contests.selectExpr(
         "pos", "field", "rivals[0] AS winner", "explode(slice(rivals, 2, size(rivals))) AS loser"
     )

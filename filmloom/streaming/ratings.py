@@ -1,5 +1,7 @@
 """Loading and monitoring of ratings while they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from filmloom.plans.rating_deliveries import (
     append_uploads,
 )
 from filmloom.plans.ratings import is_usable
+from filmloom.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from filmloom.sinks.tables import AppendTable, KeyedTable
 from filmloom.sources.tables import read_table, stored_bytes, stream_table, table_path
 from filmloom.streaming.runner import catch_up, keep_current
 from filmloom.workspace import cached, new_folder
 
+log = logging.getLogger(__name__)
+
 DAILY_SCHEMA = "rating_day date, n_rows bigint, n_usable bigint, mean_rating double"
 
 # A replay packs the stored uploads into parcels of about this size, and makes a few at least.
@@ -65,6 +70,8 @@ def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
         if name.startswith("wave="):
             filesystem.move_into_place(spark, f"{work}/parcels/{name}", f"{inbox}/{name}")
             load_rating_stream(table, stream_table(spark, work, "rating_files", parcels_per_batch))
+    for batch in batch_report(table).toLocalIterator():
+        log.info("loaded %s", batch.asDict())
     return table.read()
 
 
@@ -94,5 +101,7 @@ def stream_daily_ratings(
             F.avg(F.when(is_usable(), F.col("rating"))).alias("mean_rating"),
         )
     )
-    keep_current(table, days)
+    # Every state partition is saved in every batch, and so little state needs few of them.
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    keep_current(table, days, {SHUFFLE_PARTITIONS_SETTING: str(partitions)})
     return table.read()

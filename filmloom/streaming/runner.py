@@ -1,46 +1,41 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from filmloom.session import temporary_settings
 from filmloom.sinks.tables import KeyedTable
 
-# State that grows with the data belongs on the executors' disks, not in their heaps.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def catch_up(
     stream: DataFrame,
     progress_folder: str,
     write_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand all input that has arrived to `write_batch`, in bounded batches, and then return.
 
     The next call with the same `progress_folder` goes on where this one ended or failed. It may
-    offer the last batch again, so `write_batch` must be safe to repeat.
+    offer the last batch again, so `write_batch` must be safe to repeat. `settings` apply to this
+    stream alone.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(availableNow=True)
         .foreachBatch(write_batch)
-        .start()
     )
+    with temporary_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(table: KeyedTable, aggregate: DataFrame, large_state: bool = False) -> None:
+def keep_current(table: KeyedTable, aggregate: DataFrame, settings: Mapping[str, str]) -> None:
     """Catch up a streaming `aggregate`, upserting the groups that each batch changes."""
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
@@ -48,5 +43,4 @@ def keep_current(table: KeyedTable, aggregate: DataFrame, large_state: bool = Fa
             # The rows are stored, but Spark only saves a batch's state once it is computed.
             changes.write.format("noop").save(mode="append")
 
-    with temporary_settings(table.spark, LARGE_STATE_SETTINGS if large_state else {}):
-        catch_up(aggregate, f"{table.path}/_stream", upsert, "update")
+    catch_up(aggregate, f"{table.path}/_stream", upsert, "update", settings)

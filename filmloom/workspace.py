@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.session import is_local, temporary_settings
+from filmloom.session import is_local, left_unset, temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,7 +54,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while a block writes several outputs from them."""
-    with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHE_PARTITIONS):
+    spark = rows.sparkSession
+    with temporary_settings(spark, left_unset(spark, _ADAPTIVE_CACHE_PARTITIONS)):
         rows.persist()
     try:
         yield rows

@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from filmloom.session import build_session
+from filmloom.session import build_session, temporary_settings
 from tests.builders import write_tables
 
 # Every example is a Spark job, so there are few of them and each holds many rows.
@@ -55,16 +56,5 @@ def land(tmp_path_factory) -> Callable[..., str]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings until the test ends."""
-    before = {}
-
-    def apply(changes: dict[str, str]) -> None:
-        for name, value in changes.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(temporary_settings(spark, values))

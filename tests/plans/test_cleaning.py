@@ -26,6 +26,15 @@ def test_synonyms_follow_their_priorities(spark, land):
     assert (film.release_date.year, film.running_time, film.director) == (1991, 2, ["directed"])
 
 
+def test_alternate_titles_are_gathered_on_request(spark, land):
+    data_dir = land(records=[page(1, {"Hangul": ["b", "c"], "French": "a"}), page(2)])
+    cleaned = scrape.clean_film_records(spark, data_dir, with_alt_titles=True)
+    assert_same_rows(
+        cleaned.select("imdb_id", "alt_titles").collect(),
+        [(key(1), [("French", ["a"]), ("Hangul", ["b", "c"])]), (key(2), None)],
+    )
+
+
 def test_a_field_is_pruned_at_ninety_percent_null_after_deduplication(spark, land, tmp_path):
     records = [page(0, {"Country": "a", "Language": "a"}), page(1, {"Country": ""})]
     records += [page(n) for n in range(2, 10)] + [page(2, {"Language": "a repeat"})] * 5

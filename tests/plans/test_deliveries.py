@@ -3,7 +3,7 @@
 import pytest
 
 from filmloom.plans import catalog, rating_deliveries, scrape_drift
-from filmloom.plans.loading import ratings_table
+from filmloom.plans.ratings import ratings_table
 from filmloom.sinks.tables import SnapshotTable
 from tests.builders import RATINGS_HEADER, listing
 from tests.comparison import assert_same_rows

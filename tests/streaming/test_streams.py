@@ -2,11 +2,12 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from filmloom.cli import main
-from filmloom.plans.loading import ratings_table
+from filmloom.plans.ratings import ratings_table
 from filmloom.sources.tables import stream_table, table_path
 from filmloom.streaming.ratings import batch_report, load_rating_stream, stream_daily_ratings
 from filmloom.streaming.records import stream_first_film_records
@@ -69,6 +70,7 @@ def test_an_earlier_record_that_comes_late_displaces_the_stored_one(spark, inbox
         stream_first_film_records(spark, inbox, target).collect(),
         [(10, key(1), early, 3), (60, None, keyless, 2)],
     )
+    assert "RocksDB" in Path(target, "first_film_records/_stream/offsets/0").read_text()
 
 
 @either_side_of_a_commit

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from filmloom.session import temporary_settings
+from filmloom.session import left_unset, temporary_settings
 from filmloom.workspace import SHARED_FOLDER_SETTING, cached, shared_folder, stage
 
 
@@ -40,9 +40,10 @@ def test_a_cache_is_released(spark):
     assert not rows.storageLevel.useDisk
 
 
-def test_temporary_settings_give_way_to_the_sessions_own(spark, configure):
+def test_defaults_give_way_and_temporary_settings_are_undone(spark, configure):
     configure({"spark.example.chosen": "mine"})
-    with temporary_settings(spark, {"spark.example.chosen": "other", "spark.example.open": "set"}):
-        assert spark.conf.get("spark.example.chosen") == "mine"
-        assert spark.conf.get("spark.example.open") == "set"
-    assert spark.conf.get("spark.example.open", None) is None
+    wanted = {"spark.example.chosen": "other", "spark.example.open": "set"}
+    assert left_unset(spark, wanted) == {"spark.example.open": "set"}
+    with temporary_settings(spark, wanted):
+        assert [spark.conf.get(name) for name in wanted] == ["other", "set"]
+    assert [spark.conf.get(name, None) for name in wanted] == ["mine", None]

@@ -101,7 +101,10 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
 def debiased_film_scores(
     spark: SparkSession, data_dir: str, sweeps: int = 4, damping: float = 10.0
 ) -> DataFrame:
-    """Score films after correcting for harsh and generous raters and for having few ratings."""
+    """Score films after correcting for harsh and generous raters and for having few ratings.
+
+    A score is the overall mean plus the film's offset, which is fitted `sweeps` + 1 times.
+    """
     ratings = usable_ratings(spark, data_dir).select(*KEYS, "rating", "_metadata.row_index")
     model = fit_tastes(ratings, 0, sweeps, damping)
     scores = model.films.select("movie_id", (F.col("offset") + model.mean).alias("score"))

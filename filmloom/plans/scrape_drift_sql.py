@@ -4,12 +4,12 @@ from filmloom.plans.rules import FIELDS
 from filmloom.plans.scrape_sql import CLEAN_FILM_RECORDS, FIRST_SCRAPE, cleaning_stages
 
 DELIVERED_ELEMENTS = """(
-    WITH arrays AS MATERIALIZED (
+    SELECT {'file_id': file_id, 'item_no': generate_subscripts(elements, 1) - 1} AS pos,
+        unnest(elements)::VARCHAR AS json_text
+    FROM (
+        SELECT file_id, IF(json_valid(file_text), json_extract(file_text, '$[*]'), NULL) AS elements
         FROM record_files
-        WHERE CASE WHEN json_valid(file_text) THEN json_type(file_text) = 'ARRAY' END
     )
-    SELECT {'file_id': file_id, 'item_no': e.key::BIGINT} AS pos, e.value::VARCHAR AS json_text
-    FROM arrays, json_each(file_text) AS e
 )"""
 _LATER_SCRAPE = cleaning_stages(DELIVERED_ELEMENTS)
 _COLUMN_FIELDS = ", ".join(f"('{name}', '{field.key}')" for name, field in FIELDS.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import is_filled, kind_of, text_of
 from filmloom.jobs import job
-from filmloom.operators.ordering import positions_between
+from filmloom.operators.ordering import peek
 from filmloom.operators.records import (
     column_name,
     entry,
@@ -69,22 +69,6 @@ def films_with_field(
     )
 
 
-def peek(rows: DataFrame, size: int, middle: int) -> DataFrame:
-    """The first and last `size` rows by `pos`, and those from `row_index` `middle` on."""
-    last_index = rows.count() - 1
-    head = positions_between(rows, "pos", 0, size)
-    centre = positions_between(rows, "pos", middle, middle + size)
-    tail = positions_between(rows, "pos", 0, size, from_end=True)
-    wanted = [
-        *(("head", index, pos) for index, pos in enumerate(head)),
-        *(("middle", index, pos) for index, pos in enumerate(centre, middle)),
-        *(("tail", last_index - back, pos) for back, pos in enumerate(tail)),
-    ]
-    places = small_table(rows.sparkSession, wanted, "section string, row_index bigint, pos bigint")
-    found = rows.where(F.col("pos").isin(head + centre + tail))
-    return found.join(F.broadcast(places), "pos").select("section", "row_index", *rows.columns)
-
-
 @job
 def peek_film_records(
     spark: SparkSession, data_dir: str, size: int = 5, middle: int = 3600

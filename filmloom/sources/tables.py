@@ -51,6 +51,8 @@ SCHEMAS = {
 
 # Stored bytes of raw text whose parsing is worth a task of its own.
 TEXT_BYTES_PER_TASK = 128 << 10
+# The usual size of a Parquet row group, the smallest piece of a file that a task can read.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -69,14 +71,16 @@ def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def spread_for_parsing(table: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Spread the raw text of table `name` over more tasks, if it has too few files for the cores.
+    """Spread the raw text of table `name` over more tasks, if its scan would leave cores idle.
 
-    Parsing costs far more than reading. A table with at least one file per core is not shuffled.
+    Parsing costs far more than reading. A table with about one file or one full-sized row group
+    per core, as any large table has, is not shuffled.
     """
     stored = filesystem.usage(table.sparkSession, table_path(data_dir, name))
+    scan_tasks = max(stored.files, stored.bytes // ROW_GROUP_BYTES, 1)
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(stored.bytes / TEXT_BYTES_PER_TASK))
-    return table.repartition(tasks, table.columns[0]) if tasks > stored.files else table
+    return table.repartition(tasks, table.columns[0]) if tasks >= 2 * scan_tasks else table
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

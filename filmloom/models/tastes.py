@@ -4,7 +4,8 @@
 
 Spark ML's ALS has no offsets, needs 32-bit ids and gathers all ratings of a film in one block.
 Here each half-step is a salted join and a sum, so a film or user may hold any share of the log. The
-ratings are placed once by user and once by film, and from then on only parameters move.
+ratings are placed by user, and also by film if there are too many films to broadcast. From then on
+only parameters move.
 """
 
 import logging
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 
 from filmloom.jobs import job
 from filmloom.models.evaluation import held_out_error
-from filmloom.operators.joins import Salting, find_hot_keys, lookup, plan_salting, repeated_lookup
+from filmloom.operators.joins import (
+    Salting,
+    find_hot_keys,
+    lookup,
+    placed_for_lookups,
+    plan_salting,
+)
 from filmloom.operators.regression import ridge_per_key
 from filmloom.plans.ratings import latest_ratings, usable_ratings
 from filmloom.workspace import checkpoint, stage
@@ -24,6 +31,8 @@ log = logging.getLogger(__name__)
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 KEYS = ("user_id", "movie_id")
+# Film parameters are broadcast up to this many numbers, which is a hash table of about 100 MB.
+MAX_BROADCAST_PARAMETERS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -72,7 +81,9 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
             F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
         )
     )
-    n_rows, total = film_means.agg(F.sum(n_ratings), F.sum(n_ratings * mean_rating)).first()
+    n_films, n_rows, total = film_means.agg(
+        F.count("*"), F.ifnull(F.sum(n_ratings), F.lit(0)), F.sum(n_ratings * mean_rating)
+    ).first()
     mean = total / n_rows if n_rows else (LOWEST_RATING + HIGHEST_RATING) / 2
     saltings = {
         "movie_id": plan_salting(film_means.drop("mean_rating"), ratings.columns),
@@ -84,16 +95,23 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
     unexplained = F.col("rating") - mean - F.col("offset")
     first_offset = (mean_rating - mean) * n_ratings / (n_ratings + damping)
     films = film_means.select("movie_id", first_offset.alias("offset"), *map(_first_guess, tastes))
-    by_user, by_film = (
-        repeated_lookup(ratings, n_rows or 0, saltings[key], [*KEYS, "rating"]) for key in KEYS
-    )
-    with by_user as with_users, by_film as with_films:
+    can_broadcast = n_films * len(features) <= MAX_BROADCAST_PARAMETERS
+
+    def refit(key: str, with_other_side: DataFrame) -> DataFrame:
+        return ridge_per_key(with_other_side, key, features, unexplained, damping)
+
+    with (
+        placed_for_lookups(ratings, n_rows, saltings["user_id"], [*KEYS, "rating"]) as by_user,
+        placed_for_lookups(ratings, n_rows, saltings["movie_id"], [*KEYS, "rating"]) as by_film,
+    ):
         for sweep in range(1, sweeps + 1):
-            users = ridge_per_key(with_films(films), "user_id", features, unexplained, damping)
+            if can_broadcast:
+                users = refit("user_id", by_user.rows.join(F.broadcast(films), "movie_id"))
+            else:
+                users = refit("user_id", by_film.lookup(films))
             if sweep == sweeps:
                 users = checkpoint(users)
-            films = ridge_per_key(with_users(users), "movie_id", features, unexplained, damping)
-            films = checkpoint(films)
+            films = checkpoint(refit("movie_id", by_user.lookup(users)))
     return TasteModel(mean, film_means, users, films, tastes, saltings)
 
 

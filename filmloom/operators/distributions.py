@@ -5,10 +5,10 @@ Rows are first reduced to *frequencies*: one row per group and distinct `value`,
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import lookup
+from filmloom.operators.joins import find_hot_keys, lookup
 from filmloom.operators.ordering import with_running_total
 from filmloom.operators.shaping import fan_out, named
 from filmloom.workspace import checkpoint
@@ -24,6 +24,24 @@ def value_frequencies(
     return checkpoint(grouped.agg(F.count("*").alias("n"), *aggregates))
 
 
+def _ranked(frequencies: DataFrame, by: Sequence[str], values_per_task: int) -> DataFrame:
+    """Add each group's `_n_values` and `_sum`, and how many of its values go `_through` a row.
+
+    A window puts a whole group into one task, so it is used only after checking that every group
+    is small. Otherwise the values are ranked across tasks.
+    """
+    weight = F.when(F.isnotnull("value"), F.col("n")).otherwise(0)
+    totals = {"_n_values": F.sum(weight), "_sum": F.sum(F.col("value") * F.col("n"))}
+    groups = frequencies.groupBy(*by)
+    if groups.count().where(F.col("count") > values_per_task).isEmpty():
+        group = Window.partitionBy(*by)
+        ranked = frequencies.withColumn("_through", F.sum(weight).over(group.orderBy("value")))
+        return ranked.withColumns({name: total.over(group) for name, total in totals.items()})
+    ranked = with_running_total(frequencies, "_through", weight, ["value"], by)
+    large_groups = find_hot_keys(frequencies, by[0], ["value"])
+    return lookup(ranked, groups.agg(*named(totals)), by, "inner", large_groups)
+
+
 def exact_quantiles(
     frequencies: DataFrame,
     by: Sequence[str],
@@ -31,26 +49,13 @@ def exact_quantiles(
     *aggregates: Column,
     values_per_task: int = DISTINCT_VALUES_PER_TASK,
 ) -> DataFrame:
-    """One row per group: a linearly interpolated quantile per fraction, and the `aggregates`.
+    """One row per group: the `aggregates`, and a linearly interpolated quantile per fraction.
 
-    Spark's `percentile` holds a group's distinct values in one task. It is used only after
-    checking that every group is small; otherwise the values are ranked across tasks.
+    Null values take no part in the quantiles. The `by` columns must not be null.
     """
-    grouped = frequencies.groupBy(*by)
-    if grouped.count().where(F.col("count") > values_per_task).isEmpty():
-        quantiles = {name: F.percentile("value", p, F.col("n")) for name, p in fractions.items()}
-        return grouped.agg(*aggregates, *named(quantiles))
-
-    n_values = F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("_n_values")
-    groups = grouped.agg(n_values, *aggregates)
-    values = frequencies.where("value IS NOT NULL").select(*by, "value", "n")
-    ranked = with_running_total(values, "_through", F.col("n"), ["value"], by)
-    quantiles = (
-        lookup(ranked, groups.select(*by, "_n_values"), by, "inner")
-        .groupBy(*by)
-        .agg(*named({name: _ranked_quantile(p) for name, p in fractions.items()}))
-    )
-    return groups.join(quantiles, list(by), "left").drop("_n_values")
+    quantiles = {name: _ranked_quantile(fraction) for name, fraction in fractions.items()}
+    groups = _ranked(frequencies, by, values_per_task).groupBy(*by)
+    return groups.agg(*aggregates, *named(quantiles))
 
 
 def _ranked_quantile(fraction: float) -> Column:
@@ -65,14 +70,14 @@ def describe(
 ) -> DataFrame:
     """Per group: `n_values`, `mean`, the sample deviation `std`, `min`, `max` and quantiles."""
     value, n = F.col("value"), F.col("n")
-    means = frequencies.groupBy(*by).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
-    deviation = value - F.col("mean")
+    mean = F.col("_sum") / F.col("_n_values")
+    deviation = value - mean
     return exact_quantiles(
-        lookup(frequencies, means, by),
+        frequencies,
         by,
         fractions,
         F.sum(n).alias("n_values"),
-        F.max("mean").alias("mean"),
+        F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(F.sum(n * deviation * deviation), F.sum(n) - 1)).alias("std"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),

@@ -1,7 +1,7 @@
 """Joins that keep working when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -93,21 +93,29 @@ def lookup(
     return joined.drop(*aliases.values(), "_salt")
 
 
+class PlacedRows(NamedTuple):
+    """Rows that stay partitioned by a salted key while a loop joins them to table after table."""
+
+    rows: DataFrame
+    salting: Salting
+    on: list[str]
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """An inner join in which only `table` moves."""
+        return self.rows.join(self.salting.copy(table).hint("shuffle_hash"), self.on).drop("_salt")
+
+
 @contextmanager
-def repeated_lookup(
+def placed_for_lookups(
     rows: DataFrame, n_rows: int, salting: Salting, columns: Sequence[str]
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yields a salted inner `lookup` for loops, which join the same `rows` to table after table.
-
-    The `columns` of the rows are shuffled once and cached in place. Each join moves only its table.
-    """
+) -> Iterator[PlacedRows]:
+    """Shuffle `columns` of `rows` once, when first needed, and cache them until the block ends."""
     # Without a salt in the join key, a table just aggregated by the key need not move either.
     on = [salting.key, "_salt"] if salting.parts else [salting.key]
     tasks = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_ROWS_PER_CACHED_PART + 1)
-    placed = salting.deal(rows).select(*columns, "_salt").repartition(tasks, *on)
-    placed.persist()
+    placed = salting.deal(rows).select(*columns, "_salt").repartition(tasks, *on).persist()
     try:
-        yield lambda table: placed.join(salting.copy(table).hint("shuffle_hash"), on).drop("_salt")
+        yield PlacedRows(placed, salting, on)
     finally:
         placed.unpersist()
 

@@ -1,6 +1,10 @@
 """The rating model, measured on ratings that it has not seen."""
 
-from filmloom.models.tastes import predict_ratings, rating_model_error
+import pytest
+
+from filmloom.models.tastes import debiased_film_scores, predict_ratings, rating_model_error
+from filmloom.models.tastes_sql import DEBIASED_FILM_SCORES
+from filmloom.operators.joins import HOT_KEY_ROWS
 from filmloom.plans.ratings_sql import LATEST_RATINGS
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -11,6 +15,16 @@ WHERE right(user_id::VARCHAR, 1) = right(movie_id::VARCHAR, 1)
 """
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000], ids=["many_films", "few_films"])
+def test_scores_are_exact_when_copies_of_one_row_fill_the_log(
+    spark, land, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("filmloom.models.tastes.MAX_BROADCAST_PARAMETERS", broadcast_limit)
+    varied = [(n % 50, n % 17, 0.5 + n % 7 / 2, n) for n in range(900)]
+    data_dir = land(ratings=varied + [(7, 5, 4.5, 0)] * HOT_KEY_ROWS)
+    assert_matches_sql(debiased_film_scores(spark, data_dir), DEBIASED_FILM_SCORES, data_dir)
+
+
 def test_tastes_beat_offsets_and_offsets_beat_the_mean(spark, data_dir):
     with_tastes = rating_model_error(spark, data_dir).first()
     offsets_only = rating_model_error(spark, data_dir, n_tastes=0).first()

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path which may hold wildcards."""
+    system, resolved = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(resolved) or ()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     system, resolved = _resolve(spark, folder)

@@ -13,7 +13,7 @@ DURATION = rf"(\d+){SPACE}*ho?u?r?s?{SPACE}*(\d*)|(\d+){SPACE}*m"
 # Simpler formats, used to measure how regular the texts are.
 MINUTES_ONLY = rf"^\d*{SPACE}*minutes$"
 MINUTES_FIRST = rf"^\d*{SPACE}*m"
-MINUTES_ANYWHERE = rf"\d*{SPACE}*m"
+MINUTES_ANYWHERE = "m"
 
 
 class Duration(NamedTuple):
@@ -32,5 +32,7 @@ class Duration(NamedTuple):
 
 def first_duration(text: Column) -> Duration:
     """The leftmost duration in `text`. Without one all parts are 0; for null they are null."""
-    digits = (F.regexp_extract(text, DURATION, group) for group in (1, 2, 3))
+    # A leftmost match never starts inside a number. Not trying there keeps the search linear.
+    pattern = rf"(?<!\d)(?:{DURATION})"
+    digits = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
     return Duration(*(F.concat(F.lit("0"), part).cast("double") for part in digits))

@@ -7,9 +7,9 @@ from filmloom.functions.text import SPACE
 
 # The money formats: an amount with a scale word, and an amount with grouped digits. Their strict
 # forms allow no stray space, misspelling or dot between groups.
-SCALED = rf"\${SPACE}*\d+\.?\d*{SPACE}*[mb]illi?on"
+SCALED = rf"\${SPACE}*\d++\.?\d*{SPACE}*[mb]illi?on"
 GROUPED = rf"\${SPACE}*\d{{1,3}}(?:[,.]\d{{3}})+(?!{SPACE}[mb]illion)"
-STRICT_SCALED = rf"\$\d+\.?\d*{SPACE}*[mb]illion"
+STRICT_SCALED = rf"\$\d++\.?\d*{SPACE}*[mb]illion"
 STRICT_GROUPED = r"\$\d{1,3}(?:,\d{3})+"
 AMOUNT = f"{SCALED}|{GROUPED}"
 
@@ -20,7 +20,8 @@ CITATION = rf"\[\d+\]{SPACE}*"
 
 def collapse_ranges(text: Column) -> Column:
     """Reduce a range to its upper end: '$10–12 million' becomes '$12 million'."""
-    return F.regexp_replace(text, f"(?d){RANGE_START}", r"\$")
+    # Only a line's first dollar sign can start a match. Not trying others keeps the search linear.
+    return F.regexp_replace(text, rf"(?dm)^([^$\n]*+){RANGE_START}", r"$1\$")
 
 
 def strip_citations(text: Column) -> Column:

@@ -11,7 +11,8 @@ from filmloom.functions.json_values import text_of
 from filmloom.operators.records import column_name, struct_of
 from filmloom.workspace import checkpoint
 
-MAX_KEY_COLUMNS = 5_000
+# Beyond a few thousand columns, the code that Spark generates for a row gets too large to run well.
+MAX_KEY_COLUMNS = 2_000
 OVERFLOW_COLUMN = "other_cells"
 
 
@@ -60,10 +61,10 @@ def widen_records(
     cells = F.transform_values("record", lambda _, value: text_of(value))
     # Through JSON each cell finds its column by hash. Looking every key up in the map would
     # take a time of keys times cells.
-    by_key = F.from_json(F.to_json("cells"), struct_of(keys, StringType()))
-    row = by_key.cast(struct_of(map(column_name, keys), StringType()))
-    columns = [index, "row.*"]
+    row = F.from_json(F.to_json("cells"), struct_of(keys, StringType()))
+    leading = {index: F.col(index)}
     if len(found) > max_columns:
-        rarest = F.map_filter("cells", lambda key, _: ~key.isin(keys))
-        columns.append(rarest.alias(OVERFLOW_COLUMN))
-    return records.withColumn("cells", cells).withColumn("row", row).select(*columns), keys
+        leading[OVERFLOW_COLUMN] = F.map_filter("cells", lambda key, _: ~key.isin(keys))
+    spread = [F.inline(F.array(row))] if keys else []
+    wide = records.withColumn("cells", cells).select(*leading.values(), *spread)
+    return wide.toDF(*leading, *map(column_name, keys)), keys

@@ -10,9 +10,10 @@ from filmloom.functions.conversions import is_finite
 from filmloom.functions.json_values import is_filled
 from filmloom.functions.text import disagree, is_blank
 from filmloom.jobs import job
+from filmloom.operators.dedup import first_per_key
 from filmloom.operators.profiling import failure_counts, missing_tests, null_counts
 from filmloom.operators.records import pick_keys, picked
-from filmloom.operators.shaping import fan_out, stack
+from filmloom.operators.shaping import fan_out, named, stack
 from filmloom.operators.sketches import approx_percentiles
 from filmloom.plans.catalog import (
     has_corrupt_flag,
@@ -21,9 +22,9 @@ from filmloom.plans.catalog import (
     raw_catalog,
     typed_catalog,
 )
-from filmloom.plans.films import has_date_conflict, match_with_catalog, matched_pairs
+from filmloom.plans.films import has_date_conflict, match_with_catalog
 from filmloom.plans.ratings import is_usable, rating_log
-from filmloom.plans.rules import VERDICT_KEYS, is_film, with_field_types
+from filmloom.plans.rules import VERDICT_KEYS, film_key, is_film, with_field_types
 from filmloom.plans.scrape import (
     first_films,
     keys_behind,
@@ -36,6 +37,8 @@ from filmloom.workspace import checkpoint
 
 # The parsed columns, each with the value that it gets from a text that is not understood.
 NOT_UNDERSTOOD = {"box_office": None, "budget": None, "release_date": None, "running_time": 0}
+# The scraped columns that the checks on pairs compare.
+PAIR_FIELDS = ("title", "release_date")
 
 
 @job
@@ -65,20 +68,28 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _record_failures(records: DataFrame) -> DataFrame:
-    parsed = pick_keys(records, [*VERDICT_KEYS, *keys_behind(NOT_UNDERSTOOD)])
+def _checked_records(records: DataFrame) -> DataFrame:
+    """From one parse: each record's `failed` checks, and what the checks on pairs need of it."""
+    parsed = pick_keys(records, [*VERDICT_KEYS, *keys_behind([*NOT_UNDERSTOOD, *PAIR_FIELDS])])
     values = parsed.withColumns({name: merged_value(name) for name in NOT_UNDERSTOOD})
-    typed = with_field_types(values, NOT_UNDERSTOOD)
-    checks = {
+    checks = {"not_a_film": ~is_film(picked)} | {
         name: F.when(is_filled(merged_value(name)), F.col(name).eqNullSafe(failure))
         for name, failure in NOT_UNDERSTOOD.items()
     }
-    return failure_counts(typed, {"not_a_film": ~is_film(picked), **checks})
+    return with_field_types(values, NOT_UNDERSTOOD).select(
+        F.struct(*named(checks)).alias("failed"),
+        "pos",
+        film_key(picked).alias("imdb_id"),
+        *(merged_value(name).alias(name) for name in PAIR_FIELDS),
+    )
 
 
 @job
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing checks on records, catalog, ratings and pairs, and count their failures."""
+    records = checkpoint(_checked_records(scraped_records(spark, data_dir)))
+    verdicts = records.select("failed.*")
+    films = first_per_key(records.where("NOT failed.not_a_film"), ["imdb_id"], ["pos"])
     ratings = rating_log(spark, data_dir)
     catalog_checks = {
         "adult_flag": has_corrupt_flag(),
@@ -90,10 +101,10 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "date_conflict": has_date_conflict(),
     }
     return stack(
-        _record_failures(scraped_records(spark, data_dir)),
+        failure_counts(verdicts, {name: F.col(name) for name in verdicts.columns}),
         failure_counts(raw_catalog(spark, data_dir), catalog_checks),
         failure_counts(ratings, {"rating_nulls": reduce(or_, missing_tests(ratings).values())}),
-        failure_counts(matched_pairs(spark, data_dir, ["title", "release_date"]), pair_checks),
+        failure_counts(match_with_catalog(type_films(films, PAIR_FIELDS), data_dir), pair_checks),
     )
 
 

@@ -77,16 +77,12 @@ class _Table:
     def _folder(self, commit: str) -> str:
         return f"{self.path}/{_COMMIT_PREFIX}{commit}"
 
-    def _read(self, commits: Sequence[str], schema: str | None) -> DataFrame:
-        return self._read_folders([self._folder(commit) for commit in commits], schema)
-
-    def _read_attached(self, commits: Sequence[str], name: str, schema: str | None) -> DataFrame:
-        folders = (f"{self._folder(commit)}/{_ATTACHED}/{name}" for commit in commits)
-        return self._read_folders([f for f in folders if filesystem.exists(self.spark, f)], schema)
-
-    def _read_folders(self, folders: Sequence[str], schema: str | None) -> DataFrame:
-        if folders:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+    def _read(self, commits: Sequence[str], schema: str | None, attached: str = "") -> DataFrame:
+        """The rows or a side table of `commits`, where the name '*' stands for all of them."""
+        inside = f"/{_ATTACHED}/{attached}" if attached else ""
+        patterns = (self._folder(commit) + inside for commit in commits)
+        if found := [path for each in patterns for path in filesystem.matching(self.spark, each)]:
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*found)
         if schema is None:
             raise FileNotFoundError(f"nothing to read in {self.path}")
         return small_table(self.spark, [], schema)
@@ -101,11 +97,11 @@ class AppendTable(_Table):
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read(self.commits(), self.schema)
+        return self._read(["*"], self.schema)
 
     def attached(self, name: str, schema: str | None = None) -> DataFrame:
         """Side table `name`, from all commits that have one."""
-        return self._read_attached(self.commits(), name, schema)
+        return self._read(["*"], schema, name)
 
 
 class SnapshotTable(_Table):
@@ -134,7 +130,7 @@ class SnapshotTable(_Table):
 
     def attached(self, name: str, schema: str | None = None) -> DataFrame:
         """Side table `name` of the current version."""
-        return self._read_attached(self.commits()[-1:], name, schema)
+        return self._read(self.commits()[-1:], schema, name)
 
 
 @dataclass(frozen=True, kw_only=True)

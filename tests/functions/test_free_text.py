@@ -35,6 +35,7 @@ def test_dollars(spark):
         "$3 million re-release": 3_000_000,
         "$3 million\n1990–91": 3_000_000,
         "$3 million\r1990–91": None,
+        "$1–2\nup to $3–4 million": 4_000_000,
         "A$4 million": 4_000_000,
         "$1.234": 1.234,
         "$1,234,567 million": 1_234,
@@ -61,6 +62,13 @@ def test_an_amount_at_the_end_of_a_long_text_is_found(spark):
     assert evaluate(spark, box_office, [text]) == {text: 2_000_000}
 
 
+def test_long_repetitive_texts_are_searched_in_linear_time(spark):
+    # Deliberately degenerate texts, on which a backtracking search would run for hours.
+    dollar_signs, digits = "$1 " * 500_000, "$" + "9" * 1_000_000
+    assert evaluate(spark, box_office, [dollar_signs, digits]) == {dollar_signs: None, digits: None}
+    assert evaluate(spark, minutes, [digits]) == {digits: 0}
+
+
 @given(st.lists(st.integers(1_000, 10**12), min_size=20))
 def test_written_amounts_are_read_back(spark, amounts):
     expected = {f"about US${amount:,} (estimate)": amount for amount in amounts}

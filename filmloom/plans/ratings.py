@@ -15,7 +15,7 @@ from filmloom.workspace import new_folder
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # The name under which the landed log is loaded into a ratings table.
-FIRST_LOAD = "first-load"
+FIRST_LOAD_ID = "first-load"
 
 
 def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:

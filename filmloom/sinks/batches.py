@@ -6,6 +6,7 @@ means the same rows after a restart on a cluster of another size.
 
 import hashlib
 import logging
+import math
 import re
 import time
 from collections.abc import Iterator, Sequence
@@ -68,9 +69,11 @@ def load_in_batches(
     if earlier_layout not in (None, layout):
         raise ValueError(f"cannot resume load {load_id}: its source or batch size has changed")
 
-    batches_at_once = batches_at_once or 4 * spark.sparkContext.defaultParallelism
+    # A commit scans the whole of every file that it touches, so it is not smaller than a file.
+    largest_file = math.ceil(max((n_rows for _, n_rows in files), default=0) / batch_rows)
+    wave_size = batches_at_once or max(4 * spark.sparkContext.defaultParallelism, largest_file)
     pending = islice(_cut_into_batches(files, batch_rows, imported), stop_after)
-    while wave := list(islice(pending, batches_at_once)):
+    while wave := list(islice(pending, wave_size)):
         first, last = wave[0], wave[-1]
         with table.append(f"{load_id}.{layout}.{last.rows_imported}-of-{total}") as commit:
             commit.write(source.where(_rows_of(first, last)), batch_rows)

@@ -112,16 +112,43 @@ def _ratings(chance: random.Random, count: int) -> list[tuple]:
     return [*rows, *rows[:30], (None, 555, 4.0, 0), (1, 556, 2.5, None)]
 
 
+def _films_without_a_shared_key() -> tuple[list[dict], list[dict]]:
+    """Pages and listings that only title and year can link, some of them ambiguously."""
+    scraped = [("Cafe\u0301 (film)", 1980), ("Café", 1982), ("Solo", 1980), ("(untitled)", 1980)]
+    listed = [("CAFÉ!", 1979), ("café", 1981), ("café", 1981), ("Café", 1984), ("?", 1980)]
+    listed += [("SOLO", 1981), ("Solo", 1982)]
+    pages = [
+        page(200 + n, {"title": title, "Release date": str(year)})
+        for n, (title, year) in enumerate(scraped)
+    ]
+    listings = [
+        listing(300 + n, title=title, release_date=f"{year}-12-31")
+        for n, (title, year) in enumerate(listed)
+    ]
+    return pages, listings
+
+
+def _crowded_genre() -> tuple[list[dict], list[tuple]]:
+    """More contenders than places, with tied means, and a best film that lacks one rating."""
+    films = {400: (5.0, 49)} | {401 + n: (3.0 + n % 3 / 2, 50 + n % 2) for n in range(12)}
+    genres = "[{'name': 'Drama'}, {'name': 'Drama'}, {'name': 'drama'}]"
+    ratings = [(u, film, value, 0) for film, (value, n) in films.items() for u in range(n)]
+    return [listing(film, genres=genres) for film in films], [*ratings, (None, 400, 5.0, 0)]
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     """Write the tables, with places far enough apart to need 64 bits."""
     chance = random.Random(seed)
     repeated_key = '{"Director": 1, "imdb_link": "tt0000001", "imdb_link": "tt0000099"}'
     later_pages = _pages(chance, 30)
+    unmatched_pages, unmatched_listings = _films_without_a_shared_key()
+    contenders, their_ratings = _crowded_genre()
+    not_films = [*DAMAGED_RECORDS, {}, {"Director": None}]
     return write_tables(
         folder,
-        records=[*_pages(chance, 120), *DAMAGED_RECORDS, {}, {"Director": None}, repeated_key],
-        catalog=_listings(chance, 150),
-        ratings=_ratings(chance, 1_500),
+        records=[*_pages(chance, 120), *not_films, repeated_key, *unmatched_pages],
+        catalog=[*_listings(chance, 150), *unmatched_listings, *contenders],
+        ratings=[*_ratings(chance, 1_500), *their_ratings],
         record_files=[
             [*later_pages[:20], None, 3, "{}", [], {}],
             json.dumps(later_pages[10:], indent=2, ensure_ascii=False),

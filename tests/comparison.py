@@ -52,9 +52,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """`result` has the columns and rows that `sql` gives on the same tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """`result` has the columns and rows that `sql` gives on the same tables; says how many."""
     with connect(data_dir) as connection:
         cursor = connection.execute(sql)
         assert result.columns == [column[0] for column in cursor.description]
-        assert_same_rows(result.collect(), cursor.fetchall())
+        expected = cursor.fetchall()
+    assert_same_rows(result.collect(), expected)
+    return len(expected)

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from filmloom import filesystem
 
@@ -15,6 +16,14 @@ class Crash(Exception):
     """Stands for a lost application."""
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 @contextmanager
 def crash_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to die just before, or just `after`, its commit `number` takes effect."""

@@ -27,6 +27,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    # By default a string of over 20 million characters would count as damage.
+    "maxStringLen": str(2**31 - 1),
 }
 
 

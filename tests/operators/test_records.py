@@ -1,6 +1,7 @@
 """Parsing and reshaping of irregular records."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,34 @@ def test_both_parsers_reject_all_damage(spark):
     assert records.pick_keys(damaged, ["Director"]).where("record IS NOT NULL").isEmpty()
 
 
+def test_damage_is_whatever_the_json_module_rejects(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except json.JSONDecodeError:
+            return False
+
+    # One made-up record, cut short at every place and corrupted at random.
+    whole = '{"a": ["x\\"", null, {"b": 1.5}], "skipped": [true, "\\u00e9", {}], "c": -10}'
+    chance = random.Random(9)
+    texts = [whole[:end] for end in range(len(whole) + 1)]
+    for _ in range(5_000):
+        place = chance.randrange(len(whole) + 1)
+        noise = "".join(chance.choices('{}[]",:\\ \n0e', k=chance.randrange(3)))
+        texts.append(whole[:place] + noise + whole[place + chance.randrange(3) :])
+
+    rows = table_of(spark, *texts)
+    for parsed in (records.parse_records(rows), records.pick_keys(rows, ["a", "c"])):
+        intact = parsed.where("record IS NOT NULL").select("json_text").collect()
+        assert {row.json_text for row in intact} == set(filter(is_object, texts))
+
+
+def test_a_very_long_value_is_read_whole(spark):
+    rows = spark.range(1).selectExpr("""'{"a": "' || repeat(id, 21000000) || '"}' AS json_text""")
+    length = F.length(records.picked("a").cast("string"))
+    assert records.pick_keys(rows, ["a"]).select(length).first() == (21_000_000,)
+
+
 def test_both_parsers_keep_spelling_presence_and_the_last_repeat(spark):
     rows = table_of(spark, '\n {"Budget": 1, "budget": 2, "B\\u0075dget": 3, "budget ": null} \n')
     keys = ["Budget", "budget", "budget ", "BUDGET"]

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.operators.shaping import small_table
+from filmloom.session import shuffle_partitions
 from filmloom.workspace import checkpoint
 
 BLOCK_BITS = 16
+# Slices between random rows differ in size, so every task gets many of them.
+SLICES_PER_TASK = 16
 
 
 def with_running_total(
@@ -69,6 +72,41 @@ def with_row_index(rows: DataFrame, name: str, source: str, position: str) -> Da
     return blocked.join(starts.hint("shuffle_hash"), block).select(index.alias(name), *rows.columns)
 
 
+def with_previous(
+    rows: DataFrame, name: str, position: str, columns: Sequence[str], wrap: bool = False
+) -> DataFrame:
+    """Add a struct of `columns` from the row with the next smaller whole-number `position`.
+
+    The first row gets null, or with `wrap` the last row. Rows are cut into slices at sampled
+    positions, and the last row of each slice is lent to the next, so they are shuffled only once.
+    """
+    place = F.col(position)
+    n_rows, last = rows.agg(F.count("*"), F.max(place)).first()
+    stride = n_rows // (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + SLICES_PER_TASK
+    sampled = rows.select(place).dropna().where(F.xxhash64(place) % stride == 0).distinct()
+    ends = sorted({row[0] for row in sampled.collect()} | {last or 0})
+
+    # One text literal takes one call into the JVM, where a list takes one per element.
+    end_of = F.split(F.lit(",".join(map(str, ends))), ",").cast("array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ends).bit_length()))])
+    own_slice = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda low, step: F.when(F.get(end_of, low + step - 1) < place, low + step).otherwise(low),
+    )
+    own = F.col("_own")
+    following = (own + 1) % len(ends) if wrap else own + 1
+    lent = F.when(F.get(end_of, own) == place, F.lit([False, True])).otherwise(F.lit([False]))
+    sliced = (
+        rows.withColumn("_own", own_slice)
+        .withColumn("_lent", F.explode(lent))
+        .withColumn("_slice", F.when(F.col("_lent"), following).otherwise(own))
+    )
+    in_order = Window.partitionBy("_slice").orderBy(F.desc("_lent"), place)
+    paired = sliced.withColumn(name, F.lag(F.struct(*columns)).over(in_order))
+    return paired.where("NOT _lent").drop("_own", "_lent", "_slice")
+
+
 def positions_between(
     rows: DataFrame, position: str, start: int, stop: int, from_end: bool = False
 ) -> list[int]:

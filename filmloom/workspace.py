@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this, Spark neither merges small partitions nor splits hot ones in a cached plan.
 _ADAPTIVE_CACHE_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Without this, shuffle files stay on the executors until a garbage collection happens to find them.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,14 +42,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each write frees its shuffle space as soon as its result is stored."""
+    return temporary_settings(spark, left_unset(spark, _PROMPT_SHUFFLE_CLEANUP))
+
+
+def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as Parquet and read them back.
 
-    Unlike a checkpoint, the result can be read column by column and has a true size, which
-    keeps size estimates from compounding in loops.
+    Unlike a checkpoint, the result can be read column by column and has a true size. That keeps
+    size estimates from compounding in loops, and lets Spark broadcast it only if it is small.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

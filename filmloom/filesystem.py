@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+import posixpath
+import uuid
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,6 +20,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` made absolute and given its file system's scheme."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     system, resolved = _resolve(spark, path)
@@ -44,6 +53,25 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which must not exist."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.create(resolved, False)) as stream:
+        stream.write(text.encode())
+
+
+def pending_beside(path: str) -> str:
+    """An unused, hidden folder in which to write what is then renamed to `path`."""
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), "_pending", uuid.uuid4().hex)
+
+
 def move_into_place(spark: SparkSession, source: str, destination: str) -> None:
     """Rename `source` to `destination`, which must not exist."""
     system, old = _resolve(spark, source)

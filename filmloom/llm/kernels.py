@@ -28,6 +28,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def text_bytes(column: str = "text") -> Column:
+    """A text column as its UTF-8 bytes; null is empty."""
+    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+
+
 def apply_kernel(
     kernel: Callable[..., pa.Array], returns: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

@@ -85,10 +85,22 @@ class Dictionaries(NamedTuple):
         return np.column_stack([windows.lengths, *(flags.sums() for flags in reached)])
 
 
+def _surprise(profiles: np.ndarray, ordinary_rates: np.ndarray) -> np.ndarray:
+    """How unlikely ordinary text of each length is to reach each threshold that often.
+
+    This is the Poisson log-likelihood ratio. Unlike a share of windows, it is hardly diluted by
+    harmless text around an abusive passage.
+    """
+    expected = np.maximum(profiles[:, :1], 1) * ordinary_rates
+    seen = np.maximum(profiles[:, 1:], expected)
+    return np.log1p(seen * np.log(seen / expected) - seen + expected)
+
+
 class ToxicityModel(NamedTuple):
-    """Two dictionaries, and the calibrated weight of each threshold on their difference."""
+    """Two dictionaries, how often ordinary windows reach each threshold, and what each weighs."""
 
     dictionaries: Dictionaries
+    ordinary_rates: np.ndarray
     calibration: Calibration
 
     def score(self, text: str = "text") -> Column:
@@ -97,7 +109,7 @@ class ToxicityModel(NamedTuple):
 
     def _score(self, texts: pa.Array) -> pa.Array:
         profiles = self.dictionaries.profiles(texts)
-        chances = sigmoid(self.calibration.log_odds(np.log1p(profiles)))
+        chances = sigmoid(self.calibration.log_odds(_surprise(profiles, self.ordinary_rates)))
         return pa.array(np.where(profiles[:, 0] > 0, chances, 0.0))
 
 
@@ -135,7 +147,7 @@ def _count_words(examples: DataFrame) -> DataFrame:
 
 
 def _typical_of(totals: dict[str, int], folds: list[int]) -> Column:
-    """In these folds, whether a segment is typical of toxic text or ordinary; null if of neither."""
+    """True if in these folds a segment is typical of toxic text, false if of ordinary text."""
     cells = [[_cell(is_toxic, fold) for fold in folds] for is_toxic in (False, True)]
     counts = [F.expr(" + ".join(names)) for names in cells]
     sizes = [1 + sum(totals[name] or 0 for name in names) for names in cells]
@@ -156,9 +168,10 @@ def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
     totals = words.agg(*sums).first().asDict()
     by_frequency = [F.expr(" + ".join(totals)).desc(), "segment"]
 
-    lengths = F.sequence(F.least(F.lit(MIN_MATCH_BYTES - 1), F.length("segment")), F.length("segment"))
+    size = F.length("segment")
+    lengths = F.sequence(F.least(F.lit(MIN_MATCH_BYTES - 1), size), size)
     starts = words.withColumn("length", F.explode(lengths))
-    trainings = [[fold for fold in range(FOLDS) if fold != left_out] for left_out in range(FOLDS + 1)]
+    trainings = [[fold for fold in range(FOLDS) if fold != unseen] for unseen in range(FOLDS + 1)]
     typical = (
         starts.groupBy(F.left("segment", "length").alias("segment"))
         .agg(*sums)
@@ -190,10 +203,10 @@ def _lay_out(ordinary: list[bytes], toxic: list[bytes], everyday: np.ndarray) ->
     grams = {gram for segment in typical for gram in _grams(segment)}
     similar = (word for word in everyday if not grams.isdisjoint(_grams(word)))
     common = b"\n".join(word for word in similar if not word.startswith(typical))
-    own = [b"\n".join(segments) for segments in (ordinary, toxic)]
+    own = [b"\n" + b"\n".join(segments) for segments in (ordinary, toxic)]
     # Zstandard finds no match in the last eight bytes of a dictionary.
     width = max(map(len, own)) + 8
-    return Dictionaries(*(common[:MAX_EVERYDAY_BYTES] + b"\n" + part.ljust(width, b"\n") for part in own))
+    return Dictionaries(*(common[:MAX_EVERYDAY_BYTES] + part.ljust(width, b"\n") for part in own))
 
 
 def train_toxicity_model(
@@ -224,9 +237,10 @@ def train_toxicity_model(
     seen = examples.select("doc_id", "label", "weight", profile.alias("profile")).toArrow()
     seen = seen.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     profiles = pc.list_flatten(seen["profile"]).to_numpy().reshape(-1, 1 + len(SAVING_THRESHOLDS))
-    weight = seen["weight"].to_numpy()
-    weight = weight * len(weight) / max(weight.sum(), 1)
-    return ToxicityModel(final, calibrate(np.log1p(profiles), seen["label"].to_numpy(), weight, 0.1))
+    is_toxic, weight = seen["label"].to_numpy(), seen["weight"].to_numpy()
+    n_windows, *n_reaching = profiles[~is_toxic].sum(axis=0) + 1
+    rates, weight = np.array(n_reaching) / n_windows, weight * len(weight) / max(weight.sum(), 1)
+    return ToxicityModel(final, rates, calibrate(_surprise(profiles, rates), is_toxic, weight, 0.1))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def _content(texts: pa.Array) -> Ragged:
 
 def _views(texts: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
     tokens, data = _content(texts), Ragged.of_bytes(texts)
-    content, size = count_features([tokens]), data.lengths + 1
+    content, size = count_features(tokens), data.lengths + 1
     marks = (data.values.tobytes().translate(table) for table in _KIND_TABLES)
     shares = [data.where(np.frombuffer(mark, bool)).lengths / size for mark in marks]
     # Vocabulary grows more slowly than length (Heaps' law); this figure is alike at every size.
@@ -81,7 +81,7 @@ def _views(texts: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
     return columns(
         has_words=tokens.lengths > 0,
         content=content.to_bytes(),
-        metadata=count_features([metadata]).to_bytes(),
+        metadata=count_features(metadata).to_bytes(),
     )
 
 
@@ -100,7 +100,7 @@ class QualityModel(NamedTuple):
     prior: float
 
     def scores(self) -> Column:
-        """For rows of `describe_pages`, a struct of `content_score`, `metadata_score` and `score`."""
+        """For rows of `describe_pages`: `content_score`, `metadata_score` and `score`."""
         returns = "struct<content_score: double, metadata_score: double, score: double>"
         return apply_kernel(self._scores, returns, *map(F.col, VIEWS))
 

@@ -55,6 +55,11 @@ _SCRAMBLE = np.uint32(2_654_435_761)
 _TINY = 1e-12
 
 
+def _ngram_columns(grams: np.ndarray) -> list[np.ndarray]:
+    starts = (grams & np.uint32(256**size - 1) for size in NGRAM_BYTES)
+    return [(start * _SCRAMBLE) >> (32 - FEATURE_BITS) for start in starts]
+
+
 def ngram_features(texts: pa.Array) -> Ragged:
     """The shares of byte n-grams in each text's lower-case words."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
@@ -63,15 +68,10 @@ def ngram_features(texts: pa.Array) -> Ragged:
     )
     letters = padded.values.tobytes().translate(_LETTER_BYTES) + b"   "
     grams = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,))
-    grams = padded.with_values(grams).where(grams.astype(np.uint16) != 0x2020)
-    return count_features(
-        [
-            grams.with_values(
-                ((grams.values & np.uint32(256**size - 1)) * _SCRAMBLE) >> (32 - FEATURE_BITS)
-            )
-            for size in NGRAM_BYTES
-        ]
-    )
+    # Leaving out what starts with two spaces also keeps n-grams from reaching into the next text.
+    in_words = grams.astype(np.uint16) != 0x2020
+    lengths = np.add.reduceat(in_words, padded.offsets[:-1], dtype=np.int32)
+    return count_features(Ragged.of_lengths(grams[in_words], lengths), _ngram_columns)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

@@ -3,12 +3,13 @@
 Features are computed and scored in tasks. Fitting sees only a bounded number of examples.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from filmloom.llm.ragged import Ragged, run_starts
+from filmloom.llm.ragged import Ragged
 
 FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
@@ -18,26 +19,34 @@ FEATURE = np.dtype([("column", "<u2"), ("value", "<f2")])
 CALIBRATION_STRIDE = 5
 # With fewer examples of a class, none can be spared, and calibration reuses the training examples.
 MIN_EXAMPLES_TO_SPLIT = 50
+# This many items are counted at a time, however long their text is.
+_BLOCK_ITEMS = 1 << 20
 
 
-def count_features(columns: list[Ragged]) -> Ragged:
+def count_features(
+    items: Ragged, columns_of: Callable[[np.ndarray], list[np.ndarray]] = lambda hashes: [hashes]
+) -> Ragged:
     """Rows of unit length: the square root of each column's share of a row's mentions.
 
-    The arguments have the same rows, fewer than 2^16 of them, and list mentions of columns.
+    There are fewer than 2^16 rows. Each item mentions one or more columns, by default its low bits.
     """
-    n_rows = len(columns[0])
-    row_bits = np.arange(n_rows, dtype=np.uint32) << FEATURE_BITS
-    cells = np.concatenate(
-        [np.repeat(row_bits, part.lengths) | part.values.astype(np.uint16) for part in columns]
-    )
-    cells.sort()
-    starts = run_starts(cells)
-    rows = cells[starts] >> FEATURE_BITS
-    mentions = sum(part.lengths for part in columns)
-    features = np.empty(len(starts), FEATURE)
-    features["column"] = cells[starts].astype(np.uint16)
-    features["value"] = np.sqrt(np.diff(starts, append=len(cells)) / mentions[rows])
-    return Ragged.of_rows(features, rows, n_rows)
+    found = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
+    row_bits = np.arange(len(items), dtype=np.uint32) << FEATURE_BITS
+    for start in range(0, len(items.values), _BLOCK_ITEMS):
+        block = items.values[start : start + _BLOCK_ITEMS]
+        rows = np.repeat(row_bits, np.diff(items.offsets.clip(start, start + len(block))))
+        cells = np.concatenate([rows | column.astype(np.uint16) for column in columns_of(block)])
+        found.append(np.unique(cells, return_counts=True))
+    cells, counts = map(np.concatenate, zip(*found))
+    if len(items.values) > _BLOCK_ITEMS:
+        cells, places = np.unique(cells, return_inverse=True)
+        counts = np.bincount(places, counts)
+
+    mentions = Ragged.of_rows(counts, cells >> FEATURE_BITS, len(items))
+    features = np.empty(len(cells), FEATURE)
+    features["column"] = cells.astype(np.uint16)
+    features["value"] = np.sqrt(counts / mentions.sums().repeat(mentions.lengths))
+    return mentions.with_values(features)
 
 
 def stored_features(binaries: pa.Array) -> Ragged:

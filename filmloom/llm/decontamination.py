@@ -99,7 +99,7 @@ def _all_places(seeds: np.ndarray) -> np.ndarray:
 
 
 def _build_sieve(item_seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of bounded size. It passes all benchmark seeds, and more others if overfull."""
+    """A Bloom filter of bounded size. It passes all benchmark seeds; overfull, also many others."""
     n_words = min(1 << (2 * item_seeds.count()).bit_length(), MAX_SIEVE_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in _SIEVE_SHIFTS)
     word = F.col("seed").bitwiseAND(n_words - 1).alias("word")

@@ -99,7 +99,8 @@ def compare_texts(
     for name in others:
         other = F.col(name)
         likeness = F.coalesce(sketcher.containment(own, other), sketcher.resemblance(own, other))
-        results += [to_fingerprint(other).alias(f"{name}_fingerprint"), likeness.alias(f"near_{name}")]
+        results.append(to_fingerprint(other).alias(f"{name}_fingerprint"))
+        results.append(likeness.alias(f"near_{name}"))
     return rows.select(F.struct("*").alias("row"), *sketches).select("row", *results)
 
 

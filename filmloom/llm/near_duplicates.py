@@ -96,8 +96,8 @@ def _neighbourhoods(sets: DataFrame, min_shared_bands: int) -> DataFrame:
     """
     weight = (F.col("n_shingles") + _MEMBER_OVERHEAD).alias("weight")
     entries = sets.select("doc_id", weight, F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("home"))
-    shared = stage(shared.where("size > 1"), "buckets")
+    shared = entries.groupBy("bucket").agg(F.count("*"), F.min("doc_id"))
+    shared = stage(shared.toDF("bucket", "size", "home").where("size > 1"), "buckets")
     salting = plan_salting(shared.select("bucket", "size"), ["doc_id"])
     by_crowding = F.sort_array(F.collect_list(F.struct("size", "bucket", "home")))["home"]
     needed = F.slice("homes", 1, F.size("homes") - (min_shared_bands - 1))
@@ -116,11 +116,11 @@ def _components(
     docs: DataFrame, members: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
     """The connected components of the verified links within all neighbourhoods."""
+    # Even the longest texts must be able to meet in a block.
+    members = members.withColumn("weight", F.least("weight", F.lit(block_shingles // 2)))
     homes = members.groupBy("home").agg(
         F.count("*").alias("size"),
-        F.ceil(F.sum(F.least("weight", F.lit(block_shingles // 2))) / block_shingles).alias(
-            "n_blocks"
-        ),
+        F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"),
         F.max_by("doc_id", F.struct("n_buckets", "doc_id")).alias("hub"),
     )
     homes = stage(homes.where("size > 1"), "homes")
@@ -160,12 +160,8 @@ def _tiles_of_strays(
     members: DataFrame, components: DataFrame, salting: Salting, block_shingles: int
 ) -> DataFrame:
     """Cut homes into blocks of strays and of their largest component; strays face every block."""
-    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left").withColumns(
-        {
-            "component": F.coalesce("component", "doc_id"),
-            "weight": F.least("weight", F.lit(block_shingles // 2)),
-        }
-    )
+    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
     def n_blocks(weight: Column) -> Column:
         return F.ceil(weight / block_shingles)

@@ -6,6 +6,7 @@ packing to the next island of its pool. Only lengths take part; token ids move o
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -105,7 +106,7 @@ def _best_packings(pools: DataFrame, n_pools: int, capacity: int, search: Search
     return first_per_key(elites, ["pool"], ["n_bins", "evenness", "island"]).select("pool", "bins")
 
 
-def _epoch(capacity: int, search: Search, epoch: int):
+def _epoch(capacity: int, search: Search, epoch: int) -> Callable[[pa.Table], pa.Table]:
     def evolve(residents: pa.Table) -> pa.Table:
         seed = [search.seed, epoch, residents["pool"][0].as_py(), residents["island"][0].as_py()]
         lengths = residents["lengths"][0].values.to_numpy().astype(np.int64)
@@ -128,6 +129,7 @@ def _epoch(capacity: int, search: Search, epoch: int):
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its pieces' `doc_ids` and `lengths`, and all their `ids`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    all_ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -135,7 +137,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            all_ids.alias("ids"),
         )
     )
 

@@ -66,13 +66,15 @@ def cut_repeats(
     matches = index.matches(since)
     places = F.collect_set(F.struct("seed", "position", "start", "end")).alias("places")
     matched = texts.join(matches.where("seed IS NOT NULL").groupBy("doc").agg(places), "doc")
-    contexts = F.inline(apply_kernel(_contexts, _CONTEXTS, F.col("bytes"), F.col("places")))
-    small_groups, spans = _split_crowds(matched.select("doc", contexts), index.anchoring, group_rows)
+    around = apply_kernel(_contexts, _CONTEXTS, F.col("bytes"), F.col("places"))
+    contexts = matched.select("doc", F.inline(around))
+    small_groups, spans = _split_crowds(contexts, index.anchoring, group_rows)
     spans += [
         map_groups(small_groups, index.anchoring.extend_matches, _SPANS),
         matches.where("seed IS NULL").select("doc", "start", "end"),
     ]
-    by_doc = stack(*spans).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    own_spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    by_doc = stack(*spans).groupBy("doc").agg(own_spans)
 
     # Texts without a repeat do not enter Python.
     is_hit = F.col("spans").isNotNull()
@@ -92,7 +94,8 @@ def _contexts(texts: pa.Array, places: pa.Array) -> pa.Array:
     """The bytes from each place to the end of its windows, and backwards to their start."""
     data, counts = Ragged.of_bytes(texts), places.value_lengths().to_numpy()
     seed, position, start, end = (field.to_numpy() for field in places.flatten().flatten())
-    anchor, before, after = data.offsets[:-1].repeat(counts) + position, position - start, end - position
+    anchor = data.offsets[:-1].repeat(counts) + position
+    before, after = position - start, end - position
     fields = columns(
         group=seed,
         position=position,
@@ -185,10 +188,9 @@ def _parting_from_pivot(compared: DataFrame, min_length: int) -> DataFrame:
         group = F.xxhash64("group", F.lit(side), reach, F.substring(side, reach + 1, 1))
         return F.struct(group.alias("group"), kept_left.alias("left"), kept_right.alias("right"))
 
-    parts = F.array(
-        part("right", F.substring(left, 1, min_length - right_reach - 1), right),
-        part("left", left, F.substring(right, 1, F.least(right_reach, min_length - left_reach - 1))),
-    )
+    short_left = F.substring(left, 1, min_length - right_reach - 1)
+    short_right = F.substring(right, 1, F.least(right_reach, min_length - left_reach - 1))
+    parts = F.array(part("right", short_left, right), part("left", left, short_right))
     differs = F.array(F.length(right) > right_reach, F.length(left) > left_reach)
     return compared.select(
         "doc", "position", F.inline(F.filter(parts, lambda _, side: differs[side]))

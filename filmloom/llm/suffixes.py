@@ -46,7 +46,7 @@ class Anchoring:
         """
         data = Ragged.of_bytes(texts)
         first_windows = range(0, len(data.values) - self.min_length + 1, _BLOCK_WINDOWS)
-        blocks = [self._without_periods(data, *self._anchors(data, at)) for at in first_windows]
+        blocks = [self._without_periods(data, self._anchors(data, at)) for at in first_windows]
         doc, position, start, end, periodic = np.hstack([np.empty((5, 0), np.int64), *blocks])
         depths = np.full(len(position), self.depth)
         prefixes = Ragged.of_lengths(data.values[ranges(position, depths)], depths).to_bytes()
@@ -81,10 +81,9 @@ class Anchoring:
         end = np.minimum(last_window + self.min_length, data.offsets[doc + 1])
         return np.stack([doc, position, start, end])[:, end - start >= self.min_length]
 
-    def _without_periods(
-        self, data: Ragged, doc: np.ndarray, position: np.ndarray, start: np.ndarray, end: np.ndarray
-    ) -> np.ndarray:
+    def _without_periods(self, data: Ragged, anchors: np.ndarray) -> np.ndarray:
         """Replace anchors whose windows all occur one period earlier by the stretch they cover."""
+        doc, position, start, end = anchors
         period = np.diff(position, prepend=position[:1])
         likely = (period == end - start - self.min_length + 1) & (period < self.depth)
         likely &= start - period >= data.offsets[doc]
@@ -113,7 +112,8 @@ class Anchoring:
         windows += self._agreement(contexts, "right", self.min_length - offsets)
 
         order = np.argsort(windows, axis=1)
-        same = np.diff(np.take_along_axis(windows, order, axis=1), axis=1, prepend=-1, append=-1) == 0
+        in_order = np.take_along_axis(windows, order, axis=1)
+        same = np.diff(in_order, axis=1, prepend=-1, append=-1) == 0
         repeated = np.empty(windows.shape, bool)
         np.put_along_axis(repeated, order, same[:, :-1] | same[:, 1:], axis=1)
 
@@ -132,7 +132,8 @@ class Anchoring:
         padded = np.append(strings.values, np.zeros(self.min_length + 1, np.uint8))
         lines = sliding_window_view(padded, self.min_length + 1)[strings.offsets[:-1]]
         differs = lines[1:] != lines[:-1]
-        differs[np.arange(len(differs)), np.minimum(strings.lengths[1:], strings.lengths[:-1])] = True
+        shorter = np.minimum(strings.lengths[1:], strings.lengths[:-1])
+        differs[np.arange(len(differs)), shorter] = True
         common_prefix = np.append(-1, differs.argmax(axis=1))
         common_prefix[run_starts(contexts["group"].to_numpy()[order])] = -1
         return np.cumsum(common_prefix < depths[:, None], axis=1)[:, np.argsort(order)]

@@ -4,14 +4,11 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from filmloom.operators.shaping import small_table
+from filmloom.operators.shaping import arrow_table, small_table
 from filmloom.sources.tables import table_path
 
 SCHEMAS = {
@@ -22,8 +19,8 @@ SCHEMAS = {
 }
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "_salt batch boilerplate bytes component contaminated digest doc fold group host kept key label "
-    "lang_pred length line lines offset page payload row score seed sketch spans weight"
+    "_salt batch boilerplate bytes component contaminated digest doc fold group host kept key "
+    "label lang_pred length line lines offset page payload row score seed sketch spans weight"
 ).split()
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa".split()
 
@@ -84,9 +81,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write all corpus tables to `folder`; those not given are empty. Needs a running session."""
     for name, schema in SCHEMAS.items():
-        struct = StructType.fromDDL(schema)
-        rows = [dict(zip(struct.names, row)) for row in _filled(name, tables.get(name, []))]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(struct)), table_path(folder, name))
+        rows = arrow_table(_filled(name, tables.get(name, [])), schema)
+        pq.write_table(rows, table_path(folder, name))
     return str(folder)
 
 

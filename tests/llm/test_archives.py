@@ -87,8 +87,8 @@ def test_files_are_plain_gzip_and_revisits_name_their_response(spark, tmp_path):
 def test_payloads_make_the_round_trip_with_a_hot_digest_and_a_huge_page(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     pages = [*PAGES, *((i, None, LONG) for i in range(100, 700)), (99, None, "huge " * 3_500_000)]
-    folder = tmp_path / "out"
-    write_archives(table(spark, "pages", pages), str(folder), archive_bytes=20_000, hot_digest_rows=50)
+    folder, rows = tmp_path / "out", table(spark, "pages", pages)
+    write_archives(rows, str(folder), archive_bytes=20_000, hot_digest_rows=50)
     assert len(list(folder.glob("*.warc.gz"))) > 8
     expected = Counter((page_id, html or "") for page_id, _, html in pages)
     assert restored(spark, folder, hot_digest_rows=50) == expected

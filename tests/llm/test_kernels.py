@@ -42,9 +42,11 @@ def test_a_slice_of_binaries_makes_the_round_trip():
 
 def test_a_kernel_gets_bounded_chunks_of_whole_texts(spark):
     texts = spark.range(0, 50, 1, 1).select(F.repeat(F.lit("x"), 1_000).alias("text"))
-    chunk_rows = apply_kernel(
-        lambda chunk: pa.array([len(chunk)] * len(chunk)), "bigint", F.col("text"), chunk_bytes=5_000
-    )
+
+    def count_rows(chunk):
+        return pa.array([len(chunk)] * len(chunk))
+
+    chunk_rows = apply_kernel(count_rows, "bigint", F.col("text"), chunk_bytes=5_000)
     sizes = [row[0] for row in texts.select(chunk_rows).collect()]
     assert len(sizes) == 50 and max(sizes) <= 5
 

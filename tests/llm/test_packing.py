@@ -82,7 +82,8 @@ def test_odd_rows_are_packed_and_assembled(spark):
 def test_islands_beat_best_fit_decreasing_whatever_the_partitioning(spark):
     lengths = triplets(60)
     greedy = Island(lengths, 1_000, np.random.default_rng(0)).best_fit_decreasing().max() + 1
-    pieces = small_table(spark, [(i, 0, int(n), "old", "mine") for i, n in enumerate(lengths)], PIECES)
+    rows = [(doc_id, 0, int(length), "old", "mine") for doc_id, length in enumerate(lengths)]
+    pieces = small_table(spark, rows, PIECES)
     packed = pack_pieces(pieces, 1_000, Search(pool_pieces=90)).collect()
     assert count_sequences(packed, 1_000) <= greedy - 3
     assert {row.key for row in packed} == {"mine"}

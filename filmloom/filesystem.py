@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
 import posixpath
+import re
 import uuid
 from contextlib import closing
 from typing import NamedTuple
@@ -32,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that matches only `path`, even if that holds wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path which may hold wildcards."""
     system, resolved = _resolve(spark, pattern)
@@ -60,11 +66,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, which must not exist."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist."""
     system, resolved = _resolve(spark, path)
     with closing(system.create(resolved, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which appears whole or not at all."""
+    pending = pending_beside(path)
+    write_bytes(spark, pending, text.encode())
+    move_into_place(spark, pending, path)
 
 
 def pending_beside(path: str) -> str:

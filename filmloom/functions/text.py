@@ -36,11 +36,13 @@ def shape_of(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Only the letters and digits of `text`, composed (NFC) and in lower case."""
-    # Spark has no function for Unicode normal forms, but it ships ICU, which has one.
+    # Spark has no function for Unicode normal forms, but it ships ICU, which has one. The call is
+    # slow, so ASCII text goes without it.
     composed = F.reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
     )
-    return F.when(text.isNotNull(), F.regexp_replace(F.lower(composed), r"[^\p{L}0-9]+", ""))
+    composed = F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    return F.regexp_replace(F.lower(composed), r"[^\p{L}0-9]+", "")
 
 
 def title_key(title: Column) -> Column:

@@ -1,8 +1,16 @@
 """Measuring a model on rows that it has not seen."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmloom.sinks.tables import SnapshotTable
+
+log = logging.getLogger(__name__)
+
+ERROR_SCHEMA = "n_held_out bigint, model_error double, error_of_mean double"
+
 
 def held_out_error(rows: DataFrame, truth: Column, estimate: Column, mean: float) -> DataFrame:
     """One row: the root mean squared error of `estimate`, and of always answering `mean`."""
@@ -11,3 +19,20 @@ def held_out_error(rows: DataFrame, truth: Column, estimate: Column, mean: float
         F.sqrt(F.avg((truth - estimate) ** 2)).alias("model_error"),
         F.sqrt(F.avg((truth - mean) ** 2)).alias("error_of_mean"),
     )
+
+
+def store_predictions(
+    table: SnapshotTable, label: str, rows: DataFrame, truth: Column, estimate: Column, mean: float
+) -> None:
+    """Make `rows` the new version of `table`, with their `held_out_error` as a side table."""
+    with table.replace(label) as commit:
+        commit.write(rows)
+        stored = table.spark.read.schema(rows.schema).parquet(commit.folder)
+        error = held_out_error(stored, truth, estimate, mean).first()
+        commit.attach_rows("error", [error], ERROR_SCHEMA)
+    log.info("%s: %s", table.path, error.asDict())
+
+
+def stored_error(table: SnapshotTable) -> DataFrame:
+    """The error that was stored beside the current predictions."""
+    return table.attached("error", ERROR_SCHEMA)

@@ -1,6 +1,5 @@
 """A ridge regression of log revenue on the catalog's other columns."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.jobs import job
-from filmloom.models.evaluation import held_out_error
+from filmloom.models.evaluation import store_predictions, stored_error
 from filmloom.operators.shaping import named
 from filmloom.plans.catalog import catalog_films
-from filmloom.workspace import checkpoint
-
-log = logging.getLogger(__name__)
+from filmloom.sinks.tables import SnapshotTable
+from filmloom.workspace import checkpoint, new_folder
 
+ESTIMATES_SCHEMA = "id bigint, subset string, revenue double, estimated_revenue double"
 HELD_OUT_EVERY = 5
 PENALTY = 0.02
 # Columns that act on revenue by their order of magnitude. At 0 or below they are unknown.
@@ -43,8 +42,8 @@ def _fit_line(training: DataFrame, features: Sequence[str]) -> Column:
     return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
 
 
-def estimate_revenue(films: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Estimates for the `films` that are not trained on, and their error on the held-out ones."""
+def estimate_revenue(films: DataFrame) -> tuple[DataFrame, float]:
+    """Estimates for the `films` that are not trained on, and the others' mean log revenue."""
     is_known = F.col("revenue") > 0
     subset = (
         F.when(is_known & (F.col("id") % HELD_OUT_EVERY == 0), "held_out")
@@ -56,15 +55,15 @@ def estimate_revenue(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     examples = checkpoint(films.select("id", *named(columns)))
 
     is_training = F.col("subset") == "training"
-    n_training, lowest, highest, mean, *feature_means = (
+    lowest, highest, mean, *feature_means = (
         examples.where(is_training)
-        .agg(F.count("*"), F.min("label"), F.max("label"), F.avg("label"), *map(F.avg, features))
+        .agg(F.min("label"), F.max("label"), F.avg("label"), *map(F.avg, features))
         .fillna(0.0)
         .first()
     )
     examples = examples.fillna(dict(zip(features, feature_means, strict=True)))
     log_estimate = F.lit(mean)
-    if n_training > len(features) and lowest < highest:
+    if lowest < highest:
         line = _fit_line(examples.where(is_training), list(features))
         # An absurd input must not give an estimate beyond anything seen in training.
         log_estimate = F.least(F.greatest(line, F.lit(lowest)), F.lit(highest))
@@ -72,21 +71,35 @@ def estimate_revenue(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     estimates = examples.where(~is_training).select(
         "id", "subset", "revenue", F.exp(log_estimate).alias("estimated_revenue")
     )
-    return estimates, held_out_error(estimates, F.log("revenue"), F.log("estimated_revenue"), mean)
+    return estimates, mean
+
+
+def _estimates_table(spark: SparkSession, target: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{target}/revenue_estimates", ESTIMATES_SCHEMA)
 
 
 @job
-def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the revenue of the catalog's films where it is unknown, logging the error.
+def estimate_missing_revenue(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Estimate the revenue of the catalog's films where it is unknown, and store the error.
 
     Films of known revenue whose number is divisible by five are held out and returned as well.
+    The table `revenue_estimates` has the error on them as its side table `error`.
     """
-    estimates, error = estimate_revenue(catalog_films(spark, data_dir, "revenue", *INPUT_COLUMNS))
-    log.info("held-out log revenue: %s", error.first().asDict())
-    return estimates
+    table = _estimates_table(spark, target or new_folder(spark, "models"))
+    estimates, mean = estimate_revenue(catalog_films(spark, data_dir, "revenue", *INPUT_COLUMNS))
+    store_predictions(table, "ridge", estimates, F.log("revenue"), F.log("estimated_revenue"), mean)
+    return table.read()
 
 
 @job
-def revenue_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the held-out error of `estimate_missing_revenue` beside that of the mean."""
-    return estimate_revenue(catalog_films(spark, data_dir, "revenue", *INPUT_COLUMNS))[1]
+def revenue_model_error(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Report the held-out error of `estimate_missing_revenue` beside that of the mean.
+
+    The model is trained only if `target` holds no estimates yet.
+    """
+    target = target or new_folder(spark, "models")
+    if not _estimates_table(spark, target).commits():
+        estimate_missing_revenue(spark, data_dir, target)
+    return stored_error(_estimates_table(spark, target))

@@ -41,6 +41,8 @@ CHANCE_SHIFT = 0.05
 SAME_NAME_SCORE = 0.8
 # Shares are taken as if this many further values had shown nothing, to discount tiny samples.
 DOUBT = 2
+# Sets of known fields are the bits of a positive 64-bit number.
+MAX_KNOWN_FIELDS = 63
 
 
 def _values(films: DataFrame, known: Labels) -> DataFrame:
@@ -149,8 +151,10 @@ def rank_synonyms(films: DataFrame, known: Labels, min_score: float) -> DataFram
     """The best field for each unknown key, if it scores at least `min_score`.
 
     `films` has a parsed `record` and tells whether that `is_later`. `known` gives the labels of
-    each of at most 63 fields.
+    each field; more than `MAX_KNOWN_FIELDS` are an error.
     """
+    if len(known) > MAX_KNOWN_FIELDS:
+        raise ValueError(f"keys can be compared with at most {MAX_KNOWN_FIELDS} fields at a time")
     values = stage(_values(films, known), "values")
     scrapes = _film_counts(values, len(known))
     (n_first, first_shares), (n_later, later_shares) = scrapes[False], scrapes[True]

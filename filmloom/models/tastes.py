@@ -3,19 +3,18 @@
     rating ≈ mean + user offset + film offset + user tastes · film tastes
 
 Spark ML's ALS has no offsets, needs 32-bit ids and gathers all ratings of a film in one block.
-Here each half-step is a salted join and a sum, so a film or user may hold any share of the log. The
-ratings are placed by user, and also by film if there are too many films to broadcast. From then on
-only parameters move.
+Here the ratings are placed by user once and never move again. Users are solved where their ratings
+lie, and films from partial sums, so a film or user may hold any share of the log. Film parameters
+are broadcast or, if they are too many, sent once to each partition that needs them.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.jobs import job
-from filmloom.models.evaluation import held_out_error
+from filmloom.models.evaluation import store_predictions, stored_error
 from filmloom.operators.joins import (
     Salting,
     find_hot_keys,
@@ -24,11 +23,12 @@ from filmloom.operators.joins import (
     plan_salting,
 )
 from filmloom.operators.regression import ridge_per_key
+from filmloom.operators.shaping import stack
 from filmloom.plans.ratings import latest_ratings, usable_ratings
-from filmloom.workspace import checkpoint, stage
-
-log = logging.getLogger(__name__)
+from filmloom.sinks.tables import SnapshotTable
+from filmloom.workspace import checkpoint, new_folder, stage
 
+PREDICTIONS_SCHEMA = "user_id bigint, movie_id bigint, rating double, predicted double"
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 KEYS = ("user_id", "movie_id")
 # Film parameters are broadcast up to this many numbers, which is a hash table of about 100 MB.
@@ -97,22 +97,21 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
     films = film_means.select("movie_id", first_offset.alias("offset"), *map(_first_guess, tastes))
     can_broadcast = n_films * len(features) <= MAX_BROADCAST_PARAMETERS
 
-    def refit(key: str, with_other_side: DataFrame) -> DataFrame:
-        return ridge_per_key(with_other_side, key, features, unexplained, damping)
+    def refit(with_other_side: DataFrame, keys: list[str]) -> DataFrame:
+        return ridge_per_key(with_other_side, keys, features, unexplained, damping)
 
-    with (
-        placed_for_lookups(ratings, n_rows, saltings["user_id"], [*KEYS, "rating"]) as by_user,
-        placed_for_lookups(ratings, n_rows, saltings["movie_id"], [*KEYS, "rating"]) as by_film,
-    ):
+    with placed_for_lookups(ratings, n_rows, saltings["user_id"], [*KEYS, "rating"]) as by_user:
+        routes = None if can_broadcast else by_user.routes("movie_id")
         for sweep in range(1, sweeps + 1):
             if can_broadcast:
-                users = refit("user_id", by_user.rows.join(F.broadcast(films), "movie_id"))
+                with_films = by_user.rows.join(F.broadcast(films), "movie_id")
             else:
-                users = refit("user_id", by_film.lookup(films))
+                with_films = by_user.lookup_along(routes, films)
+            users = by_user.per_key(with_films, refit)
             if sweep == sweeps:
-                users = checkpoint(users)
-            films = checkpoint(refit("movie_id", by_user.lookup(users)))
-    return TasteModel(mean, film_means, users, films, tastes, saltings)
+                users = [checkpoint(stack(*(some.drop("_part") for some in users)))]
+            films = checkpoint(refit(stack(*map(by_user.lookup, users)), ["movie_id"]))
+    return TasteModel(mean, film_means, users[0], films, tastes, saltings)
 
 
 @job
@@ -129,33 +128,49 @@ def debiased_film_scores(
     return model.film_means.join(scores, "movie_id")
 
 
-def _held_out_predictions(
-    spark: SparkSession, data_dir: str, n_tastes: int, sweeps: int
-) -> tuple[DataFrame, DataFrame]:
-    """The predictions for the held-out tenth of the current ratings, and their error."""
-    current = stage(latest_ratings(spark, data_dir).drop("epoch_seconds", "n_rows"), "ratings")
-    is_held_out = F.abs(F.col("user_id") % 10) == F.abs(F.col("movie_id") % 10)
-    model = fit_tastes(current.where(~is_held_out), n_tastes, sweeps, damping=5.0)
-    predictions = stage(model.predict(current.where(is_held_out)), "predictions")
-    return predictions, held_out_error(predictions, F.col("rating"), F.col("predicted"), model.mean)
+def _predictions_table(spark: SparkSession, target: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{target}/rating_predictions", PREDICTIONS_SCHEMA)
+
+
+def _model_label(n_tastes: int, sweeps: int) -> str:
+    return f"tastes-{n_tastes}.sweeps-{sweeps}"
 
 
 @job
 def predict_ratings(
-    spark: SparkSession, data_dir: str, n_tastes: int = 4, sweeps: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    n_tastes: int = 4,
+    sweeps: int = 3,
+    target: str | None = None,
 ) -> DataFrame:
-    """Learn users' tastes and predict the held-out ratings, logging the error.
+    """Learn users' tastes, predict the held-out ratings, and store the error.
 
-    A rating is held out if its user and film number end in the same digit.
+    A rating is held out if its user and film number end in the same digit. The table
+    `rating_predictions` has the error as its side table `error`.
     """
-    predictions, error = _held_out_predictions(spark, data_dir, n_tastes, sweeps)
-    log.info("held-out ratings: %s", error.first().asDict())
-    return predictions
+    current = stage(latest_ratings(spark, data_dir).drop("epoch_seconds", "n_rows"), "ratings")
+    is_held_out = F.abs(F.col("user_id") % 10) == F.abs(F.col("movie_id") % 10)
+    model = fit_tastes(current.where(~is_held_out), n_tastes, sweeps, damping=5.0)
+    table = _predictions_table(spark, target or new_folder(spark, "models"))
+    predictions, label = model.predict(current.where(is_held_out)), _model_label(n_tastes, sweeps)
+    store_predictions(table, label, predictions, F.col("rating"), F.col("predicted"), model.mean)
+    return table.read()
 
 
 @job
 def rating_model_error(
-    spark: SparkSession, data_dir: str, n_tastes: int = 4, sweeps: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    n_tastes: int = 4,
+    sweeps: int = 3,
+    target: str | None = None,
 ) -> DataFrame:
-    """Report the held-out error of `predict_ratings` beside that of the mean rating."""
-    return _held_out_predictions(spark, data_dir, n_tastes, sweeps)[1]
+    """Report the held-out error of `predict_ratings` beside that of the mean rating.
+
+    The model is trained only if `target` does not hold its predictions yet.
+    """
+    target = target or new_folder(spark, "models")
+    if _model_label(n_tastes, sweeps) not in _predictions_table(spark, target).labels()[-1:]:
+        predict_ratings(spark, data_dir, n_tastes, sweeps, target)
+    return stored_error(_predictions_table(spark, target))

@@ -1,14 +1,14 @@
 """Joins that keep working when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmloom.session import shuffle_partitions
+from filmloom.session import shuffle_partitions, temporary_settings
 from filmloom.workspace import checkpoint
 
 HOT_KEY_ROWS = 20_000
@@ -16,6 +16,8 @@ HOT_KEY_ROWS = 20_000
 SALTS_PER_TASK = 4
 MIN_ROWS_PER_CACHED_PART = 140_000
 TILE_SIDE = 1_000
+# Lets two sides that are placed by one of their join keys be joined where they lie.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class Salting(NamedTuple):
@@ -71,8 +73,9 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     salting: Salting | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has one row per key. Null keys match nothing.
+    """Join `rows` to a `table` with few rows per key. Null keys match only with `match_nulls`.
 
     With `salting`, the rows of hot keys are spread over many tasks, each of which gets a copy of
     their row of the table.
@@ -81,7 +84,7 @@ def lookup(
     sides come straight from a shuffle. A table just aggregated by the key is already in place and
     would switch that off. Null-safe equality hashes differently, so the table is shuffled again.
     """
-    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in on)
+    has_key = "true" if match_nulls else " AND ".join(f"`{key}` IS NOT NULL" for key in on)
     table = table.where(has_key)
     if how == "inner":
         rows = rows.where(has_key)
@@ -94,28 +97,53 @@ def lookup(
 
 
 class PlacedRows(NamedTuple):
-    """Rows that stay partitioned by a salted key while a loop joins them to table after table."""
+    """Rows that stay in their `_part`, by a salted key, while a loop joins them to many tables."""
 
     rows: DataFrame
     salting: Salting
-    on: list[str]
+    n_parts: int
 
     def lookup(self, table: DataFrame) -> DataFrame:
-        """An inner join in which only `table` moves."""
-        return self.rows.join(self.salting.copy(table).hint("shuffle_hash"), self.on).drop("_salt")
+        """An inner join on the key, in which at most `table` moves: not if it has a `_part`."""
+        if "_part" not in table.columns:
+            table = _placed(self.salting.copy(table), self.salting.key, self.n_parts).distinct()
+        return self.rows.join(table.hint("shuffle_hash"), ["_part", self.salting.key]).drop("_part")
+
+    def routes(self, other_key: str) -> DataFrame:
+        """Which values of another column occur in which `_part`."""
+        return checkpoint(self.rows.select(other_key, "_part").distinct().repartition(other_key))
+
+    def lookup_along(self, routes: DataFrame, table: DataFrame) -> DataFrame:
+        """An inner join on that other column. A row of `table` goes once to each part using it."""
+        sent = routes.join(table, routes.columns[0]).repartitionById(self.n_parts, "_part")
+        return self.rows.join(sent.hint("shuffle_hash"), routes.columns)
+
+    def per_key(
+        self, rows: DataFrame, aggregate: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> list[DataFrame]:
+        """Aggregate `rows`, still in place and without null keys. Only hot keys' sums move."""
+        key, hot = self.salting.key, list(self.salting.parts)
+        in_place = aggregate(rows.where(~F.col(key).isin(hot)), ["_part", key])
+        return [in_place, aggregate(rows.where(F.col(key).isin(hot)), [key])] if hot else [in_place]
+
+
+def _placed(salted: DataFrame, key: str, n_parts: int) -> DataFrame:
+    parted = salted.withColumn("_part", F.pmod(F.hash(key, "_salt"), n_parts)).drop("_salt")
+    return parted.repartitionById(n_parts, "_part")
 
 
 @contextmanager
 def placed_for_lookups(
     rows: DataFrame, n_rows: int, salting: Salting, columns: Sequence[str]
 ) -> Iterator[PlacedRows]:
-    """Shuffle `columns` of `rows` once, when first needed, and cache them until the block ends."""
-    # Without a salt in the join key, a table just aggregated by the key need not move either.
-    on = [salting.key, "_salt"] if salting.parts else [salting.key]
-    tasks = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_ROWS_PER_CACHED_PART + 1)
-    placed = salting.deal(rows).select(*columns, "_salt").repartition(tasks, *on).persist()
+    """Shuffle `columns` of `rows` once and cache them until the block ends."""
+    n_parts = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_ROWS_PER_CACHED_PART + 1)
+    placed = _placed(salting.deal(rows).select(*columns, "_salt"), salting.key, n_parts).persist()
     try:
-        yield PlacedRows(placed, salting, on)
+        # Spark relies on where the rows of a cache lie only once it is filled.
+        placed.count()
+        with temporary_settings(rows.sparkSession, _JOIN_IN_PLACE):
+            yield PlacedRows(placed, salting, n_parts)
     finally:
         placed.unpersist()
 

@@ -117,15 +117,21 @@ def positions_between(
     return [row[0] for row in ordered.offset(start).limit(stop - start).collect()]
 
 
-def peek(rows: DataFrame, size: int, middle: int) -> DataFrame:
-    """The first and last `size` rows by `pos`, and those from `row_index` `middle` on."""
-    last_index = rows.count() - 1
-    head = positions_between(rows, "pos", 0, size)
-    centre = positions_between(rows, "pos", middle, middle + size)
-    tail = positions_between(rows, "pos", 0, size, from_end=True)
+def peek(
+    rows: DataFrame, size: int, middle: int | None = None, positions: DataFrame | None = None
+) -> DataFrame:
+    """The first and last `size` rows by `pos`, and those from `row_index` `middle` on, if given.
+
+    Rows that are costly to compute are read only once if their `positions` are stored.
+    """
+    positions = rows if positions is None else positions
+    last_index = positions.count() - 1
+    head = positions_between(positions, "pos", 0, size)
+    centre = [] if middle is None else positions_between(positions, "pos", middle, middle + size)
+    tail = positions_between(positions, "pos", 0, size, from_end=True)
     wanted = [
         *(("head", index, pos) for index, pos in enumerate(head)),
-        *(("middle", index, pos) for index, pos in enumerate(centre, middle)),
+        *(("middle", index, pos) for index, pos in enumerate(centre, middle or 0)),
         *(("tail", last_index - back, pos) for back, pos in enumerate(tail)),
     ]
     places = small_table(rows.sparkSession, wanted, "section string, row_index bigint, pos bigint")

@@ -6,7 +6,9 @@ key spelling exactly and hold values as variants, see `filmloom.functions.json_v
 """
 
 import hashlib
+import json
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,28 +25,44 @@ RECORD_TYPE = "map<string,variant>"
 ValueOf = Callable[[str], Column]
 Synonyms = Mapping[str, Sequence[str]]
 
+# By default, valid JSON beyond certain sizes would count as damaged.
+UNLIMITED_JSON = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
-    # By default a string of over 20 million characters would count as damage.
-    "maxStringLen": str(2**31 - 1),
+    **UNLIMITED_JSON,
 }
+# The one limit of Spark's JSON parser that no option lifts.
+MAX_KEY_CHARACTERS = 50_000
+_SECRET = uuid.uuid4().hex
+
+
+def _seal(data_type: DataType) -> object:
+    """A value of the type that no input can know."""
+    if isinstance(data_type, StructType):
+        return {data_type[0].name: _seal(data_type[0].dataType)}
+    return [_seal(data_type.elementType)] if isinstance(data_type, ArrayType) else _SECRET
 
 
 def parse_json(rows: DataFrame, source: str, data_type: DataType, into: str) -> DataFrame:
     """Add column `into`: `source` parsed, or null unless it is one complete JSON value of the type.
 
     Spark stops reading after the first value and salvages parts of malformed ones. The text is
-    therefore parsed inside an envelope, which stays intact only if nothing is missing or left over.
-    Of a key written twice the last value counts; that takes a setting, which stays on the session.
+    therefore parsed inside an envelope, whose seal follows it only if nothing is missing or left
+    over. Of a key written twice the last value counts; that takes a setting, which stays on the
+    session. A key that is too long for the parser fails the job.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = StructType().add("content", ArrayType(data_type)).add("malformed", StringType())
-    enclosed = F.concat(F.lit('{"content":['), source, F.lit(",null]}"))
+    seal = json.dumps(_seal(data_type), separators=(",", ":"), ensure_ascii=False)
+    enclosed = F.concat(F.lit('{"content":['), source, F.lit(f",{seal}]}}"))
     parsed = pin(rows, **{into: F.from_json(enclosed, schema, _STRICT_JSON)})
-    intact = f"{into}.malformed IS NULL AND array_size({into}.content) = 2"
-    return parsed.withColumn(into, F.expr(f"IF({intact}, get({into}.content, 0), NULL)"))
+    content, malformed = F.col(f"{into}.content"), F.col(f"{into}.malformed")
+    intact = malformed.isNull() & (F.to_json(F.get(content, 1)) == seal)
+    too_long = malformed.rlike(rf'[{{,]\s*+"[^"]{{{MAX_KEY_CHARACTERS + 1},}}+"\s*:')
+    refusal = F.raise_error(f"a JSON key has more than {MAX_KEY_CHARACTERS} characters")
+    return parsed.withColumn(into, F.when(intact, F.get(content, 0)).when(too_long, refusal))
 
 
 def column_name(key: str) -> str:

@@ -1,13 +1,17 @@
 """Many small regressions at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def ridge_per_key(
-    rows: DataFrame, key: str, features: Mapping[str, Column], target: Column, damping: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Mapping[str, Column],
+    target: Column,
+    damping: float,
 ) -> DataFrame:
     """Fit a ridge regression for each key; the result has one coefficient column per feature.
 
@@ -16,11 +20,11 @@ def ridge_per_key(
     """
     size = len(features)
     terms = [*features.values(), target]
-    observations = rows.select(key, *(term.alias(f"x{i}") for i, term in enumerate(terms)))
+    observations = rows.select(*keys, *(term.alias(f"x{i}") for i, term in enumerate(terms)))
     # The upper triangle of the symmetric system, with the right-hand side in column `size`.
     cell = {(i, j): f"m{i}_{j}" for i in range(size) for j in range(i, size + 1)}
     sums = (f"sum(x{i} * x{j}) + {damping * (i == j)}D AS {cell[i, j]}" for i, j in cell)
-    system = observations.groupBy(key).agg(*map(F.expr, sums))
+    system = observations.groupBy(*keys).agg(*map(F.expr, sums))
 
     # Gaussian elimination, each step a column that later steps refer to. Damping makes the
     # system positive definite, so no pivot is zero.
@@ -35,4 +39,4 @@ def ridge_per_key(
         solved = "".join(f" - {cell[i, j]} * w{j}" for j in range(i + 1, size))
         steps.append(f"({cell[i, size]}{solved}) / {cell[i, i]} AS w{i}")
     coefficients = (f"w{i} AS `{name}`" for i, name in enumerate(features))
-    return system.selectExpr(key, *steps).selectExpr(key, *coefficients)
+    return system.selectExpr(*keys, *steps).selectExpr(*keys, *coefficients)

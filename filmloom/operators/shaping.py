@@ -42,8 +42,13 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows of bookkeeping as a DataFrame that needs no Python worker to be read."""
+def arrow_table(rows: Iterable[Sequence[Any]], schema: str) -> pa.Table:
+    """A few rows with a Spark schema, as an Arrow table."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows of bookkeeping as a DataFrame that needs no Python worker to be read."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))

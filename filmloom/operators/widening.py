@@ -8,30 +8,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from filmloom.functions.json_values import text_of
-from filmloom.operators.records import column_name, struct_of
-from filmloom.workspace import checkpoint
+from filmloom.operators.records import UNLIMITED_JSON, column_name, struct_of
+from filmloom.workspace import checkpoint, stage
 
-# Beyond a few thousand columns, the code that Spark generates for a row gets too large to run well.
-MAX_KEY_COLUMNS = 2_000
-OVERFLOW_COLUMN = "other_cells"
+
+class Pivot:
+    """Counts of the non-null `counted` per `index` and per value of the numeric `column`."""
+
+    def __init__(self, rows: DataFrame, index: str, column: str, counted: str) -> None:
+        self._index, self._column = index, column
+        self._counts = checkpoint(rows.groupBy(index, column).agg(F.count(counted).alias("n")))
+        values = sorted(row[0] for row in self._counts.select(column).distinct().collect())
+        self._values = {f"{column}_{np.format_float_positional(v, trim='0')}": v for v in values}
+
+    @property
+    def fields(self) -> list[str]:
+        """A label such as `rating_4.0` for every value, in ascending order."""
+        return list(self._values)
+
+    def wide(self, fields: Sequence[str]) -> DataFrame:
+        """One row per index, with a column of counts for each of `fields`; 0 if there are none."""
+        if not fields:
+            return self._counts.select(self._index)
+        values = [self._values[label] for label in fields]
+        wide = self._counts.groupBy(self._index).pivot(self._column, values).sum("n")
+        return wide.toDF(self._index, *fields).selectExpr(self._index, *map(zero_if_null, fields))
 
 
 def pivot_counts(rows: DataFrame, index: str, column: str, counted: str) -> DataFrame:
-    """One row per `index` and one column per value of the numeric `column`, in ascending order.
-
-    A cell counts the non-null values of `counted`, 0 if none. Columns are named like `rating_4.0`.
-    More distinct values than `spark.sql.pivotMaxValues` are an error.
-    """
-    counts = checkpoint(rows.groupBy(index, column).agg(F.count(counted).alias("n")))
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    values = sorted(row[0] for row in counts.select(column).distinct().take(limit + 1))
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than spark.sql.pivotMaxValues ({limit}) values")
-    labels = [f"{column}_{np.format_float_positional(value, trim='0')}" for value in values]
-    if not values:
-        return counts.select(index)
-    wide = counts.groupBy(index).pivot(column, values).sum("n").toDF(index, *labels)
-    return wide.selectExpr(index, *map(zero_if_null, labels))
+    """A whole `Pivot` as one table, however many columns that takes."""
+    pivot = Pivot(rows, index, column, counted)
+    return pivot.wide(pivot.fields)
 
 
 def zero_if_null(column: str) -> str:
@@ -39,32 +46,23 @@ def zero_if_null(column: str) -> str:
     return f"coalesce(`{column}`, 0) AS `{column}`"
 
 
-def cells_of(wide: DataFrame, index: str, columns: Sequence[str], cell_type: str) -> DataFrame:
-    """One row per cell of `columns`: `index`, `column_no` (from 1) and `cell`."""
-    cells = f"CAST(array({', '.join(f'`{name}`' for name in columns)}) AS array<{cell_type}>)"
-    exploded = wide.selectExpr(index, f"posexplode({cells}) AS (place, cell)")
-    return exploded.selectExpr(index, "place + 1 AS column_no", "cell")
-
-
-def widen_records(
-    records: DataFrame, index: str, max_columns: int = MAX_KEY_COLUMNS
-) -> tuple[DataFrame, list[str]]:
-    """Give every key of the parsed records a text column, named by `column_name`.
-
-    Returns the table and its keys in column order, most used first. Should there be more than
-    `max_columns` keys, the cells of the rarest are kept in a map column, `other_cells`.
-    """
-    usage = records.select(F.explode(F.map_keys("record")).alias("key")).groupBy("key").count()
-    found = [row.key for row in usage.orderBy(F.desc("count"), "key").take(max_columns + 1)]
-    keys = found[:max_columns]
-
-    cells = F.transform_values("record", lambda _, value: text_of(value))
-    # Through JSON each cell finds its column by hash. Looking every key up in the map would
-    # take a time of keys times cells.
-    row = F.from_json(F.to_json("cells"), struct_of(keys, StringType()))
-    leading = {index: F.col(index)}
-    if len(found) > max_columns:
-        leading[OVERFLOW_COLUMN] = F.map_filter("cells", lambda key, _: ~key.isin(keys))
-    spread = [F.inline(F.array(row))] if keys else []
-    wide = records.withColumn("cells", cells).select(*leading.values(), *spread)
-    return wide.toDF(*leading, *map(column_name, keys)), keys
+class RecordCells:
+    """The text under every key of parsed records. `fields` lists the keys, most used first."""
+
+    def __init__(self, records: DataFrame, index: str) -> None:
+        texts = F.transform_values("record", lambda _, value: text_of(value))
+        self._index = index
+        self._cells = stage(records.select(index, texts.alias("texts")), "cells")
+        keys = self._cells.select(F.explode(F.map_keys("texts")).alias("key"))
+        usage = dict(keys.groupBy("key").count().collect())
+        self.fields = sorted(usage, key=lambda key: (-usage[key], key))
+
+    def wide(self, fields: Sequence[str]) -> DataFrame:
+        """One row per record, with a text column for each of `fields`, named by `column_name`."""
+        # Through JSON each cell finds its column by hash. Looking every key up in the map would
+        # take a time of keys times cells. The prefix keeps keys off the names that Spark reserves.
+        prefixed = F.transform_keys("texts", lambda key, _: F.concat(F.lit("key "), key))
+        schema = struct_of((f"key {key}" for key in fields), StringType())
+        row = F.from_json(F.to_json(prefixed), schema, UNLIMITED_JSON)
+        spread = [F.inline(F.array(row))] if fields else []
+        return self._cells.select(self._index, *spread).toDF(self._index, *map(column_name, fields))

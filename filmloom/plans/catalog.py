@@ -14,12 +14,13 @@ from filmloom.operators.dedup import first_per_key, last_per_key
 from filmloom.operators.ordering import sample_rows
 from filmloom.operators.profiling import ranked_value_counts
 from filmloom.operators.shaping import fan_out
+from filmloom.sinks.ledger import record_merged, unmerged
 from filmloom.sinks.quarantine import quarantine
 from filmloom.sinks.tables import SnapshotTable
 from filmloom.sources.csv_files import split_csv_files
 from filmloom.sources.tables import CATALOG_COLUMNS, read_for_parsing, read_table
 from filmloom.sources.uploads import accepted, rejected
-from filmloom.workspace import cached, new_folder
+from filmloom.workspace import cached, new_folder, stage
 
 CONVERSIONS = {
     "budget": whole_number,
@@ -155,7 +156,8 @@ def sample_catalog(spark: SparkSession, data_dir: str, size: int = 5, seed: int
 @job
 def read_catalog_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read uploaded catalog CSV files as text, by header name. Overlong rows go to quarantine."""
-    rows = split_csv_files(read_for_parsing(spark, data_dir, "catalog_files"), CATALOG_COLUMNS)
+    uploads = read_for_parsing(spark, data_dir, "catalog_files")
+    rows = stage(split_csv_files(uploads, CATALOG_COLUMNS), "catalog-rows")
     quarantine(rejected(rows, "file_id", "row_no"), "catalog_files", target)
     return accepted(rows)
 
@@ -167,14 +169,15 @@ def create_catalog_table(table: SnapshotTable, catalog: DataFrame) -> None:
         commit.write(films.select(*STORED_COLUMNS, F.lit("kept").alias("origin")))
 
 
-def merge_into_catalog(table: SnapshotTable, uploads: DataFrame, delivery_id: str) -> None:
-    """Update and insert the films of uploaded CSV files, once per `delivery_id`.
+def merge_into_catalog(table: SnapshotTable, uploads: DataFrame) -> None:
+    """Update and insert the films of those uploaded CSV files that have not been merged before.
 
     The new version has the side tables `overlong_rows` and `invalid_rows` as its quarantine.
     """
-    if delivery_id in table.labels():
+    fresh = unmerged(table, uploads)
+    if fresh.isEmpty():
         return
-    with cached(split_csv_files(uploads, CATALOG_COLUMNS)) as rows:
+    with cached(split_csv_files(fresh, CATALOG_COLUMNS)) as rows:
         valid = type_catalog(accepted(rows)).where("id IS NOT NULL")
         delivered = last_per_key(valid, ["id"], ["file_id", "row_no"])
         both_sides = (
@@ -188,7 +191,8 @@ def merge_into_catalog(table: SnapshotTable, uploads: DataFrame, delivery_id: st
             .when(F.col("delivered"), "inserted")
             .otherwise("kept")
         )
-        with table.replace(delivery_id) as commit:
+        with table.replace("merged") as commit:
+            record_merged(table, commit, fresh)
             commit.write(merged.select(*STORED_COLUMNS, origin.alias("origin")))
             commit.attach("overlong_rows", rejected(rows, "file_id", "row_no"))
             commit.attach("invalid_rows", invalid_rows(accepted(rows)))
@@ -196,15 +200,16 @@ def merge_into_catalog(table: SnapshotTable, uploads: DataFrame, delivery_id: st
 
 @job
 def upsert_catalog_delivery(
-    spark: SparkSession, data_dir: str, target: str | None = None, delivery_id: str = "delivery"
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge the delivered catalog files into the table `catalog`, and return that table.
 
     The table is first created from the clean catalog if it does not exist. A delivered row
     replaces the stored one whole, nothing is deleted, and `origin` tells what happened to a row.
+    The table lists the files that it includes, so a later call merges exactly the new ones.
     """
     table = SnapshotTable(spark, f"{target or new_folder(spark, 'catalog')}/catalog")
     if not table.commits():
         create_catalog_table(table, typed_catalog(spark, data_dir))
-    merge_into_catalog(table, read_for_parsing(spark, data_dir, "catalog_files"), delivery_id)
+    merge_into_catalog(table, read_for_parsing(spark, data_dir, "catalog_files"))
     return table.read()

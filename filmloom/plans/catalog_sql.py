@@ -61,7 +61,7 @@ SELECT column_name, row_number() OVER (
 FROM cells GROUP BY column_name, value_text
 """
 
-READ_CATALOG_FILES = rf"""
+CATALOG_FILE_ROWS = rf"""
 WITH files AS (
     SELECT file_id, [line FOR line IN regexp_extract_all(
         regexp_replace(file_text, '^\x{{FEFF}}', ''), '((?:"[^"]*"|[^"\n])*?)(?:\r?\n|$)', 1
@@ -77,7 +77,9 @@ WITH files AS (
         [IF(cell IN {sql.listing(MISSING_MARKS)}, NULL, cell) FOR cell IN body.fields] AS cells
     FROM split AS body JOIN split AS head USING (file_id)
     WHERE head.row_no = 0 AND body.row_no > 0 AND len(body.fields) <= len(head.fields)
-)
+)"""
+
+READ_CATALOG_FILES = f"""{CATALOG_FILE_ROWS}
 SELECT file_id, row_no, {_COLUMNS_BY_HEADER} FROM arranged
 """
 

@@ -1,7 +1,8 @@
-"""DuckDB SQL that states the result of the job in `etl`."""
+"""DuckDB SQL that states the results of the jobs in `etl`."""
 
 from filmloom.plans.catalog_sql import READ_CATALOG_FILES, cleaned
 from filmloom.plans.films_sql import PUBLISHED_COLUMNS, merging_stages, with_rating_counts
+from filmloom.plans.loading_sql import REPLACE_MOVIES_SQL_TABLE
 from filmloom.plans.rating_deliveries_sql import ACCEPTED_RATINGS
 from filmloom.plans.scrape_drift_sql import DELIVERED_ELEMENTS
 from filmloom.plans.scrape_sql import cleaning_stages
@@ -14,3 +15,13 @@ _DELIVERY = merging_stages(
 DELIVERED_FILMS_WITH_RATINGS = with_rating_counts(
     f"{_DELIVERY} SELECT {PUBLISHED_COLUMNS} FROM reconciled", f"({ACCEPTED_RATINGS})"
 )
+
+CREATE_MOVIES_SQL_TABLE = f"""
+SELECT unnest([1, 2]) AS attempt_no, unnest(['created', 'refused']) AS outcome,
+    unnest([rows_stored, ({_DELIVERY} SELECT count(*) FROM reconciled)]) AS rows_offered, *
+FROM (
+    SELECT count(*) AS rows_stored, count(DISTINCT imdb_id) AS films_stored,
+        max(row_index) AS last_row_index
+    FROM ({REPLACE_MOVIES_SQL_TABLE})
+)
+"""

@@ -101,13 +101,23 @@ def hot_catalog_keys(spark: SparkSession, data_dir: str, key: str) -> Salting |
     return find_hot_keys(keys, key, ["catalog_pos"])
 
 
-def match_with_catalog(films: DataFrame, data_dir: str) -> DataFrame:
-    """One pair per clean catalog row whose film key is among the clean scraped `films`."""
-    catalog = typed_catalog(films.sparkSession, data_dir)
+def pair_sources(
+    films: DataFrame, catalog: DataFrame, salting: Salting | None, match_null_keys: bool = False
+) -> DataFrame:
+    """One pair per row of the clean `catalog` whose film key is among the clean scraped `films`.
+
+    With `match_null_keys`, the one scraped film without a key is paired with every such row.
+    """
     listed = _with_suffix(catalog, "_kaggle", pos="catalog_pos", id="kaggle_id")
     scraped = _with_suffix(films, "_wiki", pos="record_pos")
+    return lookup(listed, scraped, ["imdb_id"], "inner", salting, match_null_keys)
+
+
+def match_with_catalog(films: DataFrame, data_dir: str, match_null_keys: bool = False) -> DataFrame:
+    """`pair_sources` with the landed catalog."""
+    catalog = typed_catalog(films.sparkSession, data_dir)
     salting = hot_catalog_keys(films.sparkSession, data_dir, "imdb_id")
-    return lookup(listed, scraped, ["imdb_id"], "inner", salting)
+    return pair_sources(films, catalog, salting, match_null_keys)
 
 
 def has_date_conflict() -> Column:
@@ -125,9 +135,12 @@ def reconcile(pairs: DataFrame) -> DataFrame:
     return resolved.withColumnsRenamed({"url": "wikipedia_url", **from_catalog})
 
 
-def matched_pairs(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
+def matched_pairs(
+    spark: SparkSession, data_dir: str, fields: Sequence[str], match_null_keys: bool = False
+) -> DataFrame:
     """The pairs of the first load, with only the given scraped `fields`."""
-    return match_with_catalog(clean_films(scraped_records(spark, data_dir), fields), data_dir)
+    films = clean_films(scraped_records(spark, data_dir), fields)
+    return match_with_catalog(films, data_dir, match_null_keys)
 
 
 def reconciled_films(
@@ -156,10 +169,12 @@ def with_rating_counts(
 
 
 @job
-def match_film_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_film_sources(
+    spark: SparkSession, data_dir: str, match_null_keys: bool = False
+) -> DataFrame:
     """Pair scraped films with catalog rows and show their competing columns side by side."""
     fields = ("title", "release_date", "language", "production_companies", *MEASURE_FIELDS)
-    return matched_pairs(spark, data_dir, fields).select(
+    return matched_pairs(spark, data_dir, fields, match_null_keys).select(
         *("catalog_pos", "record_pos", "imdb_id", "kaggle_id"),
         *("title_wiki", "title_kaggle"),
         *(column for measure in MEASURES.values() for column in measure),
@@ -170,13 +185,28 @@ def match_film_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def reconcile_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the unrelated films that `match_null_keys` fuses, with the figures they would get."""
+    fields = ("title", "release_date", *MEASURE_FIELDS)
+    fused = matched_pairs(spark, data_dir, fields, match_null_keys=True).where("imdb_id IS NULL")
+    return fused.select(
+        *("catalog_pos", "record_pos", "kaggle_id"),
+        *("title_wiki", "title_kaggle", "release_date_wiki", "release_date_kaggle"),
+        has_date_conflict().alias("date_conflict"),
+        *(measure.resolved().alias(name) for name, measure in MEASURES.items()),
+    )
+
+
+@job
+def reconcile_films(spark: SparkSession, data_dir: str, match_null_keys: bool = False) -> DataFrame:
     """Build the 31-column film table from the scrape and the catalog.
 
     The catalog is the more consistent source, so it wins wherever both have a column. The scrape
-    supplies the credits, and any runtime, budget or revenue that the catalog gives as 0.
+    supplies the credits, and any runtime, budget or revenue that the catalog gives as 0. Films
+    without a key are left out unless `match_null_keys` is set; see `null_key_matches` first.
     """
-    return reconciled_films(spark, data_dir).select(*FILM_COLUMNS)
+    pairs = matched_pairs(spark, data_dir, PUBLISHED_FIELDS, match_null_keys)
+    return reconcile(pairs).select(*FILM_COLUMNS)
 
 
 @job

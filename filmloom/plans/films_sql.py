@@ -61,6 +61,20 @@ SELECT catalog_pos, record_pos, imdb_id, kaggle_id, title_wiki, title_kaggle, ru
 FROM pairs
 """
 
+_WITHOUT_KEYS = (
+    f"SELECT * REPLACE ('none' AS imdb_id) FROM ({source}) AS clean WHERE clean.imdb_id IS NULL"
+    for source in (CLEAN_FILM_RECORDS, CLEAN_CATALOG)
+)
+
+NULL_KEY_MATCHES = f"""{merging_stages(*_WITHOUT_KEYS)}
+SELECT catalog_pos, record_pos, kaggle_id, title_wiki, title_kaggle, release_date_wiki,
+    release_date_kaggle, in_conflict AS date_conflict,
+    IF(runtime = 0, running_time, runtime) AS runtime,
+    IF(budget_kaggle = 0, budget_wiki, budget_kaggle) AS budget,
+    IF(revenue = 0, box_office, revenue) AS revenue
+FROM pairs
+"""
+
 RECONCILE_FILMS = f"{FIRST_LOAD} SELECT {PUBLISHED_COLUMNS} FROM reconciled"
 
 FILMS_WITH_RATINGS = with_rating_counts(RECONCILE_FILMS, "film_ratings")

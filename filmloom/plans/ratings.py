@@ -8,8 +8,9 @@ from filmloom.jobs import job
 from filmloom.operators.distributions import describe, histogram, value_frequencies
 from filmloom.operators.ordering import sample_rows
 from filmloom.operators.sketches import approx_distinct, frequent_values
-from filmloom.operators.widening import cells_of, pivot_counts
+from filmloom.operators.widening import Pivot, pivot_counts
 from filmloom.sinks.tables import AppendTable, SnapshotTable
+from filmloom.sinks.wide_tables import read_cells, store_wide_table
 from filmloom.sources.tables import RATING_COLUMNS, RATINGS_SCHEMA, read_table
 from filmloom.workspace import new_folder
 
@@ -55,14 +56,9 @@ def pivot_rating_counts(spark: SparkSession, data_dir: str, target: str | None =
     Its columns depend on the data, so it is returned as one row per cell.
     """
     table = SnapshotTable(spark, f"{target or new_folder(spark, 'ratings')}/wide_rating_counts")
-    with table.replace("pivoted") as commit:
-        commit.write(wide_rating_counts(rating_log(spark, data_dir)))
-    wide = table.read()
-    labels = wide.columns[1:]
-    label = F.element_at(F.lit(labels).cast("array<string>"), F.col("column_no"))
-    return cells_of(wide, "movie_id", labels, "bigint").select(
-        "movie_id", label.alias("column_name"), "column_no", F.col("cell").alias("n_ratings")
-    )
+    rated = rating_log(spark, data_dir).where(rates_a_film())
+    store_wide_table(table, Pivot(rated, "movie_id", "rating", "user_id"))
+    return read_cells(table, "bigint").toDF("movie_id", "column_name", "column_no", "n_ratings")
 
 
 def _rating_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

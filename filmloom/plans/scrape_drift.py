@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import is_filled, items_of, kind_of
 from filmloom.jobs import job
-from filmloom.operators.records import explode_entries, key_usage, parse_records
+from filmloom.operators.records import key_usage, parse_records
 from filmloom.operators.shaping import fan_out
 from filmloom.plans.rules import FIELDS, is_dense
 from filmloom.plans.scrape import ALL_FIELDS, clean_films, first_films, scraped_records, type_films
@@ -16,7 +16,7 @@ from filmloom.sinks.quarantine import quarantine
 from filmloom.sources.json_files import split_record_files
 from filmloom.sources.tables import read_for_parsing
 from filmloom.sources.uploads import accepted, rejected
-from filmloom.workspace import checkpoint
+from filmloom.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +41,15 @@ def read_record_files(spark: SparkSession, data_dir: str, target: str | None = N
 
     Unreadable files and elements that are not objects go to quarantine.
     """
-    elements = delivered_elements(spark, data_dir)
-    quarantine(rejected(elements, *DELIVERY_ORDER), "record_files", target)
-    value = F.col("value")
-    return explode_entries(accepted(elements), *DELIVERY_ORDER).select(
-        *DELIVERY_ORDER, "field", kind_of(value).alias("kind"), items_of(value).alias("items")
+    carried, value = (*DELIVERY_ORDER, "problem", "rejected_text"), F.col("value")
+    entries = stage(
+        delivered_elements(spark, data_dir)
+        .select(*carried, F.explode_outer("record").alias("field", "value"))
+        .select(*carried, "field", kind_of(value).alias("kind"), items_of(value).alias("items")),
+        "record-entries",
     )
+    quarantine(rejected(entries, *DELIVERY_ORDER), "record_files", target)
+    return accepted(entries).where("field IS NOT NULL")
 
 
 def cleaning_steps(films: DataFrame, columns: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -118,14 +121,18 @@ def scrape_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _has_changed(name: str) -> Column:
-    old, new = F.col(f"old.{name}"), F.col(name)
+def has_changed(old: Column, new: Column, is_money: bool) -> Column:
+    """Null equals only null, and amounts of money count as equal within half a dollar."""
     differs = ~old.eqNullSafe(new)
-    if name == "box_office":
+    if is_money:
         return differs & F.coalesce(F.abs(old - new) > DOLLAR_TOLERANCE, F.lit(True))
     return differs
 
 
+def _has_changed(name: str) -> Column:
+    return has_changed(F.col(f"old.{name}"), F.col(name), is_money=name == "box_office")
+
+
 @job
 def scraped_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which films of the later scrape are new, and which fields of the others have changed."""

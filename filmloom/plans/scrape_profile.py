@@ -8,25 +8,16 @@ from pyspark.sql import functions as F
 from filmloom.functions.json_values import is_filled, kind_of, text_of
 from filmloom.jobs import job
 from filmloom.operators.ordering import peek
-from filmloom.operators.records import (
-    column_name,
-    entry,
-    explode_entries,
-    filled_values,
-    parse_records,
-    picked,
-)
-from filmloom.operators.shaping import small_table
+from filmloom.operators.records import entry, explode_entries, filled_values, parse_records, picked
 from filmloom.operators.sketches import approx_distinct
-from filmloom.operators.widening import OVERFLOW_COLUMN, cells_of, widen_records
+from filmloom.operators.widening import RecordCells
 from filmloom.plans.rules import is_film
 from filmloom.plans.scrape import pick_films, scraped_records
 from filmloom.sinks.tables import SnapshotTable
+from filmloom.sinks.wide_tables import read_cells, store_wide_table
 from filmloom.sources.tables import read_table
 from filmloom.workspace import new_folder
 
-KEY_COLUMNS_SCHEMA = "column_name string, field string"
-
 
 @job
 def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,28 +68,6 @@ def peek_film_records(
     return peek(read_table(spark, data_dir, "film_records"), size, middle)
 
 
-def store_wide_table(table: SnapshotTable, wide: DataFrame, keys: Sequence[str]) -> None:
-    """Store the result of `widen_records`, with a side table of which column holds which key."""
-    key_columns = ((column_name(key), key) for key in keys)
-    with table.replace("widened") as commit:
-        commit.write(wide)
-        commit.attach("keys", small_table(table.spark, key_columns, KEY_COLUMNS_SCHEMA).coalesce(1))
-
-
-def read_wide_cells(table: SnapshotTable) -> DataFrame:
-    """The non-null cells of a stored wide table, each under its original key."""
-    wide = table.read()
-    # One row per column of the table.
-    keys = dict(table.attached("keys", KEY_COLUMNS_SCHEMA).collect())
-    fields = F.lit(list(keys.values())).cast("array<string>")
-    cells = cells_of(wide, "pos", list(keys), "string").select(
-        "pos", F.element_at(fields, F.col("column_no")), "cell"
-    )
-    if OVERFLOW_COLUMN in wide.columns:
-        cells = cells.union(wide.select("pos", F.explode(OVERFLOW_COLUMN)))
-    return cells.toDF("pos", "field", "cell_text").where("cell_text IS NOT NULL")
-
-
 @job
 def widen_film_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the records as the table `wide_records`, with a text column for every key found.
@@ -106,5 +75,6 @@ def widen_film_records(spark: SparkSession, data_dir: str, target: str | None =
     Its columns depend on the data, so it is returned as one row per non-null cell.
     """
     table = SnapshotTable(spark, f"{target or new_folder(spark, 'scrape')}/wide_records")
-    store_wide_table(table, *widen_records(parse_records(scraped_records(spark, data_dir)), "pos"))
-    return read_wide_cells(table)
+    store_wide_table(table, RecordCells(parse_records(scraped_records(spark, data_dir)), "pos"))
+    cells = read_cells(table, "string").where("cell IS NOT NULL")
+    return cells.select("pos", "field", F.col("cell").alias("cell_text"))

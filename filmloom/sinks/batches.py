@@ -10,14 +10,15 @@ import math
 import re
 import time
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched, islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.shaping import small_table
-from filmloom.sinks.tables import AppendTable
+from filmloom import filesystem
+from filmloom.session import left_unset, temporary_settings
+from filmloom.sinks.tables import AppendTable, InputChangedError
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +27,24 @@ PROGRESS_SCHEMA = (
     "load_id string, batch_no bigint, first_row bigint, n_rows bigint, "
     "rows_imported bigint, elapsed_seconds double"
 )
+# A task meets its batches one after the other, so it need not sort its rows to tell them apart.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
+
+class SourceFile(NamedTuple):
+    """A file of the source, a hash of its `path`, and what it holds."""
+
+    path: str
+    path_hash: int
+    n_rows: int
+    checksum: int
 
 
 class Batch(NamedTuple):
     """Rows `start` to `stop - 1` of `file`, which follow `first_row` earlier rows of the load."""
 
     number: int
-    file: str
+    file: SourceFile
     start: int
     stop: int
     first_row: int
@@ -53,65 +65,74 @@ def load_in_batches(
 ) -> int:
     """Append `source`, a plain Parquet scan, to `table`. Returns the load's running total.
 
-    Up to `batches_at_once` batches, by default a few per core, are written side by side and
-    committed together with their rows of the side table `progress`. Calling again with the same
-    `load_id` goes on after the last committed batch; a finished load does not even read `source`.
-    `stop_after` limits the batches of this call.
+    Up to `batches_at_once` batches, by default a few per core, are written side by side. Each is
+    then a commit of its own, with its row of the side table `progress`. Calling again with the same
+    `load_id` goes on after the last committed batch, and raises `InputChangedError` if `source` no
+    longer has the same rows. `stop_after` limits the batches of this call.
     """
-    spark, started = source.sparkSession, time.monotonic()
-    imported, total, earlier_layout = _state_of(table, load_id)
-    if imported == total:
-        return imported
-    # One row per source file, which is no more than Spark's own listing of the scan holds.
-    files = sorted(map(tuple, source.groupBy("_metadata.file_path").count().collect()))
-    total = sum(n_rows for _, n_rows in files)
-    layout = hashlib.blake2b(repr((batch_rows, files)).encode(), digest_size=8).hexdigest()
+    started, files = time.monotonic(), _source_files(source)
+    contents = [(file.n_rows, file.checksum) for file in files]
+    layout = hashlib.blake2b(repr((batch_rows, contents)).encode(), digest_size=8).hexdigest()
+    imported, earlier_layout = _state_of(table, load_id)
     if earlier_layout not in (None, layout):
-        raise ValueError(f"cannot resume load {load_id}: its source or batch size has changed")
+        raise InputChangedError(load_id, "source or batch size")
 
-    # A commit scans the whole of every file that it touches, so it is not smaller than a file.
-    largest_file = math.ceil(max((n_rows for _, n_rows in files), default=0) / batch_rows)
-    wave_size = batches_at_once or max(4 * spark.sparkContext.defaultParallelism, largest_file)
+    # A write scans the whole of every file that it touches, so it is not smaller than a file.
+    largest_file = math.ceil(max((file.n_rows for file in files), default=0) / batch_rows)
+    cores = source.sparkSession.sparkContext.defaultParallelism
     pending = islice(_cut_into_batches(files, batch_rows, imported), stop_after)
-    while wave := list(islice(pending, wave_size)):
-        first, last = wave[0], wave[-1]
-        with table.append(f"{load_id}.{layout}.{last.rows_imported}-of-{total}") as commit:
-            commit.write(source.where(_rows_of(first, last)), batch_rows)
-            elapsed = time.monotonic() - started
-            progress = (
-                (load_id, b.number, b.first_row, b.stop - b.start, b.rows_imported, elapsed)
-                for b in wave
-            )
-            commit.attach("progress", small_table(spark, progress, PROGRESS_SCHEMA).coalesce(1))
-        imported = last.rows_imported
-        log.info("%s: rows %d to %d in after %.1f s", load_id, first.first_row, imported, elapsed)
+    for wave in batched(pending, batches_at_once or max(4 * cores, largest_file)):
+        folder = filesystem.pending_beside(f"{table.path}/wave")
+        _write_side_by_side(source, wave, batch_rows, folder)
+        for batch in wave:
+            written, imported = f"{folder}/_file={batch.file.path_hash}", batch.rows_imported
+            name = f"{load_id}.{layout}.{imported}"
+            with table.append(name, f"{written}/_start={batch.start}") as commit:
+                elapsed = time.monotonic() - started
+                progress = (batch.number, batch.first_row, batch.stop - batch.start, imported)
+                commit.attach_rows("progress", [(load_id, *progress, elapsed)], PROGRESS_SCHEMA)
+            log.info("%s: rows %d to %d after %.1f s", load_id, batch.first_row, imported, elapsed)
     return imported
 
 
+def _source_files(source: DataFrame) -> list[SourceFile]:
+    """One row per source file, which is no more than Spark's own listing of the scan holds."""
+    checksum = F.sum(F.hash("_metadata.row_index", *source.columns))
+    files = source.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count("*"), checksum)
+    listed = files.withColumn("path_hash", F.xxhash64("path")).collect()
+    return sorted(SourceFile(path, path_hash, *content) for path, *content, path_hash in listed)
+
+
 def _cut_into_batches(
-    files: Sequence[tuple[str, int]], batch_rows: int, skip_rows: int
+    files: Sequence[SourceFile], batch_rows: int, skip_rows: int
 ) -> Iterator[Batch]:
     number = first_row = 0
-    for file, n_rows in files:
-        for start in range(0, n_rows, batch_rows):
-            batch = Batch(number + 1, file, start, min(start + batch_rows, n_rows), first_row)
+    for file in files:
+        for start in range(0, file.n_rows, batch_rows):
+            batch = Batch(number + 1, file, start, min(start + batch_rows, file.n_rows), first_row)
             if first_row >= skip_rows:
                 yield batch
             number, first_row = batch.number, batch.rows_imported
 
 
-def _state_of(table: AppendTable, load_id: str) -> tuple[int, int | None, str | None]:
-    """A load's rows so far, its total and its layout, as its commits' names tell them."""
-    pattern = re.compile(rf"{re.escape(load_id)}\.(\w+)\.(\d+)-of-(\d+)")
+def _state_of(table: AppendTable, load_id: str) -> tuple[int, str | None]:
+    """A load's rows so far and its layout, as its commits' names tell them."""
+    pattern = re.compile(rf"{re.escape(load_id)}\.(\w+)\.(\d+)")
     own = filter(None, map(pattern.fullmatch, table.commits()))
-    return max(((int(name[2]), int(name[3]), name[1]) for name in own), default=(0, None, None))
+    return max(((int(name[2]), name[1]) for name in own), default=(0, None))
 
 
-def _rows_of(first: Batch, last: Batch) -> Column:
-    """Selects a run of batches. Spark skips the files outside it without opening them."""
+def _write_side_by_side(
+    source: DataFrame, wave: Sequence[Batch], batch_rows: int, folder: str
+) -> None:
+    """Write a run of batches to a subfolder each. Spark does not open the files outside the run."""
+    first, last = wave[0], wave[-1]
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return (
-        file.between(first.file, last.file)
-        & ((row >= first.start) | (file > first.file))
-        & ((row < last.stop) | (file < last.file))
+    rows = source.where(
+        file.between(first.file.path, last.file.path)
+        & ((row >= first.start) | (file > first.file.path))
+        & ((row < last.stop) | (file < last.file.path))
     )
+    batch = {"_file": F.xxhash64(file), "_start": row - row % batch_rows}
+    with temporary_settings(rows.sparkSession, left_unset(rows.sparkSession, _WITHOUT_SORTING)):
+        rows.withColumns(batch).write.partitionBy(*batch).parquet(folder)

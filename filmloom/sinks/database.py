@@ -2,7 +2,7 @@
 
 Spark commits each partition on its own, so a task that is retried after its commit stores its rows
 twice. Writes here are therefore checked by their row count and repeated if it is off, and appends
-go through a staging table that is moved over in one transaction.
+go range by range through a staging table, each range moved over in a transaction of its own.
 """
 
 import hashlib
@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from filmloom.session import is_local
-from filmloom.sinks.tables import TableExistsError
-from filmloom.workspace import new_folder, shared_folder
+from filmloom.sinks.batches import BATCH_ROWS
+from filmloom.sinks.ledger import fingerprint
+from filmloom.sinks.tables import InputChangedError, TableExistsError
+from filmloom.workspace import new_folder, shared_folder, stage
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.filmloom.jdbc.url"
 USER_SETTING = "spark.filmloom.jdbc.user"
 PASSWORD_SETTING = "spark.filmloom.jdbc.password"
+CONNECTIONS_SETTING = "spark.filmloom.jdbc.connections"
 PASSWORD_VARIABLE = "FILMLOOM_JDBC_PASSWORD"
 
+DEFAULT_CONNECTIONS = 16
 WRITE_ATTEMPTS = 3
-LOADS_TABLE = "filmloom_loads"
+LEDGER_TABLE = "filmloom_ranges"
 
 
 def nested_as_json(rows: DataFrame) -> DataFrame:
@@ -46,27 +50,28 @@ class Database:
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    connections: int = 16
+    connections: int = DEFAULT_CONNECTIONS
     rows_per_request: int = 10_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
         """The database that the session names. A local session defaults to an embedded one."""
         url = spark.conf.get(URL_SETTING, None)
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
         if url is None:
-            return cls.embedded(spark)
+            return cls.embedded(spark, connections)
         password = spark.conf.get(PASSWORD_SETTING, None) or os.environ.get(PASSWORD_VARIABLE)
-        return cls(spark, url, spark.conf.get(USER_SETTING, None), password)
+        return cls(spark, url, spark.conf.get(USER_SETTING, None), password, connections)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
+    def embedded(cls, spark: SparkSession, connections: int = DEFAULT_CONNECTIONS) -> "Database":
         """A new Derby database. Only this process sees it, so it is of no use on a cluster."""
         if not is_local(spark):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         log_file = f"{unquote(urlparse(shared_folder(spark)).path)}/derby.log"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
         folder = unquote(urlparse(new_folder(spark, "database")).path)
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        return cls(spark, f"jdbc:derby:{folder};create=true", connections=connections)
 
     def create(self, table: str, rows: DataFrame) -> int:
         """Write a new table; refuses if it exists. Returns the number of rows."""
@@ -95,27 +100,35 @@ class Database:
             log.warning("%s holds %d rows instead of %d; writing it again", table, stored, expected)
         raise RuntimeError(f"{table} is still wrong after {WRITE_ATTEMPTS} attempts")
 
-    def append(self, table: str, rows: DataFrame, load_id: str) -> int:
-        """Add `rows` to a table, creating it if need be, once per `load_id`.
+    def append(
+        self, table: str, rows: DataFrame, load_id: str, index: str, range_rows: int = BATCH_ROWS
+    ) -> int:
+        """Add `rows` to a table, creating it if need be. Returns the number of rows added.
 
-        Returns the number of rows added, which is 0 if the load was done before.
+        `index` numbers the rows from 0 without gaps. Each transaction adds at most `range_rows` of
+        them and notes that in a ledger. Calling again with the same `load_id` adds only what is
+        missing, and raises `InputChangedError` if the rows are no longer the same.
         """
         digest = hashlib.blake2b(f"{table}/{load_id}".encode(), digest_size=7).hexdigest()
         load_key, staging = int(digest, 16), f"{table}_{digest}"
-        if not self.has_table(LOADS_TABLE):
-            self._execute(f"CREATE TABLE {LOADS_TABLE} (load_key BIGINT PRIMARY KEY)")
-        if any(self._numbers(f"SELECT COUNT(*) FROM {LOADS_TABLE} WHERE load_key = {load_key}")):
-            return 0
+        ranged = rows.withColumn("range_start", F.col(index) - F.col(index) % range_rows)
+        ranged = stage(ranged, "ranges", partition_by="range_start")
+        checksum, n_rows = fingerprint(ranged.drop("range_start")), ranged.count()
+        done = self._rows_in_ledger(load_id, load_key, checksum)
         if not self.has_table(table):
             self.replace(table, rows.limit(0))
-        added = self.replace(staging, rows)
+
         columns = ", ".join(map(self._quoted, rows.columns))
-        self._execute(
-            f"INSERT INTO {LOADS_TABLE} VALUES ({load_key})",
-            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-            f"DROP TABLE {staging}",
-        )
-        return added
+        for start in range(done - done % range_rows, n_rows if done < n_rows else 0, range_rows):
+            missing = ranged.where((F.col("range_start") == start) & (F.col(index) >= done))
+            self.replace(staging, missing.drop("range_start").repartition(self.connections, index))
+            end = min(start + range_rows, n_rows)
+            self._execute(
+                f"INSERT INTO {LEDGER_TABLE} VALUES ({load_key}, {end}, {checksum})",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+                f"DROP TABLE {staging}",
+            )
+        return n_rows - done
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Read a table over several connections, by ranges of a whole-number column."""
@@ -141,6 +154,20 @@ class Database:
                     return True
             return False
 
+    def _rows_in_ledger(self, load_id: str, load_key: int, checksum: int) -> int:
+        if not self.has_table(LEDGER_TABLE):
+            self._execute(
+                f"CREATE TABLE {LEDGER_TABLE} (load_key BIGINT NOT NULL, range_end BIGINT NOT NULL,"
+                " input_hash BIGINT NOT NULL, PRIMARY KEY (load_key, range_end))"
+            )
+        done, earlier_checksum = self._numbers(
+            f"SELECT MAX(range_end), MAX(input_hash) FROM {LEDGER_TABLE}"
+            f" WHERE load_key = {load_key}"
+        )
+        if done and earlier_checksum != checksum:
+            raise InputChangedError(load_id)
+        return done
+
     def _credentials(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password}
         return {name: value for name, value in given.items() if value is not None}

@@ -7,33 +7,38 @@ appear together with the rows. The file system must rename folders atomically, a
 """
 
 import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom import filesystem
 from filmloom.operators.dedup import last_per_key
-from filmloom.operators.shaping import small_table
+from filmloom.operators.shaping import arrow_table, small_table
 
 _COMMIT_PREFIX = "commit="
 _ATTACHED = "_attached"
+_HISTORY = "_history"
 
 
 class TableExistsError(FileExistsError):
     """A table that was to be created exists already."""
 
 
-def _pending_folder(parent: str) -> str:
-    return f"{parent}/_pending/{uuid.uuid4().hex}"
+class InputChangedError(ValueError):
+    """A load was started again under its old name, but with other input."""
+
+    def __init__(self, load_id: str, what: str = "input") -> None:
+        super().__init__(f"cannot resume {load_id!r}: its {what} has changed; give it a new id")
 
 
 def write_once(rows: DataFrame, path: str) -> None:
     """Write a plain Parquet folder that appears at `path` whole or not at all."""
-    pending = _pending_folder(path.rpartition("/")[0])
+    pending = filesystem.pending_beside(path)
     rows.write.parquet(pending)
     filesystem.move_into_place(rows.sparkSession, pending, path)
 
@@ -42,6 +47,7 @@ def write_once(rows: DataFrame, path: str) -> None:
 class Commit:
     """A commit that is still being written."""
 
+    spark: SparkSession
     folder: str
 
     def write(self, rows: DataFrame, max_rows_per_file: int = 0) -> None:
@@ -52,6 +58,13 @@ class Commit:
         """Write a side table."""
         rows.write.parquet(f"{self.folder}/{_ATTACHED}/{name}")
 
+    def attach_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> None:
+        """Write a few rows of bookkeeping as a side table, without starting a job."""
+        file = pa.BufferOutputStream()
+        pq.write_table(arrow_table(rows, schema), file)
+        path = f"{self.folder}/{_ATTACHED}/{name}/rows.parquet"
+        filesystem.write_bytes(self.spark, path, file.getvalue().to_pybytes())
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -63,14 +76,17 @@ class _Table:
 
     def commits(self) -> list[str]:
         """The names of all finished commits, sorted."""
-        names = filesystem.list_names(self.spark, self.path)
+        return self._commits_in(self.path)
+
+    def _commits_in(self, folder: str) -> list[str]:
+        names = filesystem.list_names(self.spark, folder)
         return [n.removeprefix(_COMMIT_PREFIX) for n in names if n.startswith(_COMMIT_PREFIX)]
 
     @contextmanager
-    def _commit(self, name: str) -> Iterator[Commit]:
+    def _commit(self, name: str, written: str | None = None) -> Iterator[Commit]:
         if not re.fullmatch(r"[\w.-]+", name):
             raise ValueError(f"{name!r} may only hold letters, digits, '_', '.' and '-'")
-        commit = Commit(_pending_folder(self.path))
+        commit = Commit(self.spark, written or filesystem.pending_beside(self._folder(name)))
         yield commit
         filesystem.move_into_place(self.spark, commit.folder, self._folder(name))
 
@@ -91,21 +107,35 @@ class _Table:
 class AppendTable(_Table):
     """A table that holds the rows of all its commits."""
 
-    def append(self, name: str) -> AbstractContextManager[Commit]:
-        """Start a commit, which joins the table when the block ends without an error."""
-        return self._commit(name)
+    def append(self, name: str, written: str | None = None) -> AbstractContextManager[Commit]:
+        """Start a commit, which joins the table when the block ends without an error.
+
+        It is empty at first, unless it takes over a folder of rows that are `written` already.
+        """
+        return self._commit(name, written)
+
+    def has(self, commit: str) -> bool:
+        """Whether this commit is in the table. Unlike `commits`, it lists nothing."""
+        return filesystem.exists(self.spark, self._folder(commit))
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._read(["*"], self.schema)
 
-    def attached(self, name: str, schema: str | None = None) -> DataFrame:
-        """Side table `name`, from all commits that have one."""
-        return self._read(["*"], schema, name)
+    def attached(self, name: str, schema: str | None = None, commits: str = "*") -> DataFrame:
+        """Side table `name`, from all commits that have one and match the pattern."""
+        return self._read([commits], schema, name)
 
 
 class SnapshotTable(_Table):
-    """A table that holds the rows of its latest commit. Earlier commits stay as its history."""
+    """A table that holds the rows of its latest commit.
+
+    Earlier commits move to a hidden folder, so a plain Parquet read never sees two versions.
+    """
+
+    def commits(self) -> list[str]:
+        """The names of all versions, oldest first."""
+        return self._commits_in(f"{self.path}/{_HISTORY}") + self._commits_in(self.path)
 
     def labels(self) -> list[str]:
         """The labels of all versions, oldest first."""
@@ -117,11 +147,15 @@ class SnapshotTable(_Table):
             raise TableExistsError(self.path)
         return self._commit(f"{0:010d}-created")
 
-    def replace(self, label: str) -> AbstractContextManager[Commit]:
+    @contextmanager
+    def replace(self, label: str) -> Iterator[Commit]:
         """Start a version that takes the place of the current one, if any."""
         commits = self.commits()
         number = int(commits[-1].split("-", 1)[0]) + 1 if commits else 0
-        return self._commit(f"{number:010d}-{label}")
+        with self._commit(f"{number:010d}-{label}") as commit:
+            yield commit
+            for name in self._commits_in(self.path):
+                filesystem.move_into_place(self.spark, self._folder(name), self._retired(name))
 
     def read(self, label: str | None = None) -> DataFrame:
         """The current rows, or those of the latest version with this `label`."""
@@ -132,6 +166,17 @@ class SnapshotTable(_Table):
         """Side table `name` of the current version."""
         return self._read(self.commits()[-1:], schema, name)
 
+    def current_folder(self) -> str:
+        """Where the current version lies."""
+        return self._folder(self.commits()[-1])
+
+    def _retired(self, commit: str) -> str:
+        return f"{self.path}/{_HISTORY}/{_COMMIT_PREFIX}{commit}"
+
+    def _folder(self, commit: str) -> str:
+        retired = self._retired(commit)
+        return retired if filesystem.exists(self.spark, retired) else super()._folder(commit)
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(_Table):

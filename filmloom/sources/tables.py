@@ -1,7 +1,6 @@
 """The landed tables: raw source rows and uploaded files, as Parquet in one data folder."""
 
 import math
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +69,12 @@ def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return filesystem.usage(spark, table_path(data_dir, name)).bytes
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are read from, as Spark knows it without running anything."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def spread_for_parsing(table: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Spread the raw text of table `name` over more tasks, if its scan would leave cores idle.
 
@@ -94,7 +99,6 @@ def stream_table(
     """Read a landed table as a stream of its files, by default a few per core in each batch."""
     files_per_batch = files_per_batch or 4 * spark.sparkContext.defaultParallelism
     # A file stream takes a folder or a pattern, and only a pattern can also name a single file.
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
-    pattern = table_path(literal_folder, f"{{{name}}}")
+    pattern = table_path(filesystem.literal_pattern(data_dir), f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern, recursiveFileLookup=True)

@@ -4,25 +4,41 @@ The readers in this package cut uploads into rows. Each row has a `problem`, whi
 row is accepted and otherwise says why it belongs in quarantine.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom import filesystem
 from filmloom.operators.ordering import with_row_number
+from filmloom.sources.tables import ROW_GROUP_BYTES, UPLOADS_SCHEMA, source_bytes, stream_table
 
-LARGE_FILE_BYTES = 4 << 20
+# Fewer stored bytes than this are light work even for a single task.
+ONE_TASK_BYTES = 2 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _as_uploads(files: DataFrame, file_id: Column) -> DataFrame:
+class UploadStream(NamedTuple):
+    """A stream of `uploads`, each with its `path` and `row`, and a way to `read` those paths."""
+
+    uploads: DataFrame
+    read: Callable[[Iterable[str]], DataFrame]
+
+
+def _as_uploads(files: DataFrame, file_id: Column, *more: Column) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(
-        file_id.alias("file_id"), F.col("path").alias("file_name"), text.alias("file_text")
+        file_id.alias("file_id"), F.col("path").alias("file_name"), text.alias("file_text"), *more
     )
 
 
+def _as_patterns(uris: Iterable[str]) -> list[str]:
+    return [filesystem.literal_pattern(unquote(uri)) for uri in uris]
+
+
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files at `path`, each below 2 GiB, numbered in the order of their names."""
     files = spark.read.format("binaryFile").load(path)
@@ -30,23 +46,45 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return _as_uploads(files.join(numbers, "path"), F.col("file_id"))
 
 
-def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def stream_uploads(spark: SparkSession, folder: str, files_per_batch: int) -> UploadStream:
     """The UTF-8 files that arrive in `folder`, each identified by a hash of its path."""
+
+    def located(files: DataFrame) -> DataFrame:
+        place = F.col("_metadata.file_path").alias("path"), F.lit(0).cast("bigint").alias("row")
+        return _as_uploads(files, F.xxhash64("path"), *place)
+
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
-    return _as_uploads(files, F.xxhash64("path"))
+    return UploadStream(
+        located(reader.option("maxFilesPerTrigger", files_per_batch).load(folder)),
+        lambda uris: located(spark.read.format("binaryFile").load(_as_patterns(uris))),
+    )
+
+
+def stream_stored_uploads(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> UploadStream:
+    """The uploads in the Parquet files that arrive in the landed table `name`."""
+
+    def located(table: DataFrame) -> DataFrame:
+        return table.selectExpr("*", "_metadata.file_path AS path", "_metadata.row_index AS row")
+
+    return UploadStream(
+        located(stream_table(spark, data_dir, name, files_per_batch)),
+        lambda uris: located(spark.read.schema(UPLOADS_SCHEMA).parquet(*_as_patterns(uris))),
+    )
 
 
 def split_uploads(
     uploads: DataFrame, split: Callable[[DataFrame], DataFrame], position: str
 ) -> DataFrame:
-    """Cut uploads into rows with `split`, dealing the rows of large files out to many tasks.
+    """Cut uploads into rows with `split`, reading them once.
 
-    Ordinary files are parsed where they were read, without a shuffle.
+    A file is below 2 GiB, so it can be a large share only of a modest delivery. The rows of such a
+    delivery are dealt out to all tasks. Larger and tiny ones are parsed where they were read.
     """
-    is_large = F.coalesce(F.octet_length("file_text") > LARGE_FILE_BYTES, F.lit(False))
-    dealt_out = split(uploads.where(is_large)).repartition("file_id", position)
-    return split(uploads.where(~is_large)).unionByName(dealt_out)
+    one_wave = uploads.sparkSession.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+    is_modest = ONE_TASK_BYTES < source_bytes(uploads) < one_wave
+    return split(uploads).repartition("file_id", position) if is_modest else split(uploads)
 
 
 def accepted(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Loading and monitoring of ratings while they arrive."""
 
 import logging
+import math
+from itertools import batched, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,35 +10,65 @@ from pyspark.sql import functions as F
 from filmloom import filesystem
 from filmloom.functions.conversions import epoch_to_date
 from filmloom.jobs import job
+from filmloom.operators.shaping import small_table
 from filmloom.plans.rating_deliveries import (
     DELIVERED_RATINGS_SCHEMA,
+    DELIVERY_PREFIX,
     FILE_AUDIT_SCHEMA,
-    append_uploads,
+    commit_uploads,
 )
 from filmloom.plans.ratings import is_usable
-from filmloom.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
+from filmloom.session import SHUFFLE_PARTITIONS_SETTING, left_unset, shuffle_partitions
 from filmloom.sinks.tables import AppendTable, KeyedTable
-from filmloom.sources.tables import read_table, stored_bytes, stream_table, table_path
-from filmloom.streaming.runner import catch_up, keep_current
-from filmloom.workspace import cached, new_folder
+from filmloom.sources.tables import stream_table
+from filmloom.sources.uploads import UploadStream, stream_stored_uploads
+from filmloom.streaming.runner import LARGE_STATE_SETTINGS, StopStream, catch_up, keep_current
+from filmloom.workspace import new_folder, stage
 
 log = logging.getLogger(__name__)
 
 DAILY_SCHEMA = "rating_day date, n_rows bigint, n_usable bigint, mean_rating double"
 
-# A replay packs the stored uploads into parcels of about this size, and makes a few at least.
-PARCEL_BYTES = 32 << 20
-MIN_PARCELS = 3
+# What arrives together is loaded in a few batches at least, and in more if they would be too large.
+MIN_BATCHES = 3
+MAX_BATCH_FILES = 100_000
+_PLACE_SCHEMA = "file_id bigint, path string, row bigint"
 
 
-def load_rating_stream(table: AppendTable, uploads: DataFrame) -> None:
-    """Append all rating files that have arrived in the stream `uploads`, each `file_id` once."""
+def _few_state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Every state partition is saved in every batch, so narrow state gets at most one per core."""
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {SHUFFLE_PARTITIONS_SETTING: str(partitions)}
+
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.dropDuplicates(["file_id"])) as files:
-            append_uploads(table, files, f"batch-{batch_id}")
+def load_rating_stream(
+    table: AppendTable, source: UploadStream, stop_after: int | None = None
+) -> None:
+    """Append the rating files that have arrived in `source`, each `file_id` once.
 
-    catch_up(uploads, f"{table.path}/_stream", append)
+    The stream carries only ids and places, and its state remembers the ids, so a batch costs the
+    same however many came before. Texts are read where they lie. With `stop_after`, the stream is
+    stopped once this call has loaded that many batches.
+    """
+    spark, n_loaded = table.spark, count(1)
+
+    def load(arrivals: DataFrame, trigger: int) -> None:
+        arrivals = stage(arrivals, "arrivals")
+        size = min(math.ceil(arrivals.count() / MIN_BATCHES), MAX_BATCH_FILES) or 1
+        for part, places in enumerate(batched(arrivals.sort("file_id").toLocalIterator(), size)):
+            if not table.has(name := f"batch-{trigger}.{part}"):
+                wanted = F.broadcast(small_table(spark, places, _PLACE_SCHEMA))
+                files = source.read({place.path for place in places})
+                commit_uploads(table, files.join(wanted, wanted.columns, "semi"), name, name)
+                log.info("%s: %d files are in", name, len(places))
+                if next(n_loaded) == stop_after:
+                    raise StopStream
+
+    delivered = table.attached("audit", FILE_AUDIT_SCHEMA, f"{DELIVERY_PREFIX}*")
+    places = source.uploads.select("file_id", "path", "row")
+    new = places.dropDuplicates(["file_id"]).join(delivered, "file_id", "anti")
+    settings = left_unset(spark, LARGE_STATE_SETTINGS) | _few_state_partitions(spark)
+    catch_up(new, f"{table.path}/_stream", load, settings=settings)
 
 
 def batch_report(table: AppendTable) -> DataFrame:
@@ -51,27 +83,17 @@ def batch_report(table: AppendTable) -> DataFrame:
 
 
 @job
-def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored rating files through the streaming loader, and return the loaded table.
+def stream_rating_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the rating files that are new in the landed table into `ratings`; return that table.
 
-    The files reach an inbox in parcels. The loader takes the first third and stops; once the rest
-    has arrived it is started again and goes on from its saved progress.
+    The stream is stopped after its first batch, so that a target that cannot be written fails
+    early, and is then started again from its saved progress. `batch_report` lists the batches.
     """
-    work = new_folder(spark, "ratings")
-    table = AppendTable(spark, f"{work}/ratings", DELIVERED_RATINGS_SCHEMA)
-    n_parcels = max(MIN_PARCELS, stored_bytes(spark, data_dir, "rating_files") // PARCEL_BYTES)
-    parcels = read_table(spark, data_dir, "rating_files").repartition(n_parcels, "file_id")
-    wave = F.when(F.spark_partition_id() < n_parcels // MIN_PARCELS, "early").otherwise("late")
-    parcels.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{work}/parcels")
-
-    parcels_per_batch = min(n_parcels // MIN_PARCELS, 4 * spark.sparkContext.defaultParallelism)
-    inbox = table_path(work, "rating_files")
-    for name in filesystem.list_names(spark, f"{work}/parcels"):
-        if name.startswith("wave="):
-            filesystem.move_into_place(spark, f"{work}/parcels/{name}", f"{inbox}/{name}")
-            load_rating_stream(table, stream_table(spark, work, "rating_files", parcels_per_batch))
-    for batch in batch_report(table).toLocalIterator():
-        log.info("loaded %s", batch.asDict())
+    path = f"{target or new_folder(spark, 'ratings')}/ratings"
+    table = AppendTable(spark, path, DELIVERED_RATINGS_SCHEMA)
+    uploads = stream_stored_uploads(spark, data_dir, "rating_files")
+    load_rating_stream(table, uploads, stop_after=1)
+    load_rating_stream(table, uploads)
     return table.read()
 
 
@@ -101,7 +123,5 @@ def stream_daily_ratings(
             F.avg(F.when(is_usable(), F.col("rating"))).alias("mean_rating"),
         )
     )
-    # Every state partition is saved in every batch, and so little state needs few of them.
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    keep_current(table, days, {SHUFFLE_PARTITIONS_SETTING: str(partitions)})
+    keep_current(table, days, _few_state_partitions(spark))
     return table.read()

@@ -8,19 +8,11 @@ from filmloom.plans.scrape import pick_films
 from filmloom.session import left_unset
 from filmloom.sinks.tables import KeyedTable
 from filmloom.sources.tables import spread_for_parsing, stream_table
-from filmloom.streaming.runner import keep_current
+from filmloom.streaming.runner import LARGE_STATE_SETTINGS, keep_current
 from filmloom.workspace import new_folder
 
 FIRST_RECORDS_SCHEMA = "pos bigint, imdb_id string, json_text string, n_records bigint"
 
-# The state holds a record per film, so it belongs on the executors' disks, not in their heaps.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @job
 def stream_first_film_records(

@@ -1,5 +1,6 @@
 """Running a stream until it has caught up."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,19 @@ from pyspark.sql import DataFrame
 from filmloom.session import temporary_settings
 from filmloom.sinks.tables import KeyedTable
 
+# State that grows with the data belongs on the executors' disks, not in their heaps.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STOP_MILLISECONDS = 30_000
+
+
+class StopStream(Exception):
+    """Raised by a batch writer to stop its stream. The batch is offered again at the next start."""
+
 
 def catch_up(
     stream: DataFrame,
@@ -21,16 +35,28 @@ def catch_up(
     offer the last batch again, so `write_batch` must be safe to repeat. `settings` apply to this
     stream alone.
     """
+    stopping = threading.Event()
+
+    def write_or_stop(batch: DataFrame, batch_id: int) -> None:
+        try:
+            write_batch(batch, batch_id)
+        except StopStream:
+            # Returning would mark the batch as done, so wait until the stop interrupts this thread.
+            stopping.set()
+            stream.sparkSession._jvm.Thread.sleep(_STOP_MILLISECONDS)
+            raise
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(availableNow=True)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_or_stop)
     )
     with temporary_settings(stream.sparkSession, settings or {}):
         query = writer.start()
     try:
-        query.awaitTermination()
+        while not (stopping.is_set() or query.awaitTermination(0.05)):
+            pass
     finally:
         query.stop()
 

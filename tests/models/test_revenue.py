@@ -39,7 +39,15 @@ def test_a_plain_rule_is_learned_from_the_training_films_alone(spark, land):
 
 
 @pytest.mark.parametrize(("revenues", "expected"), [([], 1), (["10", "1000"], 100)])
-def test_too_few_films_give_their_geometric_mean(spark, land, revenues, expected):
+def test_films_that_look_alike_give_their_geometric_mean(spark, land, revenues, expected):
     catalog = [listing(n, revenue=revenue) for n, revenue in enumerate([*revenues, "0"], 1)]
     (film,) = estimate_missing_revenue(spark, land(catalog=catalog)).collect()
     assert film.estimated_revenue == pytest.approx(expected)
+
+
+def test_a_handful_of_films_is_enough_and_the_error_is_stored(spark, land, tmp_path):
+    catalog = [listing(n, budget=str(10**n), revenue=str(10**n)) for n in (1, 2, 3, 5, 6)]
+    (film,) = estimate_missing_revenue(spark, land(catalog=catalog), str(tmp_path)).collect()
+    assert film.estimated_revenue == pytest.approx(10**5, rel=0.1)
+    error = revenue_model_error(spark, "no data", str(tmp_path)).first()
+    assert error.n_held_out == 1 and error.model_error < 0.1 < error.error_of_mean

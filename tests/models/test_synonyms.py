@@ -1,5 +1,7 @@
 """Suggested synonyms, against planted and withheld ones."""
 
+import pytest
+
 from filmloom.models.synonyms import (
     KNOWN_LABELS,
     films_of_both_scrapes,
@@ -57,3 +59,9 @@ def test_withheld_rules_are_rediscovered(spark, data_dir):
 
 def test_no_records_give_no_suggestions(spark, land):
     assert suggest_synonym_keys(spark, land()).isEmpty()
+
+
+def test_more_fields_than_a_mask_holds_are_refused(spark, land):
+    known = {f"field {number}": [f"field {number}"] for number in range(64)}
+    with pytest.raises(ValueError, match="at most 63 fields"):
+        rank_synonyms(films_of_both_scrapes(spark, land()), known, 0.5)

@@ -2,12 +2,14 @@
 
 import pytest
 
+from filmloom.models import tastes
 from filmloom.models.tastes import debiased_film_scores, predict_ratings, rating_model_error
 from filmloom.models.tastes_sql import DEBIASED_FILM_SCORES
 from filmloom.operators.joins import HOT_KEY_ROWS
 from filmloom.plans.ratings_sql import LATEST_RATINGS
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.physical import shuffled_bytes
 
 HELD_OUT_RATINGS = f"""
 SELECT user_id, movie_id, rating FROM ({LATEST_RATINGS})
@@ -32,6 +34,28 @@ def test_tastes_beat_offsets_and_offsets_beat_the_mean(spark, data_dir):
     assert with_tastes.model_error < offsets_only.model_error < 0.95 * with_tastes.error_of_mean
 
 
+def test_with_many_films_a_sweep_shuffles_less_than_the_log(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(tastes, "MAX_BROADCAST_PARAMETERS", 0)
+    monkeypatch.setattr("filmloom.operators.joins.MIN_ROWS_PER_CACHED_PART", 30_000)
+    ratings = tastes.usable_ratings(spark, data_dir).select("user_id", "movie_id", "rating")
+
+    def bytes_for(work):
+        before = shuffled_bytes(spark)
+        work()
+        return shuffled_bytes(spark) - before
+
+    log = bytes_for(lambda: ratings.repartition(4, "user_id").write.save(None, "noop", "append"))
+    one, two = (bytes_for(lambda: tastes.fit_tastes(ratings, 4, sweeps, 5.0)) for sweeps in (1, 2))
+    assert 0 < two - one < log
+    error = rating_model_error(spark, data_dir).first()
+    assert error.model_error < 0.95 * error.error_of_mean
+
+
+def test_the_error_is_read_from_the_stored_predictions(spark, land, tmp_path):
+    predict_ratings(spark, land(ratings=[(1, 11, 5.0, 0)]), 1, 1, str(tmp_path))
+    assert rating_model_error(spark, "no data", 1, 1, str(tmp_path)).collect() == [(1, 2.25, 2.25)]
+
+
 def test_every_held_out_pair_gets_a_prediction_on_the_scale(spark, tmp_path):
     data_dir = write_awkward_tables(tmp_path)
     predictions = predict_ratings(spark, data_dir)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from filmloom.operators import ordering
@@ -71,3 +72,17 @@ def test_one_row_per_key_with_null_as_a_key(spark):
         last_per_key(table, ["key"], ["pos"]).collect(),
         [("a", 3, "late"), (None, 4, "x"), ("b", 5, "z")],
     )
+
+
+@pytest.mark.parametrize("wrap", [False, True])
+@pytest.mark.parametrize("count", [0, 1, 3_000])
+def test_each_row_finds_the_one_before_it_in_many_tasks(spark, configure, count, wrap):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    places = sorted(random.Random(1).sample(range(-(2**61), 2**61), count))
+    rows = small_table(spark, [(place,) for place in places], "pos bigint").repartition(3)
+    paired = ordering.with_previous(rows, "before", "pos", ["pos"], wrap)
+    paired = paired.selectExpr("pos", "before.pos AS before")
+    first = places[-1:] if wrap else [None]
+    assert sorted(paired.collect()) == list(zip(places, first + places))
+    if count > 1:
+        assert largest_task_share(paired.where("before < pos")) < 0.3

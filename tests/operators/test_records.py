@@ -3,6 +3,8 @@
 import json
 import random
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from filmloom.functions.json_values import json_of
@@ -27,6 +29,21 @@ def test_both_parsers_reject_all_damage(spark):
     assert records.pick_keys(damaged, ["Director"]).where("record IS NOT NULL").isEmpty()
 
 
+def test_text_cannot_close_the_envelope_from_inside(spark):
+    # Crafted on purpose, to look like the end of the envelope.
+    crafted = table_of(spark, '{"a": 1},null]} junk', '{"a": 1},{"a": 1}]}', '{},null],"x":[1')
+    assert records.parse_records(crafted).where("record IS NOT NULL").isEmpty()
+    assert records.pick_keys(crafted, ["a"]).where("record IS NOT NULL").isEmpty()
+
+
+def test_extreme_but_valid_records_are_never_taken_for_damage(spark):
+    rows = table_of(spark, f'{{"a": {"[" * 1_100}{"]" * 1_100}}}', f'{{"a": {"7" * 1_200}}}')
+    assert records.parse_records(rows).where("record IS NOT NULL").count() == 2
+    assert records.pick_keys(rows, ["b"]).where("record IS NOT NULL").count() == 2
+    with pytest.raises(PySparkException, match="a JSON key has more than"):
+        records.parse_records(table_of(spark, {"k" * 60_000: 1})).select("record").collect()
+
+
 def test_damage_is_whatever_the_json_module_rejects(spark):
     def is_object(text):
         try:

@@ -76,10 +76,10 @@ def test_pivot_columns_are_plain_decimals_in_numeric_order(spark):
     assert wide.first() == (1,) * 7
 
 
-def test_a_pivot_that_is_too_wide_fails_rather_than_dropping_values(spark, configure):
+def test_a_pivot_has_a_column_for_every_value(spark, configure):
     configure({"spark.sql.pivotMaxValues": "3"})
-    with pytest.raises(ValueError, match="pivotMaxValues"):
-        pivot_counts(spark.range(4).selectExpr("id", "double(id) AS r"), "id", "r", "id")
+    wide = pivot_counts(spark.range(4).selectExpr("id", "double(id) AS r"), "id", "r", "id")
+    assert wide.columns == ["id", "r_0.0", "r_1.0", "r_2.0", "r_3.0"]
 
 
 def test_ridge_regressions(spark):
@@ -90,7 +90,7 @@ def test_ridge_regressions(spark):
         rows += [(key, *row) for row in np.column_stack([x, y]).tolist()]
         expected.append((key, *np.linalg.solve(x.T @ x + 0.5 * np.eye(4), x.T @ y).tolist()))
     table = small_table(spark, rows, "key int, a double, b double, c double, d double, y double")
-    fitted = ridge_per_key(table, "key", {name: F.col(name) for name in "abcd"}, F.col("y"), 0.5)
+    fitted = ridge_per_key(table, ["key"], {name: F.col(name) for name in "abcd"}, F.col("y"), 0.5)
     assert_same_rows(fitted.collect(), expected)
 
 

@@ -1,8 +1,9 @@
 """Looking at how Spark ran a query."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,3 +37,30 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of `rows` that the busiest task of their last stage produces."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(i) for i in range(sequence.size())]
+
+
+def _executions(spark: SparkSession) -> list:
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return _items(spark._jsparkSession.sharedState().statusStore().executionsList())
+
+
+@contextmanager
+def recorded_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, describes the operators of all queries that ran in it."""
+    last, steps = max((each.executionId() for each in _executions(spark)), default=-1), []
+    yield steps
+    store = spark._jsparkSession.sharedState().statusStore()
+    for number in (each.executionId() for each in _executions(spark)):
+        if number > last:
+            steps += [node.desc() for node in _items(store.planGraph(number).allNodes())]
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All bytes that the session's tasks have written to shuffles so far."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executors = _items(spark._jsc.sc().statusStore().executorList(True))
+    return sum(executor.totalShuffleWrite() for executor in executors)

@@ -4,10 +4,9 @@ import json
 
 import pytest
 
-from filmloom.operators.records import parse_records
-from filmloom.operators.widening import widen_records
 from filmloom.plans import catalog, films, scrape, scrape_drift, scrape_profile
 from filmloom.plans.ratings import pivot_rating_counts
+from filmloom.sinks import wide_tables
 from filmloom.sinks.tables import SnapshotTable
 from tests.builders import key, listing, page
 from tests.comparison import assert_same_rows
@@ -68,6 +67,8 @@ def test_repeated_catalog_keys_repeat_a_film_and_null_keys_match_nothing(spark,
     )
     merged = films.reconcile_films(spark, data_dir)
     assert [film.imdb_id for film in merged.collect()] == [key(1)] * 2
+    fused = films.reconcile_films(spark, data_dir, match_null_keys=True)
+    assert sorted(film.kaggle_id for film in fused.collect()) == [1, 1, 2]
 
 
 def test_invalid_catalog_rows_are_quarantined_or_fail_a_strict_load(spark, land, tmp_path):
@@ -94,22 +95,34 @@ def test_skipped_cleaning_steps_are_reported(spark, land, caplog):
     assert "skipping box_office" not in caplog.text
 
 
-def test_keys_beyond_the_column_limit_are_kept_in_a_map(spark, land, tmp_path):
-    data_dir = land(records=[{"a": "1", "A": ["2", "3"], "rare": 4}, {"a": None, "A": ""}, None])
-    records = parse_records(scrape.scraped_records(spark, data_dir))
-    table = SnapshotTable(spark, str(tmp_path))
-    scrape_profile.store_wide_table(table, *widen_records(records, "pos", max_columns=2))
-
-    assert (table.read().count(), len(table.read().columns)) == (3, 4)
-    assert_same_rows(
-        scrape_profile.read_wide_cells(table).collect(),
-        [(0, "a", "1"), (0, "A", "2 3"), (0, "rare", "4"), (1, "A", "")],
-    )
-
-
-def test_the_wide_rating_counts_are_stored(spark, land, tmp_path):
-    ratings = [(1, 5, 4.0, 0), (2, 5, 4.0, 0), (None, 6, 3.25, 0)]
-    pivot_rating_counts(spark, land(ratings=ratings), str(tmp_path))
-    wide = SnapshotTable(spark, f"{tmp_path}/wide_rating_counts").read()
+def test_every_key_gets_a_stored_column(spark, land, tmp_path):
+    many = {f"key {number}": str(number) for number in range(2_100)}
+    odd = {"a": "1", "A": "2", "_corrupt_record": "x", "pos": "y", "": "z"}
+    cells = scrape_profile.widen_film_records(spark, land(records=[many, odd, None]), str(tmp_path))
+    expected = [(pos, *cell) for pos, record in enumerate((many, odd)) for cell in record.items()]
+    assert_same_rows(cells.collect(), expected)
+
+    table = SnapshotTable(spark, f"{tmp_path}/wide_records")
+    columns = sorted(table.attached("columns").collect())
+    assert sorted(column.field for column in columns) == sorted(many | odd)
+    for group in range(3):
+        stored = wide_tables.read_column_group(table, group)
+        assert stored.columns[1:] == [c.column_name for c in columns if c.column_group == group]
+        assert stored.count() == 3
+
+
+def test_every_rating_value_gets_a_column_whatever_the_pivot_limit(
+    spark, land, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.pivotMaxValues": "1"})
+    monkeypatch.setattr(wide_tables, "GROUP_COLUMNS", 2)
+    ratings = [(1, 5, 4.0, 0), (2, 5, 4.0, 0), (None, 6, 3.25, 0), (1, 6, 10.0, 0)]
+    data_dir = land(ratings=ratings, records=[page(5)], catalog=[listing(5)])
+    cells = pivot_rating_counts(spark, data_dir, str(tmp_path)).where("movie_id = 6")
+    expected = [(6, "rating_3.25", 1, 0), (6, "rating_4.0", 2, 0), (6, "rating_10.0", 3, 1)]
+    assert_same_rows(cells.collect(), expected)
+
+    wide = wide_tables.read_column_group(SnapshotTable(spark, f"{tmp_path}/wide_rating_counts"), 0)
     assert wide.columns == ["movie_id", "rating_3.25", "rating_4.0"]
     assert_same_rows(wide.collect(), [(5, 0, 2), (6, 0, 0)])
+    assert films.films_with_ratings(spark, data_dir).first()[-3:] == (0, 2, 0)

@@ -2,12 +2,14 @@
 
 import pytest
 
-from filmloom.plans import catalog, rating_deliveries, scrape_drift
+from filmloom.plans import catalog, etl, loading, rating_deliveries, scrape_drift
 from filmloom.plans.ratings import ratings_table
-from filmloom.sinks.tables import SnapshotTable
+from filmloom.sinks.database import URL_SETTING, Database
+from filmloom.sinks.tables import InputChangedError, SnapshotTable
 from tests.builders import RATINGS_HEADER, listing
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_at_commit
+from tests.physical import count_steps, recorded_steps
 
 LOG = [(1, 5, 4.0, 0), (2, 5, 4.0, 0)]
 RATING_FILE = RATINGS_HEADER + "3,5,4.0,9\nbad,5,4.0,9\n4,6,1.0,9\n"
@@ -63,18 +65,58 @@ def test_counts_take_each_file_once_and_never_reread_the_log(spark, land, tmp_pa
 @pytest.mark.parametrize("after", [False, True])
 def test_a_resumed_or_repeated_catalog_merge_gives_the_same_table(spark, land, tmp_path, after):
     stored = [listing(1), listing(2, budget="5"), listing(2, budget="6")]
-    data_dir = land(catalog=stored, catalog_files=[CATALOG_FILE])
 
-    def merge(delivery_id):
-        merged = catalog.upsert_catalog_delivery(spark, data_dir, str(tmp_path), delivery_id)
+    def merge(*files):
+        data_dir = land(catalog=stored, catalog_files=files)
+        merged = catalog.upsert_catalog_delivery(spark, data_dir, str(tmp_path))
         return merged.select("id", "budget", "title", "origin").collect()
 
-    with crash_at_commit(2, after):
-        merge("monday")
+    with crash_at_commit(3, after):
+        merge(CATALOG_FILE)
     expected = [(1, 7, None, "updated"), (2, 6, "Film 2", "kept"), (3, 8, None, "inserted")]
-    assert_same_rows(merge("monday"), expected)
-    assert_same_rows((row[:3] for row in merge("tuesday")), (row[:3] for row in expected))
+    assert_same_rows(merge(CATALOG_FILE), expected)
+    assert_same_rows(merge(CATALOG_FILE), expected)
 
     table = SnapshotTable(spark, f"{tmp_path}/catalog")
     assert [row.bad_columns for row in table.attached("invalid_rows").collect()] == [["budget"]]
     assert [row.row_no for row in table.attached("overlong_rows").collect()] == [5]
+
+    assert_same_rows(
+        merge("adult,id,budget\nFalse,3,30\nFalse,4,40\n"),
+        [(1, 7, None, "kept"), expected[1], (3, 30, None, "updated"), (4, 40, None, "inserted")],
+    )
+
+
+def test_a_whole_load_repeats_nothing_and_refuses_new_files_under_its_old_id(spark, land, tmp_path):
+    def ratings_after(n_files, **options):
+        etl.run_etl(spark, land(rating_files=[RATING_FILE] * n_files), str(tmp_path), **options)
+        return ratings_table(spark, str(tmp_path)).read().count()
+
+    assert [ratings_after(1), ratings_after(1)] == [2, 2]
+    with pytest.raises(InputChangedError):
+        ratings_after(2)
+    assert ratings_after(2, run_id="next") == 6
+
+
+def test_a_sql_load_repeats_nothing_and_refuses_new_files_under_its_old_id(spark, land, configure):
+    configure({URL_SETTING: Database.embedded(spark).url})
+    one_file = land(rating_files=[RATING_FILE])
+    for _ in range(2):
+        assert loading.append_ratings_sql_table(spark, one_file).count() == 2
+    with pytest.raises(InputChangedError):
+        loading.append_ratings_sql_table(spark, land(rating_files=[RATING_FILE] * 2))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scrape_drift.read_record_files,
+        catalog.read_catalog_files,
+        rating_deliveries.read_rating_files,
+        rating_deliveries.index_rating_rows,
+    ],
+)
+def test_uploads_are_read_once_quarantine_included(spark, data_dir, job):
+    with recorded_steps(spark) as steps:
+        job(spark, data_dir).write.format("noop").save(mode="append")
+    assert count_steps(steps, "FileScan", "file_text") == 1

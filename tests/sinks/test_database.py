@@ -6,8 +6,9 @@ from pyspark.sql import DataFrameWriter
 from filmloom.operators.shaping import small_table
 from filmloom.sinks import database as settings
 from filmloom.sinks.database import Database
-from filmloom.sinks.tables import TableExistsError
+from filmloom.sinks.tables import InputChangedError, TableExistsError
 from tests.comparison import assert_same_rows
+from tests.crashes import Crash
 
 
 @pytest.fixture(scope="module")
@@ -39,11 +40,32 @@ def test_create_refuses_and_replace_replaces(spark, database):
 
 
 def test_each_load_is_appended_once(spark, database):
-    added = [database.append("log", spark.range(2), load_id) for load_id in ("a", "it's b", "a")]
+    added = [database.append("log", spark.range(2), name, "id") for name in ("a", "it's b", "a")]
     assert added == [2, 2, 0]
+    with pytest.raises(InputChangedError):
+        database.append("log", spark.range(3), "a", "id")
     assert ids(database, "log") == [0, 0, 1, 1]
 
 
+def test_an_append_goes_range_by_range_and_resumes(spark, database, monkeypatch):
+    replace, staged = Database.replace, []
+
+    def crash_at_third_range(self, table, rows):
+        if table != "ranged":
+            staged.append(rows.count())
+            if len(staged) == 3:
+                raise Crash
+        return replace(self, table, rows)
+
+    monkeypatch.setattr(Database, "replace", crash_at_third_range)
+    with pytest.raises(Crash):
+        database.append("ranged", spark.range(14), "load", "id", range_rows=4)
+    assert ids(database, "ranged") == list(range(8))
+    assert database.append("ranged", spark.range(14), "load", "id", range_rows=5) == 6
+    assert ids(database, "ranged") == list(range(14))
+    assert staged == [4, 4, 4, 2, 4]
+
+
 def test_rows_doubled_by_a_retried_task_are_written_again(spark, database, monkeypatch):
     save = DataFrameWriter.save
 
@@ -60,9 +82,10 @@ def test_rows_doubled_by_a_retried_task_are_written_again(spark, database, monke
 def test_address_and_credentials_come_from_settings(spark, configure, monkeypatch):
     # The address and the credentials are made up for this test.
     configure({settings.URL_SETTING: "jdbc:example://host/films", settings.USER_SETTING: "loader"})
+    configure({settings.CONNECTIONS_SETTING: "3"})
     monkeypatch.setenv(settings.PASSWORD_VARIABLE, "made-up")
     found = Database.from_settings(spark)
-    assert found == Database(spark, "jdbc:example://host/films", "loader", "made-up")
+    assert found == Database(spark, "jdbc:example://host/films", "loader", "made-up", 3)
     assert "made-up" not in repr(found)
 
 

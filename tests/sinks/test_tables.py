@@ -8,7 +8,13 @@ import pytest
 
 from filmloom.operators.shaping import small_table
 from filmloom.sinks.batches import load_in_batches
-from filmloom.sinks.tables import AppendTable, KeyedTable, SnapshotTable, TableExistsError
+from filmloom.sinks.tables import (
+    AppendTable,
+    InputChangedError,
+    KeyedTable,
+    SnapshotTable,
+    TableExistsError,
+)
 from filmloom.sources.tables import RATINGS_SCHEMA
 from tests.builders import write_rows
 from tests.comparison import assert_same_rows
@@ -57,6 +63,11 @@ def test_replacing_keeps_history_and_creating_twice_is_refused(spark, tmp_path):
         table.create()
     assert table.labels() == ["created", "next-day"]
     assert (ids(table.read()), ids(table.read("created"))) == ([10, 11], [0, 1])
+    assert ids(spark.read.parquet(table.path)) == [10, 11]
+
+    with crash_at_commit(1, after=True), table.replace("half-done") as commit:
+        commit.write(spark.range(5))
+    assert ids(table.read()) == [10, 11]
 
 
 def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
@@ -107,6 +118,32 @@ def test_a_crashed_load_resumes(source, ratings):
     assert_same_rows(ratings.read().collect(), RATINGS)
 
 
+def test_batches_written_side_by_side_are_committed_and_timed_singly(source, ratings):
+    with crash_at_commit(6):
+        load_in_batches(source, ratings, "load", 2)
+    finished = set(ratings.read().inputFiles())
+    assert len(ratings.commits()) == 5
+
+    load_in_batches(source, ratings, "load", 2)
+    assert_same_rows(ratings.read().collect(), RATINGS)
+    assert finished < set(ratings.read().inputFiles())
+    for commit in Path(ratings.path).glob("commit=*"):
+        assert sum(pq.read_metadata(file).num_rows for file in commit.glob("*.parquet")) <= 2
+    times = [row.elapsed_seconds for row in ratings.attached("progress").collect()]
+    assert len(set(times)) == len(ratings.commits()) == 13
+    # Each of the two calls has written all its batches in one go.
+    assert len(list(Path(ratings.path).glob("_pending/*/_SUCCESS"))) == 2
+
+
+def test_a_finished_load_refuses_a_changed_source(spark, tmp_path, ratings):
+    path = tmp_path / "log.parquet"
+    write_rows(path, "film_ratings", [(1, 1, 4.0, 0)])
+    load_in_batches(spark.read.parquet(str(path)), ratings, "load")
+    write_rows(path, "film_ratings", [(1, 1, 2.0, 0)])
+    with pytest.raises(InputChangedError):
+        load_in_batches(spark.read.parquet(str(path)), ratings, "load")
+
+
 def test_a_load_does_not_resume_with_other_batches(source, ratings):
     load_in_batches(source, ratings, "load", 5, stop_after=1)
     with pytest.raises(ValueError, match="cannot resume"):

@@ -8,12 +8,15 @@ import pytest
 
 from filmloom.cli import main
 from filmloom.plans.ratings import ratings_table
-from filmloom.sources.tables import stream_table, table_path
+from filmloom.sources.tables import table_path
+from filmloom.sources.uploads import stream_stored_uploads
+from filmloom.streaming import ratings as rating_streams
 from filmloom.streaming.ratings import batch_report, load_rating_stream, stream_daily_ratings
 from filmloom.streaming.records import stream_first_film_records
 from tests.builders import RATINGS_HEADER, key, page, write_rows
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_at_commit
+from tests.physical import count_steps, recorded_steps, shuffled_bytes
 
 DAY = 86_400
 either_side_of_a_commit = pytest.mark.parametrize("after", [False, True], ids=["before", "after"])
@@ -79,7 +82,7 @@ def test_no_file_id_is_loaded_twice(spark, inbox, target, after):
         return file_id, "same name", f"{RATINGS_HEADER}{file_id},1,4.0,0\nbad\n"
 
     def catch_up():
-        load_rating_stream(table, stream_table(spark, inbox, "rating_files", files_per_batch=1))
+        load_rating_stream(table, stream_stored_uploads(spark, inbox, "rating_files", 1))
 
     table = ratings_table(spark, target)
     arrive(inbox, "rating_files", "a", [upload(1), upload(1), upload(2)])
@@ -93,10 +96,30 @@ def test_no_file_id_is_loaded_twice(spark, inbox, target, after):
     assert table.attached("quarantine").count() == 3
     assert_same_rows(
         batch_report(table).drop("elapsed_seconds").collect(),
-        [("batch-0", 2, 2, 2), ("batch-1", 2, 1, 1)],
+        [*((f"batch-{name}", 1, 1, 1) for name in ("0.0", "0.1", "1.0")), ("batch-1.1", 1, 0, 0)],
     )
 
 
+def test_stored_files_are_streamed_in_place_with_a_restart(spark, land, target, monkeypatch):
+    lines = [f"{user},{user**3},4.0,{user**4}\n" for user in range(18_000)]
+    data_dir = land(rating_files=[RATINGS_HEADER + "".join(lines[n::6]) for n in range(6)])
+    table, batches_after_start = ratings_table(spark, target), []
+
+    def counted(*arguments):
+        load_rating_stream(*arguments)
+        batches_after_start.append(len(table.commits()))
+
+    monkeypatch.setattr(rating_streams, "load_rating_stream", counted)
+    before = shuffled_bytes(spark)
+    with recorded_steps(spark) as steps:
+        assert rating_streams.stream_rating_files(spark, data_dir, target).count() == len(lines)
+    assert shuffled_bytes(spark) - before < sum(map(len, lines)) / 50
+    assert count_steps(steps, "FileScan", "rows_loaded") == 0
+
+    assert rating_streams.stream_rating_files(spark, data_dir, target).count() == len(lines)
+    assert batches_after_start == [1, 3, 3, 3]
+
+
 def test_the_command_line_catches_up_with_csv_files(spark, tmp_path, target):
     folder = tmp_path / "arrivals"
     folder.mkdir()

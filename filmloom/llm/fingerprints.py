@@ -9,10 +9,10 @@ Everything here is a built-in Spark expression.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.llm.tables import document_key
+from filmloom.llm.tables import document_key, read_documents
 from filmloom.operators.joins import find_hot_keys, lookup
 from filmloom.workspace import stage
 
@@ -124,3 +124,9 @@ def containment_in_corpus(
         .agg(n_sampled.alias("n_sampled"), F.try_divide(n_found, n_sampled).alias("containment"))
         .select("doc.doc_id", "n_sampled", "containment")
     )
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row of the documents its fingerprint, which is empty for a text without words."""
+    fingerprint = to_fingerprint(Sketcher().sketch(F.col("text")))
+    return read_documents(spark, data_dir).select("doc_id", fingerprint.alias("fingerprint"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from filmloom import filesystem
 from filmloom.session import left_unset, temporary_settings
-from filmloom.sinks.tables import AppendTable, InputChangedError
+from filmloom.sinks.ledger import InputChangedError, fingerprint
+from filmloom.sinks.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +33,13 @@ _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class SourceFile(NamedTuple):
-    """A file of the source, a hash of its `path`, and what it holds."""
+    """A file of the source, as its listing and its footer describe it."""
 
     path: str
     path_hash: int
+    size: int
+    modified: int
     n_rows: int
-    checksum: int
 
 
 class Batch(NamedTuple):
@@ -71,11 +73,14 @@ def load_in_batches(
     longer has the same rows. `stop_after` limits the batches of this call.
     """
     started, files = time.monotonic(), _source_files(source)
-    contents = [(file.n_rows, file.checksum) for file in files]
-    layout = hashlib.blake2b(repr((batch_rows, contents)).encode(), digest_size=8).hexdigest()
-    imported, earlier_layout = _state_of(table, load_id)
-    if earlier_layout not in (None, layout):
-        raise InputChangedError(load_id, "source or batch size")
+    listing = hashlib.blake2b(repr((batch_rows, files)).encode(), digest_size=8).hexdigest()
+    imported, earlier_listing, contents = _state_of(table, load_id)
+    # Rows are read for their checksum only the first time, or if their files look different.
+    if listing != earlier_listing:
+        placed = source.select("*", "_metadata.file_name", "_metadata.row_index", F.lit(batch_rows))
+        earlier_contents, contents = contents, f"{fingerprint(placed):x}"
+        if earlier_contents not in (None, contents):
+            raise InputChangedError(load_id, "source or batch size")
 
     # A write scans the whole of every file that it touches, so it is not smaller than a file.
     largest_file = math.ceil(max((file.n_rows for file in files), default=0) / batch_rows)
@@ -86,7 +91,7 @@ def load_in_batches(
         _write_side_by_side(source, wave, batch_rows, folder)
         for batch in wave:
             written, imported = f"{folder}/_file={batch.file.path_hash}", batch.rows_imported
-            name = f"{load_id}.{layout}.{imported}"
+            name = f"{load_id}.{listing}.{contents}.{imported}"
             with table.append(name, f"{written}/_start={batch.start}") as commit:
                 elapsed = time.monotonic() - started
                 progress = (batch.number, batch.first_row, batch.stop - batch.start, imported)
@@ -97,10 +102,11 @@ def load_in_batches(
 
 def _source_files(source: DataFrame) -> list[SourceFile]:
     """One row per source file, which is no more than Spark's own listing of the scan holds."""
-    checksum = F.sum(F.hash("_metadata.row_index", *source.columns))
-    files = source.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count("*"), checksum)
-    listed = files.withColumn("path_hash", F.xxhash64("path")).collect()
-    return sorted(SourceFile(path, path_hash, *content) for path, *content, path_hash in listed)
+    facts = ("file_path", "file_size", "file_modification_time")
+    files = source.groupBy(*(f"_metadata.{fact}" for fact in facts)).count()
+    modified = F.unix_micros("file_modification_time")
+    listed = files.select("file_path", F.xxhash64("file_path"), "file_size", modified, "count")
+    return sorted(map(SourceFile._make, listed.collect()))
 
 
 def _cut_into_batches(
@@ -115,11 +121,11 @@ def _cut_into_batches(
             number, first_row = batch.number, batch.rows_imported
 
 
-def _state_of(table: AppendTable, load_id: str) -> tuple[int, str | None]:
-    """A load's rows so far and its layout, as its commits' names tell them."""
-    pattern = re.compile(rf"{re.escape(load_id)}\.(\w+)\.(\d+)")
+def _state_of(table: AppendTable, load_id: str) -> tuple[int, str | None, str | None]:
+    """A load's rows so far and the checksums of its listing and contents, from its commit names."""
+    pattern = re.compile(rf"{re.escape(load_id)}\.(\w+)\.(\w+)\.(\d+)")
     own = filter(None, map(pattern.fullmatch, table.commits()))
-    return max(((int(name[2]), name[1]) for name in own), default=(0, None))
+    return max(((int(name[3]), name[1], name[2]) for name in own), default=(0, None, None))
 
 
 def _write_side_by_side(

@@ -19,8 +19,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from filmloom.session import is_local
 from filmloom.sinks.batches import BATCH_ROWS
-from filmloom.sinks.ledger import fingerprint
-from filmloom.sinks.tables import InputChangedError, TableExistsError
+from filmloom.sinks.ledger import InputChangedError, fingerprint
+from filmloom.sinks.tables import TableExistsError
 from filmloom.workspace import new_folder, shared_folder, stage
 
 log = logging.getLogger(__name__)

@@ -29,13 +29,6 @@ class TableExistsError(FileExistsError):
     """A table that was to be created exists already."""
 
 
-class InputChangedError(ValueError):
-    """A load was started again under its old name, but with other input."""
-
-    def __init__(self, load_id: str, what: str = "input") -> None:
-        super().__init__(f"cannot resume {load_id!r}: its {what} has changed; give it a new id")
-
-
 def write_once(rows: DataFrame, path: str) -> None:
     """Write a plain Parquet folder that appears at `path` whole or not at all."""
     pending = filesystem.pending_beside(path)

@@ -5,7 +5,8 @@ import pytest
 from filmloom.plans import catalog, etl, loading, rating_deliveries, scrape_drift
 from filmloom.plans.ratings import ratings_table
 from filmloom.sinks.database import URL_SETTING, Database
-from filmloom.sinks.tables import InputChangedError, SnapshotTable
+from filmloom.sinks.ledger import InputChangedError
+from filmloom.sinks.tables import SnapshotTable
 from tests.builders import RATINGS_HEADER, listing
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_at_commit

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrameWriter
 from filmloom.operators.shaping import small_table
 from filmloom.sinks import database as settings
 from filmloom.sinks.database import Database
-from filmloom.sinks.tables import InputChangedError, TableExistsError
+from filmloom.sinks.ledger import InputChangedError
+from filmloom.sinks.tables import TableExistsError
 from tests.comparison import assert_same_rows
 from tests.crashes import Crash
 

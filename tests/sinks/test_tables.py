@@ -8,13 +8,8 @@ import pytest
 
 from filmloom.operators.shaping import small_table
 from filmloom.sinks.batches import load_in_batches
-from filmloom.sinks.tables import (
-    AppendTable,
-    InputChangedError,
-    KeyedTable,
-    SnapshotTable,
-    TableExistsError,
-)
+from filmloom.sinks.ledger import InputChangedError
+from filmloom.sinks.tables import AppendTable, KeyedTable, SnapshotTable, TableExistsError
 from filmloom.sources.tables import RATINGS_SCHEMA
 from tests.builders import write_rows
 from tests.comparison import assert_same_rows

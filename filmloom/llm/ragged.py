@@ -48,6 +48,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def stack(cls, parts: list[Self]) -> Self:
+        """The rows of all `parts`, of which there is at least one."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -20,12 +20,14 @@ SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT = 1
 DEFAULT_TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN = np.dtype("<u4")
-# A distinct word is encoded once per chunk, so larger chunks are cheaper.
-CHUNK_BYTES = 24 << 20
+# A distinct word is encoded once per chunk, so larger chunks take less time but more memory.
+CHUNK_BYTES = 12 << 20
 _TEXTS_AT_ONCE = 256
+_WORDS_PER_CALL = 32
 
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # Latin letters, then punctuation that starts neither a contraction nor a special token.
-_SIMPLE_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:;?]*$"
+_SIMPLE_WORD = f"^{_LETTERS}[!-&(-/:;?]*$"
 _PUNCTUATION = '!"#$%&()*+,-./:;?'
 # Tells whether a tokenizer sees spacing and case, and whether it joins words with punctuation.
 _PROBE = " The  Quick,\tbrown\nFOX!! (It's 42nd) naïve Éclair... 東京 é, x.y? ok; a-b $$$ \r\n"
@@ -53,28 +55,43 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     return Ragged.of_lengths(np.concatenate(ids), np.array(lengths, np.int64))
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token is marked as the end of a word."""
+    mark, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+    is_end[[id_ for token, id_ in vocabulary.items() if mark and token.endswith(mark)]] = True
+    return is_end
+
+
+def _encode_vocabulary(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> Ragged:
+    """Words of letters alone share a call, which halves their cost, and part at their end marks."""
+    is_plain = pc.match_substring_regex(words, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+    plain = words.filter(is_plain).cast(pa.string())
+    lines = Ragged(plain, np.append(np.arange(0, len(plain), _WORDS_PER_CALL), len(plain)))
+    ids = _encode_whole(tokenizer, pc.binary_join(lines.to_lists(), " ")).values
+    shared = Ragged(ids, np.append(0, np.flatnonzero(word_ends[ids]) + 1))
+    if len(shared) != len(plain):
+        return _encode_whole(tokenizer, words)
+    both = Ragged.stack([_encode_whole(tokenizer, words.filter(~is_plain)), shared])
+    return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _encode_by_words(tokenizer: Tokenizer, word_ends: np.ndarray, texts: pa.Array) -> Ragged:
     """Several times faster, and the same for a tokenizer that ignores spacing and case."""
     words = split_words(texts)
     lower = pc.ascii_lower(words.vocabulary)
     apart = pc.replace_substring_regex(lower, f"[{_PUNCTUATION}]+$", r" \0")
     is_simple = pc.match_substring_regex(words.vocabulary, _SIMPLE_WORD)
     parts = split_words(pc.if_else(is_simple, apart, words.vocabulary))
-    ids_of_word = parts.codes.expand(_encode_whole(tokenizer, parts.vocabulary))
+    ids_of_word = parts.codes.expand(_encode_vocabulary(tokenizer, word_ends, parts.vocabulary))
     some_rows = np.array_split(np.arange(len(texts)), len(texts) // _TEXTS_AT_ONCE + 1)
-    encoded = [words.codes.take(rows).expand(ids_of_word) for rows in some_rows]
-    return Ragged.of_lengths(
-        np.concatenate([some.values for some in encoded]),
-        np.concatenate([some.lengths for some in encoded]),
-    )
+    return Ragged.stack([words.codes.take(rows).expand(ids_of_word) for rows in some_rows])
 
 
 def _fastest_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
-    probe = pa.array([_PROBE])
-    same = np.array_equal(
-        _encode_by_words(tokenizer, probe).values, _encode_whole(tokenizer, probe).values
-    )
-    return partial(_encode_by_words if same else _encode_whole, tokenizer)
+    whole, probe = partial(_encode_whole, tokenizer), pa.array([_PROBE])
+    by_words = partial(_encode_by_words, tokenizer, _word_ends(tokenizer))
+    return by_words if np.array_equal(by_words(probe).values, whole(probe).values) else whole
 
 
 def _pieces(

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 The method is from Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Each pass removes a constant share of the nodes in expectation, whatever the graph's shape, so even
-a long chain takes a logarithmic number of passes over ever fewer edges.
+Each new random order removes a constant share of the nodes in expectation, whatever the graph's
+shape, so even a long chain takes a logarithmic number of passes over ever fewer edges.
 """
 
 from pyspark.sql import DataFrame
@@ -11,25 +11,36 @@ from pyspark.sql import functions as F
 from filmloom.operators.joins import HOT_KEY_ROWS, find_hot_keys, lookup
 from filmloom.workspace import stage
 
+# Under one order a star of any size collapses in two passes. New orders would only halve it.
+PASSES_PER_ORDER = 3
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Label every `node` that the edges (`a`, `b`) tie to another with its `component`.
 
-    A component is named after one of its own nodes.
+    A component is named after one of its own nodes. Joins on hubs and large components are salted.
     """
-    contractions = []
+
+    def renamed(rows: DataFrame, column: str, names: DataFrame, n_edges: int) -> DataFrame:
+        may_be_hot = n_edges > hot_key_rows
+        hubs = find_hot_keys(rows, column, rows.columns, hot_key_rows) if may_be_hot else None
+        joined = lookup(rows, names.toDF(column, "new_name"), [column], salting=hubs)
+        return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
+
+    passes = []
     remaining = _staged_without_loops(edges)
     while n_edges := remaining.count():
-        contraction = _choose_representatives(remaining, seed=len(contractions))
-        contractions.append(contraction)
-        remaining = _staged_without_loops(_contract(remaining, n_edges, contraction))
+        contraction = _choose_representatives(remaining, seed=len(passes) // PASSES_PER_ORDER)
+        passes.append((contraction, n_edges))
+        for end in "ab":
+            remaining = renamed(remaining, end, contraction, n_edges)
+        remaining = _staged_without_loops(remaining)
 
-    if not contractions:
+    if not passes:
         return remaining.toDF("node", "component")
-    labels = contractions.pop()
-    for contraction in reversed(contractions):
-        labels = lookup(contraction, labels.toDF("component", "merged_into"), ["component"])
-        labels = labels.select("node", F.coalesce("merged_into", "component").alias("component"))
+    labels, _ = passes.pop()
+    for contraction, n_edges in reversed(passes):
+        labels = renamed(contraction, "component", labels, n_edges)
     return labels
 
 
@@ -43,11 +54,3 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
-def _contract(edges: DataFrame, n_edges: int, contraction: DataFrame) -> DataFrame:
-    relabelled = edges
-    for end in "ab":
-        hubs = find_hot_keys(edges, end, ["a", "b"]) if n_edges > HOT_KEY_ROWS else None
-        relabelled = lookup(relabelled, contraction.toDF(end, f"new_{end}"), [end], salting=hubs)
-    return relabelled.selectExpr("new_a AS a", "new_b AS b")

@@ -7,6 +7,7 @@ import pytest
 
 from filmloom.operators.components import connected_components
 from filmloom.operators.shaping import small_table
+from tests.physical import largest_task_share
 
 _CHANCE = random.Random(8)
 GRAPHS = {
@@ -34,3 +35,11 @@ def test_components(spark, shape):
 
     assert set(map(frozenset, members.values())) == components_by_merging(GRAPHS[shape])
     assert all(name in nodes and len(set(nodes)) == len(nodes) for name, nodes in members.items())
+
+
+def test_the_nodes_of_a_large_component_are_labelled_by_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    hubs_and_leaves = spark.range(30_000).selectExpr("id % 10 AS a", "10 + id DIV 10 AS b")
+    labels = connected_components(hubs_and_leaves, hot_key_rows=100).where("component >= 0")
+    assert labels.groupBy("component").count().drop("component").collect() == [(3_010,)]
+    assert largest_task_share(labels) < 0.35

@@ -42,9 +42,9 @@ def join_split_rows(raw: DataFrame) -> DataFrame:
     order = with_previous(raw.select("pos"), "previous", "pos", ["pos"])
 
     firsts = halves.where(is_first).select(F.struct("*").alias("first"))
-    seconds = halves.where(is_second).join(order, "pos").select(F.struct("*").alias("second"))
+    seconds = halves.where(is_second).select("pos", F.struct("*").alias("second"))
     first, second = F.col("first"), F.col("second")
-    paired = firsts.join(seconds, first["pos"] == second["previous"]["pos"], "full")
+    paired = firsts.join(seconds.join(order, "pos"), first["pos"] == F.col("previous.pos"), "full")
 
     is_pair = first.isNotNull() & second.isNotNull()
     overview = F.concat(F.coalesce(first["overview"], F.lit("")), F.lit("\n"), second["adult"])

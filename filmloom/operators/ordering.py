@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.functions.arrays import count_below
 from filmloom.operators.shaping import small_table
 from filmloom.session import shuffle_partitions
 from filmloom.workspace import checkpoint
@@ -88,17 +89,11 @@ def with_previous(
 
     # One text literal takes one call into the JVM, where a list takes one per element.
     end_of = F.split(F.lit(",".join(map(str, ends))), ",").cast("array<bigint>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(ends).bit_length()))])
-    own_slice = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda low, step: F.when(F.get(end_of, low + step - 1) < place, low + step).otherwise(low),
-    )
     own = F.col("_own")
     following = (own + 1) % len(ends) if wrap else own + 1
     lent = F.when(F.get(end_of, own) == place, F.lit([False, True])).otherwise(F.lit([False]))
     sliced = (
-        rows.withColumn("_own", own_slice)
+        rows.withColumn("_own", count_below(end_of, place))
         .withColumn("_lent", F.explode(lent))
         .withColumn("_slice", F.when(F.col("_lent"), following).otherwise(own))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm.kernels import apply_kernel, columns, map_groups, text_bytes
-from filmloom.llm.ragged import Ragged, ranges
+from filmloom.llm.ragged import Ragged
 from filmloom.llm.suffix_index import SuffixIndex
 from filmloom.llm.suffixes import Anchoring
 from filmloom.llm.tables import document_key, read_documents
@@ -92,15 +92,14 @@ def cut_repeats(
 
 def _contexts(texts: pa.Array, places: pa.Array) -> pa.Array:
     """The bytes from each place to the end of its windows, and backwards to their start."""
-    data, counts = Ragged.of_bytes(texts), places.value_lengths().to_numpy()
+    counts, data = places.value_lengths().to_numpy(), texts.to_numpy(zero_copy_only=False)
     seed, position, start, end = (field.to_numpy() for field in places.flatten().flatten())
-    anchor = data.offsets[:-1].repeat(counts) + position
-    before, after = position - start, end - position
+    cuts = list(zip(data.repeat(counts), start.tolist(), position.tolist(), end.tolist()))
     fields = columns(
         group=seed,
         position=position,
-        left=Ragged.of_lengths(data.values[-ranges(1 - anchor, before)], before).to_bytes(),
-        right=Ragged.of_lengths(data.values[ranges(anchor, after)], after).to_bytes(),
+        left=[text[low:at][::-1] for text, low, at, _ in cuts],
+        right=[text[at:high] for text, _, at, high in cuts],
     )
     return Ragged.of_lengths(fields, counts).to_lists()
 
@@ -174,7 +173,6 @@ def _shared_with_pivot(compared: DataFrame, min_length: int) -> DataFrame:
         compared.where(f"row != pivot.row AND left_reach + right_reach >= {min_length}")
         .select(F.inline(both), "left_reach", "right_reach")
         .selectExpr("doc", "position - left_reach AS start", "position + right_reach AS end")
-        .distinct()
     )
 
 

@@ -7,6 +7,7 @@ pages of many sites quote is not. Everything here is a built-in Spark expression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.functions.arrays import sorted_contains
 from filmloom.llm.tables import read_documents
 from filmloom.operators.joins import HOT_KEY_ROWS, Salting, lookup, plan_salting
 from filmloom.workspace import stage
@@ -33,7 +34,7 @@ def _line_hash(line: Column) -> Column:
 def _boilerplate_of_hosts(
     pages: DataFrame, totals: DataFrame, salting: Salting, max_ratio: float, min_pages: int
 ) -> DataFrame:
-    """For each `host` that has any, the hashes of its `boilerplate` lines.
+    """For each `host` that has any, the sorted hashes of its `boilerplate` lines.
 
     However large a host is, it has fewer of them than its mean page has lines over `max_ratio`.
     """
@@ -49,7 +50,7 @@ def _boilerplate_of_hosts(
         lookup(repeated, totals, ["host"], "inner", salting._replace(spread_by=["line"]))
         .where(F.col("n_pages") / F.col("host_pages") > max_ratio)
         .groupBy("host")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )
 
 
@@ -81,7 +82,7 @@ def strip_boilerplate(
     by_host = _boilerplate_of_hosts(pages, totals, salting, max_ratio, min_pages)
 
     def is_content(line: Column) -> Column:
-        return ~F.array_contains("boilerplate", _line_hash(line)).eqNullSafe(True)
+        return ~sorted_contains(F.col("boilerplate"), _line_hash(line))
 
     cut = (
         lookup(pages, stage(by_host, "boilerplate"), ["host"], salting=salting)

@@ -6,22 +6,18 @@ subset of the sketch of its book, and the union of two sketches is the sketch of
 Everything here is a built-in Spark expression.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.functions.arrays import let
 from filmloom.llm.tables import document_key, read_documents
 from filmloom.operators.joins import find_hot_keys, lookup
 from filmloom.workspace import stage
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often a lambda in `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 class Sketcher(NamedTuple):
     """Keeps one in `scale` of all shingles of `shingle_words` lower-case words.
 
@@ -45,11 +41,11 @@ class Sketcher(NamedTuple):
 
         lower = F.lower(F.coalesce(text.cast("string"), F.lit("")))
         words = F.transform(F.array_remove(F.split(lower, r"\s"), ""), lambda w: F.xxhash64(w))
-        return _let(_let(words, hash_shingles), self._thin)
+        return let(let(words, hash_shingles), self._thin)
 
     def merge(self, *sketches: Column) -> Column:
         """The sketch of all the shingles behind `sketches`."""
-        return _let(F.concat(*sketches), self._thin)
+        return let(F.concat(*sketches), self._thin)
 
     def containment(self, part: Column, whole: Column) -> Column:
         """The estimated share of the shingles of `part` that `whole` has, whatever their sizes.

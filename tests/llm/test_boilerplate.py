@@ -47,6 +47,12 @@ def test_odd_rows_and_other_columns_pass_unchanged(spark):
         assert Counter(result.collect()) == Counter(docs.collect())
 
 
+def test_pages_with_very_many_boilerplate_lines(spark):
+    shared = "\n".join(map(str, range(150_000)))
+    result = strip_boilerplate(documents(spark, [(i, f"{shared}\nown {i}") for i in range(3)]))
+    assert sorted(row.text for row in result.collect()) == ["own 0", "own 1", "own 2"]
+
+
 def test_a_hot_host_is_spread_over_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     # The address is made up.

@@ -156,8 +156,6 @@ def _search(
     windows = (
         lookup(seeds, items, ["seed"], "inner", salting)
         .withColumns({"differing": differing, "size": F.least("item_words", F.lit(rule.window))})
-        .drop("around", "item_around", "seed")
-        .distinct()
         .withColumn("start", F.explode(_verified_starts(rule)))
     )
     start = F.col("position") + F.col("start")

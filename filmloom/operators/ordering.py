@@ -12,7 +12,8 @@ from filmloom.workspace import checkpoint
 
 BLOCK_BITS = 16
 # Slices between random rows differ in size, so every task gets many of them.
-SLICES_PER_TASK = 16
+SLICES_PER_TASK = 64
+MIN_SLICE_ROWS = 16
 
 
 def with_running_total(
@@ -83,7 +84,7 @@ def with_previous(
     """
     place = F.col(position)
     n_rows, last = rows.agg(F.count("*"), F.max(place)).first()
-    stride = n_rows // (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + SLICES_PER_TASK
+    stride = n_rows // (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + MIN_SLICE_ROWS
     sampled = rows.select(place).dropna().where(F.xxhash64(place) % stride == 0).distinct()
     ends = sorted({row[0] for row in sampled.collect()} | {last or 0})
 

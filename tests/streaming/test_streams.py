@@ -105,8 +105,8 @@ def test_stored_files_are_streamed_in_place_with_a_restart(spark, land, target,
     data_dir = land(rating_files=[RATINGS_HEADER + "".join(lines[n::6]) for n in range(6)])
     table, batches_after_start = ratings_table(spark, target), []
 
-    def counted(*arguments):
-        load_rating_stream(*arguments)
+    def counted(*arguments, **options):
+        load_rating_stream(*arguments, **options)
         batches_after_start.append(len(table.commits()))
 
     monkeypatch.setattr(rating_streams, "load_rating_stream", counted)

@@ -45,12 +45,11 @@ def apply_kernel(
     def in_chunks(*arrays: pa.Array) -> pa.Array:
         sizes = pc.binary_length(arrays[0]).to_numpy().astype(np.int64) + ROW_BYTES
         starts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)
-        return pa.concat_arrays(
-            [
-                kernel(*(array[start:stop] for array in arrays))
-                for start, stop in pairwise([*starts, len(sizes)])
-            ]
-        )
+        chunks = (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+        result = pa.concat_arrays([kernel(*(array[rows] for array in arrays)) for rows in chunks])
+        # Workers outlive their tasks, and would otherwise hold on to their peak memory.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(in_chunks, returns)(*inputs)
 

@@ -28,6 +28,8 @@ WINDOW_WORDS = 8
 # Windows are counted by whether the toxic dictionary saves at least this many bytes on them.
 SAVING_THRESHOLDS = (1, 2, 3, 4, 5, 6)
 MIN_MATCH_BYTES = 6
+# Both dictionaries get every segment without this much of its start, so a mere rhyme saves nothing.
+STEM_BYTES = 4
 # Each example is scored for calibration by dictionaries trained without its fold.
 FOLDS = 4
 
@@ -58,12 +60,13 @@ def _windows(texts: pa.Array) -> Ragged:
 
 def _compressed_lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
+        strategy=zstandard.STRATEGY_BTLAZY2,
         min_match=MIN_MATCH_BYTES,
         window_log=20,
         hash_log=17,
-        chain_log=17,
+        chain_log=18,
         search_log=6,
+        target_length=64,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
@@ -198,15 +201,20 @@ def _grams(segment: bytes) -> list[bytes]:
 
 
 def _lay_out(ordinary: list[bytes], toxic: list[bytes], everyday: np.ndarray) -> Dictionaries:
-    """Equally long contents, so that a match with their common part costs the same in both."""
+    """Each kind's own segments, and then a common part.
+
+    Matches near the end are the cheapest. So the own segments are used only for a longer match,
+    and everything else compresses to the very same length with both dictionaries.
+    """
     typical = (*ordinary, *toxic)
     grams = {gram for segment in typical for gram in _grams(segment)}
     similar = (word for word in everyday if not grams.isdisjoint(_grams(word)))
-    common = b"\n".join(word for word in similar if not word.startswith(typical))
-    own = [b"\n" + b"\n".join(segments) for segments in (ordinary, toxic)]
+    words = b"\n".join(word for word in similar if not word.startswith(typical))
+    common = b"\n".join([words[:MAX_EVERYDAY_BYTES], *(each[STEM_BYTES:] for each in typical)])
+    own = [b"\n".join(segments) for segments in (ordinary, toxic)]
+    width = max(map(len, own)) + 1
     # Zstandard finds no match in the last eight bytes of a dictionary.
-    width = max(map(len, own)) + 8
-    return Dictionaries(*(common[:MAX_EVERYDAY_BYTES] + part.ljust(width, b"\n") for part in own))
+    return Dictionaries(*(part.ljust(width, b"\n") + common + b"\n" * 8 for part in own))
 
 
 def train_toxicity_model(

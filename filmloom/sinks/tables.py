@@ -124,6 +124,7 @@ class SnapshotTable(_Table):
     """A table that holds the rows of its latest commit.
 
     Earlier commits move to a hidden folder, so a plain Parquet read never sees two versions.
+    A DataFrame that was read before a replacement has to be read again after it.
     """
 
     def commits(self) -> list[str]:

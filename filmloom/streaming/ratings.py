@@ -7,7 +7,6 @@ from itertools import batched, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom import filesystem
 from filmloom.functions.conversions import epoch_to_date
 from filmloom.jobs import job
 from filmloom.operators.shaping import small_table

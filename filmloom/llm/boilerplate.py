@@ -31,8 +31,17 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(PADDING)))
 
 
+def _is_filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(PADDING)) != ""
+
+
 def _boilerplate_of_hosts(
-    pages: DataFrame, totals: DataFrame, salting: Salting, max_ratio: float, min_pages: int
+    pages: DataFrame,
+    totals: DataFrame,
+    salting: Salting,
+    max_ratio: float,
+    min_pages: int,
+    spare_copies: bool,
 ) -> DataFrame:
     """For each `host` that has any, the sorted hashes of its `boilerplate` lines.
 
@@ -40,11 +49,13 @@ def _boilerplate_of_hosts(
     """
     hashes = F.transform(_lines(F.col("page.text")), _line_hash)
     distinct = F.array_except(hashes, F.array(_line_hash(F.lit(""))))
+    lines = pages.select("host", F.xxhash64("page.text").alias("text"), distinct.alias("lines"))
+    removable = F.min("text") < F.max("text") if spare_copies else F.lit(True)
     repeated = (
-        pages.select("host", F.explode(distinct).alias("line"))
+        lines.select("host", "text", F.explode_outer("lines").alias("line"))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .agg(F.count("line").alias("n_pages"), removable.alias("removable"))
+        .where((F.col("n_pages") >= min_pages) & F.col("removable"))
     )
     return (
         lookup(repeated, totals, ["host"], "inner", salting._replace(spread_by=["line"]))
@@ -61,6 +72,8 @@ def strip_boilerplate(
     min_pages: int = MIN_PAGES,
     count_as: str | None = None,
     hot_host_pages: int = HOT_KEY_ROWS,
+    spare_copies: bool = False,
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """Remove from each `text` the lines that more than `max_ratio` of its host's pages contain.
 
@@ -73,13 +86,17 @@ def strip_boilerplate(
     Rows without a host form one host. A null text stays null, and one that is all boilerplate
     becomes empty. Other columns pass unchanged, whatever their names. `count_as` adds or replaces
     a column with the number of lines removed.
+
+    With `spare_copies`, a line stays if all its pages on the host have the very same text. That
+    leaves a much copied page whole, for document deduplication to keep one of. With `drop_emptied`,
+    a row goes if it loses lines and only blank ones are left.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
     pages = docs.select(F.xxhash64(host).alias("host"), F.struct("*").alias("page"))
     totals = stage(pages.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
     salting = plan_salting(totals, ["page.doc_id", "page.text"], hot_host_pages)
-    by_host = _boilerplate_of_hosts(pages, totals, salting, max_ratio, min_pages)
+    by_host = _boilerplate_of_hosts(pages, totals, salting, max_ratio, min_pages, spare_copies)
 
     def is_content(line: Column) -> Column:
         return ~sorted_contains(F.col("boilerplate"), _line_hash(line))
@@ -89,6 +106,9 @@ def strip_boilerplate(
         .withColumn("lines", _lines(F.col("page.text")))
         .withColumn("kept", F.filter("lines", is_content))
     )
+    if drop_emptied:
+        has_content = F.exists("lines", lambda line: _is_filled(line) & is_content(line))
+        cut = cut.where(F.col("page.text").isNull() | has_content | ~F.exists("lines", _is_filled))
     page = F.col("page").withField("text", F.array_join("kept", "\n"))
     if count_as:
         n_removed = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))

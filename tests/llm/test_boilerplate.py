@@ -47,6 +47,20 @@ def test_odd_rows_and_other_columns_pass_unchanged(spark):
         assert Counter(result.collect()) == Counter(docs.collect())
 
 
+def test_copied_pages_can_be_spared_and_emptied_pages_dropped(spark):
+    texts = [*["menu\nstory\nends"] * 4, "menu\nother", " \nmenu\n", "", " \n", None]
+    docs = documents(spark, [(i, text, None, "site") for i, text in enumerate(texts)])
+
+    def stripped(**options):
+        return dict(strip_boilerplate(docs, **options).select("doc_id", "text").collect())
+
+    others = {4: "other", 6: "", 7: " \n", 8: None}
+    spared = dict.fromkeys(range(4), "story\nends")
+    assert stripped(drop_emptied=True) == others
+    assert stripped(spare_copies=True) == spared | others | {5: " \n"}
+    assert stripped(spare_copies=True, drop_emptied=True) == spared | others
+
+
 def test_pages_with_very_many_boilerplate_lines(spark):
     shared = "\n".join(map(str, range(150_000)))
     result = strip_boilerplate(documents(spark, [(i, f"{shared}\nown {i}") for i in range(3)]))

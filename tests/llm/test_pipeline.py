@@ -46,6 +46,17 @@ def test_every_stage_takes_effect_although_executors_are_lost(spark, tmp_path):
     assert np.frombuffer(first.ids, "<u4").tolist() == [*expected, 1]
 
 
+def test_one_whole_copy_of_a_much_copied_page_is_kept(spark, tmp_path):
+    story = f"{prose(100, 60)}\n{prose(101, 60)}"
+    rows = [(i, f"{prose(i, 120)}\n{FOOTER}", "en", "site") for i in range(20)]
+    rows += [(i, f"{story}\n{FOOTER}", "en", "site") for i in range(20, 30)]
+    docs = documents(spark, [*rows, (30, FOOTER, "en", "site")])
+    for apply in (corpus_pipeline.remove_boilerplate, corpus_pipeline.keep_one_of_each_copy):
+        docs = stage(apply(spark, docs, str(tmp_path)), "stage")
+    expected = {i: prose(i, 120) for i in range(20)} | {20: story}
+    assert dict(docs.select("doc_id", "text").collect()) == expected
+
+
 def test_most_stored_documents_reach_a_sequence(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir)
     assert 850 < packed.select("doc_id").distinct().count() < 930

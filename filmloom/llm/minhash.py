@@ -62,6 +62,11 @@ class MinHash:
         if self.min_shared_bands < 1:
             raise ValueError("this threshold and miss probability need more or shorter bands")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that no rounding decides a link."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @cached_property
     def min_shared_bands(self) -> int:
         """The number of bands on which linked texts agree, but for the miss probability."""
@@ -87,6 +92,11 @@ class MinHash:
             buckets=Ragged.of_lengths(buckets.ravel(), np.full(len(sets), self.n_bands)).to_lists(),
         )
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """Each text's set of shingles, as a list of 64-bit hashes."""
+        sets = self._hashed_sets(split_words(pc.ascii_lower(texts)))
+        return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
     def link(self, tiles: pa.RecordBatch) -> pa.StructArray:
         """Links `a`, `b` that connect all that is linked between a tile's probes and targets.
 
@@ -144,7 +154,7 @@ class MinHash:
         sizes = np.array([len(other) for other in others])
         found = np.isin(np.concatenate(others), own, kind="table")
         shared = Ragged.of_lengths(found, sizes).sums().astype(np.int64)
-        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
+        threshold = self.exact_threshold
         return shared * threshold.denominator >= (len(own) + sizes - shared) * threshold.numerator
 
     def _shingles(self, words: Ragged, filler: int) -> Ragged:

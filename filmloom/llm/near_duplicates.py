@@ -7,17 +7,19 @@ them and returns only enough links to connect them. Three things keep large buck
 - Linked documents share many bands, so each can stay out of its most crowded buckets and still
   meet all its partners. That is where a passage common to unrelated documents would put it.
 - A large neighbourhood is cut into blocks, which its most typical member joins up. Only members
-  left outside the largest component are then compared with the other blocks, tile by tile.
+  left outside the largest component are compared further, and only where their own shingles
+  leave a link possible; see `filmloom.llm.strays`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm.kernels import apply_kernel, map_groups, whole_text
 from filmloom.llm.minhash import MinHash
+from filmloom.llm.strays import mark_strays, tiles_of_strays
 from filmloom.llm.tables import read_documents
 from filmloom.operators.components import connected_components
-from filmloom.operators.joins import Salting, lookup, plan_salting
+from filmloom.operators.joins import lookup, plan_salting
 from filmloom.workspace import stage
 
 # The size of a block in shingles, where each member also counts for its signature.
@@ -126,17 +128,25 @@ def _components(
     homes = stage(homes.where("size > 1"), "homes")
     salting = plan_salting(homes.select("home", "size"), ["doc_id"])
     members = lookup(members, homes, ["home"], "inner", salting)
-    members = stage(members.join(docs, "doc_id").distinct(), "candidates")
+    members = members.join(docs, "doc_id").distinct()
+    members = stage(members.withColumn("member", F.xxhash64("doc_id", "text")), "candidates")
 
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     blocks = F.when(F.col("doc_id") == F.col("hub"), every_block).otherwise(own_block)
-    in_blocks = members.withColumn("block", F.explode(blocks)).withColumn("facing", F.col("block"))
+    in_blocks = members.withColumn("block", F.explode(blocks)).withColumns(
+        {"group": F.xxhash64("home", "block"), "is_probe": F.lit(True), "is_target": F.lit(True)}
+    )
     components = stage(connected_components(_verify(in_blocks, minhash)), "linked-in-blocks")
 
     if homes.where("n_blocks > 1").isEmpty():
         return components
-    tiles = _tiles_of_strays(members.where("n_blocks > 1"), components, salting, block_shingles)
+    crowded = members.where("n_blocks > 1")
+    crowds = stage(mark_strays(crowded, components, salting), "crowds")
+    if crowds.isEmpty():
+        return components
+    texts = crowded.select("home", "member", "text")
+    tiles = tiles_of_strays(crowds, texts, minhash, salting, block_shingles)
     across_blocks = stage(_verify(tiles, minhash), "linked-across-blocks")
     if across_blocks.isEmpty():
         return components
@@ -144,48 +154,9 @@ def _components(
 
 
 def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between each `block` of a `home` and the block it is `facing`, which may be itself."""
-    block, facing = F.col("block"), F.col("facing")
-    rows = tiles.select(
-        F.xxhash64("home", F.least(block, facing), F.greatest(block, facing)).alias("group"),
-        "doc_id",
-        "text",
-        (block <= facing).alias("is_probe"),
-        (block >= facing).alias("is_target"),
-    )
-    return map_groups(rows, minhash.link, _LINKS)
-
-
-def _tiles_of_strays(
-    members: DataFrame, components: DataFrame, salting: Salting, block_shingles: int
-) -> DataFrame:
-    """Cut homes into blocks of strays and of their largest component; strays face every block."""
-    labelled = members.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-
-    def n_blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_shingles)
-
-    layout = (
-        labelled.groupBy("home", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("home")
-        .agg(
-            F.max_by("component", F.struct("weight", "component")).alias("largest"),
-            n_blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
-            n_blocks(F.max("weight")).alias("main_blocks"),
-        )
-        .where("stray_blocks > 0")
-    )
-    is_stray = F.col("component") != F.col("largest")
-    strays, mains, draw = F.col("stray_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
-    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
-    n_facing = F.when(is_stray, strays + mains).otherwise(strays)
-    return (
-        lookup(labelled, layout, ["home"], "inner", salting)
-        .withColumn("block", block)
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
-    )
+    """Links between the probes and the targets of each `group`. A document may be both."""
+    rows = tiles.select("group", "doc_id", "text", "is_probe", "is_target")
+    return map_groups(rows, minhash.link, _LINKS).where("a != b")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +16,9 @@ from filmloom.llm.near_duplicates import (
     group_near_duplicates,
     near_duplicate_groups,
 )
+from filmloom.llm.strays import tiles_of_strays
+from filmloom.operators.joins import Salting
+from filmloom.operators.shaping import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, replaced, stored_rows
 
 
@@ -53,23 +56,71 @@ def test_chains_borderline_crowds_and_exact_thresholds(spark, block_shingles):
     assert sorted(result.collect()) == brute_force(rows, 85)
 
 
-def test_crowds_are_cut_into_small_blocks_and_a_common_passage_draws_none(spark, monkeypatch):
-    base, passage, verified = prose(1, 400), prose(2, 60), []
-    rows = [(i, replaced(base, [i % 400], f"w{i}x")) for i in range(600)]
-    rows += [(i, f"{passage} {prose(i, 90)}") for i in range(600, 1_800)]
-    map_groups = near_duplicates.map_groups
+@pytest.fixture
+def verified(monkeypatch):
+    """The `group` and `doc_id` of every text that is sent to be compared."""
+    rows, map_groups = [], near_duplicates.map_groups
 
     def watched(tiles, *arguments):
-        verified.extend(tiles.select("group", "doc_id").collect())
+        rows.extend(tiles.select("group", "doc_id").collect())
         return map_groups(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "map_groups", watched)
+    return rows
+
+
+def test_crowds_are_cut_into_small_blocks_and_a_common_passage_draws_none(spark, verified):
+    base, passage = prose(1, 400), prose(2, 60)
+    rows = [(i, replaced(base, [i % 400], f"w{i}x")) for i in range(600)]
+    rows += [(i, f"{passage} {prose(i, 90)}") for i in range(600, 1_800)]
     result = near_duplicate_groups(documents(spark, rows), MinHash(0.85), block_shingles=30_000)
     assert sorted(row.doc_id for row in result.where("kept").collect()) == [0, *range(600, 1_800)]
     assert max(Counter(row.group for row in verified).values()) < 100
     assert len(verified) < 5 * 600 and all(row.doc_id < 600 for row in verified)
 
 
+def test_copies_with_too_many_edits_are_not_all_compared(spark, verified):
+    draw, base = random.Random(0), prose(1, 200)
+    edits = [draw.sample(range(5, 195, 5), 1 if i < 300 else 4) for i in range(2_000)]
+    rows = [(i, replaced(base, places, f"w{i}x")) for i, places in enumerate(edits)]
+    result = near_duplicate_groups(documents(spark, rows), MinHash(0.85), block_shingles=10_000)
+    assert sorted(row.doc_id for row in result.where("kept").collect()) == [0, *range(300, 2_000)]
+    assert len(verified) < 10 * len(rows)
+
+
+def test_a_stray_meets_every_member_that_it_links_with(spark):
+    draw, base = random.Random(1), prose(1, 130)
+    edited = (
+        replaced(base, draw.sample(range(130), i % 4), draw.choice(["same", f"w{i}x"])).split()
+        for i in range(300)
+    )
+    texts = [" ".join(words[: draw.randint(100, 130)]) for words in edited]
+    # These two share exactly 85 of 100 shingles, and the other 15 are in no other text.
+    texts += [prose(3, 104), prose(3, 89)]
+    is_stray = [i % 3 > 0 or i >= 300 for i in range(len(texts))]
+    rows = [(0, i, 400, is_stray[i], text) for i, text in enumerate(texts)]
+    schema = "home bigint, doc_id bigint, weight bigint, is_stray boolean, text string"
+    crowd = small_table(spark, rows, schema).selectExpr("*", "xxhash64(doc_id) AS member")
+    tiles = tiles_of_strays(
+        crowd.drop("text"),
+        crowd.select("home", "member", "text"),
+        MinHash(0.85),
+        Salting("home", {0: 3}, ["doc_id"]),
+        block_shingles=2_000,
+    )
+    probing, offered = defaultdict(set), defaultdict(set)
+    for group, doc_id, is_probe in tiles.select("group", "doc_id", "is_probe").collect():
+        (probing if is_probe else offered)[doc_id].add(group)
+
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(map(shingles, texts)), 2)
+        if (is_stray[a] or is_stray[b]) and 100 * len(first & second) >= 85 * len(first | second)
+    ]
+    assert len(links) > 1_000 and (300, 301) in links
+    assert all(probing[a] & offered[b] or probing[b] & offered[a] for a, b in links)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*ODD_ROWS, (1, prose(901, 90)), (2, prose(905, 59_000))])
     groups = near_duplicate_groups(docs).collect()

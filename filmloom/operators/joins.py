@@ -8,12 +8,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.operators.sketches import frequent_values
 from filmloom.session import shuffle_partitions, temporary_settings
 from filmloom.workspace import checkpoint
 
 HOT_KEY_ROWS = 20_000
 # Hashing does not give each salt a task of its own, so there are several salts per task.
 SALTS_PER_TASK = 4
+# Keeps a sketch of keys small. A key with a lower share is left to adaptive execution.
+MIN_SKETCHED_SHARE = 0.001
 MIN_ROWS_PER_CACHED_PART = 140_000
 TILE_SIDE = 1_000
 # Lets two sides that are placed by one of their join keys be joined where they lie.
@@ -67,6 +70,19 @@ def find_hot_keys(
     return plan_salting(rows.groupBy(key).count(), spread_by, min_rows)
 
 
+def sketch_hot_keys(
+    rows: DataFrame, key: str, spread_by: Sequence[str], min_rows: int = HOT_KEY_ROWS
+) -> Salting:
+    """Like `find_hot_keys`, for mostly distinct texts or numbers: only sketches are shuffled."""
+    share = max(1 / (SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)), MIN_SKETCHED_SHARE)
+    # The sketch skips nulls, so null is written as '' and any other key with a leading '='.
+    written = rows.selectExpr(f"coalesce('=' || string(`{key}`), '') AS written")
+    counts = frequent_values(written, "written", share, share / 2).selectExpr(
+        f"CAST(substr(nullif(value, ''), 2) AS {dict(rows.dtypes)[key]}) AS `{key}`", "estimate"
+    )
+    return plan_salting(counts, spread_by, min_rows)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filmloom.functions.conversions import fallback_if_zero, whole_number
 from filmloom.jobs import job
 from filmloom.operators.dedup import first_per_key
-from filmloom.operators.joins import Salting, find_hot_keys, lookup
+from filmloom.operators.joins import Salting, lookup, sketch_hot_keys
 from filmloom.operators.shaping import fan_out
 from filmloom.operators.widening import zero_if_null
 from filmloom.plans.catalog import raw_catalog, typed_catalog
@@ -98,7 +98,7 @@ def hot_catalog_keys(spark: SparkSession, data_dir: str, key: str) -> Salting |
     if stored_bytes(spark, data_dir, "film_catalog") <= ONE_TASK_BYTES:
         return None
     keys = raw_catalog(spark, data_dir).withColumn("kaggle_id", whole_number(F.trim("id")))
-    return find_hot_keys(keys, key, ["catalog_pos"])
+    return sketch_hot_keys(keys, key, ["catalog_pos"])
 
 
 def pair_sources(

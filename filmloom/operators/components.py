@@ -5,6 +5,8 @@ Each new random order removes a constant share of the nodes in expectation, what
 shape, so even a long chain takes a logarithmic number of passes over ever fewer edges.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,30 +22,40 @@ def connected_components(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) ->
 
     A component is named after one of its own nodes. Joins on hubs and large components are salted.
     """
-
-    def renamed(rows: DataFrame, column: str, names: DataFrame, n_edges: int) -> DataFrame:
-        may_be_hot = n_edges > hot_key_rows
-        hubs = find_hot_keys(rows, column, rows.columns, hot_key_rows) if may_be_hot else None
-        joined = lookup(rows, names.toDF(column, "new_name"), [column], salting=hubs)
-        return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
-
     passes = []
     remaining = _staged_without_loops(edges)
     while n_edges := remaining.count():
-        contraction = _choose_representatives(remaining, seed=len(passes) // PASSES_PER_ORDER)
-        passes.append((contraction, n_edges))
-        for end in "ab":
-            remaining = renamed(remaining, end, contraction, n_edges)
-        remaining = _staged_without_loops(remaining)
+        seed = len(passes) // PASSES_PER_ORDER
+        contraction = _choose_representatives(remaining, seed)
+        hub_rows = hot_key_rows if n_edges > hot_key_rows else None
+        passes.append((contraction, hub_rows))
+        contracted = rename_nodes(remaining, ["a", "b"], contraction, hub_rows)
+        remaining = _staged_without_loops(contracted)
 
     if not passes:
         return remaining.toDF("node", "component")
     labels, _ = passes.pop()
-    for contraction, n_edges in reversed(passes):
-        labels = renamed(contraction, "component", labels, n_edges)
+    for contraction, hub_rows in reversed(passes):
+        labels = rename_nodes(contraction, ["component"], labels, hub_rows)
     return labels
 
 
+def rename_nodes(
+    rows: DataFrame, columns: Sequence[str], names: DataFrame, hub_rows: int | None
+) -> DataFrame:
+    """Replace the nodes in `columns` by their new `names`; a node without one stays as it is.
+
+    Nodes with more than `hub_rows` rows, if that is given, are salted. The salt comes from the old
+    names, because the edges of a hub may all be alike once their other ends are renamed.
+    """
+    named = rows
+    for column in columns:
+        hubs = None if hub_rows is None else find_hot_keys(rows, column, rows.columns, hub_rows)
+        named = lookup(named, names.toDF(column, f"new_{column}"), [column], salting=hubs)
+    new_names = {column: F.coalesce(f"new_{column}", column) for column in columns}
+    return named.withColumns(new_names).select(rows.columns)
+
+
 def _staged_without_loops(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return stage(ordered.distinct(), "edges")

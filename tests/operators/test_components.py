@@ -4,9 +4,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from filmloom.operators.components import connected_components
+from filmloom.operators.components import connected_components, rename_nodes
 from filmloom.operators.shaping import small_table
+from filmloom.workspace import stage
 from tests.physical import largest_task_share
 
 _CHANCE = random.Random(8)
@@ -26,15 +28,18 @@ def components_by_merging(edges):
     return {frozenset(component) for component in components}
 
 
-@pytest.mark.parametrize("shape", GRAPHS)
-def test_components(spark, shape):
-    edges = small_table(spark, GRAPHS[shape], "a bigint, b bigint")
+def groups_of(components) -> set[frozenset]:
     members = defaultdict(list)
-    for node, component in connected_components(edges).collect():
+    for node, component in components.collect():
         members[component].append(node)
-
-    assert set(map(frozenset, members.values())) == components_by_merging(GRAPHS[shape])
     assert all(name in nodes and len(set(nodes)) == len(nodes) for name, nodes in members.items())
+    return set(map(frozenset, members.values()))
+
+
+@pytest.mark.parametrize("shape", GRAPHS)
+def test_components(spark, shape):
+    edges = small_table(spark, GRAPHS[shape], "a bigint, b bigint")
+    assert groups_of(connected_components(edges)) == components_by_merging(GRAPHS[shape])
 
 
 def test_the_nodes_of_a_large_component_are_labelled_by_many_tasks(spark, configure):
@@ -43,3 +48,20 @@ def test_the_nodes_of_a_large_component_are_labelled_by_many_tasks(spark, config
     labels = connected_components(hubs_and_leaves, hot_key_rows=100).where("component >= 0")
     assert labels.groupBy("component").count().drop("component").collect() == [(3_010,)]
     assert largest_task_share(labels) < 0.35
+
+
+@pytest.mark.parametrize("ends", [("a", "b"), ("b", "a")])
+def test_a_hub_that_absorbs_its_leaves_is_renamed_by_many_tasks(spark, configure, ends):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    star = stage(spark.range(1, 4_000).selectExpr("id", "0L").toDF(*ends), "star")
+    names = stage(spark.range(4_000).selectExpr("id AS node", "0L AS component"), "names")
+    renamed = rename_nodes(star, ["a", "b"], names, hub_rows=100)
+    by_task = renamed.groupBy(F.spark_partition_id(), "a", "b").count().collect()
+    assert {(row.a, row.b) for row in by_task} == {(0, 0)}
+    assert sum(row["count"] for row in by_task) == 3_999
+    assert max(row["count"] for row in by_task) < 1_200

@@ -30,9 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are on over 1% of a source's pages, and count `n_chars` again.
 
-    A page that is merely copied often stays whole, so that the next stage can keep one copy. Only
-    rows that were nothing but boilerplate go. A null or blank text stays as it is, and rows with a
-    null source count as one source.
+    Exact copies count as one page, so a much copied page stays whole and the next stage can keep
+    one copy. Only rows that were nothing but boilerplate go. A null or blank text stays as it is,
+    and rows with a null source count as one source.
     """
     stripped = strip_boilerplate(docs, spare_copies=True, drop_emptied=True)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))

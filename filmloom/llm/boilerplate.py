@@ -35,27 +35,29 @@ def _is_filled(line: Column) -> Column:
     return F.btrim(line, F.lit(PADDING)) != ""
 
 
+def _hashed_pages(pages: DataFrame) -> DataFrame:
+    """Each page's `host`, the hash of its `text`, and those of its distinct filled `lines`."""
+    hashes = F.transform(_lines(F.col("page.text")), _line_hash)
+    distinct = F.array_except(hashes, F.array(_line_hash(F.lit(""))))
+    return pages.select("host", F.xxhash64("page.text").alias("text"), distinct.alias("lines"))
+
+
+def _pages_per_host(pages: DataFrame) -> DataFrame:
+    return stage(pages.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
+
+
 def _boilerplate_of_hosts(
-    pages: DataFrame,
-    totals: DataFrame,
-    salting: Salting,
-    max_ratio: float,
-    min_pages: int,
-    spare_copies: bool,
+    hashed: DataFrame, totals: DataFrame, salting: Salting, max_ratio: float, min_pages: int
 ) -> DataFrame:
     """For each `host` that has any, the sorted hashes of its `boilerplate` lines.
 
     However large a host is, it has fewer of them than its mean page has lines over `max_ratio`.
     """
-    hashes = F.transform(_lines(F.col("page.text")), _line_hash)
-    distinct = F.array_except(hashes, F.array(_line_hash(F.lit(""))))
-    lines = pages.select("host", F.xxhash64("page.text").alias("text"), distinct.alias("lines"))
-    removable = F.min("text") < F.max("text") if spare_copies else F.lit(True)
     repeated = (
-        lines.select("host", "text", F.explode_outer("lines").alias("line"))
+        hashed.select("host", F.explode_outer("lines").alias("line"))
         .groupBy("host", "line")
-        .agg(F.count("line").alias("n_pages"), removable.alias("removable"))
-        .where((F.col("n_pages") >= min_pages) & F.col("removable"))
+        .agg(F.count("line").alias("n_pages"))
+        .where(F.col("n_pages") >= min_pages)
     )
     return (
         lookup(repeated, totals, ["host"], "inner", salting._replace(spread_by=["line"]))
@@ -87,16 +89,19 @@ def strip_boilerplate(
     becomes empty. Other columns pass unchanged, whatever their names. `count_as` adds or replaces
     a column with the number of lines removed.
 
-    With `spare_copies`, a line stays if all its pages on the host have the very same text. That
-    leaves a much copied page whole, for document deduplication to keep one of. With `drop_emptied`,
-    a row goes if it loses lines and only blank ones are left.
+    With `spare_copies`, the pages of a host that have the very same text count as one. That leaves
+    a much copied page whole, even beside a variant of it, for document deduplication to keep one
+    of. With `drop_emptied`, a row goes if it loses lines and only blank ones are left.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
     pages = docs.select(F.xxhash64(host).alias("host"), F.struct("*").alias("page"))
-    totals = stage(pages.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
+    hashed, totals = _hashed_pages(pages), _pages_per_host(pages)
     salting = plan_salting(totals, ["page.doc_id", "page.text"], hot_host_pages)
-    by_host = _boilerplate_of_hosts(pages, totals, salting, max_ratio, min_pages, spare_copies)
+    if spare_copies:
+        hashed = stage(hashed.distinct(), "distinct-pages")
+        totals = _pages_per_host(hashed)
+    by_host = _boilerplate_of_hosts(hashed, totals, salting, max_ratio, min_pages)
 
     def is_content(line: Column) -> Column:
         return ~sorted_contains(F.col("boilerplate"), _line_hash(line))

@@ -57,6 +57,15 @@ def test_one_whole_copy_of_a_much_copied_page_is_kept(spark, tmp_path):
     assert dict(docs.select("doc_id", "text").collect()) == expected
 
 
+def test_a_variant_does_not_make_a_much_copied_page_boilerplate(spark, tmp_path):
+    story = f"{prose(100, 60)}\n{prose(101, 60)}"
+    texts = {i: prose(i, 120) for i in range(20)} | dict.fromkeys(range(20, 30), story)
+    texts[30] = f"{story}\n{prose(102, 3)}"
+    docs = documents(spark, [(i, f"{text}\n{FOOTER}", "en", "site") for i, text in texts.items()])
+    stripped = corpus_pipeline.remove_boilerplate(spark, docs, str(tmp_path))
+    assert dict(stripped.select("doc_id", "text").collect()) == texts
+
+
 def test_most_stored_documents_reach_a_sequence(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir)
     assert 850 < packed.select("doc_id").distinct().count() < 930

@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) ->
     remaining = _staged_without_loops(edges)
     while n_edges := remaining.count():
         seed = len(passes) // PASSES_PER_ORDER
-        contraction = _choose_representatives(remaining, seed)
+        contraction = stage(_choose_representatives(remaining, seed), "contraction")
         hub_rows = hot_key_rows if n_edges > hot_key_rows else None
         passes.append((contraction, hub_rows))
         contracted = rename_nodes(remaining, ["a", "b"], contraction, hub_rows)
@@ -40,6 +40,19 @@ def connected_components(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) ->
     return labels
 
 
+def extend_components(
+    components: DataFrame, edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """What stored `connected_components` become when further stored `edges` are added.
+
+    Each component counts as one node, so the passes cost what the new edges do, not the old ones.
+    """
+    between = rename_nodes(edges, ["a", "b"], components, hot_key_rows)
+    merged = stage(connected_components(between, hot_key_rows), "merged-components")
+    newcomers = merged.join(components, "node", "anti")
+    return rename_nodes(components, ["component"], merged, hot_key_rows).union(newcomers)
+
+
 def rename_nodes(
     rows: DataFrame, columns: Sequence[str], names: DataFrame, hub_rows: int | None
 ) -> DataFrame:

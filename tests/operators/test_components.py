@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from filmloom.operators.components import connected_components, rename_nodes
+from filmloom.operators.components import connected_components, extend_components, rename_nodes
 from filmloom.operators.shaping import small_table
 from filmloom.workspace import stage
 from tests.physical import largest_task_share
@@ -50,6 +50,24 @@ def test_the_nodes_of_a_large_component_are_labelled_by_many_tasks(spark, config
     assert largest_task_share(labels) < 0.35
 
 
+@pytest.mark.parametrize(
+    ("earlier", "later", "expected"),
+    [
+        (
+            [(1, 2), (2, 3), (4, 5), (6, 7), (8, 9)],
+            [(3, 4), (1, 3), (7, 10), (11, 12), (13, 13)],
+            [{1, 2, 3, 4, 5}, {6, 7, 10}, {8, 9}, {11, 12}],
+        ),
+        ([], [(1, 2)], [{1, 2}]),
+        ([(1, 2)], [], [{1, 2}]),
+    ],
+)
+def test_later_edges_merge_extend_and_add_components(spark, earlier, later, expected):
+    earlier, later = (small_table(spark, edges, "a bigint, b bigint") for edges in (earlier, later))
+    extended = extend_components(connected_components(earlier), later)
+    assert groups_of(extended) == set(map(frozenset, expected))
+
+
 @pytest.mark.parametrize("ends", [("a", "b"), ("b", "a")])
 def test_a_hub_that_absorbs_its_leaves_is_renamed_by_many_tasks(spark, configure, ends):
     configure(

@@ -18,7 +18,7 @@ from filmloom.llm.kernels import apply_kernel, map_groups, whole_text
 from filmloom.llm.minhash import MinHash
 from filmloom.llm.strays import mark_strays, tiles_of_strays
 from filmloom.llm.tables import read_documents
-from filmloom.operators.components import connected_components
+from filmloom.operators.components import connected_components, extend_components
 from filmloom.operators.joins import lookup, plan_salting
 from filmloom.workspace import stage
 
@@ -150,7 +150,7 @@ def _components(
     across_blocks = stage(_verify(tiles, minhash), "linked-across-blocks")
     if across_blocks.isEmpty():
         return components
-    return connected_components(across_blocks.union(components))
+    return extend_components(components, across_blocks)
 
 
 def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running NumPy code in Spark tasks, on chunks small enough to bound the memory it takes."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -33,6 +34,18 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def _call_and_release(kernel: Callable[..., pa.Array], *inputs: object) -> pa.Array:
+    """Workers outlive their tasks, and would otherwise hold on to their peak memory.
+
+    Arrow has a pool of its own. NumPy's memory goes back only if the C library can be asked to.
+    """
+    result = kernel(*inputs)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+    return result
+
+
 def apply_kernel(
     kernel: Callable[..., pa.Array], returns: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -46,10 +59,8 @@ def apply_kernel(
         sizes = pc.binary_length(arrays[0]).to_numpy().astype(np.int64) + ROW_BYTES
         starts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)
         chunks = (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
-        result = pa.concat_arrays([kernel(*(array[rows] for array in arrays)) for rows in chunks])
-        # Workers outlive their tasks, and would otherwise hold on to their peak memory.
-        pa.default_memory_pool().release_unused()
-        return result
+        parts = [_call_and_release(kernel, *(array[rows] for array in arrays)) for rows in chunks]
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(in_chunks, returns)(*inputs)
 
@@ -66,7 +77,7 @@ def map_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _whole_groups(batches):
-            yield pa.RecordBatch.from_struct_array(kernel(chunk)).cast(schema)
+            yield pa.RecordBatch.from_struct_array(_call_and_release(kernel, chunk)).cast(schema)
 
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, returns)
 

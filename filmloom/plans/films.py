@@ -110,7 +110,8 @@ def pair_sources(
     """
     listed = _with_suffix(catalog, "_kaggle", pos="catalog_pos", id="kaggle_id")
     scraped = _with_suffix(films, "_wiki", pos="record_pos")
-    return lookup(listed, scraped, ["imdb_id"], "inner", salting, match_null_keys)
+    # Spark takes parsed films for a small part of their true size, and would broadcast them all.
+    return lookup(listed, scraped.hint("merge"), ["imdb_id"], "inner", salting, match_null_keys)
 
 
 def match_with_catalog(films: DataFrame, data_dir: str, match_null_keys: bool = False) -> DataFrame:

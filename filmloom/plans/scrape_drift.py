@@ -138,9 +138,9 @@ def scraped_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which films of the later scrape are new, and which fields of the others have changed."""
     earlier = clean_films(scraped_records(spark, data_dir), WATCHED_FIELDS)
     later = clean_films(delivered_records(spark, data_dir), WATCHED_FIELDS, DELIVERY_ORDER)
-    pairs = later.where("imdb_id IS NOT NULL").join(
-        earlier.select("imdb_id", F.struct(*WATCHED_FIELDS).alias("old")), "imdb_id", "left"
-    )
+    old = earlier.select("imdb_id", F.struct(*WATCHED_FIELDS).alias("old"))
+    # As in `films.pair_sources`, Spark would misjudge the parsed films and broadcast them.
+    pairs = later.where("imdb_id IS NOT NULL").join(old.hint("merge"), "imdb_id", "left")
     is_known = F.isnotnull("old")
     changed = F.array(*(F.when(is_known & _has_changed(name), name) for name in WATCHED_FIELDS))
     kind = F.when(~is_known, "new").when(F.size("changed_fields") > 0, "changed").otherwise("same")

@@ -3,9 +3,19 @@
 import pytest
 
 from filmloom.operators.joins import HOT_KEY_ROWS
-from filmloom.plans import catalog, films, free_text, insights, match_review, ratings, scrape
+from filmloom.plans import (
+    catalog,
+    films,
+    free_text,
+    insights,
+    loading,
+    match_review,
+    ratings,
+    scrape,
+    scrape_drift,
+)
 from tests.builders import key, listing, page
-from tests.physical import count_steps, executed_steps, largest_task_share
+from tests.physical import count_steps, executed_steps, largest_task_share, recorded_steps
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +81,21 @@ def test_a_hot_catalog_key_is_matched_by_many_tasks(spark, land, monkeypatch):
     pairs = films.match_film_sources(spark, land(records=[page(1)], catalog=copies))
     assert pairs.count() == len(copies)
     assert largest_task_share(pairs) < 0.3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.reload_film_database,
+        scrape_drift.scraped_film_changes,
+    ],
+)
+def test_films_are_not_joined_by_way_of_a_broadcast(spark, land, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    data_dir = land(
+        records=[page(1)], catalog=[listing(1)], ratings=[(1, 1, 4.0, 0)], record_files=[[page(1)]]
+    )
+    with recorded_steps(spark) as steps:
+        assert job(spark, data_dir).collect()
+    assert count_steps(steps, "BroadcastHashJoin", "imdb_id") == 0
+    assert count_steps(steps, "SortMergeJoin", "imdb_id") > 0

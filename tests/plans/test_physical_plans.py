@@ -90,6 +90,7 @@ def test_a_hot_catalog_key_is_matched_by_many_tasks(spark, land, monkeypatch):
         scrape_drift.scraped_film_changes,
         loading.create_movies_table,
         films.reconcile_films,
+        match_review.constant_columns,
     ],
 )
 def test_films_are_not_joined_by_way_of_a_broadcast(spark, land, configure, job):

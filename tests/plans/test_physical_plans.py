@@ -91,6 +91,7 @@ def test_a_hot_catalog_key_is_matched_by_many_tasks(spark, land, monkeypatch):
         loading.create_movies_table,
         films.reconcile_films,
         match_review.constant_columns,
+        films.films_with_ratings,
     ],
 )
 def test_films_are_not_joined_by_way_of_a_broadcast(spark, land, configure, job):

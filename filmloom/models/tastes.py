@@ -5,7 +5,8 @@
 Spark ML's ALS has no offsets, needs 32-bit ids and gathers all ratings of a film in one block.
 Here the ratings are placed by user once and never move again. Users are solved where their ratings
 lie, and films from partial sums, so a film or user may hold any share of the log. Film parameters
-are broadcast or, if they are too many, sent once to each partition that needs them.
+are broadcast or, if they are too many, sent once to each partition that needs them. Traffic grows
+with films times partitions, so the partitions are few and large, and are worked in film order.
 """
 
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from filmloom.operators.regression import ridge_per_key
 from filmloom.operators.shaping import stack
 from filmloom.plans.ratings import latest_ratings, usable_ratings
 from filmloom.sinks.tables import SnapshotTable
-from filmloom.workspace import checkpoint, new_folder, stage
+from filmloom.workspace import checkpoint, new_folder, reading_small_splits, stage
 
 PREDICTIONS_SCHEMA = "user_id bigint, movie_id bigint, rating double, predicted double"
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
@@ -100,7 +101,8 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
     def refit(with_other_side: DataFrame, keys: list[str]) -> DataFrame:
         return ridge_per_key(with_other_side, keys, features, unexplained, damping)
 
-    with placed_for_lookups(ratings, n_rows, saltings["user_id"], [*KEYS, "rating"]) as by_user:
+    columns = [*KEYS, "rating"]
+    with placed_for_lookups(ratings, n_rows, saltings["user_id"], columns, "movie_id") as by_user:
         routes = None if can_broadcast else by_user.routes("movie_id")
         for sweep in range(1, sweeps + 1):
             if can_broadcast:
@@ -110,7 +112,7 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
             users = by_user.per_key(with_films, refit)
             if sweep == sweeps:
                 users = [checkpoint(stack(*(some.drop("_part") for some in users)))]
-            films = checkpoint(refit(stack(*map(by_user.lookup, users)), ["movie_id"]))
+            films = checkpoint(refit(by_user.lookup(*users), ["movie_id"]))
     return TasteModel(mean, film_means, users[0], films, tastes, saltings)
 
 
@@ -149,7 +151,8 @@ def predict_ratings(
     A rating is held out if its user and film number end in the same digit. The table
     `rating_predictions` has the error as its side table `error`.
     """
-    current = stage(latest_ratings(spark, data_dir).drop("epoch_seconds", "n_rows"), "ratings")
+    with reading_small_splits(spark):
+        current = stage(latest_ratings(spark, data_dir).drop("epoch_seconds", "n_rows"), "ratings")
     is_held_out = F.abs(F.col("user_id") % 10) == F.abs(F.col("movie_id") % 10)
     model = fit_tastes(current.where(~is_held_out), n_tastes, sweeps, damping=5.0)
     table = _predictions_table(spark, target or new_folder(spark, "models"))

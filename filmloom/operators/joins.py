@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +19,13 @@ SALTS_PER_TASK = 4
 # Keeps a sketch of keys small. A key with a lower share is left to adaptive execution.
 MIN_SKETCHED_SHARE = 0.001
 MIN_ROWS_PER_CACHED_PART = 140_000
+# A task keeps a hash table of its part's keys, which cannot spill.
+MAX_KEYS_PER_CACHED_PART = 750_000
 TILE_SIDE = 1_000
 # Lets two sides that are placed by one of their join keys be joined where they lie.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Lets rows that lie in the order of their groups be summed as they pass, without a hash table.
+_SUM_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 
 
 class Salting(NamedTuple):
@@ -119,20 +124,41 @@ class PlacedRows(NamedTuple):
     salting: Salting
     n_parts: int
 
-    def lookup(self, table: DataFrame) -> DataFrame:
-        """An inner join on the key, in which at most `table` moves: not if it has a `_part`."""
+    def lookup(self, table: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+        """An inner join on the key, in which at most `table` moves: not if it has a `_part`.
+
+        The few rows of hot keys may come apart, as from `per_key`. Rows keep their order.
+        """
+        key = self.salting.key
         if "_part" not in table.columns:
-            table = _placed(self.salting.copy(table), self.salting.key, self.n_parts).distinct()
-        return self.rows.join(table.hint("shuffle_hash"), ["_part", self.salting.key]).drop("_part")
+            table = _placed(self.salting.copy(table), key, self.n_parts).distinct()
+        if hot is None:
+            return self.rows.join(table.hint("shuffle_hash"), ["_part", key]).drop("_part")
+        values = F.struct(*hot.drop(key).columns)
+        table = table.select("_part", key, values.alias("_usual")).hint("shuffle_hash")
+        return (
+            self.rows.join(table, ["_part", key], "left")
+            .join(F.broadcast(hot.select(key, values.alias("_hot"))), key, "left")
+            .withColumn("_found", F.coalesce("_usual", "_hot"))
+            .where("_found IS NOT NULL")
+            .select(*self.rows.drop("_part").columns, "_found.*")
+        )
 
     def routes(self, other_key: str) -> DataFrame:
-        """Which values of another column occur in which `_part`."""
-        return checkpoint(self.rows.select(other_key, "_part").distinct().repartition(other_key))
+        """The `_parts` in which each value of another column occurs."""
+        uses = self.rows.select(other_key, "_part").distinct().repartition(other_key)
+        return checkpoint(uses.groupBy(other_key).agg(F.collect_list("_part").alias("_parts")))
 
     def lookup_along(self, routes: DataFrame, table: DataFrame) -> DataFrame:
-        """An inner join on that other column. A row of `table` goes once to each part using it."""
-        sent = routes.join(table, routes.columns[0]).repartitionById(self.n_parts, "_part")
-        return self.rows.join(sent.hint("shuffle_hash"), routes.columns)
+        """An inner join on that other column. A row of `table` goes once to each part using it.
+
+        Rows that were placed in the order of that column are merged as they lie.
+        """
+        other_key = routes.columns[0]
+        routed = routes.join(table.hint("merge"), other_key)
+        sent = routed.select(*table.columns, F.explode("_parts").alias("_part"))
+        sent = sent.repartitionById(self.n_parts, "_part")
+        return self.rows.join(sent.hint("merge"), [other_key, "_part"])
 
     def per_key(
         self, rows: DataFrame, aggregate: Callable[[DataFrame, list[str]], DataFrame]
@@ -150,15 +176,31 @@ def _placed(salted: DataFrame, key: str, n_parts: int) -> DataFrame:
 
 @contextmanager
 def placed_for_lookups(
-    rows: DataFrame, n_rows: int, salting: Salting, columns: Sequence[str]
+    rows: DataFrame,
+    n_rows: int,
+    salting: Salting,
+    columns: Sequence[str],
+    order_by: str | None = None,
 ) -> Iterator[PlacedRows]:
-    """Shuffle `columns` of `rows` once and cache them until the block ends."""
-    n_parts = min(shuffle_partitions(rows.sparkSession), n_rows // MIN_ROWS_PER_CACHED_PART + 1)
-    placed = _placed(salting.deal(rows).select(*columns, "_salt"), salting.key, n_parts).persist()
+    """Shuffle `columns` of `rows` once and cache them until the block ends.
+
+    A join or sum by another column moves a row for each value and part. So there is one part per
+    core at most, unless the keys need more. By the column `order_by`, neither takes a hash table.
+    """
+    spark = rows.sparkSession
+    n_parts = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_CACHED_PART + 1)
+    if n_rows > n_parts * MAX_KEYS_PER_CACHED_PART:
+        (n_keys,) = rows.agg(F.approx_count_distinct(salting.key)).first()
+        n_parts = max(n_parts, math.ceil(n_keys / MAX_KEYS_PER_CACHED_PART))
+    placed = _placed(salting.deal(rows).select(*columns, "_salt"), salting.key, n_parts)
+    if order_by:
+        placed = placed.sortWithinPartitions(order_by, "_part")
+    # Parts are only ever read from end to end, so memory is better spent on their joins.
+    placed.persist(StorageLevel.DISK_ONLY)
     try:
         # Spark relies on where the rows of a cache lie only once it is filled.
         placed.count()
-        with temporary_settings(rows.sparkSession, _JOIN_IN_PLACE):
+        with temporary_settings(spark, _JOIN_IN_PLACE | _SUM_IN_ORDER):
             yield PlacedRows(placed, salting, n_parts)
     finally:
         placed.unpersist()

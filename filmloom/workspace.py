@@ -15,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ADAPTIVE_CACHE_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # Without this, shuffle files stay on the executors until a garbage collection happens to find them.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A split of the usual size holds tens of millions of narrow rows, too many to sort in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "24m"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +49,11 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, left_unset(spark, _PROMPT_SHUFFLE_CLEANUP))
 
 
+def reading_small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task reads no more of a narrow table than it can sort in memory."""
+    return temporary_settings(spark, left_unset(spark, _SMALL_SPLITS))
+
+
 def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as Parquet and read them back.
 

@@ -51,6 +51,23 @@ def test_with_many_films_a_sweep_shuffles_less_than_the_log(spark, data_dir, mon
     assert error.model_error < 0.95 * error.error_of_mean
 
 
+def test_a_fit_shuffles_no_more_with_many_shuffle_partitions(spark, configure, monkeypatch):
+    monkeypatch.setattr(tastes, "MAX_BROADCAST_PARAMETERS", 0)
+    monkeypatch.setattr("filmloom.operators.joins.MIN_ROWS_PER_CACHED_PART", 100)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    ratings = spark.range(40_000).selectExpr(
+        "id % 499 AS user_id", "id % 1009 AS movie_id", "1D + pmod(hash(id), 5) AS rating"
+    )
+
+    def bytes_with(partitions):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        before = shuffled_bytes(spark)
+        tastes.fit_tastes(ratings, 4, 1, 5.0)
+        return shuffled_bytes(spark) - before
+
+    assert bytes_with(32) < 1.3 * bytes_with(4)
+
+
 def test_the_error_is_read_from_the_stored_predictions(spark, land, tmp_path):
     predict_ratings(spark, land(ratings=[(1, 11, 5.0, 0)]), 1, 1, str(tmp_path))
     assert rating_model_error(spark, "no data", 1, 1, str(tmp_path)).collect() == [(1, 2.25, 2.25)]

@@ -9,7 +9,7 @@ from filmloom.operators.joins import HOT_KEY_ROWS
 from filmloom.plans.ratings_sql import LATEST_RATINGS
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.physical import shuffled_bytes
+from tests.physical import count_steps, recorded_steps, shuffled_bytes
 
 HELD_OUT_RATINGS = f"""
 SELECT user_id, movie_id, rating FROM ({LATEST_RATINGS})
@@ -68,6 +68,18 @@ def test_a_fit_shuffles_no_more_with_many_shuffle_partitions(spark, configure, m
     assert bytes_with(32) < 1.3 * bytes_with(4)
 
 
+def test_films_pass_in_order_without_a_hash_table(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "MAX_BROADCAST_PARAMETERS", 0)
+    monkeypatch.setattr("filmloom.operators.joins.MIN_ROWS_PER_CACHED_PART", HOT_KEY_ROWS)
+    ratings = spark.range(3 * HOT_KEY_ROWS).selectExpr(
+        "id % 2 * (id % 499) AS user_id", "id % 1009 AS movie_id", "1D + id % 5 AS rating"
+    )
+    with recorded_steps(spark) as steps:
+        assert list(tastes.fit_tastes(ratings, 1, 2, 5.0).saltings["user_id"].parts) == [0]
+    assert count_steps(steps, "ShuffledHashJoin", "movie_id") == 0
+    assert count_steps(steps, "SortAggregate(key=[movie_id", "partial_sum((x1") == 2
+
+
 def test_the_error_is_read_from_the_stored_predictions(spark, land, tmp_path):
     predict_ratings(spark, land(ratings=[(1, 11, 5.0, 0)]), 1, 1, str(tmp_path))
     assert rating_model_error(spark, "no data", 1, 1, str(tmp_path)).collect() == [(1, 2.25, 2.25)]

@@ -7,6 +7,7 @@ from filmloom.jobs import job
 from filmloom.operators.overlaps import set_overlaps
 from filmloom.operators.shaping import fan_out
 from filmloom.plans.ratings import latest_ratings
+from filmloom.workspace import reading_small_splits
 
 FAN_RATING = 4.0
 
@@ -20,7 +21,9 @@ def similar_films(
     A fan currently rates a film 4 or higher. Two films need `min_shared` fans in common.
     """
     fans = latest_ratings(spark, data_dir).where(F.col("rating") >= FAN_RATING)
-    pairs = set_overlaps(fans.selectExpr("movie_id AS set", "user_id AS member"), min_shared)
+    memberships = fans.selectExpr("movie_id AS set", "user_id AS member")
+    with reading_small_splits(spark):
+        pairs = set_overlaps(memberships, min_shared, best=places)
     both_ways = fan_out({"movie_id": F.col(a), "similar_id": F.col(b)} for a, b in ("ab", "ba"))
     ranking = Window.partitionBy("movie_id").orderBy(
         F.desc("similarity"), F.desc("n_shared"), "similar_id"

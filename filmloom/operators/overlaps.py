@@ -1,64 +1,235 @@
-"""How many members every two sets share, where a member may be in very many sets."""
+"""How many members every two sets share, where a member may be in very many sets.
 
-from pyspark.sql import DataFrame
+The sets are dealt into blocks, and every two blocks meet in a tile, which is one task. A tile sees
+all members that its sets share, so it counts their pairs to the end. The many pairs that share too
+few members never become rows.
+"""
+
+import math
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.joins import TILE_SIDE, lookup, plan_salting
-from filmloom.session import shuffle_partitions
+from filmloom.operators.joins import lookup, plan_salting
+from filmloom.operators.ordering import with_row_number
 from filmloom.workspace import stage
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The memberships on either side of a tile. A task holds about 20 bytes for each.
+BLOCK_MEMBERSHIPS = 20_000_000
+MIN_BLOCK_MEMBERSHIPS = 150_000
+TILES_PER_CORE = 2
+# The pairs that a task sorts at once, besides those of one more set.
+CHUNK_PAIRS = 500_000
 _MAX_MARKED_MEMBERS = 62
 
 
-def set_overlaps(memberships: DataFrame, min_shared: int, tile_side: int = TILE_SIDE) -> DataFrame:
+def set_overlaps(
+    memberships: DataFrame,
+    min_shared: int,
+    tile_side: int = BLOCK_MEMBERSHIPS,
+    best: int | None = None,
+) -> DataFrame:
     """From distinct rows of `set` and `member`, the sets `a` < `b` with `min_shared` in common.
 
     The result has `n_shared` and `n_either`. The `min_shared` - 1 busiest members cannot make a
     pair on their own, so they are not paired at all, but added from a bit mask that each set has.
+    A block has up to about `tile_side` memberships, which does not change the counts.
+
+    With `best`, pairs are left out where a tile can tell that they are among the `best` of neither
+    set: by `n_shared` / `n_either`, then by `n_shared`, then the smaller partner first.
     """
     memberships = stage(memberships, "memberships")
-    members = stage(memberships.groupBy("member").agg(F.count("*").alias("n_sets")), "members")
+    known = memberships.where("member IS NOT NULL")
+    members = known.groupBy("member").agg(F.count("*").alias("n_sets"))
     n_marked = min(min_shared - 1, _MAX_MARKED_MEMBERS)
     busiest = [row.member for row in members.orderBy(F.desc("n_sets"), "member").take(n_marked)]
     bits = (F.when(F.col("member") == member, 1 << bit) for bit, member in enumerate(busiest))
     sets = memberships.groupBy("set").agg(
         F.count("*").alias("size"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("marks")
     )
-    sets = stage(sets.where(F.col("size") >= min_shared), "sets")
+    sets = sets.where(F.isnotnull("set") & (F.col("size") >= min_shared))
+    # Sets are dealt out in order of size, which balances the blocks.
+    sets = stage(with_row_number(sets, "number", [F.desc("size"), "set"]), "sets")
     large_sets = plan_salting(sets.select("set", "size"), ["member"])
 
-    pairing = members.where((F.col("n_sets") > 1) & ~F.col("member").isin(busiest))
-    rows = lookup(memberships, sets.select("set"), ["set"], "inner", large_sets)
-    rows = lookup(rows, pairing, ["member"], "inner", plan_salting(pairing, ["set"]))
-    pairs = _count_pairs(rows, tile_side)
-    for end, other in ("ab", "ba"):
-        facts = sets.toDF(end, f"{end}_size", f"{end}_marks")
-        salting = large_sets._replace(key=end, spread_by=[other])
-        pairs = lookup(pairs, facts, [end], "inner", salting)
+    n_blocks = _count_blocks(sets, tile_side)
+    sets = sets.selectExpr(
+        *("set", "size", "marks"),
+        f"int((number - 1) % {n_blocks}) AS block",
+        f"int((number - 1) div {n_blocks}) AS slot",
+        "number - 1 AS number",
+    )
+    pairing = known.where(~F.col("member").isin(busiest))
+    rows = lookup(pairing, sets.select("set", "number"), ["set"], "inner", large_sets)
+    tiles = _members_by_tile(rows, n_blocks).unionByName(
+        _sets_by_tile(sets, n_blocks), allowMissingColumns=True
+    )
+    layout = sets.selectExpr("set AS one", "set AS other", "size AS n_shared", "size AS n_either")
+    pairs = tiles.repartitionById(math.comb(n_blocks + 1, 2), "tile").mapInArrow(
+        partial(_count_tile, min_shared, best, CHUNK_PAIRS), layout.schema
+    )
     return pairs.selectExpr(
-        "a",
-        "b",
-        "n_paired + bit_count(a_marks & b_marks) AS n_shared",
-        "a_size + b_size - n_shared AS n_either",
-    ).where(F.col("n_shared") >= min_shared)
-
-
-def _count_pairs(rows: DataFrame, tile_side: int) -> DataFrame:
-    """A member's sets are cut into blocks, and every two blocks are paired in their own tile."""
-    n_blocks = F.ceil(F.col("n_sets") / tile_side)
-    blocks = rows.groupBy(
-        "member", n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("set"), n_blocks).alias("block")
-    ).agg(F.collect_list("set").alias("sets"))
-    facing = blocks.selectExpr("member", "block", "explode(sequence(0, n_blocks - 1))", "sets")
-    # A fixed number of tasks: sized by their small input, the tiles would share a few.
-    tile, tasks = ["member", "row", "column"], shuffle_partitions(rows.sparkSession)
-    lefts = facing.toDF("member", "row", "column", "lefts").repartition(tasks, *tile)
-    rights = facing.toDF("member", "column", "row", "rights").repartition(tasks, *tile)
+        "least(one, other) AS a", "greatest(one, other) AS b", "n_shared", "n_either"
+    )
+
+
+def _count_blocks(sets: DataFrame, tile_side: int) -> int:
+    """As few blocks as fit a task and keep all cores busy: each is another copy of the input."""
+    n_sets, n_rows = sets.agg(F.count("*"), F.ifnull(F.sum("size"), F.lit(0))).first()
+    n_tiles = TILES_PER_CORE * sets.sparkSession.sparkContext.defaultParallelism
+    for_cores = min(math.sqrt(2 * n_tiles), n_rows / MIN_BLOCK_MEMBERSHIPS)
+    return max(1, min(n_sets, math.ceil(max(for_cores, n_rows / tile_side))))
+
+
+def _tile_of(block: str, other_block: str) -> Column:
+    low, high = F.least(block, other_block), F.greatest(block, other_block)
+    return (F.shiftright(high * (high + 1), 1) + low).cast("int").alias("tile")
+
+
+def _members_by_tile(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """For each tile in which a member has a pair, the slots of its sets in the two blocks.
+
+    `lefts` are those of the lower block. Where a block meets itself, there are no `rights`.
+    """
+    # Lists do not shrink by being begun before the shuffle.
+    members = rows.select("member", "number").repartition("member").groupBy("member")
+    lists = members.agg(F.collect_list("number").alias("numbers")).where("size(numbers) > 1")
+    pieces = f"""transform(
+        array_distinct(transform(numbers, n -> n % {n_blocks})),
+        b -> named_struct(
+            'block', b,
+            'slots', transform(filter(numbers, n -> n % {n_blocks} = b), n -> int(n div {n_blocks}))
+        )
+    )"""
     return (
-        lefts.join(rights.hint("merge"), tile)
-        .select(F.explode("lefts").alias("a"), "rights")
-        .select("a", F.explode("rights").alias("b"))
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_paired"))
+        lists.selectExpr(f"explode(array({pieces})) AS pieces")
+        .selectExpr("explode_outer(pieces) AS low", "pieces")
+        .selectExpr("low", "explode_outer(pieces) AS high")
+        .where("low.block < high.block OR (low.block = high.block AND size(low.slots) > 1)")
+        .select(
+            _tile_of("low.block", "high.block"),
+            F.col("low.slots").alias("lefts"),
+            F.expr("IF(low.block < high.block, high.slots, NULL) AS rights"),
+        )
+    )
+
+
+def _sets_by_tile(sets: DataFrame, n_blocks: int) -> DataFrame:
+    """The `facts` of each set, once for every tile of its block."""
+    facing = sets.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    facts = F.struct("set", "size", "marks", "block", "slot")
+    return facing.select(_tile_of("block", "facing"), facts.alias("facts"))
+
+
+def _count_tile(
+    min_shared: int, best: int | None, chunk_pairs: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The pairs of one tile that reach `min_shared` once the marked members are added."""
+    facts, lefts, rights, lengths, n_members = [], [], [], [], 0
+    for batch in batches:
+        facts.append(batch["facts"].drop_null())
+        own, facing = batch["lefts"].drop_null(), batch["rights"].drop_null()
+        facing = facing if len(facing) else own
+        members = n_members + np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+        lefts.append(own.flatten().to_numpy().astype(np.int64) << 32 | members)
+        rights.append(facing.flatten().to_numpy().copy())
+        lengths.append(facing.value_lengths().to_numpy())
+        n_members += len(own)
+    if not n_members:
+        return
+    lefts = np.concatenate(lefts)
+    rights, lengths = np.concatenate(rights), np.concatenate(lengths)
+
+    facts = pa.concat_arrays(facts)
+    blocks, slots = (facts.field(name).to_numpy() for name in ("block", "slot"))
+    facts = facts.take(np.lexsort((slots, blocks)))
+    first_right = np.count_nonzero(blocks < blocks.max())
+    sets, sizes, marks = (facts.field(name) for name in ("set", "size", "marks"))
+    complete = partial(_add_marked, min_shared, sizes.to_numpy(), marks.to_numpy())
+    chunks = (
+        complete(pairs >> 32, (pairs & 0xFFFFFFFF) + first_right, counts)
+        for pairs, counts in _count_pairs(lefts, rights, lengths, chunk_pairs)
     )
+    for one, other, *counts in chunks if best is None else _best_of(chunks, best, chunk_pairs):
+        columns = [sets.take(one), sets.take(other), *counts]
+        yield pa.record_batch(columns, ["one", "other", "n_shared", "n_either"])
+
+
+def _count_pairs(
+    lefts: np.ndarray, rights: np.ndarray, lengths: np.ndarray, chunk_pairs: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct pairs, as left slot << 32 | right slot, and their counts, by whole left sets.
+
+    `lefts` holds slot << 32 | member. Each member in turn has its `lengths` of the slots `rights`.
+    """
+    lefts.sort()
+    starts = np.cumsum(lengths) - lengths
+    set_starts = np.flatnonzero(np.diff((lefts >> 32).astype(np.int32), prepend=np.int32(-1)))
+    n_pairs = np.add.reduceat(lengths[lefts.astype(np.uint32)], set_starts, dtype=np.int32)
+    _, firsts = np.unique((np.cumsum(n_pairs) - n_pairs) // chunk_pairs, return_index=True)
+    for start, stop in pairwise([*set_starts[firsts], len(lefts)]):
+        members = lefts[start:stop] & 0xFFFFFFFF
+        counts = lengths[members]
+        places = np.repeat(starts[members] - (np.cumsum(counts) - counts), counts)
+        places += np.arange(len(places))
+        pairs = np.repeat(lefts[start:stop] - members, counts) | rights[places]
+        yield np.unique(pairs, return_counts=True)
+
+
+def _add_marked(
+    min_shared: int,
+    sizes: np.ndarray,
+    marks: np.ndarray,
+    one: np.ndarray,
+    other: np.ndarray,
+    n_shared: np.ndarray,
+) -> np.ndarray:
+    """`one`, `other`, `n_shared` and `n_either` as four rows, for the pairs that share enough."""
+    marked = np.flatnonzero(marks[one])
+    common = marks[one[marked]] & marks[other[marked]]
+    while common.any():
+        marked, common = marked[common != 0], common[common != 0]
+        n_shared[marked] += 1
+        common &= common - 1
+    kept = (n_shared >= min_shared) & (one < other)
+    one, other, n_shared = one[kept], other[kept], n_shared[kept]
+    return np.stack([one, other, n_shared, sizes[one] + sizes[other] - n_shared])
+
+
+def _best_of(chunks: Iterator[np.ndarray], best: int, chunk_pairs: int) -> Iterator[np.ndarray]:
+    """`_keep_best` of all `chunks`, which are thinned out whenever they have doubled."""
+    held, room = [], chunk_pairs
+    for chunk in chunks:
+        held.append(chunk)
+        room -= chunk.shape[1]
+        if room < 0:
+            held = [_keep_best(np.hstack(held), best)]
+            room = max(chunk_pairs, held[0].shape[1])
+    pairs = _keep_best(np.hstack(held), best)
+    yield from np.array_split(pairs, pairs.shape[1] // chunk_pairs + 1, axis=1)
+
+
+def _keep_best(pairs: np.ndarray, best: int) -> np.ndarray:
+    """Those of `pairs`, in order of `one` and `other`, that are among the `best` of either set.
+
+    Partners that tie have the same size, so their slots are in the order of their ids. The sort is
+    stable, and meets each set's partners in that order.
+    """
+    one, other, n_shared, n_either = pairs
+    ends = np.concatenate([other, one])
+    order = np.lexsort((np.tile(-n_shared, 2), np.tile(-n_shared / n_either, 2), ends))
+    ranked = ends[order]
+    places = np.arange(len(ranked)) - np.searchsorted(ranked, ranked)
+    kept = np.zeros(len(ends), bool)
+    kept[order[places < best]] = True
+    return pairs[:, kept[: len(one)] | kept[len(one) :]]

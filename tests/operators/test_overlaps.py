@@ -7,6 +7,7 @@ import pytest
 
 from filmloom.operators.overlaps import set_overlaps
 from filmloom.operators.shaping import small_table
+from tests.physical import shuffled_bytes
 
 
 @pytest.mark.parametrize("min_shared", [1, 5])
@@ -20,3 +21,38 @@ def test_overlaps_across_tiles(spark, min_shared):
         for a, b in combinations(range(40), 2)
         if len(sets[a] & sets[b]) >= min_shared
     ]
+
+
+def test_pairs_that_share_too_little_are_not_shuffled(spark):
+    chance = random.Random(5)
+    rows = [(number, m) for m in range(200) for number in chance.sample(range(5_000), 200)]
+    memberships = small_table(spark, rows, "set bigint, member bigint")
+    before = shuffled_bytes(spark)
+    assert set_overlaps(memberships, 5).collect()
+    n_pairs = 200 * (200 * 199 // 2)
+    assert shuffled_bytes(spark) - before < n_pairs
+
+
+@pytest.mark.parametrize("tile_side", [150, 10_000], ids=["many_tiles", "one_tile"])
+def test_the_best_partners_survive_ties_chunks_and_tiles(spark, monkeypatch, tile_side):
+    monkeypatch.setattr("filmloom.operators.overlaps.CHUNK_PAIRS", 50)
+    chance = random.Random(7)
+    sets = {
+        chance.randrange(-(2**60), 2**60): set(chance.sample(range(8), chance.randint(2, 8)))
+        for _ in range(90)
+    }
+    rows = [(number, member) for number, members in sets.items() for member in members]
+    memberships = small_table(spark, rows, "set bigint, member bigint")
+    found = set_overlaps(memberships, 3, tile_side, best=2).collect()
+    pairs = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if len(sets[a] & sets[b]) >= 3
+    ]
+
+    def best_two(number, among):
+        own = ((-n / either, -n, a + b - number) for a, b, n, either in among if number in (a, b))
+        return sorted(own)[:2]
+
+    assert set(found) < set(pairs)
+    assert all(best_two(number, found) == best_two(number, pairs) for number in sets)

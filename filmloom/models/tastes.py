@@ -9,6 +9,8 @@ are broadcast or, if they are too many, sent once to each partition that needs t
 with films times partitions, so the partitions are few and large, and are worked in film order.
 """
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from filmloom.jobs import job
 from filmloom.models.evaluation import store_predictions, stored_error
 from filmloom.operators.joins import (
+    HOT_KEY_ROWS,
+    SALTS_PER_TASK,
+    PlacedRows,
     Salting,
     find_hot_keys,
     lookup,
@@ -25,9 +30,9 @@ from filmloom.operators.joins import (
 )
 from filmloom.operators.regression import ridge_per_key
 from filmloom.operators.shaping import stack
-from filmloom.plans.ratings import latest_ratings, usable_ratings
+from filmloom.plans.ratings import keep_latest, usable_ratings
 from filmloom.sinks.tables import SnapshotTable
-from filmloom.workspace import checkpoint, new_folder, reading_small_splits, stage
+from filmloom.workspace import checkpoint, new_folder
 
 PREDICTIONS_SCHEMA = "user_id bigint, movie_id bigint, rating double, predicted double"
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
@@ -68,17 +73,50 @@ def _first_guess(taste: str) -> Column:
     return (F.xxhash64("movie_id", F.lit(taste)) / 2.0**64).alias(taste)
 
 
+def _hot_users(ratings: DataFrame, n_rows: int, spread_by: Sequence[str]) -> Salting:
+    """The users who would unbalance a core's share. Spreading any costs each sweep another pass."""
+    n_salts = SALTS_PER_TASK * ratings.sparkSession.sparkContext.defaultParallelism
+    return find_hot_keys(ratings, "user_id", spread_by, max(HOT_KEY_ROWS, n_rows // n_salts))
+
+
+def _placed_latest_ratings(log: DataFrame) -> AbstractContextManager[PlacedRows]:
+    """Each user's current rating of each film, chosen in the shuffle that places `log` by user."""
+    n_rows = log.count()
+    salting = _hot_users(log, n_rows, KEYS)
+    if salting.parts:
+        # All of a user's rows for one film meet in one part, so a flood of them is reduced first.
+        is_hot = F.col("user_id").isin(list(salting.parts))
+        log = stack(log.where(~is_hot), keep_latest(log.where(is_hot), KEYS).drop("n_rows"))
+
+    def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return keep_latest(rows, keys).select(*keys, "rating")
+
+    return placed_for_lookups(log, n_rows, salting, log.columns, "movie_id", latest)
+
+
 def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -> TasteModel:
+    """Place `ratings` by user, and `fit_placed_tastes`.
+
+    A hot key is spread by a hash of all columns, so an extra column can tell copies apart.
+    """
+    n_rows = ratings.count()
+    salting = _hot_users(ratings, n_rows, ratings.columns)
+    with placed_for_lookups(ratings, n_rows, salting, [*KEYS, "rating"], "movie_id") as by_user:
+        return fit_placed_tastes(by_user, n_tastes, sweeps, damping)
+
+
+def fit_placed_tastes(
+    by_user: PlacedRows, n_tastes: int, sweeps: int, damping: float
+) -> TasteModel:
     """Fit film offsets alone, then refit users and films in turn, `sweeps` times each.
 
-    `damping` acts like that many extra ratings of an average kind for every user and film. A hot
-    key is spread by a hash of all columns of `ratings`, so an extra column can tell copies apart.
+    `damping` acts like that many extra ratings of an average kind for every user and film.
     """
     if sweeps < 1:
         raise ValueError("fitting needs at least one sweep")
     n_ratings, mean_rating = F.col("n_ratings"), F.col("mean_rating")
     film_means = checkpoint(
-        ratings.groupBy("movie_id").agg(
+        by_user.rows.groupBy("movie_id").agg(
             F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
         )
     )
@@ -87,32 +125,33 @@ def fit_tastes(ratings: DataFrame, n_tastes: int, sweeps: int, damping: float) -
     ).first()
     mean = total / n_rows if n_rows else (LOWEST_RATING + HIGHEST_RATING) / 2
     saltings = {
-        "movie_id": plan_salting(film_means.drop("mean_rating"), ratings.columns),
-        "user_id": find_hot_keys(ratings, "user_id", ratings.columns),
+        "movie_id": plan_salting(film_means.drop("mean_rating"), by_user.salting.spread_by),
+        "user_id": by_user.salting,
     }
 
     tastes = tuple(f"taste_{number}" for number in range(n_tastes))
     features = {"offset": F.lit(1.0)} | {taste: F.col(taste) for taste in tastes}
     unexplained = F.col("rating") - mean - F.col("offset")
     first_offset = (mean_rating - mean) * n_ratings / (n_ratings + damping)
-    films = film_means.select("movie_id", first_offset.alias("offset"), *map(_first_guess, tastes))
+    films = film_means.select("movie_id", first_offset.alias("offset"))
     can_broadcast = n_films * len(features) <= MAX_BROADCAST_PARAMETERS
 
     def refit(with_other_side: DataFrame, keys: list[str]) -> DataFrame:
         return ridge_per_key(with_other_side, keys, features, unexplained, damping)
 
-    columns = [*KEYS, "rating"]
-    with placed_for_lookups(ratings, n_rows, saltings["user_id"], columns, "movie_id") as by_user:
-        routes = None if can_broadcast else by_user.routes("movie_id")
-        for sweep in range(1, sweeps + 1):
-            if can_broadcast:
-                with_films = by_user.rows.join(F.broadcast(films), "movie_id")
-            else:
-                with_films = by_user.lookup_along(routes, films)
-            users = by_user.per_key(with_films, refit)
-            if sweep == sweeps:
-                users = [checkpoint(stack(*(some.drop("_part") for some in users)))]
-            films = checkpoint(refit(by_user.lookup(*users), ["movie_id"]))
+    routes = None if can_broadcast else by_user.routes("movie_id")
+    for sweep in range(1, sweeps + 1):
+        if can_broadcast:
+            with_films = by_user.rows.join(F.broadcast(films), "movie_id")
+        else:
+            with_films = by_user.lookup_along(routes, films)
+        if sweep == 1:
+            # The first tastes follow from the film's number, so they need not travel.
+            with_films = with_films.select("*", *map(_first_guess, tastes))
+        users = by_user.per_key(with_films, refit)
+        if sweep == sweeps:
+            users = [checkpoint(stack(*(some.drop("_part") for some in users)))]
+        films = checkpoint(refit(by_user.lookup(*users), ["movie_id"]))
     return TasteModel(mean, film_means, users[0], films, tastes, saltings)
 
 
@@ -151,13 +190,13 @@ def predict_ratings(
     A rating is held out if its user and film number end in the same digit. The table
     `rating_predictions` has the error as its side table `error`.
     """
-    with reading_small_splits(spark):
-        current = stage(latest_ratings(spark, data_dir).drop("epoch_seconds", "n_rows"), "ratings")
     is_held_out = F.abs(F.col("user_id") % 10) == F.abs(F.col("movie_id") % 10)
-    model = fit_tastes(current.where(~is_held_out), n_tastes, sweeps, damping=5.0)
     table = _predictions_table(spark, target or new_folder(spark, "models"))
-    predictions, label = model.predict(current.where(is_held_out)), _model_label(n_tastes, sweeps)
-    store_predictions(table, label, predictions, F.col("rating"), F.col("predicted"), model.mean)
+    label = _model_label(n_tastes, sweeps)
+    with _placed_latest_ratings(usable_ratings(spark, data_dir)) as current:
+        model = fit_placed_tastes(current.where(~is_held_out), n_tastes, sweeps, damping=5.0)
+        scored = model.predict(current.rows.where(is_held_out).select(*KEYS, "rating"))
+        store_predictions(table, label, scored, F.col("rating"), F.col("predicted"), model.mean)
     return table.read()
 
 

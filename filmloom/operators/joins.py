@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.operators.sketches import frequent_values
-from filmloom.session import shuffle_partitions, temporary_settings
+from filmloom.session import heap_per_task, shuffle_partitions, temporary_settings
 from filmloom.workspace import checkpoint
 
 HOT_KEY_ROWS = 20_000
@@ -19,14 +19,18 @@ SALTS_PER_TASK = 4
 # Keeps a sketch of keys small. A key with a lower share is left to adaptive execution.
 MIN_SKETCHED_SHARE = 0.001
 MIN_ROWS_PER_CACHED_PART = 140_000
-# A task keeps a hash table of its part's keys, which cannot spill.
-MAX_KEYS_PER_CACHED_PART = 750_000
+# A task keeps a hash table of its part's keys, which cannot spill. A key with twenty numbers takes
+# about 300 bytes there, and Spark gives such tables a little over half of the heap.
+HEAP_BYTES_PER_KEY = 600
 TILE_SIDE = 1_000
 # Lets two sides that are placed by one of their join keys be joined where they lie.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # Lets rows that lie in the order of their groups be summed as they pass, without a hash table.
 _SUM_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 
+# Reduces rows to one for each value of the named columns.
+Aggregate = Callable[[DataFrame, list[str]], DataFrame]
+
 
 class Salting(NamedTuple):
     """Into how many `parts` each hot value of `key` is cut, by a hash of other columns."""
@@ -124,6 +128,10 @@ class PlacedRows(NamedTuple):
     salting: Salting
     n_parts: int
 
+    def where(self, condition: Column) -> "PlacedRows":
+        """Some of the rows, still in place."""
+        return self._replace(rows=self.rows.where(condition))
+
     def lookup(self, table: DataFrame, hot: DataFrame | None = None) -> DataFrame:
         """An inner join on the key, in which at most `table` moves: not if it has a `_part`.
 
@@ -160,9 +168,7 @@ class PlacedRows(NamedTuple):
         sent = sent.repartitionById(self.n_parts, "_part")
         return self.rows.join(sent.hint("merge"), [other_key, "_part"])
 
-    def per_key(
-        self, rows: DataFrame, aggregate: Callable[[DataFrame, list[str]], DataFrame]
-    ) -> list[DataFrame]:
+    def per_key(self, rows: DataFrame, aggregate: Aggregate) -> list[DataFrame]:
         """Aggregate `rows`, still in place and without null keys. Only hot keys' sums move."""
         key, hot = self.salting.key, list(self.salting.parts)
         in_place = aggregate(rows.where(~F.col(key).isin(hot)), ["_part", key])
@@ -174,6 +180,17 @@ def _placed(salted: DataFrame, key: str, n_parts: int) -> DataFrame:
     return parted.repartitionById(n_parts, "_part")
 
 
+def _count_parts(rows: DataFrame, n_rows: int, key: str) -> int:
+    """One part per core at most, unless the keys need more; then equally many for each core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_parts = min(cores, n_rows // MIN_ROWS_PER_CACHED_PART + 1)
+    keys_per_part = heap_per_task(rows.sparkSession) // HEAP_BYTES_PER_KEY
+    if n_rows > n_parts * keys_per_part:
+        (n_keys,) = rows.agg(F.approx_count_distinct(key)).first()
+        return cores * max(math.ceil(n_keys / (cores * keys_per_part)), 1)
+    return n_parts
+
+
 @contextmanager
 def placed_for_lookups(
     rows: DataFrame,
@@ -181,20 +198,23 @@ def placed_for_lookups(
     salting: Salting,
     columns: Sequence[str],
     order_by: str | None = None,
+    reduce: Aggregate | None = None,
 ) -> Iterator[PlacedRows]:
     """Shuffle `columns` of `rows` once and cache them until the block ends.
 
     A join or sum by another column moves a row for each value and part. So there is one part per
     core at most, unless the keys need more. By the column `order_by`, neither takes a hash table.
+
+    `reduce` merges a part's rows of equal key and `order_by` on arrival, in the same shuffle. All
+    such rows meet if `salting` spreads by these two columns alone.
     """
-    spark = rows.sparkSession
-    n_parts = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_CACHED_PART + 1)
-    if n_rows > n_parts * MAX_KEYS_PER_CACHED_PART:
-        (n_keys,) = rows.agg(F.approx_count_distinct(salting.key)).first()
-        n_parts = max(n_parts, math.ceil(n_keys / MAX_KEYS_PER_CACHED_PART))
+    spark, n_parts = rows.sparkSession, _count_parts(rows, n_rows, salting.key)
     placed = _placed(salting.deal(rows).select(*columns, "_salt"), salting.key, n_parts)
+    order = [order_by, "_part"] if order_by else ["_part"]
+    if reduce:
+        placed = reduce(placed, [*order, salting.key])
     if order_by:
-        placed = placed.sortWithinPartitions(order_by, "_part")
+        placed = placed.sortWithinPartitions(*order)
     # Parts are only ever read from end to end, so memory is better spent on their joins.
     placed.persist(StorageLevel.DISK_ONLY)
     try:

@@ -1,5 +1,7 @@
 """The ratings log: its distribution, its counts per film, and each user's current ratings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,18 +100,22 @@ def sample_ratings(spark: SparkSession, data_dir: str, size: int = 5, seed: int
     return sample_rows(stored, size, seed, stored.columns).select(*RATING_COLUMNS)
 
 
+def keep_latest(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of `keys`: the last `rating`, its `epoch_seconds`, and `n_rows`."""
+    return (
+        ratings.groupBy(*keys)
+        .agg(F.max(F.struct("epoch_seconds", "rating")).alias("last"), F.count("*").alias("n_rows"))
+        .select(*keys, "last.rating", "last.epoch_seconds", "n_rows")
+    )
+
+
 @job
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the log to each user's current rating of each film, and count the rows behind it.
 
     The latest time wins, a missing time loses, and among equal times the higher rating wins.
     """
-    return (
-        usable_ratings(spark, data_dir)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("epoch_seconds", "rating")).alias("last"), F.count("*").alias("n_rows"))
-        .select("user_id", "movie_id", "last.rating", "last.epoch_seconds", "n_rows")
-    )
+    return keep_latest(usable_ratings(spark, data_dir), ["user_id", "movie_id"])
 
 
 @job

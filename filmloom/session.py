@@ -41,6 +41,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def heap_per_task(spark: SparkSession) -> int:
+    """The bytes of an executor's heap that fall to each of its cores."""
+    context = spark.sparkContext
+    if is_local(spark):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    heap = context._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20
+    if cores := context.getConf().get("spark.executor.cores"):
+        return heap // int(cores)
+    # The application's own process is listed among the executors.
+    executors = max(len(context._jsc.sc().statusTracker().getExecutorInfos()) - 1, 1)
+    return min(heap, heap * executors // context.defaultParallelism)
+
+
 def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of `defaults` on which the session has made no choice of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

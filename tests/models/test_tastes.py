@@ -80,6 +80,28 @@ def test_films_pass_in_order_without_a_hash_table(spark, monkeypatch):
     assert count_steps(steps, "SortAggregate(key=[movie_id", "partial_sum((x1") == 2
 
 
+def test_the_log_is_shuffled_once_and_not_stored_again(spark, land):
+    data_dir = land(ratings=[(n % 7, n % 13, 0.5 + n % 9 / 2, n) for n in range(200)])
+    with recorded_steps(spark) as steps:
+        assert rating_model_error(spark, data_dir, 1, 1).first().n_held_out == 10
+    assert count_steps(steps, "Exchange hashpartitioning", "user_id", "movie_id") == 0
+    assert count_steps(steps, "InsertInto") == count_steps(steps, "InsertInto", "predictions") > 0
+
+
+def test_only_the_latest_of_a_flood_of_ratings_counts(spark, land, monkeypatch):
+    monkeypatch.setattr("filmloom.operators.joins.MIN_ROWS_PER_CACHED_PART", 100)
+    current = [(user, film, 1.0 + user * film % 4, 0) for user in range(6) for film in range(6)]
+    superseded = [(user, film, 5.0, time) for user, film, _, _ in current for time in (-1, None)]
+    superseded += [(user, film, 0.5, 0) for user, film, _, _ in current]
+    superseded += [(1, 2, 5.0, -1 - n) for n in range(HOT_KEY_ROWS)]
+
+    def predictions(ratings):
+        return sorted(predict_ratings(spark, land(ratings=ratings), 1, 1).collect())
+
+    expected = [pytest.approx(tuple(row), abs=1e-9) for row in predictions(current)]
+    assert [tuple(row) for row in predictions(superseded + current)] == expected
+
+
 def test_the_error_is_read_from_the_stored_predictions(spark, land, tmp_path):
     predict_ratings(spark, land(ratings=[(1, 11, 5.0, 0)]), 1, 1, str(tmp_path))
     assert rating_model_error(spark, "no data", 1, 1, str(tmp_path)).collect() == [(1, 2.25, 2.25)]

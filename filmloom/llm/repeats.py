@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm.kernels import apply_kernel, columns, map_groups, text_bytes
+from filmloom.llm.passages import count_repeated_words
 from filmloom.llm.ragged import Ragged
 from filmloom.llm.suffix_index import SuffixIndex
 from filmloom.llm.suffixes import Anchoring
@@ -60,7 +61,8 @@ def cut_repeats(
     later one are sure to be cut, which spares comparing the others again.
 
     A null text is empty. Every row is a document of its own, even if its `doc_id` is null or
-    repeated, so a repeated row is a copy like any other. Other columns are ignored.
+    repeated, so a repeated row is a copy like any other. Other columns are ignored. The result's
+    last column, `doc`, is the row's `document_key`.
     """
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("bytes"))
     matches = index.matches(since)
@@ -87,6 +89,7 @@ def cut_repeats(
         F.length("bytes").cast("bigint").alias("n_bytes"),
         F.col("cut.spans"),
         F.when(is_hit, F.col("cut.kept")).otherwise(F.col("bytes")).alias("kept"),
+        "doc",
     )
 
 
@@ -196,12 +199,18 @@ def _parting_from_pivot(compared: DataFrame, min_length: int) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut all repeated strings of 400 bytes from the documents, and report what is left of each."""
-    cut = remove_repeats(read_documents(spark, data_dir))
-    return cut.select(
+    """Cut all repeated strings of 400 bytes from the documents, and report what is left of each.
+
+    `n_repeated_words` counts the words in repeated passages of over 50 words, whether cut or not.
+    """
+    docs = read_documents(spark, data_dir)
+    repeated_words = count_repeated_words(docs)
+    report = remove_repeats(docs).select(
+        "doc",
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return lookup(report, repeated_words, ["doc"]).drop("doc").fillna({"n_repeated_words": 0})

@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmloom.llm import suffix_index
+from filmloom.llm.passages import count_repeated_words
 from filmloom.llm.repeats import cut_repeats, remove_repeated_passages, remove_repeats
 from filmloom.llm.suffix_index import SuffixIndex
 from filmloom.llm.suffixes import Anchoring
+from filmloom.llm.tables import document_key
 from tests.crashes import crash_at_commit
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 from tests.physical import count_steps, executed_steps
@@ -35,20 +37,61 @@ def brute_force(rows, length):
     return results
 
 
+def repeated_words(rows, length=51):
+    """For each row, the number of its words that lie in a repeated run of `length` words."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    runs = [[hash(tuple(t[i : i + length])) for i in range(len(t) - length + 1)] for t in texts]
+    counts = Counter(run for own in runs for run in own)
+    starts = ([i for i, run in enumerate(own) if counts[run] > 1] for own in runs)
+    return [len({word for i in own for word in range(i, i + length)}) for own in starts]
+
+
 def as_counter(cut):
     return Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), r.kept) for r in cut.collect())
 
 
 def test_the_stored_documents_match_brute_force(spark, data_dir):
+    rows = stored_rows(data_dir, "documents", "doc_id", "text")
+    results = zip(brute_force(rows, 400), repeated_words(rows), strict=True)
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(
-            stored_rows(data_dir, "documents", "doc_id", "text"), 400
-        )
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_words)
+        for (doc_id, size, spans, kept), n_words in results
     ]
     assert sorted(remove_repeated_passages(spark, data_dir).collect()) == sorted(expected)
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    passage, shorter = [f"a{i}" for i in range(51)], [f"b{i}" for i in range(50)]
+    shared = [" ".join(passage), "\n".join(passage), " ".join(shorter), " ".join(shorter), ""]
+    rows = [(i, f"before{i} {text} after{i}") for i, text in enumerate(shared)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(remove_repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in found] == [0, 0, 0, 0, 0]
+    assert [row.n_repeated_words for row in found] == [51, 51, 0, 0, 0]
+
+
+def test_repeated_words_in_odd_rows_in_crowds_and_within_a_text(spark):
+    passage = prose(1, 80).split()
+    texts = [
+        *(f"own{i} {' '.join(passage[i % 20 : 45 + i % 30])} own{i}" for i in range(60)),
+        *[prose(2, 60)] * 40,
+        f"{prose(3, 55)} - {prose(3, 55)}",
+        "y " * 51,
+        "é " * 52,
+        f"{prose(4, 20)} {'a b c ' * 100}{prose(5, 20)}",
+    ]
+    rows = [*enumerate(texts), *ODD_ROWS, *[(None, prose(6, 70))] * 2]
+    docs = documents(spark, rows).withColumn("doc", document_key())
+    found = docs.join(count_repeated_words(docs), "doc", "left").collect()
+    expected = Counter((*row, n_words) for row, n_words in zip(rows, repeated_words(rows)))
+    assert Counter((r.doc_id, r.text, r.n_repeated_words or 0) for r in found) == expected
+
+
+def test_no_words_are_repeated_in_empty_or_short_texts(spark):
+    for rows in ([], [(1, None)], [(1, "a b"), (2, "a b"), (3, "c " * 30), (4, "c " * 30)]):
+        assert count_repeated_words(documents(spark, rows)).collect() == []
+
+
 def test_odd_rows_exact_lengths_and_repeats_within_a_text(spark):
     long = prose(1, 400)
     texts = [

reload_film_database: prepare the inputs once for all runs

Symptom: reload_film_database read 99.7 million rows to load 11 million ratings and 56,184 films twice.
Evidence: Each run parsed and joined the films again, and scanned the log again to count its files and to checksum it. The plans held 24 exchanges and 2 joins.
Fix: The runs share one staged film table and one BatchSource, which counts and checksums the log once. Every run still writes both tables and reads them back.
Effect: at 1 GB of input CPU 1165 -> 1076 s, shuffle 1.70 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.76 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4818 -> 3910 s, shuffle 10.20 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 21.22 -> 16.59 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 141 -> 141 MB; with hot keys, at 1 GB of input CPU 1271 -> 1040 s, shuffle 1.69 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.82 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -10,6 +10,7 @@ import math
 import re
 import time
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import batched, islice
 from typing import NamedTuple
 
@@ -57,8 +58,28 @@ class Batch(NamedTuple):
         return self.first_row + self.stop - self.start
 
 
+class BatchSource:
+    """A plain Parquet scan. Loads that share one count and checksum its `rows` only once."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self._checksums: dict[int, str] = {}
+
+    @cached_property
+    def files(self) -> list[SourceFile]:
+        """The files that hold rows, in the order in which they are loaded."""
+        return _source_files(self.rows)
+
+    def checksum(self, batch_rows: int) -> str:
+        """A checksum of all rows, their places in their files, and the size of a batch."""
+        if batch_rows not in self._checksums:
+            place = ("_metadata.file_name", "_metadata.row_index", F.lit(batch_rows))
+            self._checksums[batch_rows] = f"{fingerprint(self.rows.select('*', *place)):x}"
+        return self._checksums[batch_rows]
+
+
 def load_in_batches(
-    source: DataFrame,
+    source: DataFrame | BatchSource,
     table: AppendTable,
     load_id: str,
     batch_rows: int = BATCH_ROWS,
@@ -72,23 +93,23 @@ def load_in_batches(
     `load_id` goes on after the last committed batch, and raises `InputChangedError` if `source` no
     longer has the same rows. `stop_after` limits the batches of this call.
     """
-    started, files = time.monotonic(), _source_files(source)
+    source = source if isinstance(source, BatchSource) else BatchSource(source)
+    started, files = time.monotonic(), source.files
     listing = hashlib.blake2b(repr((batch_rows, files)).encode(), digest_size=8).hexdigest()
     imported, earlier_listing, contents = _state_of(table, load_id)
     # Rows are read for their checksum only the first time, or if their files look different.
     if listing != earlier_listing:
-        placed = source.select("*", "_metadata.file_name", "_metadata.row_index", F.lit(batch_rows))
-        earlier_contents, contents = contents, f"{fingerprint(placed):x}"
+        earlier_contents, contents = contents, source.checksum(batch_rows)
         if earlier_contents not in (None, contents):
             raise InputChangedError(load_id, "source or batch size")
 
     # A write scans the whole of every file that it touches, so it is not smaller than a file.
     largest_file = math.ceil(max((file.n_rows for file in files), default=0) / batch_rows)
-    cores = source.sparkSession.sparkContext.defaultParallelism
+    cores = source.rows.sparkSession.sparkContext.defaultParallelism
     pending = islice(_cut_into_batches(files, batch_rows, imported), stop_after)
     for wave in batched(pending, batches_at_once or max(4 * cores, largest_file)):
         folder = filesystem.pending_beside(f"{table.path}/wave")
-        _write_side_by_side(source, wave, batch_rows, folder)
+        _write_side_by_side(source.rows, wave, batch_rows, folder)
         for batch in wave:
             written, imported = f"{folder}/_file={batch.file.path_hash}", batch.rows_imported
             name = f"{load_id}.{listing}.{contents}.{imported}"

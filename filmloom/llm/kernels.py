op10_hierarchical_language_id: count n-grams with less fresh memory

Symptom: Language identification took 184 CPU seconds a GB, 145 of them in Python.
Evidence: A profile put 60% of the kernel's time in count_features, which copied every n-gram several times. Memory was handed back after each 256 KB of text and had to be faulted in again for the next.
Fix: N-grams are hashed, sorted and scaled in place, and the small chunks reuse one kernel call's memory. Features and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 379 -> 319 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1679 -> 1100 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 268 -> 254 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,6 +2,7 @@
 
 import ctypes
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -46,6 +47,18 @@ def _call_and_release(kernel: Callable[..., pa.Array], *inputs: object) -> pa.Ar
     return result
 
 
+def chunked(kernel: Callable[..., pa.Array], chunk_bytes: int) -> Callable[..., pa.Array]:
+    """`kernel`, called on at most `chunk_bytes` of its first input at a time, plus one more row."""
+
+    def in_chunks(*arrays: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(arrays[0]).to_numpy().astype(np.int64) + ROW_BYTES
+        starts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)
+        chunks = (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+        return pa.concat_arrays([kernel(*(array[rows] for array in arrays)) for rows in chunks])
+
+    return in_chunks
+
+
 def apply_kernel(
     kernel: Callable[..., pa.Array], returns: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -54,15 +67,7 @@ def apply_kernel(
     The first input is text or binary and never null. A call gets at most `chunk_bytes` of it, plus
     one more row. No value is ever cut, and no other column of the table enters Python.
     """
-
-    def in_chunks(*arrays: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(arrays[0]).to_numpy().astype(np.int64) + ROW_BYTES
-        starts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes)
-        chunks = (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
-        parts = [_call_and_release(kernel, *(array[rows] for array in arrays)) for rows in chunks]
-        return pa.concat_arrays(parts)
-
-    return F.arrow_udf(in_chunks, returns)(*inputs)
+    return F.arrow_udf(chunked(partial(_call_and_release, kernel), chunk_bytes), returns)(*inputs)
 
 
 def map_groups(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.llm.examples import draw_examples, in_fold
-from filmloom.llm.kernels import apply_kernel, columns, whole_text
+from filmloom.llm.kernels import apply_kernel, chunked, columns, whole_text
 from filmloom.llm.linear import (
     FEATURE_BITS,
     count_features,
@@ -33,6 +33,7 @@ MAX_EXAMPLES = 4_000
 MIN_SCORE = 0.5
 NGRAM_BYTES = (2, 3, 4)
 # Texts are small enough at this size for their n-grams to be sorted in the processor's cache.
+# Several such chunks share a kernel call, and so reuse its memory before it is handed back.
 CHUNK_BYTES = 1 << 18
 
 # Groups of related languages, by ISO 639-1 code. Any other language is a family of its own.
@@ -55,9 +56,11 @@ _SCRAMBLE = np.uint32(2_654_435_761)
 _TINY = 1e-12
 
 
-def _ngram_columns(grams: np.ndarray) -> list[np.ndarray]:
-    starts = (grams & np.uint32(256**size - 1) for size in NGRAM_BYTES)
-    return [(start * _SCRAMBLE) >> (32 - FEATURE_BITS) for start in starts]
+def _ngram_columns(grams: np.ndarray) -> np.ndarray:
+    hashes = grams & np.array([[256**size - 1] for size in NGRAM_BYTES], np.uint32)
+    hashes *= _SCRAMBLE
+    hashes >>= 32 - FEATURE_BITS
+    return hashes
 
 
 def ngram_features(texts: pa.Array) -> Ragged:
@@ -108,7 +111,7 @@ class LanguageModel(NamedTuple):
         was learned. Ties go to the first family and language in alphabetical order.
         """
         returns = "struct<lang_pred: string, score: double>"
-        return apply_kernel(self._predict, returns, whole_text(text), chunk_bytes=CHUNK_BYTES)
+        return apply_kernel(chunked(self._predict, CHUNK_BYTES), returns, whole_text(text))
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -153,7 +156,7 @@ def train_language_model(
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), "text")
     chosen = draw_examples(labelled, max_examples, balanced=True)
     returns = "struct<has_letter: boolean, whole: binary, excerpt: binary>"
-    found = apply_kernel(_training_features, returns, whole_text(), chunk_bytes=CHUNK_BYTES)
+    found = apply_kernel(chunked(_training_features, CHUNK_BYTES), returns, whole_text())
     examples = (
         labelled.join(chosen, ["doc_id", "label"], "semi")
         .groupBy("doc_id", "label")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from filmloom.llm.ragged import Ragged
+from filmloom.llm.ragged import Ragged, run_starts
 
 FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
@@ -23,29 +23,46 @@ MIN_EXAMPLES_TO_SPLIT = 50
 _BLOCK_ITEMS = 1 << 20
 
 
+def _low_bits(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.uint16).astype(np.uint32)
+
+
+def _count_distinct(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.unique` with counts, but sorting `cells` in place."""
+    cells.sort()
+    starts = run_starts(cells)
+    counts = np.empty(len(starts))
+    np.subtract(starts[1:], starts[:-1], out=counts[:-1])
+    counts[-1:] = len(cells) - starts[-1:]
+    return cells.take(starts), counts
+
+
 def count_features(
-    items: Ragged, columns_of: Callable[[np.ndarray], list[np.ndarray]] = lambda hashes: [hashes]
+    items: Ragged, columns_of: Callable[[np.ndarray], np.ndarray] = _low_bits
 ) -> Ragged:
     """Rows of unit length: the square root of each column's share of a row's mentions.
 
     There are fewer than 2^16 rows. Each item mentions one or more columns, by default its low bits.
+    `columns_of` gives them as a new uint32 array, with a row per mention and a column per item.
     """
-    found = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
+    found = []
     row_bits = np.arange(len(items), dtype=np.uint32) << FEATURE_BITS
-    for start in range(0, len(items.values), _BLOCK_ITEMS):
+    for start in range(0, max(len(items.values), 1), _BLOCK_ITEMS):
         block = items.values[start : start + _BLOCK_ITEMS]
-        rows = np.repeat(row_bits, np.diff(items.offsets.clip(start, start + len(block))))
-        cells = np.concatenate([rows | column.astype(np.uint16) for column in columns_of(block)])
-        found.append(np.unique(cells, return_counts=True))
-    cells, counts = map(np.concatenate, zip(*found))
-    if len(items.values) > _BLOCK_ITEMS:
+        cells = columns_of(block)
+        cells |= np.repeat(row_bits, np.diff(items.offsets.clip(start, start + len(block))))
+        found.append(_count_distinct(cells.ravel()))
+    cells, counts = found[0]
+    if len(found) > 1:
+        cells, counts = map(np.concatenate, zip(*found))
         cells, places = np.unique(cells, return_inverse=True)
         counts = np.bincount(places, counts)
 
     mentions = Ragged.of_rows(counts, cells >> FEATURE_BITS, len(items))
+    counts /= mentions.sums().repeat(mentions.lengths)
     features = np.empty(len(cells), FEATURE)
-    features["column"] = cells.astype(np.uint16)
-    features["value"] = np.sqrt(counts / mentions.sums().repeat(mentions.lengths))
+    features["column"] = cells
+    features["value"] = np.sqrt(counts, out=counts)
     return mentions.with_values(features)
 
 
@@ -58,9 +75,8 @@ def margins(features: Ragged, weights: np.ndarray) -> np.ndarray:
     """A row of margins for each row of `features`, with a column for each row of `weights`."""
     places = features.values["column"].astype(np.intp)
     values = features.values["value"].astype(np.float32)
-    return np.column_stack(
-        [features.with_values(row[places] * values).sums() + row[N_FEATURES] for row in weights]
-    )
+    sums = [features.with_values(row.take(places) * values).sums() for row in weights]
+    return np.column_stack(sums) + weights[:, N_FEATURES]
 
 
 def fit_svm(
